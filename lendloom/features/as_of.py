@@ -1,0 +1,116 @@
+"""Features as they stood at an earlier moment, blind to everything after it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendloom.features import bureau
+from lendloom.features.installments import build_installments_features
+from lendloom.features.matrix import assemble_matrix
+from lendloom.features.pos_cash import build_pos_cash_features
+from lendloom.features.previous_applications import build_previous_application_features
+from lendloom.operators.grouping import summarize
+from lendloom.operators.joins import lookup_join
+from lendloom.operators.running import totals_as_of
+from lendloom.sources.schemas import (
+    APPLICATION,
+    BUREAU,
+    BUREAU_BALANCE,
+    CLIENT,
+    INSTALLMENTS_PAYMENTS,
+    LOAN,
+    POS_CASH_BALANCE,
+    PREVIOUS_APPLICATION,
+    Source,
+    Tables,
+)
+
+DAYS_PER_MONTH = 30
+
+# The offset that tells when a row of each history table happened.
+EVENT_OFFSETS = {
+    BUREAU: "days_credit",
+    BUREAU_BALANCE: "months_balance",
+    PREVIOUS_APPLICATION: "days_decision",
+    POS_CASH_BALANCE: "months_balance",
+    INSTALLMENTS_PAYMENTS: "days_instalment",
+}
+
+
+def rewind(history: DataFrame, source: Source, cutoff: Column, keep: Sequence[str]) -> DataFrame:
+    """A history table as it stood at a cutoff, with its offsets counted from that cutoff.
+
+    Later and undated rows are dropped. An instalment that was paid only later becomes unpaid.
+    """
+    offset = EVENT_OFFSETS[source]
+    changes = {offset: F.col(offset) - cutoff}
+    if source is INSTALLMENTS_PAYMENTS:
+        paid_on = F.col("days_entry_payment")
+        changes["days_entry_payment"] = F.when(paid_on <= cutoff, paid_on - cutoff)
+        changes["amt_payment"] = F.when(paid_on > cutoff, None).otherwise(F.col("amt_payment"))
+    return source.conform(history, keep=keep).where(F.col(offset) <= cutoff).withColumns(changes)
+
+
+def _per_cutoff(history: DataFrame, name: str, cutoffs: Sequence[int]) -> DataFrame:
+    return history.withColumn(name, F.explode(F.lit(sorted(set(cutoffs)))))
+
+
+def build_rollup_snapshots(
+    credits: DataFrame, balances: DataFrame, cutoff_months: Sequence[int]
+) -> DataFrame:
+    """The bureau rollup per ``cutoff_month`` and client, from one scan of each table."""
+    within, month = ["cutoff_month"], F.col("cutoff_month")
+    credits = _per_cutoff(credits, "cutoff_month", cutoff_months)
+    balances = _per_cutoff(balances, "cutoff_month", cutoff_months)
+    return bureau.build_bureau_rollup(
+        rewind(credits, BUREAU, month * DAYS_PER_MONTH, within),
+        rewind(balances, BUREAU_BALANCE, month, within),
+        within,
+    )
+
+
+def build_installment_snapshots(installments: DataFrame, cutoff_days: Sequence[int]) -> DataFrame:
+    """The instalment features per ``cutoff_day`` and client, from one scan.
+
+    A row's copies for the cutoffs are aggregated in the task that reads it, and never shuffled.
+    """
+    within = ["cutoff_day"]
+    copies = _per_cutoff(installments, "cutoff_day", cutoff_days)
+    rewound = rewind(copies, INSTALLMENTS_PAYMENTS, F.col("cutoff_day"), within)
+    return build_installments_features(rewound, within=within)
+
+
+def _happened(tables: Tables, source: Source) -> DataFrame:
+    stamped = source.conform(tables[source], *source.required, "received_at")
+    return rewind(stamped, source, F.lit(0), keep=["received_at"])
+
+
+def known_at_decision(tables: Tables, source: Source) -> DataFrame:
+    """The rows that had happened and arrived when their client's application was decided."""
+    decisions = APPLICATION.conform(tables[APPLICATION], CLIENT, "decided_at")
+    rows = lookup_join(_happened(tables, source), decisions, CLIENT, "inner")
+    return rows.where("received_at <= decided_at")
+
+
+def _rollup_at_decision(known_credits: DataFrame, balances: DataFrame) -> DataFrame:
+    """Each holder of a joint loan sees the months that had arrived by their own decision."""
+    credits = known_credits.select(
+        CLIENT, LOAN, "decided_at", F.col("days_credit").alias(bureau.CREDIT_RECENCY)
+    )
+    months = bureau.month_totals(balances, keep=["received_at"])
+    totals = totals_as_of(credits, months, LOAN, "decided_at", "received_at", bureau.LOAN_TOTALS)
+    return summarize(bureau.with_loan_features(totals), CLIENT, **bureau.rollup_measures())
+
+
+def build_point_in_time_matrix(tables: Tables) -> DataFrame:
+    """The client matrix from only the history that was known at each client's decision."""
+    credits = known_at_decision(tables, BUREAU)
+    blocks = [
+        bureau.build_bureau_features(credits),
+        _rollup_at_decision(credits, _happened(tables, BUREAU_BALANCE)),
+        build_previous_application_features(known_at_decision(tables, PREVIOUS_APPLICATION)),
+        build_pos_cash_features(known_at_decision(tables, POS_CASH_BALANCE)),
+        build_installments_features(known_at_decision(tables, INSTALLMENTS_PAYMENTS)),
+    ]
+    return assemble_matrix(tables[APPLICATION], blocks)

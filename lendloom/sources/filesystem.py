@@ -1,0 +1,51 @@
+"""File listings through Hadoop, so that any location Spark can read works with its credentials."""
+
+from pyspark.sql import SparkSession
+
+
+def _open(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = _open(spark, location)
+    return filesystem.exists(path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations matching a glob pattern, sorted."""
+    filesystem, path = _open(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many locations match a glob pattern."""
+    filesystem, path = _open(spark, pattern)
+    return len(filesystem.globStatus(path) or ())
+
+
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """The location's path from the root of its file system, without scheme or host."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+def stamp(spark: SparkSession, location: str) -> str:
+    """A text that changes when files under the location are added, removed or resized."""
+    filesystem, path = _open(spark, location)
+    status, contents = filesystem.getFileStatus(path), filesystem.getContentSummary(path)
+    return (
+        f"{status.getPath().toString()} {status.getModificationTime()} "
+        f"{contents.getFileCount()} {contents.getLength()}"
+    )
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Create a new folder that is removed again when this Spark application ends."""
+    filesystem, path = _open(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)

@@ -1,0 +1,42 @@
+"""Working space in the cluster's shared folder, which outlives any executor."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendloom.sources import filesystem
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return tempfile.gettempdir()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until this Spark application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/lendloom-{uuid.uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its tables: the given folder, or a scratch folder for a one-off run."""
+    return output_dir or scratch_folder(spark)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into scratch Parquet, for plans that read it several times.
+
+    Unlike a cache it survives lost executors, and Spark knows its size when it plans joins.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
