@@ -1,8 +1,8 @@
 SELECT * REPLACE (
-    nullif(days_credit, 'NaN') AS days_credit,
-    nullif(amt_credit_sum, 'NaN') AS amt_credit_sum,
-    nullif(amt_credit_sum_debt, 'NaN') AS amt_credit_sum_debt,
-    nullif(amt_credit_max_overdue, 'NaN') AS amt_credit_max_overdue)
+    if(isnan(days_credit), NULL, days_credit) AS days_credit,
+    if(isnan(amt_credit_sum), NULL, amt_credit_sum) AS amt_credit_sum,
+    if(isnan(amt_credit_sum_debt), NULL, amt_credit_sum_debt) AS amt_credit_sum_debt,
+    if(isnan(amt_credit_max_overdue), NULL, amt_credit_max_overdue) AS amt_credit_max_overdue)
 FROM bureau_corrections
 WHERE sk_id_bureau IS NOT NULL AND change_type IN ('upsert', 'delete')
 QUALIFY row_number() OVER (

@@ -16,6 +16,6 @@ SELECT
         WHEN min_value > -2147483648 AND max_value < 2147483647 THEN 'int'
         ELSE 'bigint'
     END AS narrow_type
-FROM (SELECT *, nullif(number, 'NaN') AS value FROM source_cells)
+FROM (SELECT *, if(isnan(number), NULL, number) AS value FROM source_cells)
 WHERE column_type IN ('integer', 'bigint', 'double')
 GROUP BY table_name, column_name, column_type

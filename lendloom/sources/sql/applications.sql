@@ -1,4 +1,4 @@
 SELECT * REPLACE (
-    nullif(amt_income_total, 'NaN') AS amt_income_total,
-    nullif(amt_credit, 'NaN') AS amt_credit)
+    if(isnan(amt_income_total), NULL, amt_income_total) AS amt_income_total,
+    if(isnan(amt_credit), NULL, amt_credit) AS amt_credit)
 FROM application

@@ -1,2 +1,2 @@
-SELECT * REPLACE (nullif(months_balance, 'NaN') AS months_balance)
+SELECT * REPLACE (if(isnan(months_balance), NULL, months_balance) AS months_balance)
 FROM bureau_balance

@@ -1,8 +1,8 @@
 SELECT * REPLACE (
-    nullif(days_decision, 'NaN') AS days_decision,
-    nullif(amt_application, 'NaN') AS amt_application,
-    nullif(amt_credit, 'NaN') AS amt_credit,
-    nullif(amt_annuity, 'NaN') AS amt_annuity,
-    nullif(cnt_payment, 'NaN') AS cnt_payment,
-    nullif(amt_down_payment, 'NaN') AS amt_down_payment)
+    if(isnan(days_decision), NULL, days_decision) AS days_decision,
+    if(isnan(amt_application), NULL, amt_application) AS amt_application,
+    if(isnan(amt_credit), NULL, amt_credit) AS amt_credit,
+    if(isnan(amt_annuity), NULL, amt_annuity) AS amt_annuity,
+    if(isnan(cnt_payment), NULL, cnt_payment) AS cnt_payment,
+    if(isnan(amt_down_payment), NULL, amt_down_payment) AS amt_down_payment)
 FROM previous_application
