@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.features import bureau
+from lendloom.features.catalog import BUREAU_ROLLUP, CLIENT_BLOCKS, FeatureTable
 from lendloom.features.installments import build_installments_features
 from lendloom.features.matrix import assemble_matrix
-from lendloom.features.pos_cash import build_pos_cash_features
-from lendloom.features.previous_applications import build_previous_application_features
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import totals_as_of
+from lendloom.session import map_concurrently
 from lendloom.sources.schemas import (
     APPLICATION,
     BUREAU,
@@ -105,12 +105,13 @@ def _rollup_at_decision(known_credits: DataFrame, balances: DataFrame) -> DataFr
 
 def build_point_in_time_matrix(tables: Tables) -> DataFrame:
     """The client matrix from only the history that was known at each client's decision."""
-    credits = known_at_decision(tables, BUREAU)
-    blocks = [
-        bureau.build_bureau_features(credits),
-        _rollup_at_decision(credits, _happened(tables, BUREAU_BALANCE)),
-        build_previous_application_features(known_at_decision(tables, PREVIOUS_APPLICATION)),
-        build_pos_cash_features(known_at_decision(tables, POS_CASH_BALANCE)),
-        build_installments_features(known_at_decision(tables, INSTALLMENTS_PAYMENTS)),
-    ]
-    return assemble_matrix(tables[APPLICATION], blocks)
+
+    def build(block: FeatureTable) -> DataFrame:
+        known = known_at_decision(tables, block.sources[0])
+        if block is BUREAU_ROLLUP:
+            return _rollup_at_decision(known, _happened(tables, BUREAU_BALANCE))
+        return block.builder(known)
+
+    application = tables[APPLICATION]
+    blocks = map_concurrently(application.sparkSession, build, CLIENT_BLOCKS)
+    return assemble_matrix(application, blocks)

@@ -13,7 +13,7 @@ from lendloom.functions.aggregates import ever, statistics, weighted_mean
 from lendloom.functions.flags import flag, is_recent
 from lendloom.functions.numeric import divide_or_zero, parse_double
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import Totals, merge_totals, summarize
+from lendloom.operators.grouping import Totals, merge_totals, summarize, summarize_or_zero
 from lendloom.operators.joins import lookup_join
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, CLIENT, LOAN, Source
 
@@ -105,7 +105,7 @@ def build_bureau_features(bureau: DataFrame, recent_days: float = RECENT_CREDIT_
     )
     active_count, closed_count = F.sum("active"), F.sum("closed")
     newest, oldest, debt, lent = F.max("newest"), F.min("oldest"), F.sum("debt"), F.sum("lent")
-    return summarize(
+    return summarize_or_zero(
         loans,
         CLIENT,
         bureau_total_loan_count=F.count(LOAN),
@@ -121,7 +121,7 @@ def build_bureau_features(bureau: DataFrame, recent_days: float = RECENT_CREDIT_
         bureau_active_debt_ratio=F.try_divide(debt, lent),
         bureau_active_amt_credit_max_overdue_max=F.max("arrears"),
         bureau_recent_1y_loan_count=F.count(F.when(is_recent("newest", recent_days), F.col(LOAN))),
-    ).fillna(0)
+    )
 
 
 def month_totals(bureau_balance: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """The feature tables: their keys, their columns, and how each is built from the sources."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from lendloom.features.bureau import build_bureau_features, build_bureau_rollup,
 from lendloom.features.installments import build_installments_features
 from lendloom.features.pos_cash import build_pos_cash_features
 from lendloom.features.previous_applications import build_previous_application_features
+from lendloom.session import map_concurrently
 from lendloom.sources.schemas import (
     BUREAU,
     BUREAU_BALANCE,
@@ -182,6 +183,12 @@ CLIENT_BLOCKS = tuple(table for table in FEATURE_TABLES if table.key == CLIENT)
 FEATURES = tuple(feature for block in CLIENT_BLOCKS for feature in block.features)
 
 
+def build_all(definitions: Iterable[FeatureTable], tables: Tables) -> list[DataFrame]:
+    """Build several feature tables. Their wide plans are analysed side by side, to save time."""
+    spark = next(iter(tables.values())).sparkSession
+    return map_concurrently(spark, lambda definition: definition.build(tables), definitions)
+
+
 def feature_table_named(name: str) -> FeatureTable:
     """One of the six feature tables, by its name."""
     by_name = {table.name: table for table in FEATURE_TABLES}

@@ -13,7 +13,7 @@ from lendloom.functions.aggregates import share, trend_slope
 from lendloom.functions.flags import is_recent, is_underpaid
 from lendloom.functions.numeric import at_least, divide_or_null
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import summarize, summarize_or_zero
 from lendloom.sources.schemas import CLIENT, INSTALLMENTS_PAYMENTS
 
 RECENT_DAYS = 90
@@ -75,7 +75,7 @@ def build_installments_features(
     With ``within``, they are built separately for each value of those extra columns.
     """
     payments = payment_signals(installments, keep=within)
-    return summarize(payments, [*within, CLIENT], **installment_measures(recent_days)).fillna(0)
+    return summarize_or_zero(payments, [*within, CLIENT], **installment_measures(recent_days))
 
 
 def build_lookback_features(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.features.catalog import CLIENT_BLOCKS, FeatureTable
+from lendloom.features.catalog import CLIENT_BLOCKS, FeatureTable, build_all
 from lendloom.features.matrix import build_feature_matrix
 from lendloom.operators.joins import attach
 from lendloom.sources.schemas import APPLICATION, CLIENT, Source
@@ -30,7 +30,7 @@ def load_feature_tables(
     if all(table.exists() for table in stored.values()):
         return {table: stored[table].read() for table in tables}
     sources = read_sources(spark, input_dir, *_sources_of(tables))
-    return {table: table.build(sources) for table in tables}
+    return dict(zip(tables, build_all(tables, sources)))
 
 
 def load_matrix(

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES, FeatureTable
+from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES, FeatureTable, build_all
 from lendloom.operators.joins import attach
 from lendloom.operators.reshape import to_long
 from lendloom.sources.schemas import APPLICATION, CLIENT, Tables
@@ -28,7 +28,7 @@ def build_feature_matrix(
     Every block leaves its aggregation partitioned by client, so only the applications are
     shuffled for the joins.
     """
-    return assemble_matrix(tables[APPLICATION], (block.build(tables) for block in blocks), extra)
+    return assemble_matrix(tables[APPLICATION], build_all(blocks, tables), extra)
 
 
 def matrix_rows(matrix: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from lendloom.functions.aggregates import span
 from lendloom.functions.flags import flag, is_recent
 from lendloom.functions.numeric import divide_or_zero
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import summarize_or_zero
 from lendloom.sources.schemas import CLIENT, POS_CASH_BALANCE
 
 # The established definition of pos_recent_1y_dpd_ratio looks back 365 months, not 12.
@@ -39,7 +39,7 @@ def build_pos_cash_features(
 ) -> DataFrame:
     """12 features per client on delays and repayment progress; what is undefined is 0."""
     worst_delay = F.max("sk_dpd")
-    return summarize(
+    return summarize_or_zero(
         where_present(POS_CASH_BALANCE.conform(pos_cash_balance), CLIENT),
         CLIENT,
         pos_record_count=F.count("months_balance"),
@@ -54,4 +54,4 @@ def build_pos_cash_features(
         pos_dpd_def_ratio=per_dated_month(F.col("sk_dpd_def") > 0),
         pos_recent_1y_dpd_ratio=recent_dpd_ratio(recent_months),
         pos_has_dpd_flag=flag(worst_delay > 0),
-    ).fillna(0)
+    )

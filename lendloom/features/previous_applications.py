@@ -7,7 +7,7 @@ from lendloom.functions.aggregates import span, statistics
 from lendloom.functions.flags import flag, is_recent
 from lendloom.functions.numeric import divide_or_zero
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import summarize_or_zero
 from lendloom.sources.schemas import CLIENT, CONTRACT, PREVIOUS_APPLICATION
 
 RECENT_APPLICATION_DAYS = 365
@@ -51,7 +51,7 @@ def build_previous_application_features(
     """
     applications = F.count_distinct(CONTRACT)
     approved, refused = F.count_if(is_approved()), F.count_if(is_refused())
-    return summarize(
+    return summarize_or_zero(
         where_present(PREVIOUS_APPLICATION.conform(previous_application), CLIENT),
         CLIENT,
         prev_app_count=applications,
@@ -67,4 +67,4 @@ def build_previous_application_features(
         prev_refused_ratio=F.try_divide(refused, applications),
         prev_has_refused_flag=flag(refused > 0),
         prev_days_decision_span=span("days_decision"),
-    ).fillna(0)
+    )

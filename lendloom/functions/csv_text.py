@@ -32,11 +32,17 @@ def field_count(record: ColumnOrName) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of a well-quoted record, still with their quotes."""
+    """The unquoted fields of a well-quoted record."""
     record = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(fields, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def split_records(file_text: ColumnOrName) -> Column:
@@ -44,18 +50,11 @@ def split_records(file_text: ColumnOrName) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_RECORD_IN_FILE), 0)
 
 
-def unquote(field: ColumnOrName) -> Column:
-    """The text of a field, without enclosing quotes and with doubled quotes made single."""
-    field = as_column(field)
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def header_names(record: ColumnOrName) -> Column:
     """The column names in a header. An empty or badly quoted header names nothing."""
     record = as_column(record)
-    names = F.transform(split_fields(record), unquote)
-    return F.when((record != "") & is_well_quoted(record), names).otherwise(F.array())
+    readable = (record != "") & is_well_quoted(record)
+    return F.when(readable, split_fields(record)).otherwise(F.array())
 
 
 def column_index(names: ColumnOrName, name: str | Column) -> Column:
@@ -64,8 +63,8 @@ def column_index(names: ColumnOrName, name: str | Column) -> Column:
 
 
 def field_text(fields: ColumnOrName, index: ColumnOrName) -> Column:
-    """The unquoted field at an index from 0; null if the record has no such field."""
-    return unquote(F.get(fields, as_column(index)))
+    """The field at an index from 0; null if the record has no such field."""
+    return F.get(fields, as_column(index))
 
 
 def token_to_null(text: ColumnOrName) -> Column:
@@ -75,7 +74,7 @@ def token_to_null(text: ColumnOrName) -> Column:
 
 
 def inferred_type(text: ColumnOrName) -> Column:
-    """Aggregate: bigint if all texts are integers, double if all are numbers or null, else string."""
+    """Aggregate: bigint if all are integers, double if all are numbers or null, else string."""
     rows = F.count("*")
     return (
         F.when(rows == 0, "string")

@@ -67,11 +67,6 @@ def signed_log(value: ColumnOrName) -> Column:
 
 def without_noise(value: ColumnOrName) -> Column:
     """Keep 9 decimals, so that values differing only by summation order compare as equal."""
-    value = as_column(value)
-    # Decimal rounding is slow, and counts, days and flags do not need it.
-    return F.when(is_whole(value), value).otherwise(F.round(value, NOISE_DECIMALS))
-
-
-def array_total(values: ColumnOrName) -> Column:
-    """The sum of an array's numbers."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    value, unit = as_column(value), 10.0**NOISE_DECIMALS
+    # Spark's round goes through text, which is far slower. Larger doubles have no tenth decimal.
+    return F.when(F.abs(value) < 2**23, F.rint(value * unit) / unit).otherwise(value)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.features.loading import load_matrix
-from lendloom.functions.numeric import array_total
-from lendloom.models.scaling import Scaling, doubles
+from lendloom.functions.arrays import array_total, doubles, names
+from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import magnitude_block, running_totals
@@ -44,7 +44,7 @@ def with_unusualness(matrix: DataFrame, features: Sequence[str] = FEATURES) -> D
         rows, unusualness = axes.transform(rows), F.sqrt(array_total(squares) / width)
     deviations = F.zip_with(
         "_inputs",
-        F.lit(scaling.features),
+        names(scaling.features),
         lambda value, name: F.struct(F.abs(value), name.alias("name"), value.alias("value")),
     )
     return rows.withColumn("_top", F.array_max(deviations)).select(
@@ -71,7 +71,7 @@ def unusual_client_histories(
     output_dir: str | None = None,
     flagged_share: float = FLAGGED_SHARE,
 ) -> DataFrame:
-    """Score how unusual each applicant's history is, and flag the most unusual for a manual look."""
+    """Score how unusual each applicant's history is, and flag the top for a manual look."""
     matrix = materialize(load_matrix(spark, input_dir).select(CLIENT, *FEATURES))
     scores = with_percentile(materialize(with_unusualness(matrix).drop(*FEATURES)), "unusualness")
     flagged = scores.withColumn("flagged", F.col("percentile") >= 100 * (1 - flagged_share))

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features.labels import TARGET, is_default, is_labelled
@@ -31,12 +31,11 @@ class ClassCounts(NamedTuple):
         """Count the classes of labelled rows."""
         return cls(*rows.agg(F.count_if(~is_default()), F.count_if(is_default())).first())
 
-    def weight(self, balanced: bool) -> Column:
-        """Row weights with mean 1. If ``balanced``, both classes weigh the same in total."""
-        if not balanced:
-            return F.lit(1.0)
-        half = sum(self) / 2
-        return F.when(is_default(), half / self.defaults).otherwise(half / self.goods)
+    def row_weights(self, balanced: bool) -> tuple[float, float]:
+        """The weight of a good and of a default row. All rows together weigh 1."""
+        if balanced:
+            return 0.5 / self.goods, 0.5 / self.defaults
+        return 1 / sum(self), 1 / sum(self)
 
 
 def with_split(matrix: DataFrame, training_end: str = TRAINING_END) -> DataFrame:
@@ -58,12 +57,15 @@ def modelling_table(
     return materialize(with_split(load_matrix(spark, input_dir, ["decided_at"]), training_end))
 
 
+def outside_fold(folded: DataFrame, fold: int | None) -> DataFrame:
+    """The rows that a model for this fold may learn from; all rows if there is no fold."""
+    return folded if fold is None else folded.where(F.col("fold") != fold)
+
+
 def with_folds(labelled: DataFrame, folds: int, seed: int = 0) -> DataFrame:
-    """Add ``fold``, from 1. Each class is dealt out in hash order, so sizes differ by at most 1."""
-    cards = labelled.select(
-        CLIENT, TARGET, F.xxhash64(CLIENT, F.lit(seed)).alias("draw"), F.lit(1).alias("rows")
-    )
-    block = F.shiftright("draw", 64 - _FOLD_BLOCK_BITS)
-    dealt = running_totals(cards, TARGET, ["draw", CLIENT], block, {"rows": "sum"})
-    fold = ((F.col("running_rows") - 1) % folds + 1).cast("int")
-    return labelled.join(dealt.select(CLIENT, fold.alias("fold")), CLIENT)
+    """Add ``fold``, from 1. Each class is dealt out in hash order, so sizes differ by 1 at most."""
+    cards = labelled.withColumns({"_draw": F.xxhash64(CLIENT, F.lit(seed)), "cards": F.lit(1)})
+    block = F.shiftright("_draw", 64 - _FOLD_BLOCK_BITS)
+    dealt = running_totals(cards, TARGET, ["_draw", CLIENT], block, {"cards": "sum"})
+    fold = ((F.col("running_cards") - 1) % folds + 1).cast("int")
+    return dealt.select(*labelled.columns, fold.alias("fold"))

@@ -1,6 +1,7 @@
 """Judging default models on applications that they did not learn from."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES
 from lendloom.features.labels import TARGET, is_default, is_labelled
 from lendloom.features.loading import load_matrix
+from lendloom.functions.arrays import names
 from lendloom.functions.flags import or_missing
 from lendloom.models.dataset import (
     HOLDOUT,
@@ -18,11 +20,9 @@ from lendloom.models.dataset import (
     with_folds,
 )
 from lendloom.models.registry import Model, with_scores
-from lendloom.models.scaling import Scaling
-from lendloom.models.scorecard import fit_scorecard
+from lendloom.models.scorecard import Recipe, fit_scorecard, fit_scorecards
 from lendloom.operators.reshape import small_frame, stack, to_rows
 from lendloom.operators.separation import class_separation
-from lendloom.session import map_concurrently
 from lendloom.sources.schemas import CLIENT
 from lendloom.sources.scratch import materialize
 
@@ -30,22 +30,21 @@ FOLDS = 5
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))
 GROUP_ATTRIBUTES = ("code_gender", "name_contract_type")
 
+_VARIANT_SCHEMA = "variant string, feature_count int, train_count bigint, holdout_count bigint"
 
-def score_fold(folded: DataFrame, fold: int, fit: Callable[[DataFrame], Model]) -> DataFrame:
-    """Score one fold with a model that learned everything, scaling included, from the others."""
-    in_fold = F.col("fold") == fold
-    model = fit(folded.where(~in_fold))
-    return with_scores(folded.where(in_fold), model).select(CLIENT, TARGET, "fold", "score")
+
+def score_fold(folded: DataFrame, fold: int, model: Model) -> DataFrame:
+    """The labels and scores of one fold, by the model that learned from the others."""
+    rows = folded.where(F.col("fold") == fold)
+    return with_scores(rows, model).select(CLIENT, TARGET, "fold", "score")
 
 
 def default_cross_validation(spark: SparkSession, input_dir: str, folds: int = FOLDS) -> DataFrame:
     """Score every labelled application by a model that never saw it, with its fold's ROC area."""
-    labelled = load_matrix(spark, input_dir).where(is_labelled())
-    folded = materialize(with_folds(labelled, folds))
-    parts = map_concurrently(
-        spark, lambda fold: score_fold(folded, fold, fit_scorecard), range(1, folds + 1)
-    )
-    scores = materialize(stack(parts))
+    folded = materialize(with_folds(load_matrix(spark, input_dir).where(is_labelled()), folds))
+    numbers = range(1, folds + 1)
+    models = fit_scorecards(folded, [Recipe(held_out_fold=fold) for fold in numbers])
+    scores = materialize(stack(score_fold(folded, *pair) for pair in zip(numbers, models)))
     one_row_per_fold = class_separation(scores, "fold", "score", TARGET).select(
         "fold", F.col("auc").alias("fold_auc")
     )
@@ -66,26 +65,21 @@ def feature_source_ablation(
 ) -> DataFrame:
     """Measure what each history source adds to default prediction, alone and on top of the rest."""
     table = modelling_table(spark, input_dir, training_end)
-    train, holdout = rows_in(table, TRAIN), rows_in(table, HOLDOUT)
-    sizes = dict(table.groupBy("split").count().collect())
-    scaling, variants = Scaling.fit(train, FEATURES), ablation_variants()
-    fitted = map_concurrently(
-        spark, lambda features: fit_scorecard(train, scaling.subset(features)), variants.values()
-    )
-    models = dict(zip(variants, fitted))
-    scores = stack(
-        with_scores(holdout, model).select(F.lit(name).alias("variant"), TARGET, "score")
-        for name, model in models.items()
-    )
-    quality = class_separation(scores, "variant", "score", TARGET)
+    variants = ablation_variants()
+    models = fit_scorecards(rows_in(table, TRAIN), list(map(Recipe, variants.values())))
+    if not all(models):
+        return small_frame(spark, [], f"{_VARIANT_SCHEMA}, holdout_auc double")
+
+    # The variants share their scaling, so one scan of the holdout scores them all.
+    holdout = rows_in(table, HOLDOUT).withColumn("inputs", models[0].scaling.inputs())
+    scores = F.array(*(model.score_of(F.col("inputs")) for model in models))
+    by_variant = F.explode(F.map_from_arrays(names(variants), scores)).alias("variant", "score")
+    quality = class_separation(holdout.select(TARGET, by_variant), "variant", "score", TARGET)
+    sizes = Counter(dict(table.groupBy("split").count().collect()))
     summary = small_frame(
         spark,
-        (
-            (name, len(variants[name]), sizes[TRAIN], sizes.get(HOLDOUT, 0))
-            for name, model in models.items()
-            if model
-        ),
-        "variant string, feature_count int, train_count bigint, holdout_count bigint",
+        ((name, len(used), sizes[TRAIN], sizes[HOLDOUT]) for name, used in variants.items()),
+        _VARIANT_SCHEMA,
     )
     return summary.join(quality, "variant", "left").select(
         *summary.columns, F.col("auc").alias("holdout_auc")
@@ -119,7 +113,8 @@ def cutoff_table(scored: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS) -
             F.expr("default_count - declined_defaults"), F.expr("holdout_count - declined_count")
         ),
     }
-    return to_rows(scored, list(map(counts, percents))).where("holdout_count > 0").withColumns(rates)
+    table = to_rows(scored, [counts(percent) for percent in percents])
+    return table.where("holdout_count > 0").withColumns(rates)
 
 
 def approval_cutoff_table(

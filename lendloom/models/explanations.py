@@ -1,6 +1,7 @@
 """Why the default models score an applicant as they do."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
+from lendloom.functions.arrays import names
 from lendloom.models.dataset import TRAIN, TRAINING_END, modelling_table, rows_in
 from lendloom.models.forest import Forest, fit_forest
 from lendloom.models.scorecard import Scorecard, fit_scorecard
@@ -19,14 +21,14 @@ from lendloom.sources.scratch import materialize, scratch_folder
 REASONS = 3
 
 
-def _ranked(features: list[str], contributions: Column | str, by_size: bool) -> Column:
+def _ranked(features: Sequence[str], contributions: Column | str, by_size: bool) -> Column:
     """The features with their contributions, greatest first and then by name."""
 
     def entry(contribution: Column, feature: Column) -> Column:
         key = -F.abs(contribution) if by_size else -contribution
         return F.struct(key, feature.alias("feature"), contribution.alias("contribution"))
 
-    return F.sort_array(F.zip_with(contributions, F.lit(features), entry))
+    return F.sort_array(F.zip_with(contributions, names(features), entry))
 
 
 def _one_row_per_entry(rows: DataFrame, entries: Column) -> DataFrame:
@@ -37,7 +39,8 @@ def _one_row_per_entry(rows: DataFrame, entries: Column) -> DataFrame:
 
 def reason_codes(rows: DataFrame, model: Scorecard, reasons: int = REASONS) -> DataFrame:
     """Per client, the features that add most to the scorecard's log odds. Needs no shuffle."""
-    ranked = _ranked(model.scaling.features, model.contributions(), by_size=False)
+    contributions = model.contributions(model.scaling.inputs())
+    ranked = _ranked(model.scaling.features, contributions, by_size=False)
     return _one_row_per_entry(rows, F.slice(ranked, 1, reasons))
 
 
@@ -112,13 +115,13 @@ def default_feature_importance(
     entries = applicants.select(F.posexplode("contributions"))
     sizes = summarize(entries, "pos", overall_importance=F.avg(F.abs("col")))
     one_row_per_feature = sizes.select(
-        F.lit(list(FEATURES))[F.col("pos")].alias("feature"),
+        names(FEATURES)[F.col("pos")].alias("feature"),
         "overall_importance",
         F.row_number()
         .over(Window.orderBy(F.desc("overall_importance"), "pos"))
         .alias("overall_position"),
     )
-    ranked = _one_row_per_entry(applicants, _ranked(list(FEATURES), "contributions", by_size=True))
+    ranked = _one_row_per_entry(applicants, _ranked(FEATURES, "contributions", by_size=True))
     return ranked.join(F.broadcast(one_row_per_feature), "feature").select(
         *ranked.columns, "overall_importance", "overall_position"
     )

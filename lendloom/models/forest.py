@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.features.labels import TARGET
+from lendloom.functions.arrays import doubles, values_of
 from lendloom.models.dataset import ClassCounts
 from lendloom.sources.schemas import CLIENT
 
@@ -32,7 +33,7 @@ NO_HISTORY = -1e18
 
 def _inputs() -> Column:
     """The features in single precision, which hides differences due to summation order."""
-    values = F.array(*FEATURES).cast("array<float>")
+    values = values_of(FEATURES).cast("array<float>")
     return array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(NO_HISTORY))))
 
 
@@ -65,10 +66,11 @@ def fit_forest(
     if not all(classes):
         return None
     rows = sum(classes)
+    weight = doubles(classes.row_weights(balanced))[F.col(TARGET)] * rows
     examples = (
         train.repartition(max(MIN_PARTITIONS, rows // ROWS_PER_PARTITION), CLIENT)
         .sortWithinPartitions(CLIENT)
-        .select(TARGET, _inputs().alias("_features"), classes.weight(balanced).alias("weight"))
+        .select(TARGET, _inputs().alias("_features"), weight.alias("weight"))
     )
     fewest, most = LEAF_ROWS
     learner = RandomForestRegressor(

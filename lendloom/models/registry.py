@@ -22,7 +22,7 @@ NEUTRAL_SCORE = 0.5
 
 
 def store_model(spark: SparkSession, model: Model, folder: str, name: str) -> DataFrame:
-    """Replace a stored model. Its table holds a scorecard's terms, or where a forest's files are."""
+    """Replace a stored model. Its table holds a scorecard's terms, or a forest's location."""
     if isinstance(model, Forest):
         files = f"{name}_trees/{uuid.uuid4().hex}"
         model.model.save(f"{folder}/{files}")

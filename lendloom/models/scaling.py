@@ -1,11 +1,12 @@
 """Putting features of very different sizes on one scale."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions.arrays import doubles, values_of
 from lendloom.functions.numeric import signed_log
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import to_long
@@ -14,11 +15,6 @@ from lendloom.operators.reshape import to_long
 MIN_SCALE = 1e-9
 
 
-def doubles(values: Iterable[float]) -> Column:
-    """A literal array, made in one call to the JVM instead of one per element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
-
-
 @dataclass(frozen=True)
 class Scaling:
     """Standardises the signed logarithm of each feature, taking null as 0."""
@@ -48,13 +44,6 @@ class Scaling:
         """The features that are not constant."""
         return [name for name in self.features if self.scales[name] >= MIN_SCALE]
 
-    def subset(self, features: Sequence[str]) -> "Scaling":
-        """The same scaling for only some of the features."""
-        return Scaling(
-            {name: self.centers[name] for name in features},
-            {name: self.scales[name] for name in features},
-        )
-
     def inputs(self) -> Column:
         """A row's standardised features as an array; a constant feature gives 0."""
         centers = doubles(self.centers.values())
@@ -64,4 +53,4 @@ class Scaling:
             deviation = signed_log(F.zeroifnull(value)) - centers[index]
             return F.when(scales[index] >= MIN_SCALE, deviation / scales[index]).otherwise(0.0)
 
-        return F.transform(F.array(*self.features).cast("array<double>"), standardise)
+        return F.transform(values_of(self.features), standardise)

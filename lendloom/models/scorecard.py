@@ -3,19 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
-from lendloom.features.labels import TARGET
-from lendloom.functions.numeric import array_total
-from lendloom.models.dataset import ClassCounts
-from lendloom.models.scaling import Scaling, doubles
+from lendloom.functions.arrays import array_total, doubles
+from lendloom.models.dataset import ClassCounts, outside_fold
+from lendloom.models.logistic import Objective, minimise
+from lendloom.models.scaling import Scaling
+from lendloom.session import map_concurrently, run_concurrently
 
-PENALTY = 0.05
-MAX_ITERATIONS = 500
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, coefficient double, center double, scale double"
 
@@ -47,42 +44,64 @@ class Scorecard:
         ]
         return [*inputs, (INTERCEPT, self.intercept, None, None)]
 
-    def contributions(self) -> Column:
-        """What each feature adds to a row's log odds, in the order of ``scaling.features``."""
+    def contributions(self, inputs: Column) -> Column:
+        """What each of a row's ``scaling.inputs`` adds to its log odds."""
         coefficients = doubles(self.coefficients[name] for name in self.scaling.features)
-        return F.zip_with(self.scaling.inputs(), coefficients, lambda value, weight: value * weight)
+        return F.zip_with(inputs, coefficients, lambda value, coefficient: value * coefficient)
+
+    def score_of(self, inputs: Column) -> Column:
+        """The score for a row's ``scaling.inputs``, from 0 to 1; higher is riskier."""
+        return 1 / (1 + F.exp(-self.intercept - array_total(self.contributions(inputs))))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1; higher is riskier."""
-        log_odds = array_total(self.contributions()) + self.intercept
-        return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        """Add ``score`` to rows that have the features."""
+        return rows.withColumn("score", self.score_of(self.scaling.inputs()))
 
 
-def fit_scorecard(
-    train: DataFrame,
-    scaling: Scaling | None = None,
-    penalty: float = PENALTY,
-    balanced: bool = True,
-) -> Scorecard | None:
-    """Minimise the mean log loss plus ``penalty`` times the total of the squared coefficients.
+@dataclass(frozen=True)
+class Recipe:
+    """How to fit a scorecard.
 
-    The scaling names the features; by default it is learned from these rows for all 70.
-    Returns None if the rows lack a class.
+    The fit minimises the mean log loss plus ``penalty`` times the total of squared coefficients.
+    If ``balanced``, that mean gives both classes the same weight. Nothing, not even the scaling,
+    is learned from the rows whose ``fold`` is ``held_out_fold``.
     """
-    classes = ClassCounts.of(train)
-    if not all(classes):
-        return None
-    scaling = scaling or Scaling.fit(train, FEATURES)
-    examples = train.select(
-        F.col(TARGET).alias("label"),
-        array_to_vector(scaling.inputs()).alias("features"),
-        classes.weight(balanced).alias("weight"),
-    )
-    # Spark ML halves the squared coefficients, and must not rescale the inputs again.
-    fitted = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=MAX_ITERATIONS
-    ).fit(examples)
-    if fitted.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"No convergence in {MAX_ITERATIONS} iterations; raise the penalty")
-    coefficients = dict(zip(scaling.features, fitted.coefficients.toArray().tolist()))
-    return Scorecard(scaling, coefficients, fitted.intercept)
+
+    features: Sequence[str] = FEATURES
+    penalty: float = 0.05
+    balanced: bool = True
+    held_out_fold: int | None = None
+
+
+def fit_scorecards(train: DataFrame, recipes: Sequence[Recipe]) -> list[Scorecard | None]:
+    """Fit all recipes in the same passes over labelled rows; None where the rows lack a class."""
+    spark = train.sparkSession
+
+    def prepare(fold: int | None) -> list:
+        rows = outside_fold(train, fold)
+        return run_concurrently(
+            spark, lambda: ClassCounts.of(rows), lambda: Scaling.fit(rows, FEATURES)
+        )
+
+    folds = list({recipe.held_out_fold for recipe in recipes})
+    prepared = dict(zip(folds, map_concurrently(spark, prepare, folds)))
+    objectives = {}
+    for number, recipe in enumerate(recipes):
+        classes, scaling = prepared[recipe.held_out_fold]
+        if all(classes):
+            weights = classes.row_weights(recipe.balanced)
+            objectives[number] = Objective(
+                scaling, recipe.features, weights, recipe.penalty, recipe.held_out_fold
+            )
+
+    models: list[Scorecard | None] = [None] * len(recipes)
+    for number, optimum in zip(objectives, minimise(train, list(objectives.values()))):
+        *coefficients, intercept = optimum.tolist()
+        scaling = objectives[number].scaling
+        models[number] = Scorecard(scaling, dict(zip(scaling.features, coefficients)), intercept)
+    return models
+
+
+def fit_scorecard(train: DataFrame, recipe: Recipe = Recipe()) -> Scorecard | None:
+    """Fit one scorecard, by default the class-balanced one on all 70 features."""
+    return fit_scorecards(train, [recipe])[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import CLIENT_BLOCKS
 from lendloom.features.loading import load_matrix
-from lendloom.functions.numeric import array_total
+from lendloom.functions.arrays import array_total
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame

@@ -14,13 +14,14 @@ from lendloom.models.dataset import (
     TRAIN,
     TRAINING_END,
     modelling_table,
+    outside_fold,
     rows_in,
     with_folds,
 )
 from lendloom.models.evaluation import score_fold
 from lendloom.models.forest import fit_forest
 from lendloom.models.registry import Model, store_model, with_scores
-from lendloom.models.scorecard import fit_scorecard
+from lendloom.models.scorecard import Recipe, fit_scorecards
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame, stack
 from lendloom.operators.separation import class_separation
@@ -31,7 +32,7 @@ from lendloom.sources.store import publish
 BEST_MODEL = "best_default_model"
 TUNING_FOLDS = 3
 
-FAMILIES = {"logistic": fit_scorecard, "forest": fit_forest}
+LOGISTIC, FOREST = "logistic", "forest"
 
 LEADERBOARD_SCHEMA = (
     "position int, family string, settings string, class_weights string, "
@@ -47,10 +48,6 @@ class Candidate:
     settings: Mapping[str, float]
     balanced: bool
 
-    def fit(self, train: DataFrame) -> Model:
-        """Fit this candidate on the rows."""
-        return FAMILIES[self.family](train, balanced=self.balanced, **self.settings)
-
     def describe(self) -> tuple[str, str, str]:
         """The family, settings and class weights as they appear on the leaderboard."""
         return self.family, json.dumps(self.settings), "balanced" if self.balanced else "natural"
@@ -59,28 +56,50 @@ class Candidate:
 SEARCH_SPACE = tuple(
     Candidate(family, settings, balanced)
     for family, settings in [
-        ("logistic", {"penalty": 0.01}),
-        ("logistic", {"penalty": 0.1}),
-        ("forest", {"trees": 40, "depth": 3}),
-        ("forest", {"trees": 40, "depth": 6}),
+        (LOGISTIC, {"penalty": 0.005}),
+        (LOGISTIC, {"penalty": 0.05}),
+        (LOGISTIC, {"penalty": 0.5}),
+        (FOREST, {"trees": 40, "depth": 3}),
+        (FOREST, {"trees": 40, "depth": 6}),
     ]
     for balanced in (True, False)
 )
 
+Trial = tuple[Candidate, int | None]
+
+
+def fit_trials(train: DataFrame, trials: Sequence[Trial]) -> list[Model]:
+    """Fit each candidate without the given fold. All logistic fits share their passes."""
+    recipes = {
+        number: Recipe(balanced=candidate.balanced, held_out_fold=fold, **candidate.settings)
+        for number, (candidate, fold) in enumerate(trials)
+        if candidate.family == LOGISTIC
+    }
+    scorecards = dict(zip(recipes, fit_scorecards(train, list(recipes.values()))))
+
+    def model(number: int) -> Model:
+        candidate, fold = trials[number]
+        if number in scorecards:
+            return scorecards[number]
+        rows = outside_fold(train, fold)
+        return fit_forest(rows, balanced=candidate.balanced, **candidate.settings)
+
+    return map_concurrently(train.sparkSession, model, range(len(trials)))
+
 
 def rank_candidates(
     train: DataFrame, candidates: Sequence[Candidate], folds: int
 ) -> list[tuple[Candidate, float | None, float | None]]:
     """Each candidate with the mean and standard deviation of its folds' ROC areas, best first."""
     folded = materialize(with_folds(train, folds))
-
-    def trial(task: tuple[int, int]) -> DataFrame:
-        number, fold = task
-        return score_fold(folded, fold, candidates[number].fit).withColumn("number", F.lit(number))
-
     numbers = range(len(candidates))
-    trials = map_concurrently(train.sparkSession, trial, product(numbers, range(1, folds + 1)))
-    per_fold = class_separation(stack(trials), ["number", "fold"], "score", TARGET)
+    grid = list(product(numbers, range(1, folds + 1)))
+    models = fit_trials(folded, [(candidates[number], fold) for number, fold in grid])
+    scores = stack(
+        score_fold(folded, fold, model).withColumn("number", F.lit(number))
+        for (number, fold), model in zip(grid, models)
+    )
+    per_fold = class_separation(scores, ["number", "fold"], "score", TARGET)
     summary = summarize(per_fold, "number", mean=F.avg("auc"), spread=F.stddev_samp("auc"))
     quality = {number: (mean, spread) for number, mean, spread in summary.collect()}
     results = [(candidates[number], *quality.get(number, (None, None))) for number in numbers]
@@ -100,7 +119,7 @@ def tune(table: DataFrame, folder: str, candidates: Sequence[Candidate], folds:
     """
     train = rows_in(table, TRAIN)
     (winner, *winning_quality), *others = rank_candidates(train, candidates, folds)
-    best = winner.fit(train)
+    [best] = fit_trials(train, [(winner, None)])
     store_model(table.sparkSession, best, folder, BEST_MODEL)
     rows = [(1, *winner.describe(), *winning_quality, True, _holdout_auc(table, best))]
     for position, (candidate, *quality) in enumerate(others, start=2):

@@ -1,8 +1,11 @@
 """Confidence intervals for the mean of each group."""
 
-import math
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from lendloom.operators.grouping import summarize
 Z_95 = 1.96
 RESAMPLES = 1000
 
-# The Poisson(1) distribution function; beyond 17 it equals 1 in double precision.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
+# The most random weights that a task holds at a time.
+_DRAWS_AT_ONCE = 2_000_000
+
+Frames = Iterator[pd.DataFrame]
 
 
 def mean_with_interval(frame: DataFrame, by: str, value: str) -> DataFrame:
@@ -30,31 +35,46 @@ def mean_with_interval(frame: DataFrame, by: str, value: str) -> DataFrame:
     )
 
 
-def _poisson(uniform: Column) -> Column:
-    draw = F.when(uniform < _POISSON_CDF[0], 0)
-    for count, limit in enumerate(_POISSON_CDF[1:], start=1):
-        draw = draw.when(uniform < limit, count)
-    return draw.otherwise(len(_POISSON_CDF))
+def _resample_totals(resamples: int, seed: int) -> Callable[[Frames], Frames]:
+    """A task function: per group and resample, the size and total of the task's share of it."""
+    chunk = max(1, _DRAWS_AT_ONCE // resamples)
+
+    def draw(batches: Frames) -> Frames:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        totals = defaultdict(lambda: np.zeros((2, resamples)))
+        for batch in batches:
+            for (group, _), rows in batch.groupby(["group", np.arange(len(batch)) // chunk]):
+                weights = random.poisson(rows["copies"], (resamples, len(rows)))
+                totals[group] += [weights.sum(axis=1), weights @ rows["value"].to_numpy()]
+        for group, (size, total) in totals.items():
+            yield pd.DataFrame(
+                {"group": group, "resample": range(resamples), "size": size, "total": total}
+            )
+
+    return draw
 
 
 def mean_with_bootstrap(
-    frame: DataFrame, by: str, value: str, row_id: str, resamples: int = RESAMPLES, seed: int = 0
+    frame: DataFrame, by: str, value: str, resamples: int = RESAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Per group with values, ``value_count``, ``mean`` and the bootstrap 95% interval.
+    """Per text group with values, ``value_count``, ``mean`` and the bootstrap 95% interval.
 
     This is the Poisson bootstrap: a row enters each resample a Poisson(1) number of times,
-    independently of all other rows, so a resample has the group's size on average and no group is
-    ever gathered. Draws are hashes of the unique ``row_id``, so retried tasks repeat them.
+    independently of all others, so a resample has the group's size on average and no group is ever
+    gathered. Equal values are counted first and share one draw, with their count as its mean.
     """
-    x, weight = F.col(value), F.col("weight")
-    draws = (
-        where_present(frame, value)
-        .select(by, value, F.xxhash64(row_id, F.lit(seed)).alias("row_seed"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("uniform", F.xxhash64("row_seed", "resample") / 2.0**64 + 0.5)
-        .withColumn("weight", _poisson(F.col("uniform")))
+    x = F.col(value)
+    counts = summarize(where_present(frame, by, value), [by, value], copies=F.count("*"))
+    parts = (
+        counts.sortWithinPartitions(by, value)
+        .toDF("group", "value", "copies")
+        .mapInPandas(
+            _resample_totals(resamples, seed),
+            "group string, resample long, size double, total double",
+        )
+        .withColumnRenamed("group", by)
     )
-    means = summarize(draws, [by, "resample"], mean=F.try_divide(F.sum(weight * x), F.sum(weight)))
+    means = summarize(parts, [by, "resample"], mean=F.try_divide(F.sum("total"), F.sum("size")))
     bounds = summarize(means, by, bounds=F.percentile("mean", [0.025, 0.975]))
     exact = summarize(frame, by, value_count=F.count(x), mean=F.avg(x), low=F.min(x), high=F.max(x))
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendloom.functions.arrays import quoted
 from lendloom.functions.numeric import is_whole, nan_to_null, parse_double, parse_integer
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -24,11 +25,6 @@ class MissingColumnsError(ValueError):
         )
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots or spaces."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def missing_columns(frame: DataFrame, columns: Iterable[str]) -> list[str]:
     """Those of the columns that the frame lacks, sorted. As in Spark, case does not matter."""
     present = {name.lower() for name in frame.columns}

@@ -12,8 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendloom.functions.arrays import values_of
+from lendloom.functions.numeric import NOISE_DECIMALS
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame
+from lendloom.operators.vector_sum import Batches
 
 _MOMENTS = (
     "pair long, n double, comoment double, "
@@ -21,16 +24,15 @@ _MOMENTS = (
     "low_a double, low_b double, high_a double, high_b double"
 )
 
-Batches = Iterator[pa.RecordBatch]
 
-
-def _moments_per_task(width: int) -> Callable[[Batches], Batches]:
+def _moments_per_task(width: int, decimals: int) -> Callable[[Batches], Batches]:
     """A task function that needs only NumPy and Arrow on the executors, not this library."""
     names = [field.split()[0] for field in _MOMENTS.split(",")]
 
     def complete_blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Split a batch by which columns are filled. Nulls come in blocks, so there are few."""
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch])
+        cells = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+        values = cells.reshape(-1, width).round(decimals)
         filled = ~np.isnan(values)
         order = np.lexsort(np.packbits(filled, axis=1).T)
         changes = np.flatnonzero((filled[order[1:]] != filled[order[:-1]]).any(axis=1))
@@ -67,11 +69,11 @@ def _moments_per_task(width: int) -> Callable[[Batches], Batches]:
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per pair of columns in name order, with ``pair_count`` and ``correlation``.
 
-    The correlation is null when either column is constant over the pair's rows.
+    The correlation is null when, to 9 decimals, either column is constant over the pair's rows.
     """
     names = sorted(columns)
-    values = frame.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in names))
-    parts = values.mapInArrow(_moments_per_task(len(names)), _MOMENTS).where("n > 0")
+    condense = _moments_per_task(len(names), NOISE_DECIMALS)
+    parts = frame.select(values_of(names)).mapInArrow(condense, _MOMENTS).where("n > 0")
 
     n, same_pair = F.col("n"), Window.partitionBy("pair")
     shifts = {

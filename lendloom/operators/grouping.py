@@ -25,6 +25,15 @@ def summarize(frame: DataFrame, by: Keys, /, **measures: Column) -> DataFrame:
     return frame.groupBy(*keys).agg(*measures.values()).toDF(*keys, *measures)
 
 
+def summarize_or_zero(frame: DataFrame, by: Keys, /, **measures: Column) -> DataFrame:
+    """Like ``summarize``, with 0 for every number that is undefined.
+
+    The keys are left alone. Filling them too would hide from Spark that the result is still
+    partitioned by them, and cost a later join another shuffle.
+    """
+    return summarize(frame, by, **measures).fillna(0, list(measures))
+
+
 def merge_totals(frame: DataFrame, by: Keys, totals: Totals) -> DataFrame:
     """Combine partial totals into one row per group. The result can be merged again."""
     return summarize(frame, by, **{name: FOLDS[fold](name) for name, fold in totals.items()})

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendloom.functions.arrays import names, values_of
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column absent from one is null there."""
@@ -20,20 +22,18 @@ def to_long(frame: DataFrame, ids: Sequence[str], features: Sequence[str]) -> Da
 
     Exploding one array keeps a single small code path, where ``unpivot`` generates one per column.
     """
-    values = F.array(*features).cast("array<double>")
-    name = F.get(F.split(F.lit(",".join(features)), ","), F.col("pos"))
-    return frame.select(*ids, F.posexplode(values)).select(
-        *ids, name.alias("feature"), F.col("col").alias("value")
-    )
+    cells = frame.withColumn("_values", values_of(features)).select(*ids, F.posexplode("_values"))
+    name = F.get(names(features), F.col("pos"))
+    return cells.select(*ids, name.alias("feature"), F.col("col").alias("value"))
 
 
 def to_rows(frame: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
     """Aggregate the whole frame once and lay the results out as several rows.
 
-    Each mapping gives one output row, as literals and aggregates under the same column names.
+    Each mapping gives one output row, as literals and aggregates under the same names in order.
     """
-    structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+    structs = [F.struct(*row.values()) for row in rows]
+    return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows")).toDF(*rows[0])
 
 
 def first_rows(frame: DataFrame, key: str, count: int = 5) -> DataFrame:

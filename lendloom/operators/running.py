@@ -10,6 +10,7 @@ from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import FOLDS, Keys, Totals, key_list, merge_totals
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
+from lendloom.sources.scratch import materialize
 
 BLOCKS_PER_LOG_UNIT = 256
 
@@ -38,9 +39,10 @@ def running_totals(
     ``block`` cuts each group into consecutive stretches of the order. A task sorts one block at
     a time, and starts from the totals of the earlier blocks, so only one row per block is ever
     gathered for a group. Keys and blocks must not be null, and the order must have no ties.
+    The frame is read twice, so calling this computes it into scratch space.
     """
     keys = key_list(by)
-    blocked = frame.withColumn("_block", block)
+    blocked = materialize(frame.withColumn("_block", block))
     across_blocks = Window.partitionBy(*keys).orderBy("_block")
     earlier = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     whole = across_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,0 +1,42 @@
+"""Adding up a fixed-size NumPy vector over all rows of a table."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# The most partial sums that any one task, or the caller, has to add up.
+FAN_IN = 64
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _sum_per_task(measure: Callable[[np.ndarray], np.ndarray]) -> Callable[[Batches], Batches]:
+    def add_up(batches: Batches) -> Batches:
+        total = None
+        for batch in filter(len, batches):
+            cells = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            part = measure(cells.reshape(len(batch), -1))
+            total = part if total is None else total + part
+        if total is not None:
+            yield pa.record_batch([pa.array([total])], names=["total"])
+
+    return add_up
+
+
+def sum_over_rows(
+    rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], fan_in: int = FAN_IN
+) -> np.ndarray:
+    """The total of ``measure`` over all batches of a frame with one ``array<double>`` column.
+
+    ``measure`` gets a batch as a matrix, with NaN for null, and returns a vector of fixed size.
+    The tasks' sums are added in a tree, so the work stays spread out with any number of tasks.
+    """
+    parts = rows.rdd.getNumPartitions()
+    sums = rows.mapInArrow(_sum_per_task(measure), "total array<double>")
+    while parts > fan_in:
+        parts = -(-parts // fan_in)
+        add_rows = _sum_per_task(lambda partial_sums: partial_sums.sum(axis=0))
+        sums = sums.repartition(parts).mapInArrow(add_rows, sums.schema)
+    return sum(sums.toArrow().column(0).to_numpy())

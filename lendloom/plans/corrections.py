@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features.bureau import build_bureau_features
-from lendloom.functions.flags import differs_from
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import last_per_group
-from lendloom.operators.joins import lookup_join
+from lendloom.operators.joins import attach, lookup_join
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_CORRECTIONS, CLIENT, LOAN
 from lendloom.sources.scratch import materialize, output_folder
@@ -41,9 +40,8 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return last_per_group(valid, LOAN, VERSION)
 
 
-def live_credits(rows: DataFrame) -> DataFrame:
-    """Stored credits or corrections, without the marks that deletions leave."""
-    return rows.where(differs_from("change_type", "delete"))
+def _is_deletion() -> Column:
+    return F.col("change_type") == "delete"
 
 
 class CreditTable(KeyedTable):
@@ -60,7 +58,7 @@ class CreditTable(KeyedTable):
 
     def pending(self, corrections: DataFrame) -> DataFrame:
         """The winning corrections that are newer than what the table holds for their credit."""
-        applied = where_present(self.read(), "correction_id").select(
+        applied = where_present(self.read(with_deletions=True), "correction_id").select(
             LOAN, F.struct(*VERSION).alias("applied")
         )
         return (
@@ -70,6 +68,10 @@ class CreditTable(KeyedTable):
             .drop("applied")
         )
 
+    def apply(self, changes: DataFrame) -> None:
+        """Store pending corrections."""
+        self.upsert(changes, delete_where=_is_deletion())
+
 
 def _quarantine(corrections: DataFrame, folder: str) -> None:
     table = KeyedTable(corrections.sparkSession, folder, "invalid_corrections", "correction_id")
@@ -90,10 +92,10 @@ def bureau_corrections_merge(
     def merge() -> None:
         if not credits.exists():
             credits.start_from(read_source(spark, input_dir, BUREAU))
-        credits.upsert(credits.pending(corrections))
+        credits.apply(credits.pending(corrections))
 
     run_concurrently(spark, merge, lambda: _quarantine(corrections, folder))
-    return live_credits(credits.read()).select(*CREDIT_COLUMNS, "correction_id")
+    return credits.read().select(*CREDIT_COLUMNS, "correction_id")
 
 
 def refresh_features(features: KeyedTable, credits: CreditTable, corrections: DataFrame) -> None:
@@ -103,14 +105,15 @@ def refresh_features(features: KeyedTable, credits: CreditTable, corrections: Da
     are still pending and the next run writes the same features again.
     """
     changes = materialize(credits.pending(corrections))
-    before, added = live_credits(credits.read()), live_credits(changes)
+    before, added = credits.read(), changes.where(~_is_deletion())
     holders = rows_with_keys(before, changes, LOAN).select(CLIENT).union(added.select(CLIENT))
-    touched = where_present(holders, CLIENT).distinct()
+    touched = materialize(where_present(holders, CLIENT).distinct())
     theirs = rows_with_keys(before, touched, CLIENT)
     after = lookup_join(theirs, changes.select(LOAN), LOAN, "left_anti").unionByName(added)
-    rebuilt = materialize(build_bureau_features(after).withColumn("refreshed", F.lit(True)))
-    features.upsert(rebuilt, deleted=touched.join(rebuilt, CLIENT, "left_anti"))
-    credits.upsert(changes)
+    rebuilt = attach(touched, [build_bureau_features(after)], CLIENT)
+    without_credits = F.isnull("bureau_total_loan_count")
+    features.upsert(rebuilt.withColumn("refreshed", F.lit(True)), delete_where=without_credits)
+    credits.apply(changes)
 
 
 def bureau_features_refresh(

@@ -100,7 +100,7 @@ def credit_statistics(
 
 
 def span_weighted_delay_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Average the late-month shares of each client's outside loans, long histories weighing more."""
+    """Average the late shares of each client's outside loans, weighted by history length."""
     tables = read_sources(spark, input_dir, BUREAU, BUREAU_BALANCE)
     loans = bureau.credits_with_history(tables[BUREAU], catalog.LOAN_FEATURES.build(tables))
     mean = weighted_mean("bureau_balance_dpd_ratio", "bureau_balance_month_span")

@@ -13,7 +13,6 @@ from lendloom.operators.bootstrap import RESAMPLES, mean_with_bootstrap, mean_wi
 from lendloom.operators.columns import conform, where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import attach, lookup_join
-from lendloom.operators.reshape import stack
 from lendloom.sources.dictionaries import with_descriptions
 from lendloom.sources.schemas import (
     APPLICATION,
@@ -76,7 +75,7 @@ def category_share_by_class(
 
 
 def _categorised(spark: SparkSession, input_dir: str, category: str, value: str) -> DataFrame:
-    types = {CLIENT: "bigint", category: "string", value: "double"}
+    types = {category: "string", value: "double"}
     rows = conform(read_source(spark, input_dir, APPLICATION), types, APPLICATION.name)
     return rows.where(F.col(category) != PLACEHOLDER)
 
@@ -102,7 +101,7 @@ def mean_income_bootstrap(
 ) -> DataFrame:
     """Give the mean income per known gender, with a bootstrap 95% interval that suits its skew."""
     rows = _categorised(spark, input_dir, "code_gender", "amt_income_total")
-    means = mean_with_bootstrap(rows, "code_gender", "amt_income_total", CLIENT, resamples, seed)
+    means = mean_with_bootstrap(rows, "code_gender", "amt_income_total", resamples, seed)
     return means.withColumnsRenamed(_INCOME_NAMES)
 
 

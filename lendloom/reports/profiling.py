@@ -1,28 +1,38 @@
-"""What the six source tables hold: sizes, ranges, gaps and descriptions, in one scan of each."""
+"""What the six source tables hold: sizes, ranges, gaps and descriptions of their columns."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.operators.columns import FLOATING_TYPES, INTEGER_TYPES, clean_value, quoted
+from lendloom.functions.arrays import quoted
+from lendloom.operators.columns import FLOATING_TYPES, INTEGER_TYPES, clean_value
 from lendloom.operators.grouping import summarize
 from lendloom.operators.narrowing import column_ranges
-from lendloom.operators.reshape import stack, to_rows
+from lendloom.operators.reshape import small_frame, stack, to_rows
+from lendloom.session import map_concurrently
 from lendloom.sources.dictionaries import with_descriptions
 from lendloom.sources.schemas import CLIENT, COLUMNS_DESCRIPTION, LOAN
 from lendloom.sources.tables import read_source, read_sources
 
 
+def _source_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    return {
+        source.name: table.toDF(*map(str.lower, table.columns))
+        for source, table in read_sources(spark, input_dir).items()
+    }
+
+
 def _per_source(
     spark: SparkSession, input_dir: str, profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return stack(
-        profile(table.toDF(*map(str.lower, table.columns))).select(
-            F.lit(source.name).alias("table_name"), "*"
-        )
-        for source, table in read_sources(spark, input_dir).items()
-    )
+    tables = _source_tables(spark, input_dir)
+
+    def named_profile(name: str) -> DataFrame:
+        return profile(tables[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return stack(map_concurrently(spark, named_profile, tables))
 
 
 def shape(table: DataFrame) -> DataFrame:
@@ -37,23 +47,59 @@ def shape(table: DataFrame) -> DataFrame:
     )
 
 
-def _missing_row(name: str, data_type: str) -> dict[str, Column]:
-    raw, value, none = F.col(quoted(name)), clean_value(name, data_type), F.expr("0L")
-    rows, floating = F.count("*"), data_type in FLOATING_TYPES
-    return {
-        "column_name": F.lit(name),
-        "row_count": rows,
-        "null_count": rows - F.count(raw),
-        "nan_count": F.count(raw) - F.count(value) if floating else none,
-        "zero_count": F.count_if(raw == 0) if floating or data_type in INTEGER_TYPES else none,
-        "missing_share": F.try_divide(rows - F.count(value), rows),
-        "distinct_count": F.count_distinct(value),
-    }
+def _profile_type(tables: Sequence[DataFrame], data_type: str) -> DataFrame:
+    """Profile all columns of one type, known by ``table`` number and ``pos`` within that type."""
+    cells = stack(
+        table.select(F.lit(number).alias("table"), F.posexplode(F.array(*columns)))
+        for number, table in enumerate(tables)
+        if (columns := [quoted(name) for name, kind in table.dtypes if kind == data_type])
+    )
+    value, copies, floating = F.col("col"), F.col("copies"), data_type in FLOATING_TYPES
+    is_nan = F.isnan(value) if floating else F.lit(False)
+    is_zero = value == 0 if floating or data_type in INTEGER_TYPES else F.lit(False)
+    return summarize(
+        summarize(cells, cells.columns, copies=F.count("*")),
+        ["table", "pos"],
+        data_type=F.lit(data_type),
+        row_count=F.sum(copies),
+        null_count=F.sum(F.when(F.isnull(value), copies)),
+        nan_count=F.sum(F.when(is_nan, copies)),
+        zero_count=F.sum(F.when(is_zero, copies)),
+        distinct_count=F.count_if(F.isnotnull(value) & ~is_nan),
+    )
 
 
-def missing_values(table: DataFrame) -> DataFrame:
-    """One row per column, counting its nulls, NaNs, zeros and distinct values."""
-    return to_rows(table, [_missing_row(name, data_type) for name, data_type in table.dtypes])
+def missing_values(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the named tables, counting nulls, NaNs, zeros and distinct values.
+
+    Columns of one type are stacked into narrow rows and counted by value. Several distinct counts
+    in one aggregation would instead copy every whole row once per column.
+    """
+    frames, columns, seen = list(tables.values()), [], Counter()
+    for number, (table_name, table) in enumerate(tables.items()):
+        for name, data_type in table.dtypes:
+            columns.append((table_name, name, number, data_type, seen[number, data_type]))
+            seen[number, data_type] += 1
+    listed = small_frame(
+        spark,
+        columns,
+        "table_name string, column_name string, table int, data_type string, pos int",
+    )
+    counts = stack(_profile_type(frames, kind) for kind in sorted({kind for _, kind in seen}))
+    return (
+        listed.join(counts, ["table", "data_type", "pos"], "left")
+        .fillna(0)
+        .selectExpr(
+            "table_name",
+            "column_name",
+            "row_count",
+            "null_count",
+            "nan_count",
+            "zero_count",
+            "try_divide(null_count + nan_count, row_count) AS missing_share",
+            "distinct_count",
+        )
+    )
 
 
 def filled_counts(table: DataFrame) -> DataFrame:
@@ -77,7 +123,7 @@ def column_range_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count missing, zero and distinct values per source column; features show both as 0."""
-    return _per_source(spark, input_dir, missing_values)
+    return missing_values(spark, _source_tables(spark, input_dir))
 
 
 def describe_columns(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from lendloom.features.catalog import FEATURES
 from lendloom.features.labels import TARGET, is_default, is_labelled
 from lendloom.features.loading import load_matrix
 from lendloom.functions.aggregates import total
-from lendloom.functions.numeric import NOISE_DECIMALS, array_total, without_noise
+from lendloom.functions.arrays import array_total
+from lendloom.functions.numeric import without_noise
 from lendloom.operators.columns import where_present
 from lendloom.operators.correlation import pairwise_correlations
 from lendloom.operators.grouping import summarize
@@ -156,8 +157,4 @@ def feature_drift(
 
 def feature_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all features with each other and with the label, to find redundant ones."""
-    columns = [*FEATURES, TARGET]
-    values = load_matrix(spark, input_dir).selectExpr(
-        *(f"round({name}, {NOISE_DECIMALS}) AS {name}" for name in columns)
-    )
-    return pairwise_correlations(values, columns)
+    return pairwise_correlations(load_matrix(spark, input_dir), [*FEATURES, TARGET])

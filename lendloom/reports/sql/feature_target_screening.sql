@@ -1,4 +1,4 @@
--- uses: screened_values
+-- uses: screened_values, feature_names
 WITH ranked AS (
     SELECT feature, target, value,
         sum(1 - target) OVER so_far - sum(1 - target) OVER (PARTITION BY feature, value) / 2
@@ -16,5 +16,5 @@ SELECT
     avg(value) FILTER (target = 1) AS default_mean,
     sum(goods_outranked * target) / nullif(good_count * default_count, 0) AS auc,
     max(abs(gap)) AS ks
-FROM (SELECT DISTINCT feature FROM screened_values) LEFT JOIN ranked USING (feature)
+FROM feature_names LEFT JOIN ranked USING (feature)
 GROUP BY feature

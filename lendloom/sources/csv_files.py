@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lendloom.functions import csv_text
-from lendloom.operators.columns import conform, quoted
+from lendloom.functions.arrays import quoted
+from lendloom.operators.columns import conform
 from lendloom.operators.grouping import summarize
 from lendloom.sources import filesystem
 from lendloom.sources.schemas import SOURCES

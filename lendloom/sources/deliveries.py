@@ -111,9 +111,10 @@ def typed_rows(
     """
     types = source.types(*columns)
     indexes = {name: csv_text.column_index("header", name.upper()) for name in types}
+    text_columns = [name for name, data_type in types.items() if data_type == "string"]
     texts = (
         accepted_records(files_of(lines, source), files_of(files, source), **indexes)
         .withColumns({name: csv_text.field_text("fields", name) for name in types})
-        .withColumns({name: csv_text.token_to_null(name) for name in types})
+        .withColumns({name: csv_text.token_to_null(name) for name in text_columns})
     )
     return conform(texts, types, source.name, keep=LINE_KEY)

@@ -1,4 +1,6 @@
-"""File listings through Hadoop, so that any location Spark can read works with its credentials."""
+"""File access through Hadoop, so that any location Spark can read works with its credentials."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,23 @@ def stamp(spark: SparkSession, location: str) -> str:
     )
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small text file."""
+    filesystem, path = _open(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    filesystem, path = _open(spark, location)
+    draft = path.suffix(".draft")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(draft, path):
+        raise OSError(f"Could not create {location}")
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that is removed again when this Spark application ends."""
     filesystem, path = _open(spark, location)

@@ -1,17 +1,18 @@
 """Output tables that a stopped or repeated job cannot damage.
 
 A table is a folder of numbered commits, such as ``000003-append-batch7``. Each commit is one
-plain Parquet write, and counts only once Spark has marked it with ``_SUCCESS``. Nothing is
-overwritten or deleted, so readers see the earlier contents until a write has finished.
+plain Parquet write, and counts only once its record ``_commit.json`` lies beside the data. Nothing
+is overwritten or deleted, so readers see the earlier contents until a write has finished.
 A table has one writer at a time.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,7 @@ from lendloom.sources.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
+COMMIT_RECORD = "_commit.json"
 UPSERTS_BEFORE_COMPACTION = 32
 
 _COMMIT_NAME = re.compile(r"(\d+)-(replace|append|upsert|snapshots)(?:-(.*))?")
@@ -37,10 +39,17 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    def record(self, spark: SparkSession) -> dict[str, Any]:
+        """The schema of the written rows, and the table's keys or cutoff column if it has any."""
+        return json.loads(filesystem.read_text(spark, f"{self.path}/{COMMIT_RECORD}"))
+
 
 def _commits_at(paths: Iterable[str]) -> list[Commit]:
-    names = ((_COMMIT_NAME.fullmatch(path.rsplit("/", 1)[-1]), path) for path in paths)
-    return sorted(Commit(int(name[1]), name[2], name[3] or "", path) for name, path in names if name)
+    return sorted(
+        Commit(int(name[1]), name[2], name[3] or "", path)
+        for path in paths
+        if (name := _COMMIT_NAME.fullmatch(path.rsplit("/", 1)[-1]))
+    )
 
 
 class Table:
@@ -50,12 +59,12 @@ class Table:
         self.spark = spark
         self.name = name
         self.path = f"{folder.rstrip('/')}/{name}"
-        self._schemas: dict[int, StructType] = {}
+        self._layout: dict[str, Any] = {}
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/*/_SUCCESS")
-        return _commits_at(marker.removesuffix("/_SUCCESS") for marker in markers)
+        records = filesystem.glob(self.spark, f"{self.path}/*/{COMMIT_RECORD}")
+        return _commits_at(record.rsplit("/", 1)[0] for record in records)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,9 +106,8 @@ class Table:
         return [commit for commit in commits if commit.number >= start]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = self._schemas.get(commits[-1].number)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(commit.path for commit in commits))
+        schema = StructType.fromJson(commits[-1].record(self.spark)["schema"])
+        return self.spark.read.schema(schema).parquet(*(commit.path for commit in commits))
 
     def _next_number(self) -> int:
         return 1 + max((commit.number for commit in self._attempts()), default=0)
@@ -109,9 +117,9 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits and '_.+-', not {label!r}")
         number = self._next_number()
         path = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, "parquet", **options)
-        self._schemas[number] = frame.schema
+        frame.write.save(path, "parquet", **options)
+        record = {"schema": frame.schema.jsonValue(), **self._layout}
+        filesystem.write_text(self.spark, f"{path}/{COMMIT_RECORD}", json.dumps(record))
         return Commit(number, kind, label, path)
 
 
@@ -124,25 +132,31 @@ class KeyedTable(Table):
 
     def __init__(self, spark: SparkSession, folder: str, name: str, keys: Keys):
         super().__init__(spark, folder, name)
-        self.keys = key_list(keys)
+        self.keys = self._layout["keys"] = key_list(keys)
 
-    def upsert(self, rows: DataFrame, label: str = "", deleted: DataFrame | None = None) -> None:
-        """Let each row replace all stored rows with its key, and remove the keys in ``deleted``.
+    def upsert(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> None:
+        """Let each row replace all stored rows with its key, or delete them if it is so marked.
 
         A key may occur once. A labelled upsert that has already finished is not applied again.
         """
         if label and self.has(label):
             return
-        changes = [rows.withColumn("_deleted", F.lit(False))]
-        if deleted is not None:
-            changes.append(deleted.select(*self.keys).withColumn("_deleted", F.lit(True)))
-        numbered = stack(changes).withColumn("_commit", F.lit(self._next_number()))
-        self._write(numbered, "upsert", label)
+        marks = {
+            "_deleted": F.lit(False) if delete_where is None else delete_where,
+            "_commit": F.lit(self._next_number()),
+        }
+        self._write(rows.withColumns(marks), "upsert", label)
         if len(self._current()) > UPSERTS_BEFORE_COMPACTION:
-            self.replace(self.read(), label)
+            self.replace(self._merged(), label)
 
-    def read(self) -> DataFrame:
-        """The current rows: the last full copy with the latest change of each key applied."""
+    def read(self, with_deletions: bool = False) -> DataFrame:
+        """The current rows. ``with_deletions`` adds the row that deleted each absent key."""
+        rows = self._merged()
+        if "_deleted" in rows.columns and not with_deletions:
+            rows = rows.where("_deleted IS NOT TRUE")
+        return rows.drop("_deleted")
+
+    def _merged(self) -> DataFrame:
         commits = self._current()
         full = [commit for commit in commits if commit.kind != "upsert"]
         upserts = [commit for commit in commits if commit.kind == "upsert"]
@@ -152,11 +166,11 @@ class KeyedTable(Table):
         if len(upserts) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        changed = latest.where("NOT _deleted").drop("_deleted", "_commit", "_age")
+        latest = latest.drop("_commit", "_age")
         if not full:
-            return changed
+            return latest
         untouched = lookup_join(self._scan(full), changes.select(self.keys), self.keys, "left_anti")
-        return changed.unionByName(untouched)
+        return stack([latest, untouched])
 
 
 class SnapshotTable(Table):
@@ -164,7 +178,7 @@ class SnapshotTable(Table):
 
     def __init__(self, spark: SparkSession, folder: str, name: str, cutoff_column: str):
         super().__init__(spark, folder, name)
-        self.cutoff_column = cutoff_column
+        self.cutoff_column = self._layout["cutoff_column"] = cutoff_column
 
     def cutoffs(self) -> set[int]:
         """The cutoffs that have a finished snapshot, even an empty one."""
@@ -198,6 +212,20 @@ class SnapshotTable(Table):
         }
 
 
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The current rows of a table of any of the three kinds; None if nothing is stored there."""
+    table = Table(spark, folder, name)
+    commits = table.commits()
+    if not commits:
+        return None
+    record = commits[-1].record(spark)
+    if "keys" in record:
+        table = KeyedTable(spark, folder, name, record["keys"])
+    elif "cutoff_column" in record:
+        table = SnapshotTable(spark, folder, name, record["cutoff_column"])
+    return table.read()
+
+
 def publish(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a job's result in place of an earlier run's, log its size and return it as stored."""
     spark = frame.sparkSession

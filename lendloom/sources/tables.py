@@ -16,7 +16,7 @@ from lendloom.sources import csv_files, deliveries, filesystem
 from lendloom.sources.dictionaries import scan_dictionary_folder
 from lendloom.sources.schemas import CSV_LINES, DICTIONARY_FILES, SOURCES, Source
 from lendloom.sources.scratch import materialize
-from lendloom.sources.store import Table
+from lendloom.sources.store import read_stored
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ def read_source(spark: SparkSession, input_dir: str, source: Source) -> DataFram
         if not source.required:
             return csv_files.read_inferred(spark, location)
         return _read_csv_source(csv_files.read_lines(spark, folder, location), source)
-    stored = Table(spark, folder, name)
-    return stored.read() if stored.exists() else spark.read.parquet(location)
+    stored = read_stored(spark, folder, name)
+    return spark.read.parquet(location) if stored is None else stored
 
 
 def read_sources(spark: SparkSession, input_dir: str, *sources: Source) -> dict[Source, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features import installments
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import summarize, summarize_or_zero
 from lendloom.operators.joins import lookup_join
 from lendloom.sources.schemas import APPLICATION, CLIENT, CLIENT_CONTRACT, INSTALLMENTS_PAYMENTS
 from lendloom.sources.scratch import materialize
@@ -25,18 +25,18 @@ def stream_installments_features(
     """
     job = StreamJob(spark, "stream_installments_features", output_dir, batches)
     payments = job.read(input_dir, INSTALLMENTS_PAYMENTS, PAYMENT_COLUMNS)
-    features = summarize(
+    features = summarize_or_zero(
         installments.payment_signals(payments, keep=["received_at"]),
         CLIENT,
         row_count=F.count("*"),
         last_received_at=F.max("received_at"),
         **installments.installment_measures(),
     )
-    return job.upsert(features.fillna(0), CLIENT)
+    return job.upsert(features, CLIENT)
 
 
 def delinquency_alerts(payments: DataFrame) -> DataFrame:
-    """One row per contract with a severely late payment: the first such row, and the worst delay."""
+    """Per contract with a severely late payment, the first such row and the worst delay."""
     delay = installments.payment_delay()
     severe = where_present(payments, *CLIENT_CONTRACT).where(delay > installments.SEVERE_DELAY_DAYS)
     trigger = F.min(F.struct("received_at", "days_instalment", (-delay).alias("earliness")))
@@ -53,7 +53,7 @@ def delinquency_alerts(payments: DataFrame) -> DataFrame:
 def stream_delinquency_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Raise one alert per contract when a payment over 30 days late arrives, and keep it current."""
+    """Alert once per contract when a payment over 30 days late arrives, and keep that current."""
     job = StreamJob(spark, "stream_delinquency_alerts", output_dir, batches)
     application = read_source(spark, input_dir, APPLICATION)
     decisions = APPLICATION.conform(application, CLIENT, "decided_at")
