@@ -1,14 +1,118 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from lendloom.operators.reshape import small_frame
+from lendloom.sources.schemas import Source
+from lendloom.sources.store import COMMIT_RECORD, Table
+from lendloom.sql_definitions import definition
 
 TOLERANCE = 1e-9
+NAN = float("nan")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+_CREDIT = (
+    "sk_id_curr int64, sk_id_bureau int64, credit_active string, days_credit double, "
+    "amt_credit_sum double, amt_credit_sum_debt double, amt_credit_max_overdue double, "
+    "credit_type string, received_at timestamp[us]"
+)
+
+# The stored layout of each input table, in Arrow's type names.
+LAYOUTS = {
+    "application": "sk_id_curr int64, target int32, name_contract_type string, code_gender string, "
+    "amt_income_total double, amt_credit double, days_birth int64, remark string, "
+    "decided_at timestamp[us]",
+    "bureau": _CREDIT,
+    "bureau_balance": "sk_id_bureau int64, months_balance double, status string, "
+    "received_at timestamp[us]",
+    "previous_application": "sk_id_curr int64, sk_id_prev int64, name_contract_status string, "
+    "days_decision double, amt_application double, amt_credit double, amt_annuity double, "
+    "cnt_payment double, amt_down_payment double, name_contract_type string, "
+    "received_at timestamp[us]",
+    "pos_cash_balance": "sk_id_curr int64, sk_id_prev int64, months_balance double, sk_dpd double, "
+    "sk_dpd_def double, cnt_instalment double, cnt_instalment_future double, "
+    "name_contract_status string, received_at timestamp[us]",
+    "installments_payments": "sk_id_curr int64, sk_id_prev int64, days_instalment double, "
+    "days_entry_payment double, amt_instalment double, amt_payment double, "
+    "num_instalment_number int64, received_at timestamp[us]",
+    "bureau_corrections": "correction_id int64, change_type string, issued_at timestamp[us], "
+    + _CREDIT,
+    "csv_lines": "file_name string, line_no int64, line_text string",
+    "columns_description": "entry_no int64, table_name string, column_name string, "
+    "description string",
+    "dictionary_files": "file_name string, file_bytes binary",
+}
+
+
+def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows in the layout of an input table."""
+    schema = pa.schema(tuple(field.split()) for field in LAYOUTS[name].split(", "))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write input tables as single Parquet files, and return their folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet", write_statistics=False)
+    return str(folder)
+
+
+def write_csv_files(folder: Path, lines: Iterable[tuple[str, int, str]]) -> str:
+    """Write numbered lines into the files that they name, and return their folder."""
+    for file_name, its_lines in groupby(sorted(lines), key=lambda line: line[0]):
+        path = folder / file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f"{text}\n" for _, _, text in its_lines), encoding="utf-8")
+    return str(folder)
+
+
+def source_frame(spark: SparkSession, source: Source, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows holding just the required columns of a source."""
+    return small_frame(spark, rows, ", ".join(map(" ".join, source.required.items())))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_write(table: str, number: int = 1, finished: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped at a table's n-th write, half-way or just after it finished."""
+    write, seen = Table._write, []
+
+    def write_then_stop(self: Table, *args, **options):
+        commit = write(self, *args, **options)
+        seen.append(self.name)
+        if self.name != table or seen.count(table) < number:
+            return commit
+        if not finished:
+            Path(commit.path.removeprefix("file:"), COMMIT_RECORD).unlink()
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", write_then_stop)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
 
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
@@ -20,16 +124,21 @@ def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected(name: str, input_dir: str | Path) -> pa.Table:
+    """What the SQL definition of that name gives for the tables in a folder."""
+    return run_sql(definition(name), input_dir)
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Order by the exact columns first, so that noise in the floats rarely decides."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.6e}") for value in row if isinstance(value, float)], repr(row)
 
 
-def _same(actual, expected, tolerance: float) -> bool:
-    if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance)
-    return actual == expected
+def _same(actual, wanted, tolerance: float) -> bool:
+    if isinstance(actual, float) and wanted is not None:
+        return math.isclose(actual, wanted, rel_tol=tolerance, abs_tol=tolerance)
+    return actual == wanted
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -39,7 +148,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_rows(
-    actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = TOLERANCE
+    actual: DataFrame | pa.Table, rows: Iterable[Sequence], tolerance: float = TOLERANCE
 ) -> None:
     """Check that a result has exactly these rows, in any order."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual
@@ -49,7 +158,7 @@ def assert_rows(
             float(value) if is_float and value is not None else value
             for value, is_float in zip(row, floating, strict=True)
         )
-        for row in expected
+        for row in rows
     ]
     assert table.num_rows == len(wanted), f"{table.num_rows} rows instead of {len(wanted)}"
     for got, want in zip(sorted(rows_of(table), key=_sort_key), sorted(wanted, key=_sort_key)):
@@ -57,12 +166,12 @@ def assert_rows(
 
 
 def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE
+    actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tolerance: float = TOLERANCE
 ) -> None:
     """Check that two results have the same column names, types and rows, in any row order."""
-    actual, expected = (
-        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    actual, wanted = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted)
     )
-    got, want = ([(field.name, field.type) for field in side.schema] for side in (actual, expected))
+    got, want = ([(field.name, field.type) for field in side.schema] for side in (actual, wanted))
     assert got == want, f"{got} instead of {want}"
-    assert_rows(actual, rows_of(expected), tolerance)
+    assert_rows(actual, rows_of(wanted), tolerance)
