@@ -1,7 +1,6 @@
 """Features of the credits that clients hold at other lenders, from month to loan to client.
 
 Repeated rows all count, text matches exactly, and rows without the grouping id are left out.
-Builders with a ``within`` argument work separately for each value of those extra columns.
 """
 
 from collections.abc import Sequence
@@ -9,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.aggregates import ever, statistics, weighted_mean
+from lendloom.functions.aggregates import ever, ratio_of_totals, statistics, weighted_mean
 from lendloom.functions.flags import flag, is_recent
 from lendloom.functions.numeric import divide_or_zero, parse_double
 from lendloom.operators.columns import where_present
@@ -115,7 +114,7 @@ def build_bureau_features(bureau: DataFrame, recent_days: float = RECENT_CREDIT_
         bureau_days_credit_most_recent=newest,
         bureau_days_credit_oldest=oldest,
         bureau_days_credit_span=newest - oldest,
-        bureau_overdue_loan_ratio=F.try_divide(F.sum("overdue"), F.sum("reports")),
+        bureau_overdue_loan_ratio=ratio_of_totals("overdue", "reports"),
         bureau_active_amt_credit_sum_debt_sum=debt,
         bureau_active_amt_credit_sum_sum=lent,
         bureau_active_debt_ratio=F.try_divide(debt, lent),
@@ -160,10 +159,9 @@ def with_loan_features(totals: DataFrame) -> DataFrame:
     ).drop(*LOAN_TOTALS)
 
 
-def build_loan_features(bureau_balance: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def build_loan_features(bureau_balance: DataFrame) -> DataFrame:
     """7 features per outside loan on history length and delays; what is undefined is 0."""
-    months = month_totals(bureau_balance, keep=within)
-    return with_loan_features(merge_totals(months, [*within, LOAN], LOAN_TOTALS))
+    return with_loan_features(merge_totals(month_totals(bureau_balance), LOAN, LOAN_TOTALS))
 
 
 def build_loan_level(
@@ -174,12 +172,10 @@ def build_loan_level(
     return lookup_join(loans, client_features, CLIENT)
 
 
-def credits_with_history(
-    bureau: DataFrame, loan_features: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def credits_with_history(bureau: DataFrame, loan_features: DataFrame) -> DataFrame:
     """Loan-level rows in which each credit has its own opening day as its recency."""
-    credits = BUREAU.conform(bureau, CLIENT, LOAN, "days_credit", keep=within)
-    loans = lookup_join(where_present(credits, CLIENT), loan_features, [*within, LOAN])
+    credits = BUREAU.conform(bureau, CLIENT, LOAN, "days_credit")
+    loans = lookup_join(where_present(credits, CLIENT), loan_features, LOAN)
     return loans.withColumnRenamed("days_credit", CREDIT_RECENCY)
 
 
@@ -225,17 +221,11 @@ def rollup_measures() -> dict[str, Column]:
     }
 
 
-def roll_up_loans(
-    bureau: DataFrame, loan_features: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def roll_up_loans(bureau: DataFrame, loan_features: DataFrame) -> DataFrame:
     """17 features per client from the credits and their already built loan features."""
-    loans = credits_with_history(bureau, loan_features, within)
-    return summarize(loans, [*within, CLIENT], **rollup_measures())
+    return summarize(credits_with_history(bureau, loan_features), CLIENT, **rollup_measures())
 
 
-def build_bureau_rollup(
-    bureau: DataFrame, bureau_balance: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
+def build_bureau_rollup(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """17 features per client on delays and history depth. Undefined values stay null."""
-    credits = BUREAU.conform(bureau, keep=within)
-    return roll_up_loans(credits, build_loan_features(bureau_balance, within), within)
+    return roll_up_loans(BUREAU.conform(bureau), build_loan_features(bureau_balance))

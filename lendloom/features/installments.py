@@ -2,6 +2,9 @@
 
 An instalment that was never paid has no delay and no payment ratio. It stays out of their means,
 and counts in the shares as neither late nor underpaid.
+
+The features are aggregates over partial totals, of which a single row is the simplest case. Jobs
+that must join or copy the rows can therefore merge them into far fewer totals first.
 """
 
 from collections.abc import Sequence
@@ -9,73 +12,120 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.aggregates import share, trend_slope
-from lendloom.functions.flags import is_recent, is_underpaid
+from lendloom.functions.aggregates import ratio_of_totals, slope_from_totals, trend_slope
+from lendloom.functions.flags import flag, is_recent, is_underpaid
 from lendloom.functions.numeric import at_least, divide_or_null
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize, summarize_or_zero
+from lendloom.operators.grouping import Totals, summarize_or_zero
+from lendloom.operators.reshape import to_rows
 from lendloom.sources.schemas import CLIENT, INSTALLMENTS_PAYMENTS
 
 RECENT_DAYS = 90
 SEVERE_DELAY_DAYS = 30
 LOOKBACK_DAYS = (30, 90, 180, 365, 730)
 
+# What the payments of any set of instalments add to the features. The last five are the due days
+# of the rows with a delay, as the trend needs them.
+PAYMENT_TOTALS: Totals = {
+    "delays": "sum",
+    "dpd": "sum",
+    "worst_dpd": "max",
+    "late": "sum",
+    "severely_late": "sum",
+    "ratios": "sum",
+    "payment_ratio": "sum",
+    "least_ratio": "min",
+    "underpaid": "sum",
+    "day": "sum",
+    "day_squared": "sum",
+    "day_times_dpd": "sum",
+    "first_day": "min",
+    "last_day": "max",
+}
+INSTALMENT_TOTALS: Totals = {"rows": "sum", "days_instalment": "max", **PAYMENT_TOTALS}
+
 
 def payment_delay() -> Column:
     """Days from due day to payment day; negative for an early payment."""
     return F.expr("days_entry_payment - days_instalment")
 
 
+def is_due_within(days: float) -> Column:
+    """Whether an instalment fell due in the last so many days, the first of them included."""
+    return is_recent("days_instalment", days, inclusive=True)
+
+
 def payment_signals(installments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The rows that have a client, with their ``dpd``, ``payment_ratio`` and ``underpaid``."""
+    """The rows that have a client, each with its own ``INSTALMENT_TOTALS``."""
     rows = where_present(INSTALLMENTS_PAYMENTS.conform(installments, keep=keep), CLIENT)
-    return rows.withColumns(
-        {
-            "dpd": at_least(payment_delay()),
-            "payment_ratio": at_least(divide_or_null("amt_payment", "amt_instalment")),
-            "underpaid": is_underpaid("amt_payment", "amt_instalment"),
-        }
-    )
-
-
-def _lookback_measures(days: float) -> dict[str, Column]:
-    inside = is_recent("days_instalment", days, inclusive=True)
-    rows, dpd = F.count_if(inside), F.when(inside, F.col("dpd"))
+    dpd, ratio, day = F.col("dpd"), F.col("payment_ratio"), F.col("day")
+    signals = {
+        "dpd": at_least(payment_delay()),
+        "payment_ratio": at_least(divide_or_null("amt_payment", "amt_instalment")),
+        "underpaid": flag(is_underpaid("amt_payment", "amt_instalment")),
+        "day": F.when(F.isnotnull(payment_delay()), F.col("days_instalment")),
+    }
+    derived = {
+        "rows": F.lit(1),
+        "delays": flag(F.isnotnull(dpd)),
+        "worst_dpd": dpd,
+        "late": flag(dpd > 0),
+        "severely_late": flag(dpd > SEVERE_DELAY_DAYS),
+        "ratios": flag(F.isnotnull(ratio)),
+        "least_ratio": ratio,
+        "day_squared": day * day,
+        "day_times_dpd": day * dpd,
+        "first_day": day,
+        "last_day": day,
+    }
+    return rows.withColumns(signals).withColumns(derived)
+
+
+def _discipline(where: Column) -> dict[str, Column]:
     return {
-        "row_count": rows,
-        "dpd_mean": F.avg(dpd),
-        "dpd_max": F.max(dpd),
-        "late_ratio": F.try_divide(F.count_if(dpd > 0), rows),
-        "low_payment_ratio": F.try_divide(F.count_if(inside & F.col("underpaid")), rows),
+        "row_count": F.sum(F.when(where, F.col("rows"))),
+        "dpd_mean": ratio_of_totals("dpd", "delays", where),
+        "dpd_max": F.max(F.when(where, F.col("worst_dpd"))),
+        "late_ratio": ratio_of_totals("late", "rows", where),
+        "low_payment_ratio": ratio_of_totals("underpaid", "rows", where),
     }
 
 
-def installment_measures(recent_days: float = RECENT_DAYS) -> dict[str, Column]:
-    """The 10 features as aggregates over ``payment_signals``, for batches and streams alike."""
-    dpd, recent = F.col("dpd"), _lookback_measures(recent_days)
+def _trend(merged: bool) -> Column:
+    if not merged:
+        return trend_slope("dpd", "days_instalment")
+    slope = slope_from_totals("delays", "day", "dpd", "day_squared", "day_times_dpd")
+    return F.when(F.min("first_day") < F.max("last_day"), slope)
+
+
+def installment_measures(
+    recent_days: float = RECENT_DAYS, merged: bool = False
+) -> dict[str, Column]:
+    """The 10 features as aggregates over ``payment_signals``, for batches and streams alike.
+
+    Set ``merged`` if a row may total several instalments, which must all be recent or all not.
+    """
+    recent = is_due_within(recent_days)
     return {
-        "inst_dpd_mean": F.avg(dpd),
-        "inst_dpd_max": F.max(dpd),
-        "inst_late_ratio": share(dpd > 0),
-        "inst_dpd_30_ratio": share(dpd > SEVERE_DELAY_DAYS),
-        "inst_payment_ratio_mean": F.avg("payment_ratio"),
-        "inst_payment_ratio_min": F.min("payment_ratio"),
-        "inst_low_payment_ratio": share(F.col("underpaid")),
-        "inst_recent_dpd_mean_90d": recent["dpd_mean"],
-        "inst_recent_late_ratio_90d": recent["late_ratio"],
-        "inst_dpd_trend": trend_slope(dpd, "days_instalment"),
+        "inst_dpd_mean": ratio_of_totals("dpd", "delays"),
+        "inst_dpd_max": F.max("worst_dpd"),
+        "inst_late_ratio": ratio_of_totals("late", "rows"),
+        "inst_dpd_30_ratio": ratio_of_totals("severely_late", "rows"),
+        "inst_payment_ratio_mean": ratio_of_totals("payment_ratio", "ratios"),
+        "inst_payment_ratio_min": F.min("least_ratio"),
+        "inst_low_payment_ratio": ratio_of_totals("underpaid", "rows"),
+        "inst_recent_dpd_mean_90d": ratio_of_totals("dpd", "delays", recent),
+        "inst_recent_late_ratio_90d": ratio_of_totals("late", "rows", recent),
+        "inst_dpd_trend": _trend(merged),
     }
 
 
 def build_installments_features(
-    installments: DataFrame, recent_days: float = RECENT_DAYS, within: Sequence[str] = ()
+    installments: DataFrame, recent_days: float = RECENT_DAYS
 ) -> DataFrame:
-    """10 features per client on lateness, underpayment and trend; what is undefined is 0.
-
-    With ``within``, they are built separately for each value of those extra columns.
-    """
-    payments = payment_signals(installments, keep=within)
-    return summarize_or_zero(payments, [*within, CLIENT], **installment_measures(recent_days))
+    """10 features per client on lateness, underpayment and trend; what is undefined is 0."""
+    payments = payment_signals(installments)
+    return summarize_or_zero(payments, CLIENT, **installment_measures(recent_days))
 
 
 def build_lookback_features(
@@ -85,12 +135,5 @@ def build_lookback_features(
 
     All periods are aggregated side by side in one pass, and become rows only afterwards.
     """
-    windows = [
-        F.struct(
-            F.lit(days).alias("window_days"),
-            *(measure.alias(name) for name, measure in _lookback_measures(days).items()),
-        )
-        for days in periods
-    ]
-    clients = summarize(payment_signals(installments), CLIENT, windows=F.array(*windows))
-    return clients.select(CLIENT, F.inline("windows")).fillna(0)
+    windows = [{"window_days": F.lit(days), **_discipline(is_due_within(days))} for days in periods]
+    return to_rows(payment_signals(installments), windows, by=[CLIENT]).fillna(0)

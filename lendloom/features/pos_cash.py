@@ -1,57 +1,91 @@
 """Features of the monthly records of point-of-sale and cash contracts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.aggregates import span
+from lendloom.functions.aggregates import ratio_of_totals
 from lendloom.functions.flags import flag, is_recent
 from lendloom.functions.numeric import divide_or_zero
 from lendloom.operators.columns import where_present
-from lendloom.operators.grouping import summarize_or_zero
+from lendloom.operators.grouping import Totals, summarize_or_zero
 from lendloom.sources.schemas import CLIENT, POS_CASH_BALANCE
 
 # The established definition of pos_recent_1y_dpd_ratio looks back 365 months, not 12.
 RECENT_MONTHS = 365
 
+# All that the features need to know about any set of a client's monthly records.
+RECORD_TOTALS: Totals = {
+    "rows": "sum",
+    "months": "sum",
+    "oldest_month": "min",
+    "latest_month": "max",
+    "delays": "sum",
+    "sk_dpd": "sum",
+    "worst_dpd": "max",
+    "sk_dpd_def": "max",
+    "progress": "sum",
+    "late": "sum",
+    "late_by_default_rules": "sum",
+    "recently_late": "sum",
+}
+
 
 def is_past_due() -> Column:
     """Whether a contract was behind in that month."""
     return F.col("sk_dpd") > 0
 
 
-def repayment_progress() -> Column:
-    """The share of the agreed payments that is no longer to come; 0 when that cannot be told."""
-    return divide_or_zero(F.expr("cnt_instalment - cnt_instalment_future"), "cnt_instalment")
+def is_recently_past_due(months: float) -> Column:
+    """Whether a contract was behind in that month, and the month is within the period."""
+    return is_past_due() & is_recent("months_balance", months)
 
 
-def per_dated_month(condition: Column) -> Column:
-    """The rows that meet the condition, over the rows that have a month; 0 if none has."""
-    return divide_or_zero(F.count_if(condition), F.count("months_balance"))
+def record_signals(
+    pos_cash_balance: DataFrame, recent_months: float = RECENT_MONTHS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The records that have a client, each with its own ``RECORD_TOTALS``."""
+    records = where_present(POS_CASH_BALANCE.conform(pos_cash_balance, keep=keep), CLIENT)
+    month, made = F.col("months_balance"), F.expr("cnt_instalment - cnt_instalment_future")
+    return records.withColumns(
+        {
+            "rows": F.lit(1),
+            "months": flag(F.isnotnull(month)),
+            "oldest_month": month,
+            "latest_month": month,
+            "delays": flag(F.isnotnull("sk_dpd")),
+            "worst_dpd": F.col("sk_dpd"),
+            "progress": divide_or_zero(made, "cnt_instalment"),
+            "late": flag(is_past_due()),
+            "late_by_default_rules": flag(F.col("sk_dpd_def") > 0),
+            "recently_late": flag(is_recently_past_due(recent_months)),
+        }
+    )
 
 
-def recent_dpd_ratio(months: float) -> Column:
-    """Late months within the look-back period, over all dated months however old."""
-    return per_dated_month(is_past_due() & is_recent("months_balance", months))
+def pos_cash_measures() -> dict[str, Column]:
+    """The 12 features as aggregates over ``RECORD_TOTALS``, whether merged or of single records."""
+    oldest, latest, worst = F.min("oldest_month"), F.max("latest_month"), F.max("worst_dpd")
+    return {
+        "pos_record_count": F.sum("months"),
+        "pos_months_oldest": oldest,
+        "pos_months_most_recent": latest,
+        "pos_dpd_max": worst,
+        "pos_dpd_mean": ratio_of_totals("sk_dpd", "delays"),
+        "pos_dpd_def_max": F.max("sk_dpd_def"),
+        "pos_installment_progress_mean": ratio_of_totals("progress", "rows"),
+        "pos_month_span": latest - oldest,
+        "pos_dpd_ratio": ratio_of_totals("late", "months"),
+        "pos_dpd_def_ratio": ratio_of_totals("late_by_default_rules", "months"),
+        "pos_recent_1y_dpd_ratio": ratio_of_totals("recently_late", "months"),
+        "pos_has_dpd_flag": flag(worst > 0),
+    }
 
 
 def build_pos_cash_features(
     pos_cash_balance: DataFrame, recent_months: float = RECENT_MONTHS
 ) -> DataFrame:
     """12 features per client on delays and repayment progress; what is undefined is 0."""
-    worst_delay = F.max("sk_dpd")
-    return summarize_or_zero(
-        where_present(POS_CASH_BALANCE.conform(pos_cash_balance), CLIENT),
-        CLIENT,
-        pos_record_count=F.count("months_balance"),
-        pos_months_oldest=F.min("months_balance"),
-        pos_months_most_recent=F.max("months_balance"),
-        pos_dpd_max=worst_delay,
-        pos_dpd_mean=F.avg("sk_dpd"),
-        pos_dpd_def_max=F.max("sk_dpd_def"),
-        pos_installment_progress_mean=F.avg(repayment_progress()),
-        pos_month_span=span("months_balance"),
-        pos_dpd_ratio=per_dated_month(is_past_due()),
-        pos_dpd_def_ratio=per_dated_month(F.col("sk_dpd_def") > 0),
-        pos_recent_1y_dpd_ratio=recent_dpd_ratio(recent_months),
-        pos_has_dpd_flag=flag(worst_delay > 0),
-    )
+    records = record_signals(pos_cash_balance, recent_months)
+    return summarize_or_zero(records, CLIENT, **pos_cash_measures())

@@ -35,17 +35,33 @@ def span(value: ColumnOrName) -> Column:
     return F.max(value) - F.min(value)
 
 
+def ratio_of_totals(part: str, whole: str, where: Column | None = None) -> Column:
+    """One column's total over another's, in all rows or the matching ones; null if undefined."""
+    if where is None:
+        return F.try_divide(F.sum(part), F.sum(whole))
+    return F.try_divide(F.sum(F.when(where, F.col(part))), F.sum(F.when(where, F.col(whole))))
+
+
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """The total of ``value * weight`` over the total weight; null when that is 0 or absent."""
     return F.try_divide(total(as_column(value) * as_column(weight)), F.sum(weight))
 
 
+def _unless_flat(slope: Column) -> Column:
+    return F.when(F.abs(slope) >= FLAT_SLOPE, slope).otherwise(0.0)
+
+
 def trend_slope(value: ColumnOrName, time: ColumnOrName) -> Column:
     """The least-squares slope over rows having both sides; 0 without two distinct times."""
     # Merging partial moments can leave constant times with a tiny variance; extremes are exact.
     observed_time = F.when(F.isnotnull(value), as_column(time))
-    slope = F.regr_slope(value, time)
-    return F.when((span(observed_time) > 0) & (F.abs(slope) >= FLAT_SLOPE), slope).otherwise(0.0)
+    return _unless_flat(F.when(span(observed_time) > 0, F.regr_slope(value, time)))
+
+
+def slope_from_totals(count: str, x: str, y: str, x_squared: str, x_times_y: str) -> Column:
+    """The least-squares slope from partial totals, which for whole days are exact in a double."""
+    n, sx, sy, sxx, sxy = map(F.sum, (count, x, y, x_squared, x_times_y))
+    return _unless_flat(F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx))
 
 
 _STATISTICS = {"count": F.count, "sum": total, "mean": F.avg, "min": F.min, "max": F.max}

@@ -70,3 +70,9 @@ def without_noise(value: ColumnOrName) -> Column:
     value, unit = as_column(value), 10.0**NOISE_DECIMALS
     # Spark's round goes through text, which is far slower. Larger doubles have no tenth decimal.
     return F.when(F.abs(value) < 2**23, F.rint(value * unit) / unit).otherwise(value)
+
+
+def epoch_micros(local_time: ColumnOrName) -> Column:
+    """A timestamp without zone as microseconds since 1970, whatever the session's time zone."""
+    elapsed = as_column(local_time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("bigint")

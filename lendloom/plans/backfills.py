@@ -6,7 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.features.as_of import build_installment_snapshots, build_rollup_snapshots
+from lendloom.features.snapshots import (
+    CUTOFF_DAY,
+    CUTOFF_MONTH,
+    build_installment_snapshots,
+    build_rollup_snapshots,
+)
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, INSTALLMENTS_PAYMENTS
 from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import SnapshotTable
@@ -14,8 +19,8 @@ from lendloom.sources.tables import read_source, read_sources
 
 log = logging.getLogger(__name__)
 
-CUTOFF_MONTHS = (0, -6, -12, -24)
-CUTOFF_DAYS = tuple(range(0, -360, -30))
+ROLLUP_CUTOFFS = (0, -6, -12, -24)
+MONTHLY_CUTOFFS = tuple(range(0, -360, -30))
 
 # The cutoffs that share one scan of the history. A stopped job loses at most this many.
 CUTOFFS_PER_PASS = 12
@@ -43,7 +48,7 @@ def bureau_rollup_backfill(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[int] = CUTOFF_MONTHS,
+    cutoffs: Sequence[int] = ROLLUP_CUTOFFS,
     rebuild: bool = True,
     cutoffs_per_pass: int = CUTOFFS_PER_PASS,
 ) -> DataFrame:
@@ -51,7 +56,7 @@ def bureau_rollup_backfill(
     sources = read_sources(spark, input_dir, BUREAU, BUREAU_BALANCE)
     folder = output_folder(spark, output_dir)
     return backfill(
-        SnapshotTable(spark, folder, "bureau_rollup_backfill", "cutoff_month"),
+        SnapshotTable(spark, folder, "bureau_rollup_backfill", CUTOFF_MONTH),
         lambda months: build_rollup_snapshots(sources[BUREAU], sources[BUREAU_BALANCE], months),
         cutoffs,
         rebuild,
@@ -63,7 +68,7 @@ def installments_backfill(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[int] = CUTOFF_DAYS,
+    cutoffs: Sequence[int] = MONTHLY_CUTOFFS,
     rebuild: bool = False,
     cutoffs_per_pass: int = CUTOFFS_PER_PASS,
 ) -> DataFrame:
@@ -71,7 +76,7 @@ def installments_backfill(
     installments = read_source(spark, input_dir, INSTALLMENTS_PAYMENTS)
     folder = output_folder(spark, output_dir)
     return backfill(
-        SnapshotTable(spark, folder, "installments_backfill", "cutoff_day"),
+        SnapshotTable(spark, folder, "installments_backfill", CUTOFF_DAY),
         lambda days: build_installment_snapshots(installments, days),
         cutoffs,
         rebuild,

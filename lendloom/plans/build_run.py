@@ -43,7 +43,7 @@ class BuildRun:
         return self.stored[name]
 
 
-def input_fingerprint(spark: SparkSession, input_dir: str, sources: Tables) -> str:
+def _input_fingerprint(spark: SparkSession, input_dir: str, sources: Tables) -> str:
     """A run id that stays the same for as long as the source files do."""
     stamps = (filesystem.stamp(spark, locate(spark, input_dir, source)) for source in sources)
     return hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
@@ -93,7 +93,7 @@ def feature_build_run(
     the id is derived from the source files, so changed input starts a new run.
     """
     sources = require_sources(read_sources(spark, input_dir))
-    run_id = run_id or input_fingerprint(spark, input_dir, sources)
+    run_id = run_id or _input_fingerprint(spark, input_dir, sources)
     run = BuildRun(spark, output_folder(spark, output_dir), run_id)
     _store_tables(run, sources)
     tables = sorted(run.stored.items())

@@ -9,7 +9,7 @@ from lendloom.features import bureau, pos_cash
 from lendloom.features.installments import LOOKBACK_DAYS, build_lookback_features
 from lendloom.functions.aggregates import ever, statistics
 from lendloom.operators.columns import conform, where_present
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import summarize, summarize_or_zero
 from lendloom.operators.joins import attach, lookup_join
 from lendloom.operators.reshape import stack
 from lendloom.sources.schemas import (
@@ -55,11 +55,13 @@ def recency_features_as_documented(spark: SparkSession, input_dir: str) -> DataF
     counterparts here look back twelve and three months.
     """
     tables = read_sources(spark, input_dir, APPLICATION, BUREAU, BUREAU_BALANCE, POS_CASH_BALANCE)
-    own = summarize(
-        where_present(POS_CASH_BALANCE.conform(tables[POS_CASH_BALANCE]), CLIENT),
+    own = summarize_or_zero(
+        pos_cash.record_signals(tables[POS_CASH_BALANCE]),
         CLIENT,
-        pos_recent_1y_dpd_ratio=pos_cash.recent_dpd_ratio(pos_cash.RECENT_MONTHS),
-        pos_recent_12m_dpd_ratio=pos_cash.recent_dpd_ratio(12),
+        pos_recent_1y_dpd_ratio=pos_cash.pos_cash_measures()["pos_recent_1y_dpd_ratio"],
+        pos_recent_12m_dpd_ratio=F.try_divide(
+            F.count_if(pos_cash.is_recently_past_due(12)), F.sum("months")
+        ),
     )
     loan_features = bureau.build_loan_features(tables[BUREAU_BALANCE])
     outside = summarize(

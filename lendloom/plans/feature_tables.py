@@ -10,9 +10,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.features import bureau, catalog
-from lendloom.features.as_of import build_point_in_time_matrix
 from lendloom.features.loading import MATRIX_TABLE, load_feature_tables
 from lendloom.features.matrix import build_feature_matrix, matrix_rows
+from lendloom.features.point_in_time import build_point_in_time_matrix
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, require_sources
 from lendloom.sources.store import publish
 from lendloom.sources.tables import read_source, read_sources

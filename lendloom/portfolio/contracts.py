@@ -11,6 +11,7 @@ from lendloom.functions.numeric import at_least
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import stack
+from lendloom.operators.series import max_per_step
 from lendloom.sources.schemas import (
     CLIENT,
     CLIENT_CONTRACT,
@@ -92,13 +93,11 @@ def build_vintage_curves(previous_application: DataFrame, installments: DataFram
         vintage=F.floor(-F.max("days_decision") / DAYS_PER_YEAR),
     )
     payments = INSTALLMENTS_PAYMENTS.conform(installments, *INSTALLMENTS_PAYMENTS.required, NUMBER)
-    schedule = summarize(
-        where_present(payments, *CLIENT_CONTRACT, NUMBER),
-        [*CLIENT_CONTRACT, NUMBER],
-        severe=F.max(payment_delay()) > SEVERE_DELAY_DAYS,
-    )
-    number = F.col(NUMBER)
-    first_severe = F.min(F.when(F.col("severe"), number)).over(Window.partitionBy(*CLIENT_CONTRACT))
+    numbered = where_present(payments, *CLIENT_CONTRACT, NUMBER)
+    is_severe = flag(payment_delay() > SEVERE_DELAY_DAYS)
+    schedule = max_per_step(numbered, CLIENT_CONTRACT, NUMBER, "severe", is_severe)
+    number, same_contract = F.col(NUMBER), Window.partitionBy(*CLIENT_CONTRACT)
+    first_severe = F.min(F.when(F.col("severe") == 1, number)).over(same_contract)
     steps = summarize(
         schedule.join(contracts, list(CLIENT_CONTRACT)).withColumn("first_severe", first_severe),
         ["vintage", NUMBER],

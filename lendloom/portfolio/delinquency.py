@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from lendloom.features.bureau import delay_level
 from lendloom.features.pos_cash import is_past_due
-from lendloom.functions.aggregates import ever, total
 from lendloom.functions.flags import flag
 from lendloom.functions.numeric import is_whole
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
+from lendloom.operators.series import FIRST_STEP, max_per_step, pack_maxima, per_slot, unpack
 from lendloom.sources.schemas import (
     BUREAU,
     BUREAU_BALANCE,
@@ -33,6 +33,13 @@ from lendloom.sources.tables import read_source, read_sources
 MONTH = "months_balance"
 ROLLING_MONTHS = 12
 
+# Over a client's late flags for one month: the loans and contracts on record, and the late ones.
+_MONTH_COUNTS = """struct(
+    count(outside[{slot}]) AS outside_loans,
+    count_if(outside[{slot}] = 1) AS outside_late_loans,
+    count(own[{slot}]) AS own_contracts,
+    count_if(own[{slot}] = 1) AS own_late_contracts)"""
+
 
 def _whole_months(source: Source, table: DataFrame, ids: Sequence[str], value: str) -> DataFrame:
     return where_present(source.conform(table, *ids, MONTH, value), *ids).where(is_whole(MONTH))
@@ -45,9 +52,7 @@ def find_episodes(pos_cash_balance: DataFrame) -> DataFrame:
     otherwise ends in a ``gap``.
     """
     rows = _whole_months(POS_CASH_BALANCE, pos_cash_balance, CLIENT_CONTRACT, "sk_dpd")
-    months = summarize(
-        where_present(rows, "sk_dpd"), [*CLIENT_CONTRACT, MONTH], sk_dpd=F.max("sk_dpd")
-    )
+    months = max_per_step(rows, CLIENT_CONTRACT, MONTH, "sk_dpd", F.col("sk_dpd"))
     month, by_month = F.col(MONTH), Window.partitionBy(*CLIENT_CONTRACT).orderBy(MONTH)
     late_months = (
         months.withColumn("next_month", F.lead(month).over(by_month))
@@ -70,24 +75,20 @@ def find_episodes(pos_cash_balance: DataFrame) -> DataFrame:
 
 def build_client_timeline(tables: Tables) -> DataFrame:
     """Per client and month, the outside loans and own contracts on record and in arrears."""
-    loan_months = summarize(
-        _whole_months(BUREAU_BALANCE, tables[BUREAU_BALANCE], [LOAN], "status"),
-        [LOAN, MONTH],
-        outside_late=ever(delay_level() > 0),
-    )
-    contract_months = summarize(
-        _whole_months(POS_CASH_BALANCE, tables[POS_CASH_BALANCE], CLIENT_CONTRACT, "sk_dpd"),
-        [*CLIENT_CONTRACT, MONTH],
-        own_late=ever(is_past_due()),
-    )
+    outside = _whole_months(BUREAU_BALANCE, tables[BUREAU_BALANCE], [LOAN], "status")
+    own = _whole_months(POS_CASH_BALANCE, tables[POS_CASH_BALANCE], CLIENT_CONTRACT, "sk_dpd")
+    loans = pack_maxima(outside, LOAN, MONTH, "outside", flag(delay_level() > 0))
+    contracts = pack_maxima(own, CLIENT_CONTRACT, MONTH, "own", flag(is_past_due()))
     holdings = where_present(BUREAU.conform(tables[BUREAU], CLIENT, LOAN), CLIENT, LOAN).distinct()
-    timeline = summarize(
-        stack([lookup_join(holdings, loan_months, LOAN, "inner"), contract_months]),
-        [CLIENT, MONTH],
-        outside_loans=F.count("outside_late"),
-        outside_late_loans=total("outside_late"),
-        own_contracts=F.count("own_late"),
-        own_late_contracts=total("own_late"),
+    clients = summarize(
+        stack([lookup_join(holdings, loans, LOAN, "inner"), contracts]),
+        [CLIENT, FIRST_STEP],
+        counts=per_slot(_MONTH_COUNTS),
+    )
+    timeline = (
+        unpack(clients, CLIENT, MONTH, "counts")
+        .select(CLIENT, MONTH, "counts.*")
+        .where("outside_loans + own_contracts > 0")
     )
     last_year = Window.partitionBy(CLIENT).orderBy(MONTH).rangeBetween(1 - ROLLING_MONTHS, 0)
     is_late = F.greatest("outside_late_loans", "own_late_contracts") > 0

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendloom.features.bureau import delay_level
-from lendloom.functions.numeric import is_whole
+from lendloom.functions.arrays import doubles, names
+from lendloom.functions.numeric import epoch_micros, is_whole
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import last_per_group, summarize
-from lendloom.operators.reshape import small_frame
+from lendloom.operators.series import max_per_step
 from lendloom.sources.schemas import BUREAU_BALANCE, LOAN
 from lendloom.sources.tables import read_source
 
@@ -22,13 +23,13 @@ MONTH = "months_balance"
 
 
 def reported_states(bureau_balance: DataFrame) -> DataFrame:
-    """Every report of a whole month of a loan, with its status as one of ``STATES``."""
+    """Every report of a whole month of a loan, with its ``state`` as an index into ``STATES``."""
     rows = BUREAU_BALANCE.conform(bureau_balance, *BUREAU_BALANCE.required, "received_at")
     level = F.col("level")
     state = (
-        F.when(level.isin(*range(6)), level.cast("int").cast("string"))
-        .when(F.col("status") == CLOSED, CLOSED)
-        .otherwise(UNKNOWN)
+        F.when(level.isin(*range(6)), level.cast("int"))
+        .when(F.col("status") == CLOSED, STATES.index(CLOSED))
+        .otherwise(STATES.index(UNKNOWN))
     )
     return (
         where_present(rows, LOAN)
@@ -38,21 +39,27 @@ def reported_states(bureau_balance: DataFrame) -> DataFrame:
     )
 
 
-def roll_rates(reports: DataFrame) -> DataFrame:
-    """Per pair of states, how often a loan's month in the one was followed by one in the other.
+def monthly_states(bureau_balance: DataFrame) -> DataFrame:
+    """Per loan and month, its ``state`` and the ``next_month`` on record with its ``next_state``.
 
-    A month's latest report decides its state, which leaves each loan's window one row per month.
+    A month's latest report decides, and among equally late ones the greatest state. Both fit into
+    one number, whose maximum is much cheaper to find than that of a pair.
     """
-    months = last_per_group(reports, [LOAN, MONTH], ["received_at", "state"])
+    precedence = epoch_micros("received_at") * len(STATES) + F.col("state")
+    months = max_per_step(reported_states(bureau_balance), LOAN, MONTH, "winner", precedence)
+    state = F.get(names(STATES), F.pmod("winner", F.lit(len(STATES))).cast("int"))
     by_month = Window.partitionBy(LOAN).orderBy(MONTH)
-    is_followed = F.lead(MONTH).over(by_month) == F.col(MONTH) + 1
-    moves = months.select(
-        F.col("state").alias("from_state"),
-        F.when(is_followed, F.lead("state").over(by_month)).alias("to_state"),
+    return months.select(LOAN, MONTH, state.alias("state")).withColumns(
+        {"next_month": F.lead(MONTH).over(by_month), "next_state": F.lead("state").over(by_month)}
     )
-    counts = summarize(
-        where_present(moves, "to_state"), ["from_state", "to_state"], transition_count=F.count("*")
+
+
+def roll_rates(months: DataFrame) -> DataFrame:
+    """Per pair of states, how often a month in the one was directly followed by the other."""
+    moves = months.where(F.col("next_month") == F.col(MONTH) + 1).withColumnsRenamed(
+        {"state": "from_state", "next_state": "to_state"}
     )
+    counts = summarize(moves, ["from_state", "to_state"], transition_count=F.count("*"))
     departures = F.sum("transition_count").over(Window.partitionBy("from_state"))
     return counts.withColumn("roll_rate", F.col("transition_count") / departures)
 
@@ -84,18 +91,20 @@ def chances_of_worst_state(
 
 def status_roll_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how outside loans move between delay levels from one month to the next."""
-    return roll_rates(reported_states(read_source(spark, input_dir, BUREAU_BALANCE)))
+    return roll_rates(monthly_states(read_source(spark, input_dir, BUREAU_BALANCE)))
 
 
 def severe_delinquency_probability(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each outside loan its chance of reaching the worst delay level before it closes."""
-    reports = reported_states(read_source(spark, input_dir, BUREAU_BALANCE))
-    # There are at most 64 rates, one per pair of states.
-    rates = {(row.from_state, row.to_state): row.roll_rate for row in roll_rates(reports).collect()}
-    chances = small_frame(
-        spark,
-        ((state, *chance) for state, chance in chances_of_worst_state(rates).items()),
-        "state string, severe_12m double, severe_ever double",
+    balances = read_source(spark, input_dir, BUREAU_BALANCE)
+    one_row_per_pair_of_states = roll_rates(monthly_states(balances)).collect()
+    rates = {(row.from_state, row.to_state): row.roll_rate for row in one_row_per_pair_of_states}
+    soon, ever = zip(*chances_of_worst_state(rates).values())
+    current = last_per_group(reported_states(balances), LOAN, [MONTH, "received_at", "state"])
+    state = F.col("state")
+    return current.select(
+        LOAN,
+        names(STATES)[state].alias("state"),
+        doubles(soon)[state].alias("severe_12m"),
+        doubles(ever)[state].alias("severe_ever"),
     )
-    current = last_per_group(reports, LOAN, [MONTH, "received_at", "state"])
-    return current.join(F.broadcast(chances), "state").select(LOAN, *chances.columns)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features import catalog
-from lendloom.features.as_of import EVENT_OFFSETS
 from lendloom.features.loading import load_feature_tables
+from lendloom.features.point_in_time import EVENT_OFFSETS
 from lendloom.functions.aggregates import total
 from lendloom.functions.flags import flag
 from lendloom.functions.numeric import EPSILON

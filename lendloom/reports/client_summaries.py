@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lendloom.features import bureau, catalog, installments, pos_cash, previous_applications
 from lendloom.features.loading import load_feature_tables
 from lendloom.functions.aggregates import ever, share, span, statistics, trend_slope, weighted_mean
-from lendloom.functions.flags import is_recent
 from lendloom.functions.numeric import divide_or_zero
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
@@ -151,7 +150,7 @@ def contract_history_spans(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def recent_late_months(spark: SparkSession, input_dir: str, months: int = 12) -> DataFrame:
     """Count each client's late contract months within a look-back period."""
-    late = F.count_if(pos_cash.is_past_due() & is_recent("months_balance", months))
+    late = F.count_if(pos_cash.is_recently_past_due(months))
     return _per_client(spark, input_dir, POS_CASH_BALANCE, recent_late_count=late)
 
 
@@ -165,7 +164,7 @@ def recent_payment_discipline(
     tables = read_sources(spark, input_dir, APPLICATION, INSTALLMENTS_PAYMENTS)
     payments = installments.payment_signals(tables[INSTALLMENTS_PAYMENTS])
     recent = summarize(
-        payments.where(is_recent("days_instalment", days, inclusive=True)),
+        payments.where(installments.is_due_within(days)),
         CLIENT,
         recent_dpd_mean=F.avg("dpd"),
         recent_late_ratio=share(F.col("dpd") > 0),

@@ -17,7 +17,7 @@ from lendloom.sources.tables import read_source, read_sources
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A quantile's rank is off by at most the number of values divided by this.
+# The size of the quantile sketches, which keeps their rank error to about 0.15% or less.
 QUANTILE_ACCURACY = 2000
 
 # Distinct counts are exact up to 2**14, and have a standard error of 0.8% beyond.
@@ -59,12 +59,13 @@ def feature_quantiles(
     matrix: DataFrame, percentiles: Sequence[int] = PERCENTILES, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Per feature and percentile, one of the feature's own values of about that rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    sketch = F.kll_sketch_agg_double("value", F.lit(QUANTILE_ACCURACY))
     sketched = summarize(
         to_long(matrix, [], features),
         "feature",
         value_count=F.count("value"),
-        quantiles=F.percentile_approx("value", fractions, QUANTILE_ACCURACY),
+        quantiles=F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, fractions)),
     )
     return (
         feature_names(matrix.sparkSession, features)

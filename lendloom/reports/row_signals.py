@@ -118,13 +118,12 @@ def contract_delay_flags(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def installment_recency_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the instalments due in the last year (day -365 excluded) and 90 days (-90 included)."""
-    due = "days_instalment"
     return _rows(
         spark,
         input_dir,
         INSTALLMENTS_PAYMENTS,
-        is_recent_1y=flag(is_recent(due, 365)),
-        is_recent_90d=flag(is_recent(due, installments.RECENT_DAYS, inclusive=True)),
+        is_recent_1y=flag(is_recent("days_instalment", 365)),
+        is_recent_90d=flag(installments.is_due_within(installments.RECENT_DAYS)),
     )
 
 

@@ -66,7 +66,7 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     shifts = splits.select(
         *split_keys, file_name.alias("file_name"), (last_line_no - F.col("last_id")).alias("shift")
     )
-    return lines.join(shifts, split_keys).select(
+    return lines.join(materialize(shifts), split_keys).select(
         "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 

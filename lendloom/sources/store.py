@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -230,9 +230,9 @@ def publish(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Store a job's result in place of an earlier run's, log its size and return it as stored."""
     spark = frame.sparkSession
     table = Table(spark, output_folder(spark, output_dir), name)
-    written = Observation()
-    stored = table.replace(frame.observe(written, F.count("*").alias("rows")))
-    log.info("Stored %s: %d rows, %d columns", table.path, written.get["rows"], len(stored.columns))
+    stored = table.replace(frame)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Stored %s: %d rows, %d columns", table.path, stored.count(), len(stored.columns))
     return stored
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom.functions.numeric import epoch_micros
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import stack
@@ -47,8 +48,8 @@ def _with_event_time(
     rows: DataFrame, local_time: str, name: str, max_lateness: str | None
 ) -> DataFrame:
     """Watermarks need instants, so count the zoneless time from the epoch as if it were UTC."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), local_time)
-    timed = where_present(rows, CLIENT, local_time).withColumn(name, F.timestamp_micros(micros))
+    instant = F.timestamp_micros(epoch_micros(local_time))
+    timed = where_present(rows, CLIENT, local_time).withColumn(name, instant)
     return timed.withWatermark(name, max_lateness) if max_lateness else timed
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from lendloom.functions import csv_text, numeric
 from lendloom.functions.aggregates import statistics
 from lendloom.functions.flags import differs_from, flag
 from lendloom.operators.reshape import small_frame
+from tests.awkward_tables import MOMENTS
 from tests.support import NAN
 
 
@@ -53,6 +55,11 @@ def test_without_noise(spark):
     assert evaluate(spark, numeric.without_noise("x"), values, "double") == [0.3, 1, 1e300, None]
 
 
+def test_epoch_micros_ignores_the_sessions_time_zone(spark):
+    micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in MOMENTS]
+    assert evaluate(spark, numeric.epoch_micros("x"), MOMENTS, "timestamp_ntz") == micros
+
+
 def test_a_missing_category_differs_from_any_value(spark):
     results = evaluate(spark, differs_from("x", "XNA"), ["XNA", "F", None], "string")
     assert results == [False, True, True]

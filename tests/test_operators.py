@@ -16,6 +16,7 @@ from lendloom.operators.narrowing import narrow
 from lendloom.operators.reshape import small_frame
 from lendloom.operators.running import magnitude_block, running_totals, totals_as_of
 from lendloom.operators.separation import class_separation
+from lendloom.operators.series import max_per_step
 from lendloom.operators.vector_sum import sum_over_rows
 from tests import brute_force
 from tests.support import NAN, assert_rows, assert_same_rows, session_settings
@@ -92,6 +93,16 @@ def test_totals_as_of_equal_pairing_probes_with_events(spark):
     assert_rows(result, [(*probe, *totals(*probe)) for probe in probes])
 
 
+def test_max_per_step_equals_a_plain_aggregation(spark):
+    random = Random(7)
+    steps = [-(2**63), -17, -16, -1, 0, 15, 16, 2**63 - 1]
+    values = [None, -3, 0, 8]
+    rows = [(random.randrange(4), random.choice(steps), random.choice(values)) for _ in range(50)]
+    frame = small_frame(spark, rows, "key int, step bigint, x int")
+    plain = frame.groupBy("key", "step").agg(F.max("x").alias("x")).dropna()
+    assert_same_rows(max_per_step(frame, "key", "step", "x", F.col("x")), plain)
+
+
 def test_class_separation(spark):
     random = np.random.default_rng(4)
     labels = random.integers(0, 2, 400)
