@@ -10,7 +10,6 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.jobs import JOBS, Job, purpose
-from lendloom.operators.columns import MissingColumnsError
 from lendloom.session import build_session
 from lendloom.sources.store import publish
 
@@ -75,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lendloom").setLevel(logging.INFO)
     try:
         result = run(build_session(), arguments)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{arguments.job}: {error}\n")
     if arguments.show:
         result.show(arguments.show)

@@ -4,6 +4,7 @@ Running ``feature_build_run`` into the input folder therefore aggregates the his
 all the jobs that follow.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from lendloom.sources.schemas import APPLICATION, CLIENT, Source
 from lendloom.sources.store import Table
 from lendloom.sources.tables import read_source, read_sources
 
+log = logging.getLogger(__name__)
+
 MATRIX_TABLE = "client_feature_matrix"
 
 
@@ -28,6 +31,7 @@ def load_feature_tables(
     """The feature tables, read from the input folder if all are stored there, otherwise built."""
     stored = {table: Table(spark, input_dir, table.name) for table in tables}
     if all(table.exists() for table in stored.values()):
+        log.info("Using the feature tables stored in %s", input_dir)
         return {table: stored[table].read() for table in tables}
     sources = read_sources(spark, input_dir, *_sources_of(tables))
     return dict(zip(tables, build_all(tables, sources)))
@@ -44,6 +48,7 @@ def load_matrix(
     if not stored.exists():
         sources = read_sources(spark, input_dir, APPLICATION, *_sources_of(blocks))
         return build_feature_matrix(sources, extra, blocks)
+    log.info("Using the matrix stored in %s", stored.path)
     if not extra:
         return stored.read()
     application = read_source(spark, input_dir, APPLICATION)

@@ -5,10 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES, FeatureTable, build_all
-from lendloom.operators.joins import attach
+from lendloom.operators.joins import attach, fits_broadcast
 from lendloom.operators.reshape import to_long
 from lendloom.sources.schemas import APPLICATION, CLIENT, Tables
 
+# A small file of applications is read by one task, but its rows are about to grow fifteenfold.
+MIN_TASKS = 8
+
 
 def assemble_matrix(
     application: DataFrame, blocks: Iterable[DataFrame], extra: Sequence[str] = ()
@@ -17,7 +20,10 @@ def assemble_matrix(
 
     A block without the client's row stays null, which tells "no history" from "all zeros".
     """
-    return attach(APPLICATION.conform(application, *APPLICATION.required, *extra), blocks, CLIENT)
+    spine = APPLICATION.conform(application, *APPLICATION.required, *extra)
+    if fits_broadcast(spine):
+        spine = spine.repartition(MIN_TASKS, CLIENT)
+    return attach(spine, blocks, CLIENT)
 
 
 def build_feature_matrix(

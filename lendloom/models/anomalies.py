@@ -2,56 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.features.loading import load_matrix
-from lendloom.functions.arrays import array_total, doubles, names
+from lendloom.functions.arrays import map_rows, names
+from lendloom.models.dataset import VALUES, pack_features
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import magnitude_block, running_totals
+from lendloom.operators.vector_sum import sum_over_rows
 from lendloom.sources.schemas import CLIENT
 from lendloom.sources.scratch import materialize
 from lendloom.sources.store import publish
 
-# Added to the variance along every axis, since some features are exact sums of others.
+# Added to the variance in every direction, since some features are exact copies of others.
 VARIANCE_FLOOR = 0.05
 
 FLAGGED_SHARE = 0.01
 
 
-def with_unusualness(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``unusualness``, and the ``top_feature`` that deviates most with its ``top_deviation``.
+def _precision(rows: DataFrame, scaling: Scaling) -> np.ndarray:
+    """The inverse covariance matrix of the standardised features."""
+    width = len(scaling.centers)
+    covariance = VARIANCE_FLOOR * np.eye(width)
+    if count := rows.count():
+        products = sum_over_rows(rows.select(scaling.inputs()), lambda x: (x.T @ x).ravel())
+        covariance += products.reshape(width, width) / count
+    return np.linalg.inv(covariance)
 
-    Ordinary histories vary along the principal axes of the standardised features. Unusualness is
-    a row's root mean square deviation along those axes, each in units of its own spread. It is
-    high for extreme values, and for ordinary values that do not normally occur together.
+
+def with_unusualness(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Give rows with packed features their ``unusualness``, and the feature adding most to it.
+
+    Unusualness is the Mahalanobis distance from the mean history, scaled so that about 1 or less
+    is ordinary. It is high for extreme values, and for ordinary values that rarely occur together.
     """
-    scaling = Scaling.fit(matrix, features)
-    rows = matrix.withColumn("_inputs", scaling.inputs())
-    width, unusualness = len(scaling.varying_features), F.lit(0.0)
-    if width:
-        rows = rows.withColumn("_vector", array_to_vector("_inputs"))
-        axes = PCA(k=width, inputCol="_vector", outputCol="_projected").fit(rows)
-        variances = doubles((axes.explainedVariance.toArray() * width + VARIANCE_FLOOR).tolist())
-        squares = F.zip_with(
-            vector_to_array("_projected"), variances, lambda along, variance: along**2 / variance
-        )
-        rows, unusualness = axes.transform(rows), F.sqrt(array_total(squares) / width)
-    deviations = F.zip_with(
-        "_inputs",
-        names(scaling.features),
-        lambda value, name: F.struct(F.abs(value), name.alias("name"), value.alias("value")),
-    )
-    return rows.withColumn("_top", F.array_max(deviations)).select(
-        *matrix.columns,
-        unusualness.alias("unusualness"),
-        F.col("_top.name").alias("top_feature"),
-        F.col("_top.value").alias("top_deviation"),
+    scaling = Scaling.fit(rows, len(features))
+    precision = _precision(rows, scaling)
+
+    def distance_and_cause(inputs: np.ndarray) -> np.ndarray:
+        parts = inputs @ precision * inputs
+        return np.column_stack([np.sqrt(parts.mean(axis=1)), parts.argmax(axis=1)])
+
+    verdict = F.col("_verdict")
+    cause = verdict[1].cast("int")
+    return rows.withColumn("_verdict", map_rows(scaling.inputs(), distance_and_cause)).select(
+        *rows.drop(VALUES).columns,
+        verdict[0].alias("unusualness"),
+        names(features)[cause].alias("top_feature"),
+        F.col(VALUES)[cause].alias("top_value"),
     )
 
 
@@ -72,7 +75,7 @@ def unusual_client_histories(
     flagged_share: float = FLAGGED_SHARE,
 ) -> DataFrame:
     """Score how unusual each applicant's history is, and flag the top for a manual look."""
-    matrix = materialize(load_matrix(spark, input_dir).select(CLIENT, *FEATURES))
-    scores = with_percentile(materialize(with_unusualness(matrix).drop(*FEATURES)), "unusualness")
+    histories = materialize(pack_features(load_matrix(spark, input_dir)).select(CLIENT, VALUES))
+    scores = with_percentile(materialize(with_unusualness(histories)), "unusualness")
     flagged = scores.withColumn("flagged", F.col("percentile") >= 100 * (1 - flagged_share))
     return publish(flagged, output_dir, "unusual_client_histories")

@@ -1,12 +1,15 @@
 """The table that models learn from, and how its rows are split."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom.features.catalog import FEATURES
 from lendloom.features.labels import TARGET, is_default, is_labelled
 from lendloom.features.loading import load_matrix
+from lendloom.functions.arrays import values_of
 from lendloom.operators.running import running_totals
 from lendloom.sources.schemas import CLIENT
 from lendloom.sources.scratch import materialize
@@ -16,6 +19,9 @@ TRAINING_END = "2025-05-01"
 
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"
 
+# The array column that holds a row's features, which keeps the plans of the models narrow.
+VALUES = "feature_values"
+
 # Folds are dealt within 2**12 hash ranges per class, so no task orders a whole class.
 _FOLD_BLOCK_BITS = 12
 
@@ -38,6 +44,11 @@ class ClassCounts(NamedTuple):
         return 1 / sum(self), 1 / sum(self)
 
 
+def pack_features(matrix: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace the feature columns by one array of their values, as the models take them."""
+    return matrix.withColumn(VALUES, values_of(features)).drop(*features)
+
+
 def with_split(matrix: DataFrame, training_end: str = TRAINING_END) -> DataFrame:
     """Add ``split``: labelled rows decided before the end train, other labelled ones hold out."""
     is_early = F.col("decided_at") < F.lit(training_end).cast("timestamp_ntz")
@@ -53,8 +64,9 @@ def rows_in(table: DataFrame, split: str) -> DataFrame:
 def modelling_table(
     spark: SparkSession, input_dir: str, training_end: str = TRAINING_END
 ) -> DataFrame:
-    """The client matrix with its ``split``, written out once because fitting reads it often."""
-    return materialize(with_split(load_matrix(spark, input_dir, ["decided_at"]), training_end))
+    """The packed client matrix with its ``split``, written out because fitting reads it often."""
+    matrix = load_matrix(spark, input_dir, extra=["decided_at"])
+    return materialize(with_split(pack_features(matrix), training_end))
 
 
 def outside_fold(folded: DataFrame, fold: int | None) -> DataFrame:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES
 from lendloom.features.labels import TARGET, is_default, is_labelled
 from lendloom.features.loading import load_matrix
-from lendloom.functions.arrays import names
 from lendloom.functions.flags import or_missing
 from lendloom.models.dataset import (
     HOLDOUT,
     TRAIN,
     TRAINING_END,
     modelling_table,
+    pack_features,
     rows_in,
     with_folds,
 )
-from lendloom.models.registry import Model, with_scores
+from lendloom.models.registry import Model, score_with_each, with_scores
 from lendloom.models.scorecard import Recipe, fit_scorecard, fit_scorecards
 from lendloom.operators.reshape import small_frame, stack, to_rows
 from lendloom.operators.separation import class_separation
@@ -30,10 +30,8 @@ FOLDS = 5
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))
 GROUP_ATTRIBUTES = ("code_gender", "name_contract_type")
 
-_VARIANT_SCHEMA = "variant string, feature_count int, train_count bigint, holdout_count bigint"
 
-
-def score_fold(folded: DataFrame, fold: int, model: Model) -> DataFrame:
+def _score_fold(folded: DataFrame, fold: int, model: Model) -> DataFrame:
     """The labels and scores of one fold, by the model that learned from the others."""
     rows = folded.where(F.col("fold") == fold)
     return with_scores(rows, model).select(CLIENT, TARGET, "fold", "score")
@@ -41,10 +39,11 @@ def score_fold(folded: DataFrame, fold: int, model: Model) -> DataFrame:
 
 def default_cross_validation(spark: SparkSession, input_dir: str, folds: int = FOLDS) -> DataFrame:
     """Score every labelled application by a model that never saw it, with its fold's ROC area."""
-    folded = materialize(with_folds(load_matrix(spark, input_dir).where(is_labelled()), folds))
+    labelled = pack_features(load_matrix(spark, input_dir).where(is_labelled()))
+    folded = materialize(with_folds(labelled, folds))
     numbers = range(1, folds + 1)
     models = fit_scorecards(folded, [Recipe(held_out_fold=fold) for fold in numbers])
-    scores = materialize(stack(score_fold(folded, *pair) for pair in zip(numbers, models)))
+    scores = materialize(stack(_score_fold(folded, *pair) for pair in zip(numbers, models)))
     one_row_per_fold = class_separation(scores, "fold", "score", TARGET).select(
         "fold", F.col("auc").alias("fold_auc")
     )
@@ -67,23 +66,20 @@ def feature_source_ablation(
     table = modelling_table(spark, input_dir, training_end)
     variants = ablation_variants()
     models = fit_scorecards(rows_in(table, TRAIN), list(map(Recipe, variants.values())))
-    if not all(models):
-        return small_frame(spark, [], f"{_VARIANT_SCHEMA}, holdout_auc double")
-
-    # The variants share their scaling, so one scan of the holdout scores them all.
-    holdout = rows_in(table, HOLDOUT).withColumn("inputs", models[0].scaling.inputs())
-    scores = F.array(*(model.score_of(F.col("inputs")) for model in models))
-    by_variant = F.explode(F.map_from_arrays(names(variants), scores)).alias("variant", "score")
-    quality = class_separation(holdout.select(TARGET, by_variant), "variant", "score", TARGET)
+    scores = score_with_each(rows_in(table, HOLDOUT), models, [TARGET])
+    quality = class_separation(scores, "number", "score", TARGET)
     sizes = Counter(dict(table.groupBy("split").count().collect()))
-    summary = small_frame(
+    fitted = small_frame(
         spark,
-        ((name, len(used), sizes[TRAIN], sizes[HOLDOUT]) for name, used in variants.items()),
-        _VARIANT_SCHEMA,
-    )
-    return summary.join(quality, "variant", "left").select(
-        *summary.columns, F.col("auc").alias("holdout_auc")
+        (
+            (number, name, len(features), sizes[TRAIN], sizes[HOLDOUT])
+            for number, (name, features) in enumerate(variants.items())
+            if models[number]
+        ),
+        "number int, variant string, feature_count int, train_count bigint, holdout_count bigint",
     )
+    areas = quality.select("number", F.col("auc").alias("holdout_auc"))
+    return fitted.join(areas, "number", "left").drop("number")
 
 
 def _scored_holdout(spark: SparkSession, input_dir: str, training_end: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Why the default models score an applicant as they do."""
 
 from collections import defaultdict
-from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
-from lendloom.functions.arrays import names
+from lendloom.functions.arrays import map_rows, names
 from lendloom.models.dataset import TRAIN, TRAINING_END, modelling_table, rows_in
 from lendloom.models.forest import Forest, fit_forest
 from lendloom.models.scorecard import Scorecard, fit_scorecard
@@ -21,14 +20,14 @@ from lendloom.sources.scratch import materialize, scratch_folder
 REASONS = 3
 
 
-def _ranked(features: Sequence[str], contributions: Column | str, by_size: bool) -> Column:
+def _ranked(contributions: Column | str, by_size: bool) -> Column:
     """The features with their contributions, greatest first and then by name."""
 
     def entry(contribution: Column, feature: Column) -> Column:
         key = -F.abs(contribution) if by_size else -contribution
         return F.struct(key, feature.alias("feature"), contribution.alias("contribution"))
 
-    return F.sort_array(F.zip_with(contributions, names(features), entry))
+    return F.sort_array(F.zip_with(contributions, names(FEATURES), entry))
 
 
 def _one_row_per_entry(rows: DataFrame, entries: Column) -> DataFrame:
@@ -40,7 +39,7 @@ def _one_row_per_entry(rows: DataFrame, entries: Column) -> DataFrame:
 def reason_codes(rows: DataFrame, model: Scorecard, reasons: int = REASONS) -> DataFrame:
     """Per client, the features that add most to the scorecard's log odds. Needs no shuffle."""
     contributions = model.contributions(model.scaling.inputs())
-    ranked = _ranked(model.scaling.features, contributions, by_size=False)
+    ranked = _ranked(contributions, by_size=False)
     return _one_row_per_entry(rows, F.slice(ranked, 1, reasons))
 
 
@@ -85,15 +84,11 @@ def with_forest_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
     """
     by_tree = leaf_contributions(rows.sparkSession, forest)
 
-    @F.arrow_udf("array<double>")
-    def add_up(leaves: pa.Array) -> pa.Array:
-        reached = leaves.flatten().to_numpy().reshape(-1, len(by_tree))
-        totals = sum(tree[leaf] for tree, leaf in zip(by_tree, reached.T))
-        offsets = np.arange(0, totals.size + 1, totals.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, totals.ravel())
+    def add_up(leaves: np.ndarray) -> np.ndarray:
+        return sum(tree[reached] for tree, reached in zip(by_tree, leaves.astype(int).T))
 
-    scored = forest.score_with_leaves(rows)
-    return scored.withColumn("contributions", add_up("leaves")).drop("leaves")
+    contributions = map_rows(vector_to_array("leaves"), add_up)
+    return forest.score_with_leaves(rows).withColumn("contributions", contributions).drop("leaves")
 
 
 def default_feature_importance(
@@ -121,7 +116,7 @@ def default_feature_importance(
         .over(Window.orderBy(F.desc("overall_importance"), "pos"))
         .alias("overall_position"),
     )
-    ranked = _one_row_per_entry(applicants, _ranked(FEATURES, "contributions", by_size=True))
+    ranked = _one_row_per_entry(applicants, _ranked("contributions", by_size=True))
     return ranked.join(F.broadcast(one_row_per_feature), "feature").select(
         *ranked.columns, "overall_importance", "overall_position"
     )

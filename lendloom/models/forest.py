@@ -7,15 +7,14 @@ classifier would merge all leaves whose majority is the same, which with rare de
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.features.catalog import FEATURES
 from lendloom.features.labels import TARGET
-from lendloom.functions.arrays import doubles, values_of
-from lendloom.models.dataset import ClassCounts
+from lendloom.functions.arrays import doubles
+from lendloom.models.dataset import VALUES, ClassCounts
 from lendloom.sources.schemas import CLIENT
 
 TREES = 60
@@ -33,13 +32,13 @@ NO_HISTORY = -1e18
 
 def _inputs() -> Column:
     """The features in single precision, which hides differences due to summation order."""
-    values = values_of(FEATURES).cast("array<float>")
+    values = F.col(VALUES).cast("array<float>")
     return array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(NO_HISTORY))))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest over the 70 features."""
+    """A fitted forest over the packed features."""
 
     model: RandomForestRegressionModel
 
@@ -48,10 +47,8 @@ class Forest:
         return self.score_with_leaves(rows).drop("leaves")
 
     def score_with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, and ``leaves``: the number of the row's leaf in each tree."""
-        predictions = self.model.transform(rows.withColumn("_features", _inputs()))
-        leaves = vector_to_array("leaves").cast("array<int>")
-        return predictions.withColumn("leaves", leaves).drop("_features")
+        """Add ``score``, and ``leaves``: a vector of the number of the row's leaf in each tree."""
+        return self.model.transform(rows.withColumn("_features", _inputs())).drop("_features")
 
 
 def fit_forest(

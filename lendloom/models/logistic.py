@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.features.labels import TARGET
+from lendloom.models.dataset import VALUES
 from lendloom.models.scaling import Scaling
 from lendloom.operators.vector_sum import sum_over_rows
 
@@ -28,11 +29,11 @@ class Objective:
     """A weighted total of log losses, plus ``penalty`` times the total of squared coefficients.
 
     A row weighs ``class_weights[target]``, or nothing if it is in ``held_out_fold``. Inputs that
-    are not among ``features`` are taken as 0, which leaves their coefficients at 0.
+    are not ``used`` are taken as 0, which leaves their coefficients at 0.
     """
 
     scaling: Scaling
-    features: Sequence[str]
+    used: Sequence[bool]
     class_weights: tuple[float, float]
     penalty: float
     held_out_fold: int | None = None
@@ -43,14 +44,12 @@ def _derivatives(objective: Objective, point: np.ndarray) -> Callable[..., np.nd
 
     The function holds only arrays and numbers, so executors do not need this library.
     """
-    scaling, features = objective.scaling, objective.scaling.features
-    used = set(objective.features) & set(scaling.varying_features)
-    centers = np.array([scaling.centers[name] for name in features])
-    scales = np.array([scaling.scales[name] if name in used else np.inf for name in features])
+    centers = np.array(objective.scaling.centers)
+    factors = np.where(objective.used, objective.scaling.factors, 0.0)
     class_weights, held_out = np.array(objective.class_weights), objective.held_out_fold
 
     def evaluate(logs: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        inputs = np.column_stack([(logs - centers) / scales, np.ones(len(logs))])
+        inputs = np.column_stack([(logs - centers) * factors, np.ones(len(logs))])
         weights = class_weights[labels] * (folds != held_out)
         log_odds = inputs @ point
         normaliser = np.logaddexp(0, log_odds)
@@ -67,7 +66,7 @@ class _Descent:
     """Newton's method for one objective, halving any step that raises the loss."""
 
     def __init__(self, objective: Objective):
-        width = len(objective.scaling.features)
+        width = len(objective.used)
         self.objective = objective
         self.curvature = np.append(np.full(width, 2 * objective.penalty), 0.0)
         self.point, self.step = np.zeros((2, width + 1))
@@ -108,13 +107,12 @@ def _one_pass(examples: DataFrame, descents: Sequence[_Descent]) -> None:
 def minimise(train: DataFrame, objectives: Sequence[Objective]) -> list[np.ndarray]:
     """Each objective's optimal coefficients followed by its intercept.
 
-    All the scalings must list the same features, and both classes must have weight.
+    The rows need a label and packed features, and both classes must have weight.
     """
     if not objectives:
         return []
     fold = "fold" if "fold" in train.columns else F.lit(0)
-    columns = F.array(TARGET, fold, *objectives[0].scaling.features)
-    examples = train.select(columns.cast("array<double>"))
+    examples = train.select(F.concat(F.array(TARGET, fold).cast("array<double>"), VALUES))
     descents = [_Descent(objective) for objective in objectives]
     for _ in range(MAX_PASSES):
         _one_pass(examples, [descent for descent in descents if not descent.converged])

@@ -5,6 +5,7 @@ never falls back on an outdated model unnoticed.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,21 @@ def load_model(spark: SparkSession, folder: str, name: str) -> Model:
 def with_scores(rows: DataFrame, model: Model, fallback: float | None = NEUTRAL_SCORE) -> DataFrame:
     """Add the model's ``score``, or the fallback if there is no model."""
     return model.score(rows) if model else rows.withColumn("score", F.lit(fallback).cast("double"))
+
+
+def score_with_each(rows: DataFrame, models: Sequence[Model], ids: Sequence[str]) -> DataFrame:
+    """One row per input row and model, with the ids, the model's ``number`` and its ``score``.
+
+    The rows are read once, and scorecards with the same scaling share their inputs.
+    """
+    scores, inputs_of = [], {}
+    for number, model in enumerate(models):
+        if isinstance(model, Scorecard):
+            if model.scaling not in inputs_of:
+                inputs_of[model.scaling] = f"_inputs_{number}"
+                rows = rows.withColumn(inputs_of[model.scaling], model.scaling.inputs())
+            scores.append(model.score_of(F.col(inputs_of[model.scaling])))
+        else:
+            rows = with_scores(rows, model).withColumnRenamed("score", f"_score_{number}")
+            scores.append(F.col(f"_score_{number}"))
+    return rows.select(*ids, F.posexplode(F.array(*scores)).alias("number", "score"))

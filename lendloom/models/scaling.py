@@ -1,15 +1,14 @@
 """Putting features of very different sizes on one scale."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.arrays import doubles, values_of
+from lendloom.functions.arrays import doubles
 from lendloom.functions.numeric import signed_log
+from lendloom.models.dataset import VALUES
 from lendloom.operators.grouping import summarize
-from lendloom.operators.reshape import to_long
 
 # A feature that varies less than this counts as constant.
 MIN_SCALE = 1e-9
@@ -17,40 +16,32 @@ MIN_SCALE = 1e-9
 
 @dataclass(frozen=True)
 class Scaling:
-    """Standardises the signed logarithm of each feature, taking null as 0."""
+    """Standardises the signed logarithm of each packed feature value, taking null as 0."""
 
-    centers: Mapping[str, float]
-    scales: Mapping[str, float]
+    centers: tuple[float, ...]
+    scales: tuple[float, ...]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaling":
+    def fit(cls, rows: DataFrame, width: int) -> "Scaling":
         """Learn each feature's mean and population standard deviation, in one pass."""
-        logged = signed_log(F.zeroifnull("value"))
-        moments = summarize(
-            to_long(rows, [], features), "feature", center=F.avg(logged), scale=F.stddev_pop(logged)
-        )
-        centers, scales = dict.fromkeys(features, 0.0), dict.fromkeys(features, 0.0)
-        for feature, center, scale in moments.collect():
-            centers[feature], scales[feature] = center, scale
-        return cls(centers, scales)
+        logged = signed_log(F.zeroifnull("col"))
+        cells = rows.select(F.posexplode(VALUES))
+        moments = summarize(cells, "pos", center=F.avg(logged), scale=F.stddev_pop(logged))
+        centers, scales = [0.0] * width, [0.0] * width
+        for index, center, scale in moments.collect():
+            centers[index], scales[index] = center, scale
+        return cls(tuple(centers), tuple(scales))
 
     @property
-    def features(self) -> list[str]:
-        """The features, in the order of ``inputs``."""
-        return list(self.centers)
-
-    @property
-    def varying_features(self) -> list[str]:
-        """The features that are not constant."""
-        return [name for name in self.features if self.scales[name] >= MIN_SCALE]
+    def factors(self) -> list[float]:
+        """What each feature's deviation is multiplied by; 0 for a constant feature."""
+        return [1 / scale if scale >= MIN_SCALE else 0.0 for scale in self.scales]
 
     def inputs(self) -> Column:
-        """A row's standardised features as an array; a constant feature gives 0."""
-        centers = doubles(self.centers.values())
-        scales = doubles(self.scales[name] for name in self.features)
+        """A row's standardised features, as an array."""
+        centers, factors = doubles(self.centers), doubles(self.factors)
 
         def standardise(value: Column, index: Column) -> Column:
-            deviation = signed_log(F.zeroifnull(value)) - centers[index]
-            return F.when(scales[index] >= MIN_SCALE, deviation / scales[index]).otherwise(0.0)
+            return (signed_log(F.zeroifnull(value)) - centers[index]) * factors[index]
 
-        return F.transform(values_of(self.features), standardise)
+        return F.transform(VALUES, standardise)

@@ -1,6 +1,6 @@
 """The interpretable default model: a penalised logistic regression on standardised features."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,31 +22,24 @@ class Scorecard:
     """A fitted model with its input scaling. It scores with plain column expressions."""
 
     scaling: Scaling
-    coefficients: Mapping[str, float]
+    coefficients: Sequence[float]
     intercept: float
 
     @classmethod
     def from_terms(cls, terms: Sequence[Row]) -> "Scorecard":
         """Rebuild a model from the rows of ``terms``, in any order."""
-        inputs = sorted(row for row in terms if row.term != INTERCEPT)
-        scaling = Scaling(
-            {row.term: row.center for row in inputs}, {row.term: row.scale for row in inputs}
-        )
-        coefficients = {row.term: row.coefficient for row in terms}
-        intercept = coefficients.pop(INTERCEPT)
-        return cls(scaling, coefficients, intercept)
+        by_name = {row.term: row for row in terms}
+        _, coefficients, centers, scales = zip(*(by_name[feature] for feature in FEATURES))
+        return cls(Scaling(centers, scales), coefficients, by_name[INTERCEPT].coefficient)
 
     def terms(self) -> list[tuple]:
         """The whole model as rows of ``TERMS_SCHEMA``."""
-        inputs = [
-            (name, coefficient, self.scaling.centers[name], self.scaling.scales[name])
-            for name, coefficient in self.coefficients.items()
-        ]
-        return [*inputs, (INTERCEPT, self.intercept, None, None)]
+        features = zip(FEATURES, self.coefficients, self.scaling.centers, self.scaling.scales)
+        return [*features, (INTERCEPT, self.intercept, None, None)]
 
     def contributions(self, inputs: Column) -> Column:
         """What each of a row's ``scaling.inputs`` adds to its log odds."""
-        coefficients = doubles(self.coefficients[name] for name in self.scaling.features)
+        coefficients = doubles(self.coefficients)
         return F.zip_with(inputs, coefficients, lambda value, coefficient: value * coefficient)
 
     def score_of(self, inputs: Column) -> Column:
@@ -54,7 +47,7 @@ class Scorecard:
         return 1 / (1 + F.exp(-self.intercept - array_total(self.contributions(inputs))))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score`` to rows that have the features."""
+        """Add ``score`` to rows with packed features."""
         return rows.withColumn("score", self.score_of(self.scaling.inputs()))
 
 
@@ -80,7 +73,7 @@ def fit_scorecards(train: DataFrame, recipes: Sequence[Recipe]) -> list[Scorecar
     def prepare(fold: int | None) -> list:
         rows = outside_fold(train, fold)
         return run_concurrently(
-            spark, lambda: ClassCounts.of(rows), lambda: Scaling.fit(rows, FEATURES)
+            spark, lambda: ClassCounts.of(rows), lambda: Scaling.fit(rows, len(FEATURES))
         )
 
     folds = list({recipe.held_out_fold for recipe in recipes})
@@ -89,16 +82,16 @@ def fit_scorecards(train: DataFrame, recipes: Sequence[Recipe]) -> list[Scorecar
     for number, recipe in enumerate(recipes):
         classes, scaling = prepared[recipe.held_out_fold]
         if all(classes):
+            used = [feature in recipe.features for feature in FEATURES]
             weights = classes.row_weights(recipe.balanced)
             objectives[number] = Objective(
-                scaling, recipe.features, weights, recipe.penalty, recipe.held_out_fold
+                scaling, used, weights, recipe.penalty, recipe.held_out_fold
             )
 
     models: list[Scorecard | None] = [None] * len(recipes)
     for number, optimum in zip(objectives, minimise(train, list(objectives.values()))):
         *coefficients, intercept = optimum.tolist()
-        scaling = objectives[number].scaling
-        models[number] = Scorecard(scaling, dict(zip(scaling.features, coefficients)), intercept)
+        models[number] = Scorecard(objectives[number].scaling, coefficients, intercept)
     return models
 
 

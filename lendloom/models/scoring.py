@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from lendloom.features.labels import TARGET
 from lendloom.features.loading import load_matrix
 from lendloom.functions.flags import flag
-from lendloom.models.dataset import TRAIN, TRAINING_END, modelling_table, rows_in, with_split
+from lendloom.models.dataset import (
+    TRAIN,
+    TRAINING_END,
+    modelling_table,
+    pack_features,
+    rows_in,
+    with_split,
+)
 from lendloom.models.forest import fit_forest
 from lendloom.models.registry import load_model, store_model, with_scores
 from lendloom.models.scorecard import fit_scorecard
@@ -55,8 +62,8 @@ def score_applications(
     training_end: str = TRAINING_END,
 ) -> DataFrame:
     """Score every application with a model that an earlier job stored, and store the scores."""
-    table = with_split(load_matrix(spark, input_dir, ["decided_at"]), training_end)
-    return _publish_scores(table, model_dir, model, output_dir)
+    matrix = pack_features(load_matrix(spark, input_dir, extra=["decided_at"]))
+    return _publish_scores(with_split(matrix, training_end), model_dir, model, output_dir)
 
 
 def default_risk_scores(

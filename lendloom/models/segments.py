@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendloom.features.catalog import CLIENT_BLOCKS
 from lendloom.features.loading import load_matrix
 from lendloom.functions.arrays import array_total
+from lendloom.models.dataset import pack_features
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame
@@ -82,13 +83,10 @@ def assign_segments(points: DataFrame, width: int, segments: int) -> tuple[DataF
     return assigned.withColumn("distance", F.sqrt(array_total(squares))), means.drop("cluster")
 
 
-def _centre_table(means: DataFrame, scaling: Scaling) -> DataFrame:
+def _centre_table(means: DataFrame, features: Sequence[str], scaling: Scaling) -> DataFrame:
     axes = small_frame(
         means.sparkSession,
-        (
-            (index, name, scaling.centers[name], scaling.scales[name])
-            for index, name in enumerate(scaling.features)
-        ),
+        zip(range(len(features)), features, scaling.centers, scaling.scales),
         "index int, feature string, center double, scale double",
     )
     coordinates = means.select("segment", F.posexplode("mean").alias("index", "coordinate"))
@@ -107,9 +105,10 @@ def client_segments(
     """Segment applicants by credit volume, leverage, refusals and delays, and store the centres."""
     folder = output_folder(spark, output_dir)
     blocks = [block for block in CLIENT_BLOCKS if set(block.features) & set(features)]
-    matrix = materialize(load_matrix(spark, input_dir, blocks=blocks).select(CLIENT, *features))
-    scaling = Scaling.fit(matrix, features)
-    points = matrix.select(CLIENT, scaling.inputs().alias("point"))
+    matrix = load_matrix(spark, input_dir, blocks=blocks).select(CLIENT, *features)
+    histories = materialize(pack_features(matrix, features))
+    scaling = Scaling.fit(histories, len(features))
+    points = histories.select(CLIENT, scaling.inputs().alias("point"))
     assigned, means = assign_segments(points, len(features), segments)
-    publish(_centre_table(means, scaling).coalesce(1), folder, "client_segment_centres")
+    publish(_centre_table(means, features, scaling).coalesce(1), folder, "client_segment_centres")
     return publish(assigned.select(CLIENT, "segment", "distance"), folder, "client_segments")

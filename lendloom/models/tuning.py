@@ -18,9 +18,8 @@ from lendloom.models.dataset import (
     rows_in,
     with_folds,
 )
-from lendloom.models.evaluation import score_fold
 from lendloom.models.forest import fit_forest
-from lendloom.models.registry import Model, store_model, with_scores
+from lendloom.models.registry import Model, score_with_each, store_model, with_scores
 from lendloom.models.scorecard import Recipe, fit_scorecards
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame, stack
@@ -59,8 +58,8 @@ SEARCH_SPACE = tuple(
         (LOGISTIC, {"penalty": 0.005}),
         (LOGISTIC, {"penalty": 0.05}),
         (LOGISTIC, {"penalty": 0.5}),
-        (FOREST, {"trees": 40, "depth": 3}),
-        (FOREST, {"trees": 40, "depth": 6}),
+        (FOREST, {"trees": 30, "depth": 3}),
+        (FOREST, {"trees": 30, "depth": 5}),
     ]
     for balanced in (True, False)
 )
@@ -92,12 +91,11 @@ def rank_candidates(
 ) -> list[tuple[Candidate, float | None, float | None]]:
     """Each candidate with the mean and standard deviation of its folds' ROC areas, best first."""
     folded = materialize(with_folds(train, folds))
-    numbers = range(len(candidates))
-    grid = list(product(numbers, range(1, folds + 1)))
-    models = fit_trials(folded, [(candidates[number], fold) for number, fold in grid])
+    numbers, held_out = range(len(candidates)), range(1, folds + 1)
+    models = fit_trials(folded, list(product(candidates, held_out)))
     scores = stack(
-        score_fold(folded, fold, model).withColumn("number", F.lit(number))
-        for (number, fold), model in zip(grid, models)
+        score_with_each(folded.where(f"fold = {fold}"), models[fold - 1 :: folds], [TARGET, "fold"])
+        for fold in held_out
     )
     per_fold = class_separation(scores, ["number", "fold"], "score", TARGET)
     summary = summarize(per_fold, "number", mean=F.avg("auc"), spread=F.stddev_samp("auc"))

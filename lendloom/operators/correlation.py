@@ -73,7 +73,8 @@ def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     names = sorted(columns)
     condense = _moments_per_task(len(names), NOISE_DECIMALS)
-    parts = frame.select(values_of(names)).mapInArrow(condense, _MOMENTS).where("n > 0")
+    values = frame.select(values_of(names).alias("values"))
+    parts = values.mapInArrow(condense, _MOMENTS).where("n > 0")
 
     n, same_pair = F.col("n"), Window.partitionBy("pair")
     shifts = {

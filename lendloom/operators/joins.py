@@ -9,26 +9,26 @@ from pyspark.sql import functions as F
 
 from lendloom.operators.grouping import Keys, key_list
 
-ROWS_PER_SPLIT = 250_000
+ROWS_PER_SPLIT = 100_000
 
 # Bounds the broadcast list of keys to split. A key beyond it holds under 0.01% of the rows,
 # and is joined whole.
 MAX_SPLIT_KEYS = 10_000
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
+    """Whether so many times Spark's size estimate is within its threshold for broadcasting."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return times * int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that has few rows per key.
 
-    ``how`` is left, inner, left_semi or left_anti. If either side is small enough to broadcast,
-    no task can be overloaded and the join is left to Spark. Otherwise hot keys are split.
+    ``how`` is left, inner, left_semi or left_anti. The join is left to Spark if the rows are very
+    few, or if it will broadcast the lookup. Otherwise hot keys are split.
     """
-    if fits_broadcast(rows) or fits_broadcast(lookup):
+    if fits_broadcast(rows, times=8) or fits_broadcast(lookup):
         return rows.join(lookup, key_list(on), how)
     return salted_join(rows, lookup, on, how)
 

@@ -34,7 +34,7 @@ def sum_over_rows(
     The tasks' sums are added in a tree, so the work stays spread out with any number of tasks.
     """
     parts = rows.rdd.getNumPartitions()
-    sums = rows.mapInArrow(_sum_per_task(measure), "total array<double>")
+    sums = rows.toDF("values").mapInArrow(_sum_per_task(measure), "total array<double>")
     while parts > fan_in:
         parts = -(-parts // fan_in)
         add_rows = _sum_per_task(lambda partial_sums: partial_sums.sum(axis=0))

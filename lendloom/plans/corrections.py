@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lendloom.features.bureau import build_bureau_features
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import last_per_group
-from lendloom.operators.joins import attach, lookup_join
+from lendloom.operators.joins import attach
+from lendloom.operators.reshape import stack
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_CORRECTIONS, CLIENT, LOAN
 from lendloom.sources.scratch import materialize, output_folder
-from lendloom.sources.store import KeyedTable, rows_with_keys
+from lendloom.sources.store import KeyedTable, Table, rows_with_keys
 from lendloom.sources.tables import read_source
 
 CREDIT_COLUMNS = (*BUREAU.required, "credit_type")
@@ -98,22 +99,48 @@ def bureau_corrections_merge(
     return credits.read().select(*CREDIT_COLUMNS, "correction_id")
 
 
-def refresh_features(features: KeyedTable, credits: CreditTable, corrections: DataFrame) -> None:
-    """Recompute the clients who lose or gain a credit, and delete those left without any.
+class CorrectedFeatures:
+    """The stored bureau features, with the credits behind them and the clients still to redo."""
 
-    The features are written before the credits. If the job stops in between, the corrections
-    are still pending and the next run writes the same features again.
-    """
-    changes = materialize(credits.pending(corrections))
-    before, added = credits.read(), changes.where(~_is_deletion())
-    holders = rows_with_keys(before, changes, LOAN).select(CLIENT).union(added.select(CLIENT))
-    touched = materialize(where_present(holders, CLIENT).distinct())
-    theirs = rows_with_keys(before, touched, CLIENT)
-    after = lookup_join(theirs, changes.select(LOAN), LOAN, "left_anti").unionByName(added)
-    rebuilt = attach(touched, [build_bureau_features(after)], CLIENT)
-    without_credits = F.isnull("bureau_total_loan_count")
-    features.upsert(rebuilt.withColumn("refreshed", F.lit(True)), delete_where=without_credits)
-    credits.apply(changes)
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.spark = spark
+        self.features = KeyedTable(spark, folder, name, CLIENT)
+        self.credits = CreditTable(spark, folder, f"{name}_credits")
+        self.stale_clients = Table(spark, folder, f"{name}_stale_clients")
+
+    def exists(self) -> bool:
+        """Whether the initial build has finished."""
+        return all(table.exists() for table in (self.features, self.credits, self.stale_clients))
+
+    def start_from(self, bureau: DataFrame) -> None:
+        """Store the uncorrected credits and their features."""
+        initial = build_bureau_features(bureau).withColumn("refreshed", F.lit(False))
+        run_concurrently(
+            self.spark,
+            lambda: self.features.replace(initial),
+            lambda: self.credits.start_from(bureau),
+            lambda: self.stale_clients.replace(initial.select(CLIENT).limit(0)),
+        )
+
+    def apply(self, corrections: DataFrame) -> None:
+        """Recompute the clients who lose or gain a credit, and delete those left without any.
+
+        They are marked stale before their credits change, and until their features have. So after
+        a stop the next run catches up on them, whichever corrections it brings.
+        """
+        changes = materialize(self.credits.pending(corrections))
+        losing = rows_with_keys(self.credits.read(), changes, LOAN)
+        gaining = changes.where(~_is_deletion())
+        touched = stack([losing, gaining, self.stale_clients.read()]).select(CLIENT)
+        stale = self.stale_clients.replace(where_present(touched, CLIENT).distinct())
+
+        self.credits.apply(changes)
+        rebuilt = build_bureau_features(rows_with_keys(self.credits.read(), stale, CLIENT))
+        self.features.upsert(
+            attach(stale, [rebuilt], CLIENT).withColumn("refreshed", F.lit(True)),
+            delete_where=F.isnull("bureau_total_loan_count"),
+        )
+        self.stale_clients.replace(stale.limit(0))
 
 
 def bureau_features_refresh(
@@ -126,13 +153,12 @@ def bureau_features_refresh(
     """
     folder = output_folder(spark, output_dir)
     corrections = read_source(spark, input_dir, BUREAU_CORRECTIONS)
-    credits = CreditTable(spark, folder, "bureau_features_refresh_credits")
-    features = KeyedTable(spark, folder, "bureau_features_refresh", CLIENT)
-    preparations = [lambda: _quarantine(corrections, folder)]
-    if not (credits.exists() and features.exists()):
-        bureau = read_source(spark, input_dir, BUREAU)
-        initial = build_bureau_features(bureau).withColumn("refreshed", F.lit(False))
-        preparations += [lambda: credits.start_from(bureau), lambda: features.replace(initial)]
-    run_concurrently(spark, *preparations)
-    refresh_features(features, credits, corrections)
-    return features.read()
+    stored = CorrectedFeatures(spark, folder, "bureau_features_refresh")
+
+    def refresh() -> None:
+        if not stored.exists():
+            stored.start_from(read_source(spark, input_dir, BUREAU))
+        stored.apply(corrections)
+
+    run_concurrently(spark, refresh, lambda: _quarantine(corrections, folder))
+    return stored.features.read()

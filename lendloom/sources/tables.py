@@ -4,8 +4,6 @@ In an input folder, the table ``bureau`` may be ``bureau.parquet``, ``bureau.csv
 ``bureau/`` that holds Parquet files, CSV files or a table stored by another job.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from lendloom.sources.schemas import CSV_LINES, DICTIONARY_FILES, SOURCES, Sourc
 from lendloom.sources.scratch import materialize
 from lendloom.sources.store import read_stored
 
-log = logging.getLogger(__name__)
-
 
 def find_table(spark: SparkSession, input_dir: str, *names: str) -> str | None:
     """The location of the table with one of these names, in any case; None if there is none."""
@@ -67,9 +63,15 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The lines of delivered CSV files: the table ``csv_lines``, or else the folder's own files."""
+    """The lines of delivered CSV files: the table ``csv_lines``, or else the folder's own files.
+
+    The folder may hold several sources, or be the subfolder of one.
+    """
     if find_table(spark, input_dir, CSV_LINES.name):
         return CSV_LINES.conform(read_source(spark, input_dir, CSV_LINES))
+    parent, _, name = input_dir.rstrip("/").rpartition("/")
+    if any(name == source.name for source in SOURCES):
+        return csv_files.read_lines(spark, parent or ".", input_dir)
     return csv_files.read_lines(spark, input_dir)
 
 
@@ -81,7 +83,7 @@ def read_dictionary_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _read_csv_source(lines: DataFrame, source: Source) -> DataFrame:
-    """Type CSV files that together stand for one table, so that one bad header rejects them all."""
+    """Type CSV files that stand for one whole table, so any bad header or line is an error."""
     inner_name = F.regexp_replace("file_name", r"^[^/]*/", "")
     lines = lines.withColumn("file_name", F.concat(F.lit(f"{source.name}/"), inner_name))
     files = materialize(deliveries.check_files(lines, [source]))
@@ -94,8 +96,10 @@ def _read_csv_source(lines: DataFrame, source: Source) -> DataFrame:
     if verdict.rejected:
         file_name, missing = verdict.rejected
         raise MissingColumnsError({file_name: missing.split(",")})
-    skipped = deliveries.quarantined_lines(lines, files).count()
-    if skipped:
-        log.warning("Skipped %d malformed lines of %s; see typed_table_load", skipped, source.name)
+    if bad_line := deliveries.quarantined_lines(lines, files).first():
+        raise ValueError(
+            f"Line {bad_line.line_no} of {bad_line.file_name} is unreadable ({bad_line.reason}); "
+            "typed_table_load can set such lines aside"
+        )
     columns = [*source.required, *(name for name in source.optional if verdict[name])]
     return deliveries.typed_rows(lines, files, source, columns).select(*columns)

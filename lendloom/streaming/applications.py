@@ -11,7 +11,7 @@ from lendloom.features.labels import outcome_measures
 from lendloom.features.loading import load_feature_tables
 from lendloom.features.matrix import assemble_matrix
 from lendloom.functions.flags import flag, or_missing
-from lendloom.models.dataset import with_split
+from lendloom.models.dataset import pack_features, with_split
 from lendloom.models.registry import load_model, with_scores
 from lendloom.models.scoring import SCORECARD_MODEL, train_scorecard
 from lendloom.operators.columns import where_present
@@ -75,11 +75,12 @@ def stream_default_scoring(
     if not Table(spark, job.folder, SCORECARD_MODEL).exists():
         application = read_source(spark, input_dir, APPLICATION)
         matrix = assemble_matrix(application, [features], extra=["decided_at"])
-        train_scorecard(materialize(with_split(matrix)), job.folder)
+        train_scorecard(materialize(with_split(pack_features(matrix))), job.folder)
     model = load_model(spark, job.folder, SCORECARD_MODEL)
 
     def score(batch: DataFrame) -> DataFrame:
-        return with_scores(enrich(batch, features), model, fallback=None).select(*ARRIVAL, "score")
+        rows = pack_features(enrich(batch, features))
+        return with_scores(rows, model, fallback=None).select(*ARRIVAL, "score")
 
     return job.append_batches(job.read(input_dir, APPLICATION, ARRIVAL), score)
 

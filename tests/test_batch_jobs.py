@@ -146,6 +146,15 @@ def test_a_refresh_stopped_between_its_two_tables_finishes_on_restart(spark, awk
     assert_same_rows(features, expected("bureau_features_refresh", awkward_dir))
 
 
+def test_a_stopped_refresh_is_finished_by_a_run_without_corrections(
+    spark, awkward_dir, empty_dir, out
+):
+    with stopped_at_write("bureau_features_refresh", number=2):
+        bureau_features_refresh(spark, awkward_dir, out)
+    features = bureau_features_refresh(spark, empty_dir, out)
+    assert_same_rows(features, expected("bureau_features_refresh", awkward_dir))
+
+
 def test_after_each_delivery_the_rollup_equals_a_full_rebuild(spark, tmp_path, out):
     at = datetime(2025, 1, 1)
 

@@ -92,6 +92,18 @@ def test_feature_jobs_reject_csv_input_that_lacks_columns(spark, tmp_path):
         feature_tables.bureau_balance_features(spark, write_csv_files(tmp_path, lines))
 
 
+def test_feature_jobs_do_not_skip_unreadable_lines(spark, tmp_path):
+    (tmp_path / "bureau_balance.csv").write_text(f"{BALANCE_HEADER}\n1,0,C\n1,2,3,4\n")
+    with pytest.raises(ValueError, match="Line 3 .*too_many_fields"):
+        feature_tables.bureau_balance_features(spark, str(tmp_path))
+
+
+def test_the_input_may_be_the_folder_of_one_source(spark, tmp_path, awkward_dir):
+    folder = write_csv_files(tmp_path, awkward_rows()["csv_lines"])
+    loaded = csv_loads.typed_table_load(spark, f"{folder}/bureau/")
+    assert_same_rows(loaded, expected("typed_table_load", awkward_dir))
+
+
 def test_inferred_types_take_null_tokens_as_missing(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,a.b,code,note\n1,NA,1d,"x, ""y"""\n2,2.5,7,null\n')
     table = read_inferred(spark, str(tmp_path / "t.csv"))

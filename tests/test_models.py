@@ -12,9 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
+from lendloom.functions.flags import flag
 from lendloom.models import evaluation, explanations, scoring, tuning
 from lendloom.models.anomalies import unusual_client_histories, with_unusualness
-from lendloom.models.dataset import TRAIN, modelling_table, rows_in
+from lendloom.models.dataset import TRAIN, VALUES, modelling_table, pack_features, rows_in
 from lendloom.models.forest import fit_forest
 from lendloom.models.registry import load_model, store_model
 from lendloom.models.risk_curve import monotone_risk_curve
@@ -108,7 +109,7 @@ def test_an_unweighted_scorecard_agrees_with_spark_ml(spark, awkward):
     examples = train.select("target", array_to_vector(model.scaling.inputs()).alias("features"))
     learner = LogisticRegression(labelCol="target", regParam=0.02, standardization=False, tol=1e-8)
     other = learner.fit(examples)
-    assert list(model.coefficients.values()) == pytest.approx(other.coefficients.values, abs=1e-4)
+    assert model.coefficients == pytest.approx(other.coefficients.values, abs=1e-4)
     assert model.intercept == pytest.approx(other.intercept, abs=1e-4)
 
 
@@ -218,7 +219,7 @@ def test_a_forest_depends_only_on_its_training_rows_and_survives_storage(spark,
 
 
 def test_forest_contributions_add_up_to_the_score_and_find_the_cause(spark, medium):
-    was_refused = F.expr("if(prev_refused_count > 0, 1, 0)")
+    was_refused = flag(F.col(VALUES)[FEATURES.index("prev_refused_count")] > 0)
     table = modelling_table(spark, medium.folder).withColumn("target", was_refused)
     explained = explanations.with_forest_contributions(table, fit_forest(table, trees=20))
     result = by_client(explained.select("sk_id_curr", "score", "contributions"))
@@ -288,18 +289,22 @@ def test_an_odd_combination_of_ordinary_values_is_most_unusual(spark):
     sizes = np.linspace(1, 100, 200).tolist()
     rows = [(client, size, 2 * size, 5.0) for client, size in enumerate(sizes)] + [(-1, 5, 190, 5)]
     matrix = small_frame(spark, rows, "client int, lent double, owed double, constant double")
-    scored = with_unusualness(matrix, ["lent", "owed", "constant"])
-    assert scored.orderBy(F.desc("unusualness")).first().client == -1
+    features = ["lent", "owed", "constant"]
+    scored = with_unusualness(pack_features(matrix, features), features)
+    top = scored.orderBy(F.desc("unusualness")).first()
+    assert (top.client, top.top_feature, top.top_value) == (-1, "lent", 5)
 
 
 def test_unusualness_is_a_mahalanobis_distance_and_flags_the_top(spark, medium):
     values = medium.matrix[list(FEATURES)]
     inputs = brute_force.standardise(values, values)
     precision = np.linalg.inv(inputs.cov(ddof=0) + 0.05 * np.eye(70))
-    distance = np.sqrt((inputs.to_numpy() @ precision * inputs).sum(axis=1) / 70)
+    parts = inputs.to_numpy() @ precision * inputs
+    distance = np.sqrt(parts.sum(axis=1) / 70)
     result = by_client(unusual_client_histories(spark, medium.folder))
     assert result.unusualness.values == pytest.approx(distance.values)
-    assert result.top_deviation.abs().values == pytest.approx(inputs.abs().max(axis=1).values)
+    top_parts = [parts.at[client, feature] for client, feature in result.top_feature.items()]
+    assert top_parts == pytest.approx(list(parts.max(axis=1)))
     assert set(result.index[result.flagged]) == set(distance.nlargest(len(result) // 100).index)
 
 
