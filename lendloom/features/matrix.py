@@ -5,8 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES, FeatureTable, build_all
-from lendloom.operators.joins import attach, fits_broadcast
+from lendloom.operators.joins import attach
 from lendloom.operators.reshape import to_long
+from lendloom.operators.skew import fits_broadcast
 from lendloom.sources.schemas import APPLICATION, CLIENT, Tables
 
 # A small file of applications is read by one task, but its rows are about to grow fifteenfold.

@@ -68,8 +68,10 @@ def signed_log(value: ColumnOrName) -> Column:
 def without_noise(value: ColumnOrName) -> Column:
     """Keep 9 decimals, so that values differing only by summation order compare as equal."""
     value, unit = as_column(value), 10.0**NOISE_DECIMALS
-    # Spark's round goes through text, which is far slower. Larger doubles have no tenth decimal.
-    return F.when(F.abs(value) < 2**23, F.rint(value * unit) / unit).otherwise(value)
+    # The built-in function goes through text, which is far slower. Large doubles have no noise
+    # to lose, since their neighbours are already about 1e-9 away.
+    nearest = F.signum(value) * F.floor(F.abs(value) * unit + 0.5) / unit
+    return F.when(F.abs(value) < 2**22, nearest).otherwise(value)
 
 
 def epoch_micros(local_time: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from lendloom.operators.running import running_totals
 from lendloom.sources.schemas import CLIENT
 from lendloom.sources.scratch import materialize
 
-# Models learn from decisions before this day, and are judged on the later ones.
+# Models learn from decisions before this day, and are tested on the later ones.
 TRAINING_END = "2025-05-01"
 
 TRAIN, HOLDOUT, UNLABELLED = "train", "holdout", "unlabelled"

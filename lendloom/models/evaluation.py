@@ -1,4 +1,4 @@
-"""Judging default models on applications that they did not learn from."""
+"""Testing default models on applications that they did not learn from."""
 
 from collections import Counter
 from collections.abc import Sequence

@@ -8,18 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendloom.operators.grouping import Keys, key_list
-
-ROWS_PER_SPLIT = 100_000
-
-# Bounds the broadcast list of keys to split. A key beyond it holds under 0.01% of the rows,
-# and is joined whole.
-MAX_SPLIT_KEYS = 10_000
-
-
-def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
-    """Whether so many times Spark's size estimate is within its threshold for broadcasting."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return times * int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+from lendloom.operators.skew import HOT_ROWS, fits_broadcast, hot_keys, is_tiny
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left") -> DataFrame:
@@ -28,17 +17,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left")
     ``how`` is left, inner, left_semi or left_anti. The join is left to Spark if the rows are very
     few, or if it will broadcast the lookup. Otherwise hot keys are split.
     """
-    if fits_broadcast(rows, times=8) or fits_broadcast(lookup):
+    if is_tiny(rows) or fits_broadcast(lookup):
         return rows.join(lookup, key_list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Keys,
-    how: str = "left",
-    rows_per_split: int = ROWS_PER_SPLIT,
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left", hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Join with the rows of each hot key, and those without a key, spread over many tasks.
 
@@ -49,21 +34,14 @@ def salted_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     keys = key_list(on)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SPLIT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / rows_per_split).cast("int").alias("_splits"))
-    )
+    hot = hot_keys(rows, keys, hot_rows)
     splits = F.coalesce("_splits", F.lit(1))
     origin = F.spark_partition_id()
     keyless = reduce(or_, map(F.isnull, keys))
-    salted = rows.join(hot_keys, keys, "left").withColumn(
+    salted = rows.join(hot, keys, "left").withColumn(
         "_salt", F.when(keyless, origin).otherwise(origin % splits)
     )
-    copies = lookup.join(hot_keys, keys, "left").withColumn(
+    copies = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
     )
     return salted.join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_splits", "_salt")

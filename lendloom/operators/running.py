@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendloom.functions.numeric import signed_log
@@ -10,6 +10,7 @@ from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import FOLDS, Keys, Totals, key_list, merge_totals
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
+from lendloom.operators.skew import is_tiny
 from lendloom.sources.scratch import materialize
 
 BLOCKS_PER_LOG_UNIT = 256
@@ -31,6 +32,16 @@ def magnitude_block(value: str) -> Column:
     return F.coalesce(block, F.lit(-(2**63)))
 
 
+def _over(window: WindowSpec, totals: Totals, last_row: int) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        f"{prefix}_{name}": FOLDS[fold](name).over(rows)
+        for name, fold in totals.items()
+        for prefix, rows in (("running", so_far), ("total", whole))
+    }
+
+
 def running_totals(
     frame: DataFrame, by: Keys, order: Sequence[str], block: Column, totals: Totals
 ) -> DataFrame:
@@ -41,27 +52,20 @@ def running_totals(
     gathered for a group. Keys and blocks must not be null, and the order must have no ties.
     The frame is read twice, so calling this computes it into scratch space.
     """
-    keys = key_list(by)
-    blocked = materialize(frame.withColumn("_block", block))
-    across_blocks = Window.partitionBy(*keys).orderBy("_block")
-    earlier = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within_block = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    keys, rows = key_list(by), materialize(frame)
+    if is_tiny(rows):
+        return rows.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), totals, 0))
 
-    carried, running = {}, {}
+    blocked, block_keys = rows.withColumn("_block", block), [*keys, "_block"]
+    before_block = _over(Window.partitionBy(*keys).orderBy("_block"), totals, -1)
+    within_block = _over(Window.partitionBy(*block_keys).orderBy(*order), totals, 0)
+    starts = merge_totals(blocked, block_keys, totals).withColumns(before_block).drop(*totals)
+    running = {}
     for name, fold in totals.items():
-        measure = FOLDS[fold](name)
-        carried[f"running_{name}"] = measure.over(earlier)
-        carried[f"total_{name}"] = measure.over(whole)
-        running[f"running_{name}"] = _COMBINE[fold](
-            F.col(f"running_{name}"), measure.over(within_block)
-        )
-    starts = merge_totals(blocked, [*keys, "_block"], totals).withColumns(carried).drop(*totals)
-    return blocked.join(starts, [*keys, "_block"]).withColumns(running).drop("_block")
+        column = f"running_{name}"
+        running[column] = _COMBINE[fold](F.col(column), within_block[column])
+    combined = blocked.join(starts, block_keys).withColumns(running)
+    return combined.select(*rows.columns, *before_block)
 
 
 def totals_as_of(

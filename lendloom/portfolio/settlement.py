@@ -7,6 +7,7 @@ from lendloom.functions.aggregates import total
 from lendloom.functions.numeric import at_least
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
+from lendloom.operators.skew import with_one_shuffle
 from lendloom.sources.schemas import CLIENT_CONTRACT, INSTALLMENTS_PAYMENTS
 from lendloom.sources.tables import read_source
 
@@ -16,17 +17,12 @@ INSTALMENT = (*CLIENT_CONTRACT, "num_instalment_number")
 TOLERANCE = 0.005
 
 
-def settle_installments(installments: DataFrame) -> DataFrame:
-    """One row per instalment, with the first day on which its payments covered what was due.
-
-    Resent rows count once. Payments are added up per day before they are put in order, so an
-    instalment's window has at most one row per day.
-    """
-    rows = INSTALLMENTS_PAYMENTS.conform(installments, *INSTALLMENTS_PAYMENTS.required, *INSTALMENT)
+def _settle(rows: DataFrame) -> DataFrame:
+    """Payments are added up per day first, so an instalment's window has one row per day."""
     day = F.col("days_entry_payment")
     payment = F.when(F.isnotnull(day), F.col("amt_payment"))
     days = summarize(
-        where_present(rows, *INSTALMENT).distinct(),
+        rows.distinct(),
         [*INSTALMENT, "days_entry_payment"],
         due_day=F.max("days_instalment"),
         amt_due=F.max("amt_instalment"),
@@ -50,6 +46,15 @@ def settle_installments(installments: DataFrame) -> DataFrame:
     )
 
 
+def settle_installments(installments: DataFrame) -> DataFrame:
+    """One row per instalment, with the first day on which its payments covered what was due.
+
+    Resent rows count once, and a later reversal does not undo a settlement.
+    """
+    rows = INSTALLMENTS_PAYMENTS.conform(installments, *INSTALLMENTS_PAYMENTS.required, *INSTALMENT)
+    return with_one_shuffle(where_present(rows, *INSTALMENT), CLIENT_CONTRACT, _settle)
+
+
 def installment_settlement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell when each instalment was settled in full, which no single payment row can."""
     return settle_installments(read_source(spark, input_dir, INSTALLMENTS_PAYMENTS))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendloom.operators.grouping import Keys, key_list
-from lendloom.operators.joins import fits_broadcast, lookup_join
+from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
+from lendloom.operators.skew import fits_broadcast
 from lendloom.sources import filesystem
 from lendloom.sources.scratch import materialize, output_folder
 

@@ -17,6 +17,7 @@ from lendloom.operators.reshape import small_frame
 from lendloom.operators.running import magnitude_block, running_totals, totals_as_of
 from lendloom.operators.separation import class_separation
 from lendloom.operators.series import max_per_step
+from lendloom.operators.skew import with_one_shuffle
 from lendloom.operators.vector_sum import sum_over_rows
 from tests import brute_force
 from tests.support import NAN, assert_rows, assert_same_rows, session_settings
@@ -32,7 +33,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(600).selectExpr("id div 2 AS key", "id AS value")
-    salted = salted_join(skewed, lookup, "key", how, rows_per_split=100)
+    salted = salted_join(skewed, lookup, "key", how, hot_rows=100)
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
@@ -40,7 +41,7 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcasts):
     lookup = spark.range(9000).selectExpr("id AS key", "id AS value")
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(spark, fixed_tasks):
-        joined = salted_join(skewed, lookup, "key", rows_per_split=100)
+        joined = salted_join(skewed, lookup, "key", hot_rows=100)
         per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value"))
         assert max(row[1] for row in per_task.collect()) < 9000 / 8
 
@@ -59,7 +60,15 @@ def test_lookup_join_salts_only_what_cannot_be_broadcast(spark):
     assert is_salted(many, many)
 
 
-def test_running_totals_cross_block_boundaries(spark):
+def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, no_broadcasts):
+    def chain(rows):
+        return rows.groupBy("key", "part").count().groupBy("key").agg(F.max("count"), F.count("*"))
+
+    rows = skewed.dropna().withColumn("part", F.col("key") % 5)
+    assert_same_rows(with_one_shuffle(rows, "key", chain, hot_rows=100), chain(rows))
+
+
+def test_running_totals_cross_block_boundaries(spark, no_broadcasts):
     random = Random(2)
     values = sorted({random.choice([-1, 1e-3, 1e9]) * random.random() for _ in range(300)} | {0.0})
     rows = [(group, value, random.randrange(9)) for group in "ab" for value in [None, *values]]
@@ -71,7 +80,7 @@ def test_running_totals_cross_block_boundaries(spark):
     )
 
 
-def test_totals_as_of_equal_pairing_probes_with_events(spark):
+def test_totals_as_of_equal_pairing_probes_with_events(spark, no_broadcasts):
     random = Random(3)
     times = [None, *(datetime(2025, 1, 1) + timedelta(hours=9 * step) for step in range(12))]
     keys = [1, 1, 1, 2, 3, None]
@@ -103,7 +112,7 @@ def test_max_per_step_equals_a_plain_aggregation(spark):
     assert_same_rows(max_per_step(frame, "key", "step", "x", F.col("x")), plain)
 
 
-def test_class_separation(spark):
+def test_class_separation(spark, no_broadcasts):
     random = np.random.default_rng(4)
     labels = random.integers(0, 2, 400)
     values = np.round(random.normal(labels / 2), 1) * random.integers(0, 2, 400)
