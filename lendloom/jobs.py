@@ -10,6 +10,7 @@ from lendloom.models import (
     anomalies,
     evaluation,
     explanations,
+    monitoring,
     risk_curve,
     scoring,
     segments,
@@ -32,6 +33,7 @@ from lendloom.reports import (
     delivery_checks,
     estimates,
     exploration,
+    impact,
     inspection,
     profiling,
     row_signals,
@@ -58,11 +60,12 @@ JOBS_BY_TOPIC = {
     "Feature tables": _jobs_in(feature_tables, build_run, extra_features, narrowing),
     "Backfills and incremental updates": _jobs_in(backfills, corrections, rollup_refresh),
     "Delivered files": _jobs_in(csv_loads, delivery_checks),
-    "Profiles and audits": _jobs_in(profiling, audits),
+    "Profiles and audits": _jobs_in(profiling, audits, impact),
     "Exploration": _jobs_in(exploration, inspection),
     "Feature screening and estimates": _jobs_in(screening, estimates),
     "Portfolio": _jobs_in(contracts, settlement, roll_rates, delinquency, exposure),
-    "Models": _jobs_in(scoring, evaluation, tuning, explanations, risk_curve, segments, anomalies),
+    "Default models": _jobs_in(scoring, evaluation, tuning, explanations, monitoring, risk_curve),
+    "Segments and anomalies": _jobs_in(segments, anomalies),
     "Streams": _jobs_in(csv_ingest, applications, payments, bureau),
     "Row-level signals": _jobs_in(row_signals),
     "Client summaries": _jobs_in(client_summaries),

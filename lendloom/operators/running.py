@@ -50,7 +50,7 @@ def running_totals(
     ``block`` cuts each group into consecutive stretches of the order. A task sorts one block at
     a time, and starts from the totals of the earlier blocks, so only one row per block is ever
     gathered for a group. Keys and blocks must not be null, and the order must have no ties.
-    The frame is read twice, so calling this computes it into scratch space.
+    Calling this computes the frame into scratch space; if it proves tiny, blocks are not used.
     """
     keys, rows = key_list(by), materialize(frame)
     if is_tiny(rows):

@@ -16,6 +16,7 @@ from lendloom.operators.grouping import Totals, merge_totals, summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack, to_long, to_rows
 from lendloom.operators.running import totals_as_of
+from lendloom.sources.deliveries import LINE_KEY
 from lendloom.sources.schemas import (
     APPLICATION,
     BUREAU,
@@ -109,12 +110,17 @@ def key_integrity_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack(link_integrity(tables, key, *link) for key, link in LINKS.items())
 
 
+def row_contents(table: DataFrame) -> DataFrame:
+    """A history table without NaNs and marks of arrival, in which a resent row is a duplicate."""
+    contents = table.drop("received_at", *LINE_KEY)
+    return conform(contents, {name.lower(): data_type for name, data_type in contents.dtypes})
+
+
 def repeated_keys(table: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     """One row counting a table's repeated keys, and whether their rows agree or conflict."""
     require_columns(table, keys, name)
-    types = {column.lower(): data_type for column, data_type in table.dtypes}
-    types.pop("received_at", None)
-    contents = summarize(conform(table, types), list(types), copies=F.count("*"))
+    records = row_contents(table)
+    contents = summarize(records, records.columns, copies=F.count("*"))
     per_key = summarize(contents, keys, rows=F.sum("copies"), contents=F.count("*"))
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     rows = F.col("rows")

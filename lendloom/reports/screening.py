@@ -17,10 +17,11 @@ from lendloom.functions.arrays import array_total
 from lendloom.functions.numeric import without_noise
 from lendloom.operators.columns import where_present
 from lendloom.operators.correlation import pairwise_correlations
-from lendloom.operators.grouping import summarize
+from lendloom.operators.grouping import first_per_group, summarize
 from lendloom.operators.reshape import small_frame, to_long
 from lendloom.operators.running import magnitude_block, running_totals
 from lendloom.operators.separation import class_separation
+from lendloom.sources.scratch import materialize
 
 DECILES = 10
 
@@ -28,6 +29,7 @@ DECILES = 10
 SMOOTHING = 0.5
 
 BASELINE_END = "2025-01-01"
+REDUNDANT_CORRELATION = 0.95
 
 
 def feature_names(spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -158,3 +160,26 @@ def feature_drift(
 def feature_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate all features with each other and with the label, to find redundant ones."""
     return pairwise_correlations(load_matrix(spark, input_dir), [*FEATURES, TARGET])
+
+
+def redundant_features(
+    spark: SparkSession, input_dir: str, threshold: float = REDUNDANT_CORRELATION
+) -> DataFrame:
+    """Name for each feature the strongest better one that nearly duplicates it, if there is any.
+
+    Strength is the Gini coefficient against the label, with ties going to the first name. The
+    features that nothing covers are a shortlist in which no two reach the threshold.
+    """
+    matrix = materialize(load_matrix(spark, input_dir))
+    gini = without_noise(F.zeroifnull(F.abs(2 * F.col("auc") - 1)))
+    strengths = materialize(separation_by_feature(matrix).select("feature", gini.alias("gini")))
+    close = pairwise_correlations(matrix, FEATURES).where(F.abs("correlation") >= threshold)
+    both_ways = F.stack(F.lit(2), "feature_a", "feature_b", "feature_b", "feature_a")
+    better = (
+        close.select(both_ways.alias("feature", "covered_by"), "correlation")
+        .join(strengths, "feature")
+        .join(strengths.selectExpr("feature AS covered_by", "-gini AS weakness"), "covered_by")
+        .where("weakness < -gini OR (weakness = -gini AND covered_by < feature)")
+    )
+    best = first_per_group(better, "feature", ["weakness", "covered_by"])
+    return strengths.join(best.select("feature", "covered_by", "correlation"), "feature", "left")

@@ -1,7 +1,6 @@
 """Enriching, scoring and monitoring applications as they arrive."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +9,14 @@ from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES
 from lendloom.features.labels import outcome_measures
 from lendloom.features.loading import load_feature_tables
 from lendloom.features.matrix import assemble_matrix
-from lendloom.functions.flags import flag, or_missing
+from lendloom.functions.flags import or_missing
 from lendloom.models.dataset import pack_features, with_split
 from lendloom.models.registry import load_model, with_scores
 from lendloom.models.scoring import SCORECARD_MODEL, train_scorecard
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import attach
-from lendloom.operators.reshape import to_long
+from lendloom.operators.reshape import stack, to_long
 from lendloom.sources.schemas import APPLICATION, CLIENT
 from lendloom.sources.scratch import materialize
 from lendloom.sources.store import Table, rows_with_keys
@@ -31,10 +30,8 @@ WINDOW_KEY = ("window_start", "name_contract_type")
 
 def combine_blocks(blocks: Iterable[DataFrame]) -> DataFrame:
     """The five blocks side by side for every client with any history, with the ``block_count``."""
-    combined = reduce(lambda wide, block: wide.join(block, CLIENT, "full"), blocks)
-    # A block's first feature is never null in a row that the block has.
-    present = (flag(F.isnotnull(block.features[0])) for block in CLIENT_BLOCKS)
-    return combined.withColumn("block_count", sum(present))
+    features = {name: F.max(name) for name in FEATURES}
+    return summarize(stack(blocks), CLIENT, **features, block_count=F.count("*").cast("int"))
 
 
 def _stored_features(job: StreamJob, input_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ the same output folder it carries on from its checkpoint, whether it had finishe
 """
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lendloom.operators.grouping import Keys
+from lendloom.session import session_settings
 from lendloom.sources import filesystem
 from lendloom.sources.schemas import Source
 from lendloom.sources.scratch import output_folder
@@ -21,6 +23,12 @@ from lendloom.sources.tables import locate, read_source
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
+REPLAYED_ROWS_PER_PARTITION = 25_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A query copies the session's settings when it starts, so queries start one at a time.
+_starting = threading.Lock()
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -32,6 +40,7 @@ class StreamJob:
     ):
         self.spark, self.name, self.batches = spark, name, batches
         self.folder = output_folder(spark, output_dir)
+        self._source_rows: list[float] = []
 
     def table(self, suffix: str = "") -> Table:
         """The job's result table, or with a suffix one of its side tables."""
@@ -52,30 +61,27 @@ class StreamJob:
         rows = source.conform(read_source(self.spark, input_dir, source), *columns)
         location = locate(self.spark, input_dir, source)
         if filesystem.count_matches(self.spark, f"{location}/*.parquet"):
+            self._source_rows.append(math.inf)
             return source.conform(self._watch(location, rows), *columns)
         return self.replay(rows, source.name)
 
     def replay(self, rows: DataFrame, name: str) -> DataFrame:
         """Stream existing rows unchanged. They are cut into files once; a restart reuses these."""
-        landed = self.table(f"replayed_{name}")
+        landed, count = self.table(f"replayed_{name}"), rows.count()
+        self._source_rows.append(count)
         if not landed.exists():
-            landed.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / self.batches))
+            landed.replace(rows, maxRecordsPerFile=math.ceil(count / self.batches))
         return self._watch(landed.commits()[-1].path, rows)
 
-    def for_each_batch(
-        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Hand each batch to ``write``, with a label that is the same if the batch is repeated."""
-        self._run(
-            stream.writeStream.outputMode(mode).foreachBatch(
-                lambda batch, number: write(batch, f"batch{number}")
-            )
-        )
+        writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"batch{number}"))
+        self._run(writer)
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Append the stream's rows to a Parquet folder exactly once, and return all its rows."""
         path = self.table().path
-        self._run(stream.writeStream.format("parquet").option("path", path))
+        self._run(stream.writeStream.format("parquet").option("path", path), stateful=True)
         return self.spark.read.schema(stream.schema).parquet(path)
 
     def append_batches(self, stream: DataFrame, transform: Transform) -> DataFrame:
@@ -93,7 +99,8 @@ class StreamJob:
         table has grown. A repeated batch writes the same values again, which is harmless.
         """
         table = KeyedTable(self.spark, self.folder, self.name, keys)
-        self.for_each_batch(changes, lambda batch, _: table.upsert(transform(batch)), "update")
+        writer = changes.writeStream.foreachBatch(lambda batch, _: table.upsert(transform(batch)))
+        self._run(writer.outputMode("update"), stateful=True)
         return self.result(table, changes, transform)
 
     def result(self, table: Table, stream: DataFrame, transform: Transform) -> DataFrame:
@@ -105,9 +112,21 @@ class StreamJob:
     def _watch(self, location: str, like: DataFrame) -> DataFrame:
         return self.reader(f"{location}/*.parquet").schema(like.schema).parquet(location)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _state_settings(self) -> dict[str, str]:
+        """Fewer partitions for a small replay, since every one writes its state in every batch.
+
+        A landing folder keeps the session's number, as it may grow and the number cannot.
+        """
+        needed = sum(self._source_rows) / REPLAYED_ROWS_PER_PARTITION + 1
+        if needed < int(self.spark.conf.get(_PARTITIONS)):
+            return {_PARTITIONS: str(int(needed))}
+        return {}
+
+    def _run(self, writer: DataStreamWriter, stateful: bool = False) -> None:
         checkpoint = f"{self.folder}/{self.name}_checkpoint"
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        with _starting, session_settings(self.spark, self._state_settings() if stateful else {}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

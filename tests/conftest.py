@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lendloom.session import build_session
+from lendloom.session import build_session, session_settings
 from tests.awkward_tables import awkward_rows
-from tests.support import NO_BROADCASTS, session_settings, write_tables
+from tests.support import NO_BROADCASTS, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
@@ -82,19 +82,6 @@ def source_frame(spark: SparkSession, source: Source, rows: Iterable[Sequence])
     return small_frame(spark, rows, ", ".join(map(" ".join, source.required.items())))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at_write(table: str, number: int = 1, finished: bool = False) -> Iterator[None]:
     """Expect a job to be stopped at a table's n-th write, half-way or just after it finished."""

@@ -12,18 +12,12 @@ from lendloom.functions.csv_text import NULL_TOKENS
 from lendloom.operators.columns import MissingColumnsError
 from lendloom.plans import csv_loads, feature_tables
 from lendloom.reports import delivery_checks
+from lendloom.session import session_settings
 from lendloom.sources.csv_files import read_inferred, read_lines
 from lendloom.sources.schemas import SOURCES
 from lendloom.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
-from tests.support import (
-    arrow_table,
-    assert_rows,
-    assert_same_rows,
-    expected,
-    session_settings,
-    write_csv_files,
-)
+from tests.support import arrow_table, assert_rows, assert_same_rows, expected, write_csv_files
 
 BALANCE_HEADER = "SK_ID_BUREAU,MONTHS_BALANCE,STATUS"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.functions.flags import flag
-from lendloom.models import evaluation, explanations, scoring, tuning
+from lendloom.models import evaluation, explanations, monitoring, scoring, tuning
 from lendloom.models.anomalies import unusual_client_histories, with_unusualness
 from lendloom.models.dataset import TRAIN, VALUES, modelling_table, pack_features, rows_in
 from lendloom.models.forest import fit_forest
@@ -61,7 +61,7 @@ def prepare(spark, source_dir: str, folder: Path) -> Case:
     decided_at = pd.read_parquet(folder / "application.parquet").set_index("sk_id_curr").decided_at
     early = decided_at[matrix.index] < "2025-05-01"
     split = np.where(matrix.target.isin([0, 1]), np.where(early, "train", "holdout"), "unlabelled")
-    return Case(str(folder), matrix.assign(split=split))
+    return Case(str(folder), matrix.assign(split=split, decided_at=decided_at[matrix.index]))
 
 
 @pytest.fixture(scope="module")
@@ -251,6 +251,32 @@ def test_tuning_stores_the_winner_of_its_leaderboard(spark, medium, out):
     assert board.holdout_auc.iloc[0] > 0.6
 
 
+def test_calibration_counts_expected_and_observed_defaults_per_grade(spark, case):
+    holdout = by_client(scoring.default_tree_scores(spark, case.folder)).query("split == 'holdout'")
+    floors, rows = np.array([0, 0.05, 0.4]), []
+    for floor, grade in holdout.groupby(floors[np.digitize(holdout.probability, floors) - 1]):
+        chances, observed = grade.probability, int(grade.target.sum())
+        surprise = (observed - chances.sum()) / np.sqrt(chances @ (1 - chances))
+        rows.append((floor, len(grade), chances.sum(), observed, surprise))
+    assert_rows(monitoring.probability_calibration(spark, case.folder, floors.tolist()), rows)
+
+
+def test_score_drift_is_the_stability_index_over_the_earlier_deciles(spark, case):
+    scores = by_client(scoring.default_risk_scores(spark, case.folder)).score.round(9)
+    decided_at = case.matrix.decided_at
+    baseline = np.sort(scores[decided_at < "2025-05-01"])
+
+    def shares(values):
+        bins = np.minimum(1 + 10 * np.searchsorted(baseline, values) // len(baseline), 10)
+        return (np.bincount(bins, minlength=11) + 0.5) / (len(values) + 5.5)
+
+    rows = []
+    for quarter, later in scores[decided_at >= "2025-05-01"].groupby(decided_at.dt.to_period("Q")):
+        index = (shares(later) - shares(baseline)) @ np.log(shares(later) / shares(baseline))
+        rows.append((quarter.start_time.date(), len(later), index))
+    assert_rows(monitoring.score_drift(spark, case.folder), rows)
+
+
 def test_the_risk_curve_is_the_least_squares_monotone_fit(spark, case):
     rows = case.matrix[case.matrix.split != "unlabelled"].dropna(subset="bureau_active_debt_ratio")
     ratios = rows.bureau_active_debt_ratio.round(9)

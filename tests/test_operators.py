@@ -19,8 +19,9 @@ from lendloom.operators.separation import class_separation
 from lendloom.operators.series import max_per_step
 from lendloom.operators.skew import with_one_shuffle
 from lendloom.operators.vector_sum import sum_over_rows
+from lendloom.session import session_settings
 from tests import brute_force
-from tests.support import NAN, assert_rows, assert_same_rows, session_settings
+from tests.support import NAN, assert_rows, assert_same_rows
 
 
 @pytest.fixture

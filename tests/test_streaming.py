@@ -58,6 +58,7 @@ def test_an_aggregation_stopped_in_a_batch_counts_nothing_twice(spark, awkward_d
         stream_installments_features(spark, awkward_dir, out)
     features = stream_installments_features(spark, awkward_dir, out)
     assert_same_rows(features, expected(name, awkward_dir))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_enrichment_stopped_after_a_write_appends_nothing_twice(spark, awkward_dir, out):
