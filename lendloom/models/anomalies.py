@@ -13,7 +13,7 @@ from lendloom.models.dataset import VALUES, pack_features
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
-from lendloom.operators.running import magnitude_block, running_totals
+from lendloom.operators.running import running_totals
 from lendloom.operators.vector_sum import sum_over_rows
 from lendloom.sources.schemas import CLIENT
 from lendloom.sources.scratch import materialize
@@ -61,7 +61,7 @@ def with_unusualness(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 def with_percentile(rows: DataFrame, value: str) -> DataFrame:
     """Add ``percentile``: the exact percentage of rows with a smaller value."""
     counts = summarize(rows, value, ties=F.count("*"))
-    ranked = running_totals(counts, [], [value], magnitude_block(value), {"ties": "sum"})
+    ranked = running_totals(counts, [], [value], {"ties": "sum"})
     percentile = F.expr("100 * (running_ties - ties) / total_ties").alias("percentile")
     return lookup_join(rows, ranked.select(value, percentile), value).select(
         *rows.columns, "percentile"

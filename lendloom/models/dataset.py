@@ -78,6 +78,6 @@ def with_folds(labelled: DataFrame, folds: int, seed: int = 0) -> DataFrame:
     """Add ``fold``, from 1. Each class is dealt out in hash order, so sizes differ by 1 at most."""
     cards = labelled.withColumns({"_draw": F.xxhash64(CLIENT, F.lit(seed)), "cards": F.lit(1)})
     block = F.shiftright("_draw", 64 - _FOLD_BLOCK_BITS)
-    dealt = running_totals(cards, TARGET, ["_draw", CLIENT], block, {"cards": "sum"})
+    dealt = running_totals(cards, TARGET, ["_draw", CLIENT], {"cards": "sum"}, block)
     fold = ((F.col("running_cards") - 1) % folds + 1).cast("int")
     return dealt.select(*labelled.columns, fold.alias("fold"))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendloom.functions.numeric import signed_log
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import FOLDS, Keys, Totals, key_list, merge_totals
 from lendloom.operators.joins import lookup_join
@@ -13,8 +12,6 @@ from lendloom.operators.reshape import stack
 from lendloom.operators.skew import is_tiny
 from lendloom.sources.scratch import materialize
 
-BLOCKS_PER_LOG_UNIT = 256
-
 _COMBINE = {
     "sum": lambda earlier, own: F.coalesce(earlier + own, earlier, own),
     "min": F.least,
@@ -22,16 +19,6 @@ _COMBINE = {
 }
 
 
-def magnitude_block(value: str) -> Column:
-    """A block number that never falls as the value rises, with nulls in a first block.
-
-    A block spans 0.4% of ``1 + |value|``. That cuts ratios and amounts alike into hundreds or
-    thousands of blocks, without a pass over the data to find their range.
-    """
-    block = F.floor(signed_log(value) * BLOCKS_PER_LOG_UNIT)
-    return F.coalesce(block, F.lit(-(2**63)))
-
-
 def _over(window: WindowSpec, totals: Totals, last_row: int) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -43,20 +30,28 @@ def _over(window: WindowSpec, totals: Totals, last_row: int) -> dict[str, Column
 
 
 def running_totals(
-    frame: DataFrame, by: Keys, order: Sequence[str], block: Column, totals: Totals
+    frame: DataFrame, by: Keys, order: Sequence[str], totals: Totals, block: Column | None = None
 ) -> DataFrame:
     """Add ``running_<c>`` (up to and including the row) and ``total_<c>`` (the whole group).
 
-    ``block`` cuts each group into consecutive stretches of the order. A task sorts one block at
-    a time, and starts from the totals of the earlier blocks, so only one row per block is ever
-    gathered for a group. Keys and blocks must not be null, and the order must have no ties.
+    Each group is cut into blocks, which are consecutive stretches of the order. A task sorts one
+    block at a time and starts from the totals of the earlier ones, so only one row per block is
+    ever gathered for a group. Blocks are range partitions, and so are even for any distribution.
+    A ``block`` expression that never falls along the order saves the shuffle that this takes.
+
+    Keys and blocks must not be null, and the order must have no ties.
     Calling this computes the frame into scratch space; if it proves tiny, blocks are not used.
     """
     keys, rows = key_list(by), materialize(frame)
     if is_tiny(rows):
         return rows.withColumns(_over(Window.partitionBy(*keys).orderBy(*order), totals, 0))
 
-    blocked, block_keys = rows.withColumn("_block", block), [*keys, "_block"]
+    if block is None:
+        ranges = rows.repartitionByRange(*keys, *order)
+        blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
+    block_keys = [*keys, "_block"]
     before_block = _over(Window.partitionBy(*keys).orderBy("_block"), totals, -1)
     within_block = _over(Window.partitionBy(*block_keys).orderBy(*order), totals, 0)
     starts = merge_totals(blocked, block_keys, totals).withColumns(before_block).drop(*totals)
@@ -84,7 +79,7 @@ def totals_as_of(
         ]
     )
     timeline = merge_totals(where_present(moments, key, probe_time), [key, probe_time], totals)
-    so_far = running_totals(timeline, key, [probe_time], F.to_date(probe_time), totals).select(
+    so_far = running_totals(timeline, key, [probe_time], totals, F.to_date(probe_time)).select(
         key, probe_time, *(F.col(f"running_{name}").alias(name) for name in totals)
     )
     return lookup_join(probes, so_far, [key, probe_time])

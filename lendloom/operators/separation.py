@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendloom.functions.aggregates import weighted_mean
 from lendloom.operators.grouping import Keys, key_list, summarize
-from lendloom.operators.running import magnitude_block, running_totals
+from lendloom.operators.running import running_totals
 
 
 def class_separation(frame: DataFrame, by: Keys, value: str, label: str) -> DataFrame:
@@ -21,7 +21,7 @@ def class_separation(frame: DataFrame, by: Keys, value: str, label: str) -> Data
         defaults=F.count_if(F.col(label) == 1),
     )
     totals = {"goods": "sum", "defaults": "sum"}
-    ranked = running_totals(counts, by, [value], magnitude_block(value), totals)
+    ranked = running_totals(counts, by, [value], totals)
 
     goods, defaults = F.col("goods"), F.col("defaults")
     goods_outranked = F.try_divide(F.col("running_goods") - goods / 2, "total_goods")

@@ -93,7 +93,8 @@ def bureau_rollup_refresh(
 ) -> DataFrame:
     """Update the stored bureau rollup delivery by delivery, resuming after the finished ones.
 
-    ``delivery_starts`` cuts the two sources into deliveries 1, 2, ... by the time of arrival.
+    ``delivery_starts`` cuts the two sources into deliveries 1, 2, ... by the time of arrival. The
+    last one takes all that has arrived so far; for later rows, add the time of this run as a start.
     """
     sources = read_sources(spark, input_dir, BUREAU, BUREAU_BALANCE)
     rollup = IncrementalRollup(spark, output_folder(spark, output_dir))

@@ -19,7 +19,7 @@ from lendloom.operators.columns import where_present
 from lendloom.operators.correlation import pairwise_correlations
 from lendloom.operators.grouping import first_per_group, summarize
 from lendloom.operators.reshape import small_frame, to_long
-from lendloom.operators.running import magnitude_block, running_totals
+from lendloom.operators.running import running_totals
 from lendloom.operators.separation import class_separation
 from lendloom.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ def _decile(smaller: Column, count: Column) -> Column:
 def _with_deciles(counts: DataFrame, weight: Column, order: Sequence[str]) -> DataFrame:
     """Add each value's ``bin`` among its feature's non-null values, counted by ``weight``."""
     weighted = counts.withColumn("weight", F.when(F.isnull("value"), 0).otherwise(weight))
-    ranked = running_totals(weighted, "feature", order, magnitude_block("value"), {"weight": "sum"})
+    ranked = running_totals(weighted, "feature", order, {"weight": "sum"})
     smaller = F.col("running_weight") - F.col("weight")
     return ranked.withColumn("bin", _decile(smaller, F.col("total_weight")))
 

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_empty_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a folder with nothing in it."""
+    filesystem, path = _open(spark, location)
+    return len(filesystem.listStatus(path)) == 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The locations matching a glob pattern, sorted."""
     filesystem, path = _open(spark, pattern)

@@ -42,6 +42,10 @@ class Source:
         """The types of the given columns, by default of the required ones."""
         return {name: self.columns[name] for name in columns or self.required}
 
+    def schema(self, *columns: str) -> str:
+        """The given columns, by default the required ones, as a schema for Spark's readers."""
+        return ", ".join(map(" ".join, self.types(*columns).items()))
+
     def conform(self, frame: DataFrame, *columns: str, keep: Iterable[str] = ()) -> DataFrame:
         """The given columns, by default the required ones, in their declared types.
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lendloom.operators.grouping import Keys
 from lendloom.session import session_settings
@@ -19,7 +20,7 @@ from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import KeyedTable, Table
 from lendloom.sources.tables import locate, read_source
 
-# A backlog is cut into at least this many batches, of at most so many files each.
+# A backlog is cut into about this many batches, of at most so many files each.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
@@ -58,12 +59,13 @@ class StreamJob:
         A folder of Parquet files is read in place, so each run picks up the newly landed files.
         Any other input, such as a single file, is replayed.
         """
-        rows = source.conform(read_source(self.spark, input_dir, source), *columns)
         location = locate(self.spark, input_dir, source)
-        if filesystem.count_matches(self.spark, f"{location}/*.parquet"):
-            self._source_rows.append(math.inf)
-            return source.conform(self._watch(location, rows), *columns)
-        return self.replay(rows, source.name)
+        if not filesystem.is_empty_folder(self.spark, location):
+            rows = source.conform(read_source(self.spark, input_dir, source), *columns)
+            if not filesystem.count_matches(self.spark, f"{location}/*.parquet"):
+                return self.replay(rows, source.name)
+        self._source_rows.append(math.inf)
+        return source.conform(self._watch(location, source.schema(*columns)), *columns)
 
     def replay(self, rows: DataFrame, name: str) -> DataFrame:
         """Stream existing rows unchanged. They are cut into files once; a restart reuses these."""
@@ -71,7 +73,7 @@ class StreamJob:
         self._source_rows.append(count)
         if not landed.exists():
             landed.replace(rows, maxRecordsPerFile=math.ceil(count / self.batches))
-        return self._watch(landed.commits()[-1].path, rows)
+        return self._watch(landed.commits()[-1].path, rows.schema)
 
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Hand each batch to ``write``, with a label that is the same if the batch is repeated."""
@@ -109,8 +111,8 @@ class StreamJob:
             return table.read()
         return transform(self.spark.createDataFrame([], stream.schema))
 
-    def _watch(self, location: str, like: DataFrame) -> DataFrame:
-        return self.reader(f"{location}/*.parquet").schema(like.schema).parquet(location)
+    def _watch(self, location: str, schema: StructType | str) -> DataFrame:
+        return self.reader(f"{location}/*.parquet").schema(schema).parquet(location)
 
     def _state_settings(self) -> dict[str, str]:
         """Fewer partitions for a small replay, since every one writes its state in every batch.

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from lendloom.session import build_session, session_settings
 from tests.awkward_tables import awkward_rows
-from tests.support import NO_BROADCASTS, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +31,9 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Make every table count as too large to broadcast, as it would on a cluster."""
-    with session_settings(spark, NO_BROADCASTS):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Run with the plans that a cluster would choose for large tables."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -19,7 +19,12 @@ from lendloom.sql_definitions import definition
 
 TOLERANCE = 1e-9
 NAN = float("nan")
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Makes small tables behave like large ones: none is broadcast, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _CREDIT = (
     "sk_id_curr int64, sk_id_bureau int64, credit_active string, days_credit double, "
@@ -79,7 +84,7 @@ def write_csv_files(folder: Path, lines: Iterable[tuple[str, int, str]]) -> str:
 
 def source_frame(spark: SparkSession, source: Source, rows: Iterable[Sequence]) -> DataFrame:
     """Rows holding just the required columns of a source."""
-    return small_frame(spark, rows, ", ".join(map(" ".join, source.required.items())))
+    return small_frame(spark, rows, source.schema())
 
 
 @contextmanager

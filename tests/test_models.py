@@ -177,7 +177,7 @@ def test_ablation_fits_every_variant_to_its_own_optimum(spark, medium):
     assert_rows(evaluation.feature_source_ablation(spark, medium.folder), rows, tolerance=0.005)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_cross_validation_scores_each_fold_from_the_others_alone(spark, awkward):
     result = by_client(evaluation.default_cross_validation(spark, awkward.folder))
     assert list(result.index) == list(awkward.matrix.query("split != 'unlabelled'").index)
@@ -322,7 +322,7 @@ def test_an_odd_combination_of_ordinary_values_is_most_unusual(spark):
     assert (top.client, top.top_feature, top.top_value) == (-1, "lent", 5)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_unusualness_is_a_mahalanobis_distance_and_flags_the_top(spark, medium):
     values = medium.matrix[list(FEATURES)]
     inputs = brute_force.standardise(values, values)

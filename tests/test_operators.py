@@ -14,7 +14,7 @@ from lendloom.operators.correlation import pairwise_correlations
 from lendloom.operators.joins import lookup_join, salted_join
 from lendloom.operators.narrowing import narrow
 from lendloom.operators.reshape import small_frame
-from lendloom.operators.running import magnitude_block, running_totals, totals_as_of
+from lendloom.operators.running import running_totals, totals_as_of
 from lendloom.operators.separation import class_separation
 from lendloom.operators.series import max_per_step
 from lendloom.operators.skew import with_one_shuffle
@@ -38,7 +38,7 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_hot_and_null_keys(spark, skewed, no_broadcasts):
+def test_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     lookup = spark.range(9000).selectExpr("id AS key", "id AS value")
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with session_settings(spark, fixed_tasks):
@@ -61,7 +61,7 @@ def test_lookup_join_salts_only_what_cannot_be_broadcast(spark):
     assert is_salted(many, many)
 
 
-def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, no_broadcasts):
+def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, as_if_large):
     def chain(rows):
         return rows.groupBy("key", "part").count().groupBy("key").agg(F.max("count"), F.count("*"))
 
@@ -69,19 +69,19 @@ def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, no_broa
     assert_same_rows(with_one_shuffle(rows, "key", chain, hot_rows=100), chain(rows))
 
 
-def test_running_totals_cross_block_boundaries(spark, no_broadcasts):
+def test_running_totals_cross_block_boundaries(spark, as_if_large):
     random = Random(2)
     values = sorted({random.choice([-1, 1e-3, 1e9]) * random.random() for _ in range(300)} | {0.0})
     rows = [(group, value, random.randrange(9)) for group in "ab" for value in [None, *values]]
     frame = small_frame(spark, random.sample(rows, len(rows)), "g string, x double, n bigint")
     table = pd.DataFrame(rows, columns=["g", "x", "n"]).groupby("g")["n"]
     assert_rows(
-        running_totals(frame, "g", ["x"], magnitude_block("x"), {"n": "sum"}),
+        running_totals(frame, "g", ["x"], {"n": "sum"}),
         [(*row, *sums) for row, *sums in zip(rows, table.cumsum(), table.transform("sum"))],
     )
 
 
-def test_totals_as_of_equal_pairing_probes_with_events(spark, no_broadcasts):
+def test_totals_as_of_equal_pairing_probes_with_events(spark, as_if_large):
     random = Random(3)
     times = [None, *(datetime(2025, 1, 1) + timedelta(hours=9 * step) for step in range(12))]
     keys = [1, 1, 1, 2, 3, None]
@@ -113,7 +113,7 @@ def test_max_per_step_equals_a_plain_aggregation(spark):
     assert_same_rows(max_per_step(frame, "key", "step", "x", F.col("x")), plain)
 
 
-def test_class_separation(spark, no_broadcasts):
+def test_class_separation(spark, as_if_large):
     random = np.random.default_rng(4)
     labels = random.integers(0, 2, 400)
     values = np.round(random.normal(labels / 2), 1) * random.integers(0, 2, 400)

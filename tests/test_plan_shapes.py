@@ -18,7 +18,7 @@ SHUFFLES = {
     catalog.INSTALLMENTS_FEATURES: 1,
 }
 
-pytestmark = pytest.mark.usefixtures("no_broadcasts")
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture

@@ -51,6 +51,16 @@ def test_each_run_catches_up_with_the_files_landed_so_far(spark, tmp_path, out,
         assert_same_rows(job(spark, str(folder), out), expected(job.__name__, folder))
 
 
+def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path, out):
+    folder = tmp_path / "in"
+    (folder / "application.parquet").mkdir(parents=True)
+    nothing_yet = stream_application_windows(spark, str(folder), out)
+    land(folder, "application", awkward_rows()["application"])
+    wanted = expected("stream_application_windows", folder)
+    assert_same_rows(nothing_yet, wanted.slice(0, 0))
+    assert_same_rows(stream_application_windows(spark, str(folder), out), wanted)
+
+
 @pytest.mark.parametrize("finished", [False, True], ids=["half_written", "written"])
 def test_an_aggregation_stopped_in_a_batch_counts_nothing_twice(spark, awkward_dir, out, finished):
     name = "stream_installments_features"
