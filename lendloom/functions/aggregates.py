@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendloom.functions.flags import flag
-from lendloom.functions.numeric import ColumnOrName, as_column
+from lendloom.functions.naming import ColumnOrName, as_column
 
 FLAT_SLOPE = 1e-12
 

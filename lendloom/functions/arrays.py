@@ -3,19 +3,12 @@
 Each constructor makes one call to the JVM, where ``array`` and ``lit`` make several per element.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendloom.functions.numeric import ColumnOrName
-
-
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots or spaces."""
-    return "`" + name.replace("`", "``") + "`"
+from lendloom.functions.naming import ColumnOrName, quoted
 
 
 def values_of(columns: Iterable[str]) -> Column:
@@ -36,16 +29,3 @@ def doubles(values: Iterable[float]) -> Column:
 def array_total(values: ColumnOrName) -> Column:
     """The sum of an array's numbers."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def map_rows(values: ColumnOrName, function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Map equally long arrays of numbers to new ones, a whole Arrow batch as one matrix."""
-
-    @F.arrow_udf("array<double>")
-    def apply(arrays: pa.Array) -> pa.Array:
-        cells = arrays.flatten().to_numpy(zero_copy_only=False)
-        result = function(cells.reshape(len(arrays), -1))
-        offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, result.ravel())
-
-    return apply(values)

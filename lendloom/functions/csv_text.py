@@ -7,7 +7,8 @@ Deliveries need a header per file and a verdict per line, which these expression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendloom.functions.numeric import ColumnOrName, as_column, parse_double, parse_integer
+from lendloom.functions.naming import ColumnOrName, as_column
+from lendloom.functions.numeric import parse_double, parse_integer
 
 # Field texts that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")

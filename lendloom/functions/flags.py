@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendloom.functions.numeric import EPSILON, ColumnOrName, as_column
+from lendloom.functions.naming import ColumnOrName, as_column
+from lendloom.functions.numeric import EPSILON
 
 MISSING_CATEGORY = "(missing)"
 

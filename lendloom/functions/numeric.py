@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from lendloom.functions.naming import ColumnOrName, as_column
 
 EPSILON = 1e-9
 NOISE_DECIMALS = 9
@@ -13,11 +13,6 @@ _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def as_column(column: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(column) if isinstance(column, str) else column
-
-
 def nan_to_null(value: ColumnOrName) -> Column:
     """Make NaN missing. Spark would otherwise rank it above every number."""
     return F.nanvl(value, F.lit(None))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.features.loading import load_matrix
-from lendloom.functions.arrays import map_rows, names
+from lendloom.functions.arrays import names
 from lendloom.models.dataset import VALUES, pack_features
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
+from lendloom.operators.matrices import map_rows, sum_over_rows
 from lendloom.operators.running import running_totals
-from lendloom.operators.vector_sum import sum_over_rows
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize
 from lendloom.sources.store import publish
 
 # Added to the variance in every direction, since some features are exact copies of others.

@@ -11,8 +11,8 @@ from lendloom.features.labels import TARGET, is_default, is_labelled
 from lendloom.features.loading import load_matrix
 from lendloom.functions.arrays import values_of
 from lendloom.operators.running import running_totals
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize
 
 # Models learn from decisions before this day, and are tested on the later ones.
 TRAINING_END = "2025-05-01"

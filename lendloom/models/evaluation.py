@@ -23,8 +23,8 @@ from lendloom.models.registry import Model, score_with_each, with_scores
 from lendloom.models.scorecard import Recipe, fit_scorecard, fit_scorecards
 from lendloom.operators.reshape import small_frame, stack, to_rows
 from lendloom.operators.separation import class_separation
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize
 
 FOLDS = 5
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
-from lendloom.functions.arrays import map_rows, names
+from lendloom.functions.arrays import names
 from lendloom.models.dataset import TRAIN, TRAINING_END, modelling_table, rows_in
 from lendloom.models.forest import Forest, fit_forest
 from lendloom.models.scorecard import Scorecard, fit_scorecard
 from lendloom.operators.grouping import summarize
+from lendloom.operators.matrices import map_rows
 from lendloom.operators.reshape import small_frame
+from lendloom.scratch import materialize, scratch_folder
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize, scratch_folder
 
 REASONS = 3
 

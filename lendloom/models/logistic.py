@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendloom.features.labels import TARGET
 from lendloom.models.dataset import VALUES
 from lendloom.models.scaling import Scaling
-from lendloom.operators.vector_sum import sum_over_rows
+from lendloom.operators.matrices import sum_over_rows
 
 MAX_PASSES = 50
 

@@ -10,8 +10,8 @@ from lendloom.features.loading import load_matrix
 from lendloom.functions.numeric import without_noise
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize
 
 
 def with_monotone_rate(rows: DataFrame, indicator: str) -> DataFrame:

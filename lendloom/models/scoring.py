@@ -17,9 +17,9 @@ from lendloom.models.dataset import (
 from lendloom.models.forest import fit_forest
 from lendloom.models.registry import load_model, store_model, with_scores
 from lendloom.models.scorecard import fit_scorecard
+from lendloom.scratch import output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import publish
 
 SCORECARD_MODEL = "default_scorecard"

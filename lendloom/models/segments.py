@@ -14,9 +14,9 @@ from lendloom.models.dataset import pack_features
 from lendloom.models.scaling import Scaling
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame
+from lendloom.scratch import materialize, output_folder
 from lendloom.session import map_concurrently
 from lendloom.sources.schemas import CLIENT
-from lendloom.sources.scratch import materialize, output_folder
 from lendloom.sources.store import publish
 
 SEGMENTS = 6

@@ -24,8 +24,8 @@ from lendloom.models.scorecard import Recipe, fit_scorecards
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import small_frame, stack
 from lendloom.operators.separation import class_separation
+from lendloom.scratch import materialize, output_folder
 from lendloom.session import map_concurrently
-from lendloom.sources.scratch import materialize, output_folder
 from lendloom.sources.store import publish
 
 BEST_MODEL = "best_default_model"

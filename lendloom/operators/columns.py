@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.arrays import quoted
+from lendloom.functions.naming import quoted
 from lendloom.functions.numeric import is_whole, nan_to_null, parse_double, parse_integer
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from lendloom.functions.arrays import values_of
 from lendloom.functions.numeric import NOISE_DECIMALS
 from lendloom.operators.grouping import summarize
+from lendloom.operators.matrices import Batches
 from lendloom.operators.reshape import small_frame
-from lendloom.operators.vector_sum import Batches
 
 _MOMENTS = (
     "pair long, n double, comoment double, "

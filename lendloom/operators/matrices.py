@@ -1,10 +1,16 @@
-"""Adding up a fixed-size NumPy vector over all rows of a table."""
+"""Matrix algebra on a column of equally long arrays, one Arrow batch at a time.
+
+The task functions are sent by value, so executors need NumPy and Arrow but not this library.
+"""
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendloom.functions.naming import ColumnOrName
 
 # The most partial sums that any one task, or the caller, has to add up.
 FAN_IN = 64
@@ -40,3 +46,16 @@ def sum_over_rows(
         add_rows = _sum_per_task(lambda partial_sums: partial_sums.sum(axis=0))
         sums = sums.repartition(parts).mapInArrow(add_rows, sums.schema)
     return sum(sums.toArrow().column(0).to_numpy())
+
+
+def map_rows(values: ColumnOrName, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """Map equally long arrays of numbers to new ones, a whole Arrow batch as one matrix."""
+
+    @F.arrow_udf("array<double>")
+    def apply(arrays: pa.Array) -> pa.Array:
+        cells = arrays.flatten().to_numpy(zero_copy_only=False)
+        result = function(cells.reshape(len(arrays), -1))
+        offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, result.ravel())
+
+    return apply(values)

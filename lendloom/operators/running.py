@@ -10,7 +10,7 @@ from lendloom.operators.grouping import FOLDS, Keys, Totals, key_list, merge_tot
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
 from lendloom.operators.skew import is_tiny
-from lendloom.sources.scratch import materialize
+from lendloom.scratch import materialize
 
 _COMBINE = {
     "sum": lambda earlier, own: F.coalesce(earlier + own, earlier, own),

@@ -12,8 +12,8 @@ from lendloom.features.snapshots import (
     build_installment_snapshots,
     build_rollup_snapshots,
 )
+from lendloom.scratch import output_folder
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, INSTALLMENTS_PAYMENTS
-from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import SnapshotTable
 from lendloom.sources.tables import read_source, read_sources
 

@@ -7,15 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom import filesystem
 from lendloom.features import bureau, catalog
 from lendloom.features.loading import MATRIX_TABLE
 from lendloom.features.matrix import assemble_matrix
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import stack
+from lendloom.scratch import output_folder
 from lendloom.session import map_concurrently, run_concurrently
-from lendloom.sources import filesystem
 from lendloom.sources.schemas import APPLICATION, BUREAU, CLIENT, LOAN, Tables, require_sources
-from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import Table
 from lendloom.sources.tables import locate, read_sources
 

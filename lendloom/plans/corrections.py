@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from lendloom.features.bureau import build_bureau_features
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import last_per_group
-from lendloom.operators.joins import attach
+from lendloom.operators.joins import attach, rows_with_keys
 from lendloom.operators.reshape import stack
+from lendloom.scratch import materialize, output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_CORRECTIONS, CLIENT, LOAN
-from lendloom.sources.scratch import materialize, output_folder
-from lendloom.sources.store import KeyedTable, Table, rows_with_keys
+from lendloom.sources.store import KeyedTable, Table
 from lendloom.sources.tables import read_source
 
 CREDIT_COLUMNS = (*BUREAU.required, "credit_type")

@@ -13,6 +13,7 @@ from lendloom.features.installments import build_installments_features
 from lendloom.features.matrix import build_feature_matrix, matrix_rows
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import first_per_group
+from lendloom.scratch import materialize, output_folder
 from lendloom.session import map_concurrently, run_concurrently
 from lendloom.sources import deliveries
 from lendloom.sources.schemas import (
@@ -24,7 +25,6 @@ from lendloom.sources.schemas import (
     Source,
     source_named,
 )
-from lendloom.sources.scratch import materialize, output_folder
 from lendloom.sources.store import publish
 from lendloom.sources.tables import read_deliveries
 

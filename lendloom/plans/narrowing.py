@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.functions.arrays import quoted
+from lendloom.functions.naming import quoted
 from lendloom.operators.narrowing import narrow, numeric_columns
 from lendloom.sources.schemas import INSTALLMENTS_PAYMENTS
 from lendloom.sources.store import publish

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from lendloom.features import bureau
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import merge_totals, summarize
-from lendloom.operators.joins import lookup_join
+from lendloom.operators.joins import lookup_join, rows_with_keys
+from lendloom.scratch import output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, CLIENT, LOAN, Source
-from lendloom.sources.scratch import output_folder
-from lendloom.sources.store import KeyedTable, Table, rows_with_keys
+from lendloom.sources.store import KeyedTable, Table
 from lendloom.sources.tables import read_sources
 
 log = logging.getLogger(__name__)

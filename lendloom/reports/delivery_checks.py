@@ -7,10 +7,10 @@ from lendloom.functions import csv_text
 from lendloom.functions.aggregates import total
 from lendloom.functions.numeric import parse_double, parse_integer
 from lendloom.operators.grouping import summarize
+from lendloom.scratch import materialize
 from lendloom.sources import deliveries
 from lendloom.sources.dictionaries import dictionary_records
 from lendloom.sources.schemas import BUREAU_BALANCE, SOURCES, Source
-from lendloom.sources.scratch import materialize
 from lendloom.sources.tables import read_deliveries, read_dictionary_files
 
 

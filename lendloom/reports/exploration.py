@@ -22,6 +22,7 @@ from lendloom.sources.schemas import (
     COLUMNS_DESCRIPTION,
     INSTALLMENTS_PAYMENTS,
     LOAN,
+    PLACEHOLDER,
     POS_CASH_BALANCE,
     PREVIOUS_APPLICATION,
 )
@@ -29,9 +30,6 @@ from lendloom.sources.tables import read_source, read_sources
 
 ATTRIBUTES = ("name_contract_type", "code_gender")
 
-# The category that sources use for "not available".
-PLACEHOLDER = "XNA"
-
 _INCOME_NAMES = {"value_count": "income_count", "mean": "mean_income"}
 
 

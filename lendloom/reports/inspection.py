@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features import bureau, catalog
 from lendloom.features.loading import load_feature_tables
+from lendloom.operators.joins import rows_with_keys
 from lendloom.operators.reshape import first_rows, stack, to_long
 from lendloom.sources.schemas import (
     APPLICATION,
@@ -17,7 +18,6 @@ from lendloom.sources.schemas import (
     INSTALLMENTS_PAYMENTS,
     LOAN,
 )
-from lendloom.sources.store import rows_with_keys
 from lendloom.sources.tables import read_source, read_sources
 
 EXAMPLE_CLIENT = 190334

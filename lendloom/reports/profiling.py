@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.functions.arrays import quoted
+from lendloom.functions.naming import quoted
 from lendloom.operators.columns import FLOATING_TYPES, INTEGER_TYPES, clean_value
 from lendloom.operators.grouping import summarize
 from lendloom.operators.narrowing import column_ranges

@@ -10,13 +10,13 @@ from lendloom.features import bureau, installments, pos_cash, previous_applicati
 from lendloom.functions.flags import differs_from, flag, is_recent, is_underpaid
 from lendloom.functions.numeric import at_least, divide_or_null
 from lendloom.operators.columns import select_present
-from lendloom.reports.exploration import PLACEHOLDER
 from lendloom.sources.schemas import (
     BUREAU,
     BUREAU_BALANCE,
     CLIENT,
     INSTALLMENTS_PAYMENTS,
     LOAN,
+    PLACEHOLDER,
     POS_CASH_BALANCE,
     PREVIOUS_APPLICATION,
     Source,

@@ -21,7 +21,7 @@ from lendloom.operators.grouping import first_per_group, summarize
 from lendloom.operators.reshape import small_frame, to_long
 from lendloom.operators.running import running_totals
 from lendloom.operators.separation import class_separation
-from lendloom.sources.scratch import materialize
+from lendloom.scratch import materialize
 
 DECILES = 10
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendloom.sources import filesystem
+from lendloom import filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Schemas of the source tables, and everything that reads or writes files."""
+"""Schemas of the source tables, their readers, and the output tables."""

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lendloom import filesystem
 from lendloom.functions import csv_text
-from lendloom.functions.arrays import quoted
+from lendloom.functions.naming import quoted
 from lendloom.operators.columns import conform
 from lendloom.operators.grouping import summarize
-from lendloom.sources import filesystem
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import SOURCES
-from lendloom.sources.scratch import materialize
 
 CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 

@@ -19,6 +19,9 @@ LOAN = "sk_id_bureau"
 CONTRACT = "sk_id_prev"
 CLIENT_CONTRACT = (CLIENT, CONTRACT)
 
+# The category that sources use for "not available".
+PLACEHOLDER = "XNA"
+
 
 @dataclass(frozen=True, eq=False)
 class Source:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendloom import filesystem
 from lendloom.operators.grouping import Keys, key_list
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
-from lendloom.operators.skew import fits_broadcast
-from lendloom.sources import filesystem
-from lendloom.sources.scratch import materialize, output_folder
+from lendloom.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -235,15 +234,3 @@ def publish(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         log.info("Stored %s: %d rows, %d columns", table.path, stored.count(), len(stored.columns))
     return stored
-
-
-def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``wanted``.
-
-    Against a large table the keys are written out first. Spark then knows their size, and if they
-    are few it filters the table in its scan instead of shuffling it.
-    """
-    keys = wanted.select(key)
-    if fits_broadcast(stored) and fits_broadcast(keys):
-        return stored.join(keys, key, "left_semi")
-    return lookup_join(stored, materialize(keys.distinct()), key, "left_semi")

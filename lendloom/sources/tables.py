@@ -7,13 +7,14 @@ In an input folder, the table ``bureau`` may be ``bureau.parquet``, ``bureau.csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendloom import filesystem
 from lendloom.operators.columns import MissingColumnsError
 from lendloom.operators.grouping import summarize
+from lendloom.scratch import materialize
 from lendloom.session import map_concurrently
-from lendloom.sources import csv_files, deliveries, filesystem
+from lendloom.sources import csv_files, deliveries
 from lendloom.sources.dictionaries import scan_dictionary_folder
 from lendloom.sources.schemas import CSV_LINES, DICTIONARY_FILES, SOURCES, Source
-from lendloom.sources.scratch import materialize
 from lendloom.sources.store import read_stored
 
 

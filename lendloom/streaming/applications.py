@@ -15,11 +15,11 @@ from lendloom.models.registry import load_model, with_scores
 from lendloom.models.scoring import SCORECARD_MODEL, train_scorecard
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
-from lendloom.operators.joins import attach
+from lendloom.operators.joins import attach, rows_with_keys
 from lendloom.operators.reshape import stack, to_long
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import APPLICATION, CLIENT
-from lendloom.sources.scratch import materialize
-from lendloom.sources.store import Table, rows_with_keys
+from lendloom.sources.store import Table
 from lendloom.sources.tables import read_source
 from lendloom.streaming.runner import BATCHES, StreamJob
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendloom.operators.joins import rows_with_keys
+from lendloom.scratch import materialize
 from lendloom.session import run_concurrently
 from lendloom.sources import csv_files, deliveries
 from lendloom.sources.schemas import (
@@ -12,8 +14,6 @@ from lendloom.sources.schemas import (
     Source,
     source_named,
 )
-from lendloom.sources.scratch import materialize
-from lendloom.sources.store import rows_with_keys
 from lendloom.sources.tables import find_table, locate, read_deliveries
 from lendloom.streaming.runner import BATCHES, StreamJob, Transform
 

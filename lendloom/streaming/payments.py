@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from lendloom.features import installments
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize, summarize_or_zero
-from lendloom.operators.joins import lookup_join
+from lendloom.operators.joins import lookup_join, rows_with_keys
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import APPLICATION, CLIENT, CLIENT_CONTRACT, INSTALLMENTS_PAYMENTS
-from lendloom.sources.scratch import materialize
-from lendloom.sources.store import rows_with_keys
 from lendloom.sources.tables import read_source
 from lendloom.streaming.runner import BATCHES, StreamJob
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lendloom import filesystem
 from lendloom.operators.grouping import Keys
+from lendloom.scratch import output_folder
 from lendloom.session import session_settings
-from lendloom.sources import filesystem
 from lendloom.sources.schemas import Source
-from lendloom.sources.scratch import output_folder
 from lendloom.sources.store import KeyedTable, Table
 from lendloom.sources.tables import locate, read_source
 

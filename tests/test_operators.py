@@ -12,13 +12,13 @@ from lendloom.functions.arrays import values_of
 from lendloom.operators.bootstrap import mean_with_bootstrap, mean_with_interval
 from lendloom.operators.correlation import pairwise_correlations
 from lendloom.operators.joins import lookup_join, salted_join
+from lendloom.operators.matrices import sum_over_rows
 from lendloom.operators.narrowing import narrow
 from lendloom.operators.reshape import small_frame
 from lendloom.operators.running import running_totals, totals_as_of
 from lendloom.operators.separation import class_separation
 from lendloom.operators.series import max_per_step
 from lendloom.operators.skew import with_one_shuffle
-from lendloom.operators.vector_sum import sum_over_rows
 from lendloom.session import session_settings
 from tests import brute_force
 from tests.support import NAN, assert_rows, assert_same_rows

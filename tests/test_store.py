@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.operators.reshape import small_frame
+from lendloom.scratch import shared_folder
 from lendloom.sources import store
-from lendloom.sources.scratch import shared_folder
 from lendloom.sources.store import KeyedTable, SnapshotTable, Table, publish
 from lendloom.sources.tables import read_table
 from tests.support import assert_rows
