@@ -40,23 +40,21 @@ TOLERANCE = 0.01
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
-    """The tightest of several fits, starting more only while none uses every segment."""
+    """The tightest fit that uses every segment, starting more only while none does."""
 
-    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+    def fit(seed: int) -> KMeansModel:
         # Later starts sample longer for their first centres, to find even the rarest points.
         steps = 2 + seed // STARTS * segments
         learner = KMeans(k=segments, seed=seed, initSteps=steps, tol=TOLERANCE, maxIter=100)
-        model = learner.setPredictionCol("cluster").fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return segments - used, model.summary.trainingCost, model
+        return learner.setPredictionCol("cluster").fit(points)
 
-    fits = []
     for first_seed in range(0, MAX_STARTS, STARTS):
-        fits += map_concurrently(points.sparkSession, fit, range(first_seed, first_seed + STARTS))
-        unused, _, best = min(fits, key=lambda result: result[:2])
-        if not unused:
-            break
-    return best
+        models = map_concurrently(points.sparkSession, fit, range(first_seed, first_seed + STARTS))
+        models.sort(key=lambda model: model.summary.trainingCost)
+        for model in models:
+            if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+                return model
+    return models[0]
 
 
 def assign_segments(points: DataFrame, width: int, segments: int) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +106,7 @@ def client_segments(
     matrix = load_matrix(spark, input_dir, blocks=blocks).select(CLIENT, *features)
     histories = materialize(pack_features(matrix, features))
     scaling = Scaling.fit(histories, len(features))
-    points = histories.select(CLIENT, scaling.inputs().alias("point"))
+    points = materialize(histories.select(CLIENT, scaling.inputs().alias("point")))
     assigned, means = assign_segments(points, len(features), segments)
     publish(_centre_table(means, features, scaling).coalesce(1), folder, "client_segment_centres")
     return publish(assigned.select(CLIENT, "segment", "distance"), folder, "client_segments")
