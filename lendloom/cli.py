@@ -33,14 +33,15 @@ def _how_to_parse(annotation: Any) -> dict[str, Any]:
     return {"type": inner[0] if inner else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are that job's arguments."""
-    parser = argparse.ArgumentParser(prog="lendloom", description="Run a credit-risk job on Spark.")
+    parser = argparse.ArgumentParser(prog="lendloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name, help=purpose(job).replace("%", "%%"), description=inspect.getdoc(job)
         )
+        command.set_defaults(function=job)
         command.add_argument("--input", required=True, help="the folder with the source tables")
         command.add_argument("--output", help="the folder to store tables in; else none are kept")
         command.add_argument("--show", type=int, default=5, help="how many result rows to print")
@@ -58,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. A report, which stores nothing itself, is stored under its name."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _job_options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, arguments.input, output_dir=arguments.output, **options)
@@ -66,9 +67,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish(result, arguments.output, arguments.job) if arguments.output else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the command line, run the job and print the first rows of its result."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lendloom").setLevel(logging.INFO)

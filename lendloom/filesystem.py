@@ -40,6 +40,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().getPath().rstrip("/")
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and host, which means the same on every machine."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).toUri().toString()
+
+
 def stamp(spark: SparkSession, location: str) -> str:
     """A text that changes when files under the location are added, removed or resized."""
     filesystem, path = _open(spark, location)
@@ -59,10 +65,15 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, contents: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     filesystem, path = _open(spark, location)
     draft = path.suffix(".draft")
     with closing(filesystem.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(contents)
     if not filesystem.rename(draft, path):
         raise OSError(f"Could not create {location}")
 

@@ -44,7 +44,8 @@ from lendloom.streaming import applications, bureau, csv_ingest, payments
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that these modules define, by name."""
     return {
         name: function
         for module in modules
@@ -57,18 +58,18 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS_BY_TOPIC = {
-    "Feature tables": _jobs_in(feature_tables, build_run, extra_features, narrowing),
-    "Backfills and incremental updates": _jobs_in(backfills, corrections, rollup_refresh),
-    "Delivered files": _jobs_in(csv_loads, delivery_checks),
-    "Profiles and audits": _jobs_in(profiling, audits, impact),
-    "Exploration": _jobs_in(exploration, inspection),
-    "Feature screening and estimates": _jobs_in(screening, estimates),
-    "Portfolio": _jobs_in(contracts, settlement, roll_rates, delinquency, exposure),
-    "Default models": _jobs_in(scoring, evaluation, tuning, explanations, monitoring, risk_curve),
-    "Segments and anomalies": _jobs_in(segments, anomalies),
-    "Streams": _jobs_in(csv_ingest, applications, payments, bureau),
-    "Row-level signals": _jobs_in(row_signals),
-    "Client summaries": _jobs_in(client_summaries),
+    "Feature tables": jobs_in(feature_tables, build_run, extra_features, narrowing),
+    "Backfills and incremental updates": jobs_in(backfills, corrections, rollup_refresh),
+    "Delivered files": jobs_in(csv_loads, delivery_checks),
+    "Profiles and audits": jobs_in(profiling, audits, impact),
+    "Exploration": jobs_in(exploration, inspection),
+    "Feature screening and estimates": jobs_in(screening, estimates),
+    "Portfolio": jobs_in(contracts, settlement, roll_rates, delinquency, exposure),
+    "Default models": jobs_in(scoring, evaluation, tuning, explanations, monitoring, risk_curve),
+    "Segments and anomalies": jobs_in(segments, anomalies),
+    "Streams": jobs_in(csv_ingest, applications, payments, bureau),
+    "Row-level signals": jobs_in(row_signals),
+    "Client summaries": jobs_in(client_summaries),
 }
 
 JOBS = {name: job for jobs in JOBS_BY_TOPIC.values() for name, job in jobs.items()}
