@@ -70,7 +70,7 @@ WEIGHTS = Evidence(
     bias=-5.0,
     log_length=0.8,
     ends_sentence=0.5,
-    link_share=-6.5,
+    link_share=-5.5,
     is_headline=4.0,
     in_main_container=3.5,
     in_article=2.0,
@@ -78,7 +78,7 @@ WEIGHTS = Evidence(
     in_boilerplate=-12.0,
     reads_like_notice=-3.0,
 )
-SMOOTHNESS = 3.0
+SMOOTHNESS = 6.0
 
 
 def _subtree_sums(page: Page, own: list[float]) -> list[float]:
@@ -138,23 +138,29 @@ def _main_container(page: Page, prose: list[float]) -> tuple[int, int | None]:
     return container, announced[container]
 
 
-def _evidence(page: Page) -> Iterator[Evidence]:
-    prose = [0.0] * len(page.elements)
+def _under_comment_heading(page: Page) -> Iterator[bool]:
+    """Whether each block is a heading such as "3 comments", or follows one in its container."""
+    depth = None
     for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
+        element = page.elements[block.element]
+        if element.tag in ("h2", "h3", "h4", "h5") and _COMMENT_HEADING.fullmatch(block.text):
+            depth = element.depth
+        elif depth is not None and (element.depth < depth or element.tag == "h1"):
+            depth = None
+        yield depth is not None
+
+
+def _evidence(page: Page) -> Iterator[Evidence]:
+    prose, comments = [0.0] * len(page.elements), list(_under_comment_heading(page))
+    for block, is_comment in zip(page.blocks, comments):
+        prose[block.element] += 0 if is_comment else len(block.text) * (1 - block.link_share)
     boilerplate = _boilerplate(page, prose)
     container, article = _main_container(page, [p * (not b) for p, b in zip(prose, boilerplate)])
     in_article = _inherited(page, [index == article for index in range(len(prose))])
     in_main = _inherited(page, [index in (container, article) for index in range(len(prose))])
 
-    comment_depth = None
-    for text, index, link_share in page.blocks:
-        element = page.elements[index]
-        if element.tag in ("h2", "h3", "h4", "h5") and _COMMENT_HEADING.fullmatch(text):
-            comment_depth = element.depth
-        elif comment_depth is not None and element.depth < comment_depth:
-            comment_depth = None
-        is_headline = element.tag == "h1"
+    for (text, index, link_share), is_comment in zip(page.blocks, comments):
+        is_headline = page.elements[index].tag == "h1"
         may_be_notice = not in_article[index] and len(text) <= _LONGEST_NOTICE
         yield Evidence(
             bias=1,
@@ -165,7 +171,7 @@ def _evidence(page: Page) -> Iterator[Evidence]:
             in_main_container=in_main[index],
             in_article=in_article[index],
             beside_article=article is not None and not in_article[index] and not is_headline,
-            in_boilerplate=boilerplate[index] or comment_depth is not None,
+            in_boilerplate=boilerplate[index] or is_comment,
             reads_like_notice=may_be_notice and bool(_NOTICE.search(text.lower())),
         )
 
