@@ -168,8 +168,9 @@ def build_loan_level(
     bureau: DataFrame, loan_features: DataFrame, client_features: DataFrame
 ) -> DataFrame:
     """Every row of ``bureau`` with the features of its loan and of its client; nulls stay."""
-    loans = lookup_join(BUREAU.conform(bureau, CLIENT, LOAN), loan_features, LOAN)
-    return lookup_join(loans, client_features, CLIENT)
+    credits = BUREAU.conform(bureau, CLIENT, LOAN)
+    loans = lookup_join(credits, loan_features, LOAN)
+    return lookup_join(loans, client_features, CLIENT, keys_from=credits)
 
 
 def credits_with_history(bureau: DataFrame, loan_features: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Whether a row had arrived depends on its client's application, so it takes a joi
 tables are first merged into totals per key and arrival time, and only those are joined.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from lendloom.features.previous_applications import build_previous_application_f
 from lendloom.operators.grouping import merge_totals, summarize, summarize_or_zero
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import totals_as_of
-from lendloom.session import run_concurrently
+from lendloom.scratch import materialize
+from lendloom.session import map_concurrently
 from lendloom.sources.schemas import (
     APPLICATION,
     BUREAU,
@@ -44,9 +47,11 @@ def _happened(tables: Tables, source: Source) -> DataFrame:
     return rows.where(F.col(EVENT_OFFSETS[source]) <= 0)
 
 
-def _arrived(tables: Tables, rows: DataFrame) -> DataFrame:
+def _arrived(tables: Tables, source: Source, rows: DataFrame) -> DataFrame:
     decisions = APPLICATION.conform(tables[APPLICATION], CLIENT, "decided_at")
-    return lookup_join(rows, decisions, CLIENT, "inner").where(f"{ARRIVAL} <= decided_at")
+    clients = source.conform(tables[source], CLIENT)
+    dated = lookup_join(rows, decisions, CLIENT, "inner", keys_from=clients)
+    return dated.where(f"{ARRIVAL} <= decided_at")
 
 
 def _bureau_rollup(tables: Tables, known_credits: DataFrame) -> DataFrame:
@@ -61,7 +66,8 @@ def _bureau_rollup(tables: Tables, known_credits: DataFrame) -> DataFrame:
 
 def _pos_cash_features(tables: Tables) -> DataFrame:
     records = pos_cash.record_signals(_happened(tables, POS_CASH_BALANCE), keep=[ARRIVAL])
-    known = _arrived(tables, merge_totals(records, [CLIENT, ARRIVAL], pos_cash.RECORD_TOTALS))
+    totals = merge_totals(records, [CLIENT, ARRIVAL], pos_cash.RECORD_TOTALS)
+    known = _arrived(tables, POS_CASH_BALANCE, totals)
     return summarize_or_zero(known, CLIENT, **pos_cash.pos_cash_measures())
 
 
@@ -77,20 +83,29 @@ def _installments_features(tables: Tables) -> DataFrame:
         "recent", installments.is_due_within(installments.RECENT_DAYS)
     )
     totals = merge_totals(payments, [CLIENT, ARRIVAL, "recent"], installments.INSTALMENT_TOTALS)
-    known = _arrived(tables, totals)
+    known = _arrived(tables, INSTALLMENTS_PAYMENTS, totals)
     return summarize_or_zero(known, CLIENT, **installments.installment_measures(merged=True))
 
 
-def build_point_in_time_matrix(tables: Tables) -> DataFrame:
-    """The client matrix without leakage. A row without an offset or a decision is never known."""
-    credits = _arrived(tables, _happened(tables, BUREAU))
-    earlier_applications = _arrived(tables, _happened(tables, PREVIOUS_APPLICATION))
-    blocks = run_concurrently(
-        credits.sparkSession,
-        lambda: bureau.build_bureau_features(credits),
-        lambda: _bureau_rollup(tables, credits),
-        lambda: build_previous_application_features(earlier_applications),
-        lambda: _pos_cash_features(tables),
-        lambda: _installments_features(tables),
+def _bureau_blocks(tables: Tables) -> list[DataFrame]:
+    """The known credits are stored, because both blocks and the rollup's timeline read them."""
+    credits = materialize(_arrived(tables, BUREAU, _happened(tables, BUREAU)))
+    return [bureau.build_bureau_features(credits), _bureau_rollup(tables, credits)]
+
+
+def _previous_application_features(tables: Tables) -> DataFrame:
+    known = _arrived(tables, PREVIOUS_APPLICATION, _happened(tables, PREVIOUS_APPLICATION))
+    return build_previous_application_features(known)
+
+
+def build_point_in_time_matrix(tables: Tables, extra: Sequence[str] = ()) -> DataFrame:
+    """The client matrix without leakage, with ``extra`` application columns.
+
+    A row without an offset or a decision is never known.
+    """
+    bureau_blocks, *other_blocks = map_concurrently(
+        tables[APPLICATION].sparkSession,
+        lambda build: build(tables),
+        [_bureau_blocks, _previous_application_features, _pos_cash_features, _installments_features],
     )
-    return assemble_matrix(tables[APPLICATION], blocks)
+    return assemble_matrix(tables[APPLICATION], [*bureau_blocks, *other_blocks], extra)

@@ -6,41 +6,67 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
+from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import Keys, key_list
-from lendloom.operators.skew import HOT_ROWS, fits_broadcast, hot_keys, is_tiny
+from lendloom.operators.skew import find_hot_keys, fits_broadcast, is_tiny
 from lendloom.scratch import materialize
 
+# Up to so many wanted keys become a filter, which Parquet checks per row group before reading it.
+MAX_PUSHED_KEYS = 1000
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that has few rows per key.
 
-    ``how`` is left, inner, left_semi or left_anti. The join is left to Spark if the rows are very
-    few, or if it will broadcast the lookup. Otherwise hot keys are split.
+    ``how`` is left, inner, left_semi or left_anti. Unless the rows are very few or Spark will
+    broadcast the lookup, calling this counts the keys. Without a hot key the join is a plain one,
+    which reuses the partitioning of its sides; otherwise the hot keys are split.
+
+    If the rows are costly to derive, ``keys_from`` names the table they come from. Only its key
+    column is read for the count.
     """
     if is_tiny(rows) or fits_broadcast(lookup):
         return rows.join(lookup, key_list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, keys_from=keys_from)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "left", hot_rows: int = HOT_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Keys,
+    how: str = "left",
+    hot_rows: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join with the rows of each hot key, and those without a key, spread over many tasks.
+    """Join with the rows of each hot key, which may be null, spread over many tasks.
 
     Adaptive execution cannot split a join whose other side comes straight from an aggregation,
-    as most lookups here do. Only the lookup rows of hot keys are copied. A row's salt is the
-    partition it comes from, which separates identical rows and is the same when a task is retried.
+    as most lookups here do. Only the lookup rows of hot keys are copied. A row's salt comes from its
+    whole numbers and times, and from its partition, which separates identical rows. All of these
+    are the same when a task is retried.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
     keys = key_list(on)
-    hot = hot_keys(rows, keys, hot_rows)
+    hot = find_hot_keys(rows if keys_from is None else keys_from, keys, hot_rows)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+    exact_types = (IntegralType, DateType, TimestampNTZType)
+    exact = [rows[i] for i, field in enumerate(rows.schema) if isinstance(field.dataType, exact_types)]
+    spread = F.hash(*keys, *exact).cast("long") + F.spark_partition_id()
     splits = F.coalesce("_splits", F.lit(1))
-    origin = F.spark_partition_id()
     keyless = reduce(or_, map(F.isnull, keys))
-    salted = rows.join(hot, keys, "left").withColumn(
-        "_salt", F.when(keyless, origin).otherwise(origin % splits)
+    salted = rows.withColumn("_salt", spread).join(hot, keys, "left")
+    salted = salted.withColumn(
+        "_salt", F.when(keyless, F.col("_salt")).otherwise(F.pmod("_salt", splits))
     )
     copies = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
@@ -51,13 +77,18 @@ def salted_join(
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in ``wanted``.
 
-    Against a large table the keys are written out first. Spark then knows their size, and if they
-    are few it filters the table in its scan instead of shuffling it.
+    Against a large table the keys are written out first. Few keys then go into the scan as a list,
+    and many as a range before a join, so a table in key order is read only where it has them.
     """
-    keys = wanted.select(key)
+    keys = where_present(wanted.select(key), key)
     if fits_broadcast(stored) and fits_broadcast(keys):
-        return stored.join(keys, key, "left_semi")
-    return lookup_join(stored, materialize(keys.distinct()), key, "left_semi")
+        return stored.join(keys, key, "left_semi").select(*stored.columns)
+    keys = materialize(keys.distinct())
+    few = [row[key] for row in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(few) <= MAX_PUSHED_KEYS:
+        return stored.where(F.col(key).isin(few))
+    in_range = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return lookup_join(in_range, keys, key, "left_semi").select(*stored.columns)
 
 
 def attach(spine: DataFrame, blocks: Iterable[DataFrame], on: Keys) -> DataFrame:

@@ -26,24 +26,31 @@ def is_tiny(frame: DataFrame) -> bool:
     return fits_broadcast(frame, times=3)
 
 
-def hot_keys(rows: DataFrame, on: Keys, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The hot keys, ready to broadcast, each with the number of ``_splits`` that would cool it."""
-    keys, count = key_list(on), F.col("count")
-    return F.broadcast(
+def find_hot_keys(rows: DataFrame, on: Keys, hot_rows: int | None = None) -> DataFrame | None:
+    """Count the keys now. None if none is hot; else the hot ones, ready to broadcast.
+
+    Each comes with the number of ``_splits`` that would cool it. Null can be a hot key too.
+    """
+    keys, count, limit = key_list(on), F.col("count"), hot_rows or HOT_ROWS
+    hottest = (
         rows.groupBy(*keys)
         .count()
-        .where(count > hot_rows)
+        .where(count > limit)
         .orderBy(count.desc(), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(count / hot_rows).cast("int").alias("_splits"))
+        .select(*keys, F.ceil(count / limit).cast("int").alias("_splits"))
     )
+    found = hottest.toArrow()
+    if not len(found):
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
 
 
 def with_one_shuffle(
     rows: DataFrame,
     on: Keys,
     transform: Callable[[DataFrame], DataFrame],
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Apply a chain of groupings that all include the non-null keys, shuffling most rows once.
 
@@ -51,8 +58,8 @@ def with_one_shuffle(
     rows of hot keys go through the chain as it is, so each step thins them out before its shuffle.
     """
     keys = key_list(on)
-    if is_tiny(rows):
+    hot = None if is_tiny(rows) else find_hot_keys(rows, keys, hot_rows)
+    if hot is None:
         return transform(rows.repartition(*keys))
-    hot = hot_keys(rows, keys, hot_rows)
     ordinary = rows.join(hot, keys, "left_anti").repartition(*keys)
     return transform(ordinary).unionByName(transform(rows.join(hot, keys, "left_semi")))

@@ -16,6 +16,7 @@ from lendloom.operators.grouping import Totals, merge_totals, summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack, to_long, to_rows
 from lendloom.operators.running import totals_as_of
+from lendloom.scratch import materialize
 from lendloom.sources.deliveries import LINE_KEY
 from lendloom.sources.schemas import (
     APPLICATION,
@@ -161,7 +162,7 @@ def _direct_arrivals(tables: Tables, decisions: DataFrame) -> DataFrame:
     arrivals = stack(_arrivals(tables, source, CLIENT) for source in CLIENT_HISTORY_SOURCES)
     moments = merge_totals(arrivals, [CLIENT, "table_name", "received_at"], _ARRIVALS)
     late = flag(F.col("received_at") > F.col("decided_at"))
-    return lookup_join(moments, decisions, CLIENT, "inner").withColumns(
+    return lookup_join(moments, decisions, CLIENT, "inner", keys_from=arrivals).withColumns(
         {f"late_{name}": late * F.col(name) for name in _ARRIVALS}
     )
 
@@ -169,13 +170,13 @@ def _direct_arrivals(tables: Tables, decisions: DataFrame) -> DataFrame:
 def _balance_arrivals(tables: Tables, decisions: DataFrame) -> DataFrame:
     """Per holder of a loan, its months: the late ones are all but those there at the decision."""
     months = _arrivals(tables, BUREAU_BALANCE, LOAN)
-    holdings = where_present(BUREAU.conform(tables[BUREAU], CLIENT, LOAN), LOAN).distinct()
-    holders = lookup_join(holdings, decisions, CLIENT, "inner")
+    holdings = where_present(BUREAU.conform(tables[BUREAU], CLIENT, LOAN), LOAN)
+    holders = materialize(lookup_join(holdings.distinct(), decisions, CLIENT, "inner", holdings))
     seen = totals_as_of(holders, months, LOAN, "decided_at", "received_at", _ARRIVALS)
     seen = seen.withColumnsRenamed({name: f"seen_{name}" for name in _ARRIVALS})
     loans = merge_totals(months, [LOAN, "table_name"], _ARRIVALS)
     decided = flag(F.isnotnull("decided_at"))
-    return lookup_join(seen, loans, LOAN, "inner").withColumns(
+    return lookup_join(seen, loans, LOAN, "inner", keys_from=holders).withColumns(
         {
             f"late_{name}": decided * (F.col(name) - F.zeroifnull(f"seen_{name}"))
             for name in _ARRIVALS

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features import bureau, catalog
 from lendloom.features.loading import load_feature_tables
-from lendloom.operators.joins import rows_with_keys
+from lendloom.operators.joins import lookup_join, rows_with_keys
 from lendloom.operators.reshape import first_rows, stack, to_long
 from lendloom.sources.schemas import (
     APPLICATION,
@@ -59,9 +59,9 @@ def client_lookup(spark: SparkSession, input_dir: str, client: int = EXAMPLE_CLI
     tables = read_sources(spark, input_dir, BUREAU, BUREAU_BALANCE)
     credits = BUREAU.conform(tables[BUREAU]).where(F.col(CLIENT) == client)
     months = rows_with_keys(BUREAU_BALANCE.conform(tables[BUREAU_BALANCE]), credits, LOAN)
-    return bureau.build_loan_level(
-        credits, bureau.build_loan_features(months), bureau.build_bureau_features(credits)
-    )
+    loans = lookup_join(credits.select(CLIENT, LOAN), bureau.build_loan_features(months), LOAN)
+    one_client_row = bureau.build_bureau_features(credits)
+    return loans.join(F.broadcast(one_client_row), CLIENT, "left")
 
 
 def client_feature_card(

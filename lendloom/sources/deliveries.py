@@ -17,6 +17,7 @@ from lendloom.functions import csv_text
 from lendloom.operators.columns import conform
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
+from lendloom.scratch import materialize
 from lendloom.sources.schemas import SOURCES, Source
 
 LINE_KEY = ("file_name", "line_no")
@@ -29,15 +30,20 @@ def files_of(frame: DataFrame, *sources: Source) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its ``header`` as an array of names, ``header_line_no`` and ``data_lines``."""
-    first_lines = summarize(
-        lines,
+    """Per file, its ``header`` as an array of names, ``header_line_no`` and ``data_lines``.
+
+    Calling this counts the lines without reading their text. Only the first lines are fetched.
+    """
+    files = materialize(
+        summarize(lines, "file_name", line_no=F.min("line_no"), data_lines=F.count("*") - 1)
+    )
+    tops = lines.where(F.col("line_no") <= files.agg(F.max("line_no")).first()[0])
+    return files.join(tops, list(LINE_KEY)).select(
         "file_name",
-        header=F.min_by("line_text", "line_no"),
-        header_line_no=F.min("line_no"),
-        data_lines=F.count("*") - 1,
+        csv_text.header_names("line_text").alias("header"),
+        F.col("line_no").alias("header_line_no"),
+        "data_lines",
     )
-    return first_lines.withColumn("header", csv_text.header_names("header"))
 
 
 def check_files(lines: DataFrame, sources: Sequence[Source] = SOURCES) -> DataFrame:

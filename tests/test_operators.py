@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendloom.functions.arrays import values_of
 from lendloom.operators.bootstrap import mean_with_bootstrap, mean_with_interval
 from lendloom.operators.correlation import pairwise_correlations
-from lendloom.operators.joins import lookup_join, salted_join
+from lendloom.operators.joins import MAX_PUSHED_KEYS, lookup_join, rows_with_keys, salted_join
 from lendloom.operators.matrices import sum_over_rows
 from lendloom.operators.narrowing import narrow
 from lendloom.operators.reshape import small_frame
@@ -52,13 +52,28 @@ def test_salted_join_refuses_joins_that_keep_lookup_rows(skewed):
         salted_join(skewed, skewed, "key", "full")
 
 
-def test_lookup_join_salts_only_what_cannot_be_broadcast(spark):
+def test_salted_join_spreads_a_hot_key_that_comes_from_one_partition(spark, as_if_large):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(rows, spark.range(9000).toDF("key"), "key", hot_rows=100)
+        assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1125
+
+
+def test_lookup_join_salts_only_hot_keys_against_what_cannot_be_broadcast(spark):
     def is_salted(rows, lookup):
         return "_salt" in lookup_join(rows, lookup, "id")._jdf.queryExecution().toString()
 
     few, many = spark.range(10), spark.range(10**12)
-    assert not is_salted(many, few)
-    assert is_salted(many, many)
+    even = spark.range(1_000_000)
+    hot = even.selectExpr("id % 2 AS id")
+    assert not is_salted(hot, few) and not is_salted(even, many)
+    assert is_salted(hot, many)
+
+
+@pytest.mark.parametrize("wanted", [0, 3, MAX_PUSHED_KEYS + 1])
+def test_rows_with_few_or_many_keys(spark, skewed, as_if_large, wanted):
+    keys = spark.range(wanted).selectExpr("2 * id + 5 AS key")
+    assert_same_rows(rows_with_keys(skewed, keys, "key"), skewed.join(keys, "key", "left_semi"))
 
 
 def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, as_if_large):

@@ -7,7 +7,11 @@ import pytest
 from lendloom.features import catalog
 from lendloom.features.matrix import build_feature_matrix
 from lendloom.jobs import JOBS
-from lendloom.sources.tables import read_sources
+from lendloom.operators import skew
+from lendloom.plans import feature_tables
+from lendloom.sources.deliveries import file_headers
+from lendloom.sources.tables import read_deliveries, read_sources
+from tests.support import assert_same_rows, expected
 
 # Distinct counts need a second shuffle; everything else needs one.
 SHUFFLES = {
@@ -34,6 +38,10 @@ def shuffles(text: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE))
 
 
+def scans(text: str) -> int:
+    return len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE))
+
+
 @pytest.mark.parametrize("table", SHUFFLES, ids=lambda table: table.name)
 def test_a_builder_is_a_pruned_scan_and_hash_aggregation(spark, small_dir, plan, table):
     text = plan(table.build(read_sources(spark, small_dir, *table.sources)))
@@ -48,8 +56,44 @@ def test_the_matrix_shuffles_only_the_applications_for_its_joins(spark, small_di
     assert shuffles(plan(build_feature_matrix(tables))) == blocks + 1
 
 
-def test_a_client_lookup_filters_in_the_scan(spark, small_dir, plan):
-    assert "EqualTo(sk_id_curr,42)" in plan(JOBS["client_lookup"](spark, small_dir, 42))
+def test_a_client_lookup_filters_in_every_scan(spark, small_dir, plan):
+    text = plan(JOBS["client_lookup"](spark, small_dir, 190334))
+    pushed = re.findall(r"PushedFilters: .*", text)
+    assert len(pushed) == scans(text) == 3
+    assert all(re.search(r"EqualTo\(sk_id_curr,190334\)|In\(sk_id_bureau", line) for line in pushed)
+
+
+@pytest.mark.parametrize(
+    "name, most_scans, most_shuffles",
+    [
+        ("bureau_rollup", 2, 3),
+        ("loan_level_join", 3, 5),
+        ("point_in_time_features", 11, 18),
+        ("leakage_audit", 9, 13),
+        ("client_lookup", 3, 4),
+    ],
+)
+def test_without_hot_keys_joins_repeat_no_work(
+    spark, small_dir, plan, monkeypatch, name, most_scans, most_shuffles
+):
+    monkeypatch.setattr(feature_tables, "publish", lambda frame, *_: frame)
+    text = plan(JOBS[name](spark, small_dir))
+    assert "_salt" not in text
+    assert scans(text) <= most_scans and shuffles(text) <= most_shuffles
+
+
+@pytest.mark.parametrize("name", ["loan_level_join", "point_in_time_features", "leakage_audit"])
+def test_a_job_splits_hot_keys_and_gives_the_same_rows(spark, small_dir, plan, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    monkeypatch.setattr(feature_tables, "publish", lambda frame, *_: frame)
+    result = JOBS[name](spark, small_dir)
+    assert "_salt" in plan(result)
+    assert_same_rows(result, expected(name, small_dir))
+
+
+def test_finding_headers_sorts_no_lines(spark, small_dir, plan):
+    text = plan(file_headers(read_deliveries(spark, small_dir)))
+    assert "SortAggregate" not in text and "LessThanOrEqual(line_no,1)" in text
 
 
 @pytest.mark.parametrize(
