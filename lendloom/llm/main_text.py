@@ -44,6 +44,9 @@ _COMMENT_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# What prose counts for a container: a level further down, beside a headline, in announced content.
+_NESTED_PROSE, _BY_HEADLINE, _IN_ANNOUNCED = 0.6, 2, 4
+
 # Log-odds become whole numbers at this scale, so that the flow is exact.
 _SCALE = 100
 
@@ -118,24 +121,45 @@ def _boilerplate(page: Page, prose: list[float]) -> list[bool]:
     return _inherited(page, [is_marked(*numbered) for numbered in enumerate(page.elements)])
 
 
-def _main_container(page: Page, prose: list[float]) -> tuple[int, int | None]:
-    """The element with the most prose of its own, and the one announced as content around it."""
-    own, announced = list(prose), [None] * len(prose)
-    for index in range(len(own) - 1, 0, -1):
-        element = page.elements[index]
-        if element.tag in TEXT_TAGS:
-            own[element.parent] += own[index]
-            own[index] = 0
-        elif not element.names & CONTENT_NAMES and element.tag not in CONTENT_TAGS:
-            own[element.parent] += own[index] * 0.6
+def _announced(page: Page) -> list[int | None]:
+    """For each element, the ``article`` around it, or else the nearest one named as content."""
+    announced: list[int | None] = [None] * len(page.elements)
     for index, element in enumerate(page.elements):
         outer = announced[element.parent]
         in_article_tag = outer is not None and page.elements[outer].tag == "article"
         is_named = element.names & CONTENT_NAMES and element.tag not in TEXT_TAGS | {"html", "body"}
         is_content = element.tag in CONTENT_TAGS or is_named
         announced[index] = index if is_content and not in_article_tag else outer
-    container = max(range(len(own)), key=lambda i: own[i] * (1 if announced[i] is None else 4))
-    return container, announced[container]
+    return announced
+
+
+def _locate_article(page: Page, prose: list[float]) -> tuple[int, set[int]]:
+    """The container with the most prose, and the elements that bound the article if any do.
+
+    Prose counts less the deeper it lies in a container, and more next to a headline or in announced
+    content. A container with the headline is the article, with the like ones that continue it.
+    """
+    elements, announced = page.elements, _announced(page)
+    direct, nested = list(prose), [0.0] * len(prose)
+    for index in range(len(elements) - 1, 0, -1):
+        parent = elements[index].parent
+        if elements[index].tag in TEXT_TAGS:
+            direct[parent] += direct[index] + nested[index]
+            direct[index] = nested[index] = 0
+        elif announced[index] != index:
+            nested[parent] += _NESTED_PROSE * (direct[index] + nested[index])
+    headed, subheaded = ({x.parent for x in elements if x.tag == tag} for tag in ("h1", "h2"))
+
+    def merit(index: int) -> float:
+        text = direct[index] * (_BY_HEADLINE if index in headed else 1) + nested[index]
+        return text * (1 if announced[index] is None else _IN_ANNOUNCED)
+
+    container = max(range(len(elements)), key=merit)
+    outer = announced[container]
+    if container in headed and (outer is None or elements[outer].tag != "article"):
+        alike = (i for i in subheaded if i > container and elements[i] == elements[container])
+        return container, {container, *alike}
+    return container, set() if outer is None else {outer}
 
 
 def _under_comment_heading(page: Page) -> Iterator[bool]:
@@ -155,9 +179,9 @@ def _evidence(page: Page) -> Iterator[Evidence]:
     for block, is_comment in zip(page.blocks, comments):
         prose[block.element] += 0 if is_comment else len(block.text) * (1 - block.link_share)
     boilerplate = _boilerplate(page, prose)
-    container, article = _main_container(page, [p * (not b) for p, b in zip(prose, boilerplate)])
-    in_article = _inherited(page, [index == article for index in range(len(prose))])
-    in_main = _inherited(page, [index in (container, article) for index in range(len(prose))])
+    container, article = _locate_article(page, [p * (not b) for p, b in zip(prose, boilerplate)])
+    in_article = _inherited(page, [index in article for index in range(len(prose))])
+    in_main = _inherited(page, [index == container for index in range(len(prose))])
 
     for (text, index, link_share), is_comment in zip(page.blocks, comments):
         is_headline = page.elements[index].tag == "h1"
@@ -168,9 +192,9 @@ def _evidence(page: Page) -> Iterator[Evidence]:
             ends_sentence=text[-1] in ".!?。",
             link_share=link_share**2,
             is_headline=is_headline,
-            in_main_container=in_main[index],
+            in_main_container=in_main[index] or in_article[index],
             in_article=in_article[index],
-            beside_article=article is not None and not in_article[index] and not is_headline,
+            beside_article=bool(article) and not in_article[index] and not is_headline,
             in_boilerplate=boilerplate[index] or is_comment,
             reads_like_notice=may_be_notice and bool(_NOTICE.search(text.lower())),
         )

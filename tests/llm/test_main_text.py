@@ -27,12 +27,18 @@ LAYOUTS = {
     "class_names": f"""<body class="has-sidebar"><div class="cookieBanner">{OPINION}</div>
         <div class="post-body">{ARTICLE}<div class="ad">{OPINION}</div></div>
         <div id="sidebar">{OPINION * 3}</div><form><p>Your address, please.</p></form>""",
-    "bare": f"""<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div><ul>{LINKS}</ul></div></div>
+    "bare": f"""<div><ul>{LINKS}</ul></div>
+        <div><div>{ARTICLE}</div><div><ul>{LINKS}</ul></div></div>
         <div>© The Daily. All rights reserved.</div><div>We use cookies on this site.</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Contact us</table>",
     "page_in_a_form": f'<form><div class="menu">Start</div><div>{ARTICLE}</div></form>',
-    "headline_in_header": f"<article><header>{ARTICLE.replace('</h1>', '</h1></header>')}</article>",
+    "own_header": f"<article><header>{ARTICLE.replace('</h1>', '</h1></header>')}</article>",
     "unmarked_comments": f"<div>{ARTICLE}</div><div><h3>9 comments</h3>{OPINION * 9}</div>",
+    "meaningless_names": f"""<main><div class="c1">{ARTICLE}</div>
+        <div class="c2"><div>{OPINION}</div><div>{OPINION}</div></div></main>
+        <div class="c3">{OPINION}</div>""",
+    "no_names": f"<div>{OPINION}</div><div>{ARTICLE}</div><div>{OPINION}</div><div>{OPINION}</div>",
+    "paragraphs_as_divs": f"<div>{ARTICLE.replace('p>', 'div>')}</div><div>{OPINION}</div>",
     "sections": "<div><div>" + ARTICLE.replace("<h2>", "</div><div><h2>") + f"</div></div>{LINKS}",
     "unseen": f"""<head><title>T</title><style>p {{}}</style></head><article>{ARTICLE}
         <script>a = "</p><p>x"</script><!-- <p>x</p> --><p hidden>x</p><button>Like</button>
