@@ -161,7 +161,8 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     low, high = F.col("seed").bitwiseAND(bits - 1), F.shiftright("seed", 32)
     probes = F.array(*((low + k * high).bitwiseAND(bits - 1) for k in range(_FILTER_PROBES)))
     places = seeds.select(F.explode(probes).alias("bit")).withColumn("word", F.shiftright("bit", 6))
-    filled = summarize(places, "word", bits=F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    set_bits = F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
+    filled = summarize(places, "word", bits=set_bits).toArrow()
     words = np.zeros(bits // 64, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words

@@ -60,7 +60,7 @@ def ngram_hashes(texts: Sequence[str]) -> Iterator[Ragged]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The learned languages, commonest first. Bit ``i % 8`` of ``slots[i // 8]`` is filter ``i``."""
+    """The languages, commonest first. Bit ``i % 8`` of ``slots[i // 8]`` is filter ``i``."""
 
     languages: tuple[str, ...]
     slots: np.ndarray

@@ -25,7 +25,9 @@ PART_CHARS = 1_000_000
 MESSAGE_OVERHEAD = 100
 
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
-_ATTRIBUTION = r"(?m)^.{0,200} (?:wrote|writes|schrieb|a écrit|escribió)(?: .{0,100})?: *\r?\n(?=\s*>)"
+_ATTRIBUTION = (
+    r"(?m)^.{0,200} (?:wrote|writes|schrieb|a écrit|escribió)(?: .{0,100})?: *\r?\n(?=\s*>)"
+)
 _QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 _BEFORE_CODE_FENCE = r"\r?\n(?=```)"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\n"
@@ -82,7 +84,7 @@ def link_replies(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame
     conversation by turn, from 1), ``reply_to`` (a number), ``quotes_parent`` and ``part``.
 
     The parent is the earlier message from which the most is quoted at the shallowest level, the
-    latest on a tie. Without a quote that can be traced it is the message before. Repeated rows count
+    latest on a tie. Without a traceable quote it is the message before. Repeated rows count
     once, equal turns get a fixed order, null turns come last, a null text is empty, and messages
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """

@@ -24,7 +24,7 @@ _LONGEST_WEIGHED = 12
 
 
 def _weighted_terms(text: Column) -> Column:
-    """The ``hash`` and ``weight`` of each distinct term: its length times its count's bit length."""
+    """Each distinct term's ``hash`` and ``weight``: its length times its count's bit length."""
 
     def weigh(terms: Column) -> Column:
         def term(first: Column, end: Column) -> Column:
@@ -34,7 +34,7 @@ def _weighted_terms(text: Column) -> Column:
 
         def runs(firsts: Column) -> Column:
             return F.transform(
-                firsts, lambda first, i: term(first, F.coalesce(F.get(firsts, i + 1), F.size(terms)))
+                firsts, lambda at, i: term(at, F.coalesce(F.get(firsts, i + 1), F.size(terms)))
             )
 
         marks = F.transform(terms, lambda word, i: F.when(~word.eqNullSafe(F.get(terms, i - 1)), i))
@@ -130,7 +130,8 @@ def hamming_neighbours(
 
     def is_new_neighbour(row: Column) -> Column:
         difference = row["fingerprint"].bitwiseXOR(F.col("fingerprint"))
-        first_table = F.array_position(F.transform(masks, lambda m: m.bitwiseAND(difference)), 0) - 1
+        unequal_keys = F.transform(masks, lambda mask: mask.bitwiseAND(difference))
+        first_table = F.array_position(unequal_keys, 0) - 1
         return F.bit_count(difference).between(1, radius) & (first_table == F.col("table"))
 
     compared = probes.join(tiles, [*bucket, "tile"]).withColumn("fingerprint", F.explode("probes"))

@@ -78,7 +78,8 @@ def fit_toxicity(
     )
     fitting = checking = described.orderBy("draw").coalesce(_TRAINING_PARTITIONS)
     if min(*sizes[-1], *sizes[:-1].sum(axis=0)) >= _LEAST_CALIBRATION_ROWS:
-        fitting, checking = fitting.where(f"fold < {FOLDS - 1}"), fitting.where(f"fold = {FOLDS - 1}")
+        is_last = F.col("fold") == FOLDS - 1
+        fitting, checking = fitting.where(~is_last), fitting.where(is_last)
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, maxBins=64, stepSize=0.2, minInstancesPerNode=3, seed=0
     ).fit(materialize(fitting))
@@ -126,10 +127,11 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     rows = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = first_per_group(rows.withColumn("row_key", row_key()), "doc_id", ["row_key"])
 
-    # Near copies mostly share their least word hashes, and would flood the lexicon with their words.
+    # Near copies mostly share their least word hashes, and would flood the lexicon.
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     hashes = F.sort_array(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))))
-    sketched = one_per_id.select("draw", "label", "text", F.hash(F.slice(hashes, 1, 4)).alias("copy"))
+    sketch = F.hash(F.slice(hashes, 1, 4))
+    sketched = one_per_id.select("draw", "label", "text", sketch.alias("copy"))
     distinct = first_per_group(sketched, ["copy", "label"], ["draw"])
     return distinct.withColumn("fold", F.pmod("copy", F.lit(FOLDS)))
 

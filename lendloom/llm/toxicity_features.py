@@ -22,7 +22,7 @@ SECOND_PERSON = """
 """
 
 # Digits and signs that stand in for letters in disguised words.
-LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOK_ALIKES = dict(zip("013457@$!", "oieastasi"))
 MASKING_SIGNS = "@$!*#"
 
 STEM_LETTERS = 5

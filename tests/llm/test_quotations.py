@@ -18,7 +18,8 @@ THREAD = [
 
 
 def messages(spark, rows):
-    return with_clashes(small_frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_frame(spark, rows, schema))
 
 
 def test_replies_follow_what_they_quote_and_lose_their_quotes(spark):

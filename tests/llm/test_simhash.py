@@ -24,8 +24,8 @@ def distance(one: int, other: int) -> int:
 
 
 def simhash(text: str | None) -> int:
-    votes = [0] * 64
-    for term, count in Counter(re.findall("[a-z0-9]+", (text or "").lower()) or [text or ""]).items():
+    votes, text = [0] * 64, text or ""
+    for term, count in Counter(re.findall("[a-z0-9]+", text.lower()) or [text]).items():
         weight = min(len(term), 12) * count.bit_length()
         bits = xxhash.xxh64_intdigest(term.encode(), seed=42)
         votes = [vote + (weight if bits >> i & 1 else -weight) for i, vote in enumerate(votes)]
