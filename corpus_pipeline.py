@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights, at the same total size."""
+    """Repeat or leave out documents until the sources have their weights, at equal size."""
     return plan_mix(docs, weights_in_turn(*SOURCE_WEIGHTS)).apply(docs)
 
 
