@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a folder."""
+    filesystem, path = _open(spark, location)
+    return filesystem.getFileStatus(path).isDirectory()
+
+
 def is_empty_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder with nothing in it."""
     filesystem, path = _open(spark, location)
@@ -63,6 +69,18 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def first_line(spark: SparkSession, location: str) -> str:
+    """The first line of a UTF-8 text file, which may be compressed; empty if the file is."""
+    filesystem, path = _open(spark, location)
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    with closing(filesystem.open(path)) as stream:
+        text = java.java.io.InputStreamReader(
+            stream if codec is None else codec.createInputStream(stream), "UTF-8"
+        )
+        return java.java.io.BufferedReader(text).readLine() or ""
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
     write_bytes(spark, location, text.encode())

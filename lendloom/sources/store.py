@@ -9,7 +9,7 @@ A table has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 COMMIT_RECORD = "_commit.json"
 UPSERTS_BEFORE_COMPACTION = 32
 
+Notes = Mapping[str, Any] | None
+
 _COMMIT_NAME = re.compile(r"(\d+)-(replace|append|upsert|snapshots)(?:-(.*))?")
 _LABEL = re.compile(r"[\w.+-]*")
 
@@ -40,7 +42,10 @@ class Commit(NamedTuple):
     path: str
 
     def record(self, spark: SparkSession) -> dict[str, Any]:
-        """The schema of the written rows, and the table's keys or cutoff column if it has any."""
+        """The schema, the table's keys or cutoff column, and the writer's ``notes``.
+
+        A commit that replaced the table also has its numbers of ``rows`` and ``columns``.
+        """
         return json.loads(filesystem.read_text(spark, f"{self.path}/{COMMIT_RECORD}"))
 
 
@@ -74,21 +79,28 @@ class Table:
         """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
+    def notes(self) -> dict[str, Any]:
+        """What the last finished write noted, such as the input that it consumed."""
+        commits = self.commits()
+        return (commits[-1].record(self.spark).get("notes") or {}) if commits else {}
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them even if the table changes later."""
         return self._scan(self._current())
 
-    def replace(self, frame: DataFrame, label: str = "", **options: int | str) -> DataFrame:
+    def replace(
+        self, frame: DataFrame, label: str = "", notes: Notes = None, **options: int | str
+    ) -> DataFrame:
         """Make the frame the table's whole contents, and return it as stored.
 
         The options go to Spark's Parquet writer.
         """
-        return self._scan([self._write(frame, "replace", label, **options)])
+        return self._scan([self._write(frame, "replace", label, notes, **options)])
 
-    def append(self, frame: DataFrame, label: str) -> None:
+    def append(self, frame: DataFrame, label: str, **options: int | str) -> None:
         """Add the frame's rows, unless a write with this label has already finished."""
         if not self.has(label):
-            self._write(frame, "append", label)
+            self._write(frame, "append", label, **options)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention policy to expire."""
@@ -112,13 +124,19 @@ class Table:
     def _next_number(self) -> int:
         return 1 + max((commit.number for commit in self._attempts()), default=0)
 
-    def _write(self, frame: DataFrame, kind: str, label: str, **options: int | str) -> Commit:
+    def _write(
+        self, frame: DataFrame, kind: str, label: str, notes: Notes = None, **options: int | str
+    ) -> Commit:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits and '_.+-', not {label!r}")
         number = self._next_number()
         path = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
         frame.write.save(path, "parquet", **options)
-        record = {"schema": frame.schema.jsonValue(), **self._layout}
+        record = {"schema": frame.schema.jsonValue(), "notes": notes, **self._layout}
+        if kind == "replace":
+            rows = self.spark.read.schema(frame.schema).parquet(path).count()
+            record |= {"rows": rows, "columns": len(frame.columns)}
+            log.info("Stored %s: %d rows, %d columns", path, rows, len(frame.columns))
         filesystem.write_text(self.spark, f"{path}/{COMMIT_RECORD}", json.dumps(record))
         return Commit(number, kind, label, path)
 
@@ -134,10 +152,16 @@ class KeyedTable(Table):
         super().__init__(spark, folder, name)
         self.keys = self._layout["keys"] = key_list(keys)
 
-    def upsert(self, rows: DataFrame, label: str = "", delete_where: Column | None = None) -> None:
-        """Let each row replace all stored rows with its key, or delete them if it is so marked.
+    def upsert(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        delete_where: Column | None = None,
+        notes: Notes = None,
+    ) -> None:
+        """Let the rows of each key replace its stored rows, or delete them if they are so marked.
 
-        A key may occur once. A labelled upsert that has already finished is not applied again.
+        A labelled upsert that has already finished is not applied again.
         """
         if label and self.has(label):
             return
@@ -145,9 +169,9 @@ class KeyedTable(Table):
             "_deleted": F.lit(False) if delete_where is None else delete_where,
             "_commit": F.lit(self._next_number()),
         }
-        self._write(rows.withColumns(marks), "upsert", label)
+        self._write(rows.withColumns(marks), "upsert", label, notes)
         if len(self._current()) > UPSERTS_BEFORE_COMPACTION:
-            self.replace(self._merged(), label)
+            self.replace(self._merged(), label, notes)
 
     def read(self, with_deletions: bool = False) -> DataFrame:
         """The current rows. ``with_deletions`` adds the row that deleted each absent key."""
@@ -165,7 +189,7 @@ class KeyedTable(Table):
         changes = latest = self._scan(upserts)
         if len(upserts) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            latest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         latest = latest.drop("_commit", "_age")
         if not full:
             return latest
@@ -226,11 +250,28 @@ def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None
     return table.read()
 
 
-def publish(frame: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store a job's result in place of an earlier run's, log its size and return it as stored."""
+def publish(frame: DataFrame, output_dir: str | None, name: str, notes: Notes = None) -> DataFrame:
+    """Store a job's result in place of an earlier run's, and return it as stored."""
     spark = frame.sparkSession
-    table = Table(spark, output_folder(spark, output_dir), name)
-    stored = table.replace(frame)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Stored %s: %d rows, %d columns", table.path, stored.count(), len(stored.columns))
-    return stored
+    return Table(spark, output_folder(spark, output_dir), name).replace(frame, notes=notes)
+
+
+def current_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The plain Parquet folder with a table's current rows, for tools that do not know commits."""
+    commits = Table(spark, folder, name)._current()
+    if [commit.kind for commit in commits] != ["replace"]:
+        raise ValueError(f"The rows of {name} lie in several commits; use read_table")
+    return commits[0].path
+
+
+def in_key_order(frame: DataFrame, *keys: str) -> DataFrame:
+    """Lay rows out so that each file and row group holds a narrow range of the first key."""
+    return frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def with_bloom_filter(key: str) -> dict[str, str]:
+    """Writer options that let scans skip row groups without a wanted value of an unsorted key."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }

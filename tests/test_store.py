@@ -108,3 +108,11 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
+
+
+def test_a_published_table_records_its_size_and_names_its_current_folder(spark, out, rows):
+    for pairs in [(1, "old")], [(2, "b"), (3, "c")]:
+        publish(rows(*pairs), out, "t")
+    record = Table(spark, out, "t").commits()[-1].record(spark)
+    assert (record["rows"], record["columns"]) == (2, 2)
+    assert_rows(spark.read.parquet(store.current_path(spark, out, "t")), pairs)
