@@ -1,13 +1,10 @@
-"""Reading CSV files, as numbered lines or as a table with inferred types."""
+"""Reading CSV files as numbered lines."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lendloom import filesystem
-from lendloom.functions import csv_text
-from lendloom.functions.naming import quoted
-from lendloom.operators.columns import conform
 from lendloom.operators.grouping import summarize
 from lendloom.scratch import materialize
 from lendloom.sources.schemas import SOURCES
@@ -77,15 +74,3 @@ def read_lines(spark: SparkSession, folder: str, location: str | None = None) ->
     A source's files lie in a subfolder of its name, or in one file of its name.
     """
     return number_lines(scan_text(spark.read, location or folder), folder)
-
-
-def read_inferred(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files that share one header, choosing each column's type from all its values.
-
-    This is for tables without a declared schema. Unlike Spark's own inference, it takes every
-    null token as missing, so that one ``NA`` does not turn a column of numbers into text.
-    """
-    raw = spark.read.csv(location, header=True, enforceSchema=False, escape='"')
-    texts = raw.withColumns({name: csv_text.token_to_null(quoted(name)) for name in raw.columns})
-    types = texts.agg(*(csv_text.inferred_type(quoted(name)) for name in raw.columns)).first()
-    return conform(texts, dict(zip(raw.columns, types)))

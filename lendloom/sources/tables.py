@@ -4,18 +4,17 @@ In an input folder, the table ``bureau`` may be ``bureau.parquet``, ``bureau.csv
 ``bureau/`` that holds Parquet files, CSV files or a table stored by another job.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendloom import filesystem
-from lendloom.operators.columns import MissingColumnsError
-from lendloom.operators.grouping import summarize
-from lendloom.scratch import materialize
 from lendloom.session import map_concurrently
-from lendloom.sources import csv_files, deliveries
+from lendloom.sources import csv_files
+from lendloom.sources.csv_tables import read_csv_table
 from lendloom.sources.dictionaries import scan_dictionary_folder
 from lendloom.sources.schemas import CSV_LINES, DICTIONARY_FILES, SOURCES, Source
-from lendloom.sources.store import read_stored
+from lendloom.sources.store import Table, read_stored
 
 
 def find_table(spark: SparkSession, input_dir: str, *names: str) -> str | None:
@@ -36,18 +35,35 @@ def locate(spark: SparkSession, input_dir: str, source: Source) -> str:
     return location
 
 
-def read_source(spark: SparkSession, input_dir: str, source: Source) -> DataFrame:
-    """Read a source from Parquet, with all its columns, or from CSV, with its declared ones."""
-    location = locate(spark, input_dir, source)
+def holds_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds plain Parquet, and not CSV files or a table stored by a job."""
     folder, name = location.rsplit("/", 1)
     if name.endswith(".parquet"):
-        return spark.read.parquet(location)
+        return True
+    return not csv_files.holds_csv(spark, location) and not Table(spark, folder, name).exists()
+
+
+def parquet_options(spark: SparkSession, location: str) -> dict[str, bool]:
+    """Reader options that reach all files, in partition folders such as ``day=1`` or any others."""
+    in_partitions = filesystem.count_matches(spark, f"{location}/*=*")
+    partitioned = in_partitions and not filesystem.count_matches(spark, f"{location}/*.parquet")
+    return {"recursiveFileLookup": not partitioned}
+
+
+def read_source(spark: SparkSession, input_dir: str, source: Source) -> DataFrame:
+    """Read a source with all its columns, from Parquet, CSV or a table stored by another job."""
+    location = locate(spark, input_dir, source)
+    if holds_parquet(spark, location):
+        return spark.read.options(**parquet_options(spark, location)).parquet(location)
     if csv_files.holds_csv(spark, location):
-        if not source.required:
-            return csv_files.read_inferred(spark, location)
-        return _read_csv_source(csv_files.read_lines(spark, folder, location), source)
-    stored = read_stored(spark, folder, name)
-    return spark.read.parquet(location) if stored is None else stored
+        return read_csv_table(spark, location, source)
+    return read_stored(spark, *location.rsplit("/", 1))
+
+
+def source_stamps(spark: SparkSession, input_dir: str, sources: Iterable[Source]) -> dict[str, str]:
+    """For each of these sources that the folder has, a text that changes when its files do."""
+    found = {each.name: find_table(spark, input_dir, each.name, *each.aliases) for each in sources}
+    return {name: filesystem.stamp(spark, location) for name, location in found.items() if location}
 
 
 def read_sources(spark: SparkSession, input_dir: str, *sources: Source) -> dict[Source, DataFrame]:
@@ -81,26 +97,3 @@ def read_dictionary_files(spark: SparkSession, input_dir: str) -> DataFrame:
     if find_table(spark, input_dir, DICTIONARY_FILES.name):
         return read_source(spark, input_dir, DICTIONARY_FILES)
     return scan_dictionary_folder(spark, input_dir)
-
-
-def _read_csv_source(lines: DataFrame, source: Source) -> DataFrame:
-    """Type CSV files that stand for one whole table, so any bad header or line is an error."""
-    inner_name = F.regexp_replace("file_name", r"^[^/]*/", "")
-    lines = lines.withColumn("file_name", F.concat(F.lit(f"{source.name}/"), inner_name))
-    files = materialize(deliveries.check_files(lines, [source]))
-    verdict = summarize(
-        files,
-        [],
-        rejected=F.min(F.when(~F.col("accepted"), F.struct("file_name", "missing_columns"))),
-        **{name: F.bool_or(F.array_contains("header", name.upper())) for name in source.optional},
-    ).first()
-    if verdict.rejected:
-        file_name, missing = verdict.rejected
-        raise MissingColumnsError({file_name: missing.split(",")})
-    if bad_line := deliveries.quarantined_lines(lines, files).first():
-        raise ValueError(
-            f"Line {bad_line.line_no} of {bad_line.file_name} is unreadable ({bad_line.reason}); "
-            "typed_table_load can set such lines aside"
-        )
-    columns = [*source.required, *(name for name in source.optional if verdict[name])]
-    return deliveries.typed_rows(lines, files, source, columns).select(*columns)
