@@ -1,40 +1,61 @@
-"""Getting features for reports and models: stored ones if the input has them, else freshly built.
+"""Getting features for reports and models: stored ones if they are current, else freshly built.
 
-Running ``feature_build_run`` into the input folder therefore aggregates the history once for
-all the jobs that follow.
+Running ``feature_build_run`` into the input folder therefore aggregates the history once for all
+the jobs that follow, until a source changes.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.features.catalog import CLIENT_BLOCKS, FeatureTable, build_all
-from lendloom.features.matrix import build_feature_matrix
+from lendloom.features.matrix import assemble_matrix
 from lendloom.operators.joins import attach
 from lendloom.sources.schemas import APPLICATION, CLIENT, Source
 from lendloom.sources.store import Table
-from lendloom.sources.tables import read_source, read_sources
+from lendloom.sources.tables import read_source, read_sources, source_stamps
 
 log = logging.getLogger(__name__)
 
 MATRIX_TABLE = "client_feature_matrix"
 
 
-def _sources_of(tables: Sequence[FeatureTable]) -> list[Source]:
+def sources_of(tables: Sequence[FeatureTable]) -> list[Source]:
+    """The sources that these feature tables are built from."""
     return list(dict.fromkeys(source for table in tables for source in table.sources))
 
 
+def provenance(spark: SparkSession, input_dir: str, sources: Iterable[Source]) -> dict:
+    """The notes for a table built from these sources. Take them before reading the sources."""
+    return {"sources": source_stamps(spark, input_dir, sources)}
+
+
+def is_current(table: Table, input_dir: str, sources: Iterable[Source]) -> bool:
+    """Whether the table was built from the sources as they now are, where the folder has them."""
+    if not table.exists():
+        return False
+    now = source_stamps(table.spark, input_dir, sources)
+    if now.items() <= table.notes().get("sources", {}).items():
+        log.info("Using the features stored in %s", table.path)
+        return True
+    log.warning("Not using %s, whose sources have changed since it was built", table.path)
+    return False
+
+
 def load_feature_tables(
     spark: SparkSession, input_dir: str, *tables: FeatureTable
 ) -> dict[FeatureTable, DataFrame]:
-    """The feature tables, read from the input folder if all are stored there, otherwise built."""
-    stored = {table: Table(spark, input_dir, table.name) for table in tables}
-    if all(table.exists() for table in stored.values()):
-        log.info("Using the feature tables stored in %s", input_dir)
-        return {table: stored[table].read() for table in tables}
-    sources = read_sources(spark, input_dir, *_sources_of(tables))
-    return dict(zip(tables, build_all(tables, sources)))
+    """The feature tables, each read from the input folder if it is current there, else built."""
+    loaded = {}
+    for table in tables:
+        stored = Table(spark, input_dir, table.name)
+        if is_current(stored, input_dir, table.sources):
+            loaded[table] = stored.read()
+    if missing := [table for table in tables if table not in loaded]:
+        sources = read_sources(spark, input_dir, *sources_of(missing))
+        loaded |= dict(zip(missing, build_all(missing, sources)))
+    return {table: loaded[table] for table in tables}
 
 
 def load_matrix(
@@ -45,10 +66,9 @@ def load_matrix(
 ) -> DataFrame:
     """The client matrix with at least the given blocks, and ``extra`` application columns."""
     stored = Table(spark, input_dir, MATRIX_TABLE)
-    if not stored.exists():
-        sources = read_sources(spark, input_dir, APPLICATION, *_sources_of(blocks))
-        return build_feature_matrix(sources, extra, blocks)
-    log.info("Using the matrix stored in %s", stored.path)
+    if not is_current(stored, input_dir, [APPLICATION, *sources_of(blocks)]):
+        built = load_feature_tables(spark, input_dir, *blocks)
+        return assemble_matrix(read_source(spark, input_dir, APPLICATION), built.values(), extra)
     if not extra:
         return stored.read()
     application = read_source(spark, input_dir, APPLICATION)

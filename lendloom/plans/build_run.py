@@ -7,17 +7,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom import filesystem
 from lendloom.features import bureau, catalog
-from lendloom.features.loading import MATRIX_TABLE
+from lendloom.features.loading import MATRIX_TABLE, provenance
 from lendloom.features.matrix import assemble_matrix
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import stack
 from lendloom.scratch import output_folder
 from lendloom.session import map_concurrently, run_concurrently
-from lendloom.sources.schemas import APPLICATION, BUREAU, CLIENT, LOAN, Tables, require_sources
+from lendloom.sources.schemas import (
+    APPLICATION,
+    BUREAU,
+    CLIENT,
+    LOAN,
+    SOURCES,
+    Tables,
+    require_sources,
+)
 from lendloom.sources.store import Table
-from lendloom.sources.tables import locate, read_sources
+from lendloom.sources.tables import read_sources
 
 log = logging.getLogger(__name__)
 
@@ -27,28 +34,22 @@ MANIFEST_TABLE = "manifest"
 class BuildRun:
     """Stores tables under a run id, and reads back those that the run has already finished."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str):
-        self.spark, self.folder, self.run_id = spark, folder, run_id
+    def __init__(self, spark: SparkSession, folder: str, run_id: str, notes: dict):
+        self.spark, self.folder, self.run_id, self.notes = spark, folder, run_id, notes
         self.stored: dict[str, DataFrame] = {}
 
     def store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table as stored by this run, building it only if that has not happened yet."""
         table = Table(self.spark, self.folder, name)
         commits = table.commits()
-        if commits and commits[-1].label == self.run_id:
+        if commits and commits[-1].label == self.run_id and table.notes() == self.notes:
             log.info("Keeping %s, which run %s has already stored", name, self.run_id)
             self.stored[name] = table.read()
         else:
-            self.stored[name] = table.replace(build(), self.run_id)
+            self.stored[name] = table.replace(build(), self.run_id, self.notes)
         return self.stored[name]
 
 
-def _input_fingerprint(spark: SparkSession, input_dir: str, sources: Tables) -> str:
-    """A run id that stays the same for as long as the source files do."""
-    stamps = (filesystem.stamp(spark, locate(spark, input_dir, source)) for source in sources)
-    return hashlib.sha256("\n".join(stamps).encode()).hexdigest()[:16]
-
-
 def describe_table(name: str, table: DataFrame) -> DataFrame:
     """A stored table's manifest row: its rows, columns, distinct keys and null cells."""
     key = CLIENT if CLIENT in table.columns else LOAN
@@ -89,12 +90,13 @@ def feature_build_run(
 ) -> DataFrame:
     """Validate all six sources, store all eight feature tables, and return the run's manifest.
 
-    Starting again with the same ``run_id`` resumes after the tables that were finished. By default
-    the id is derived from the source files, so changed input starts a new run.
+    Starting again with the same source files and ``run_id`` resumes after the tables that were
+    finished. Changed files, or another id, start a new run.
     """
+    notes = provenance(spark, input_dir, SOURCES)
     sources = require_sources(read_sources(spark, input_dir))
-    run_id = run_id or _input_fingerprint(spark, input_dir, sources)
-    run = BuildRun(spark, output_folder(spark, output_dir), run_id)
+    run_id = run_id or hashlib.sha256(repr(notes).encode()).hexdigest()[:16]
+    run = BuildRun(spark, output_folder(spark, output_dir), run_id, notes)
     _store_tables(run, sources)
     tables = sorted(run.stored.items())
     return run.store(MANIFEST_TABLE, lambda: stack(describe_table(*table) for table in tables))

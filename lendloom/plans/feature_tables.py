@@ -2,7 +2,7 @@
 
 Every job reads its sources from ``input_dir``, as Parquet or as CSV files with a header, and
 rejects input that lacks required columns. It stores its table under ``output_dir`` in place of
-an earlier run's, logs the row and column counts, and returns the stored rows.
+an earlier run's, records the row and column counts, and returns the stored rows.
 """
 
 import logging
@@ -10,10 +10,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.features import bureau, catalog
-from lendloom.features.loading import MATRIX_TABLE, load_feature_tables
+from lendloom.features.loading import MATRIX_TABLE, load_feature_tables, provenance
 from lendloom.features.matrix import build_feature_matrix, matrix_rows
 from lendloom.features.point_in_time import build_point_in_time_matrix
-from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, require_sources
+from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, SOURCES, require_sources
 from lendloom.sources.store import publish
 from lendloom.sources.tables import read_source, read_sources
 
@@ -23,8 +23,9 @@ log = logging.getLogger(__name__)
 def _build(
     table: catalog.FeatureTable, spark: SparkSession, input_dir: str, output_dir: str | None
 ) -> DataFrame:
+    notes = provenance(spark, input_dir, table.sources)
     sources = require_sources(read_sources(spark, input_dir, *table.sources))
-    return publish(table.build(sources), output_dir, table.name)
+    return publish(table.build(sources), output_dir, table.name, notes)
 
 
 def bureau_features(
@@ -104,8 +105,9 @@ def client_feature_matrix(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the applications with all 70 client features; return one row per feature of each."""
+    notes = provenance(spark, input_dir, SOURCES)
     matrix = build_feature_matrix(require_sources(read_sources(spark, input_dir)))
-    return matrix_rows(publish(matrix, output_dir, MATRIX_TABLE))
+    return matrix_rows(publish(matrix, output_dir, MATRIX_TABLE, notes))
 
 
 def point_in_time_features(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import CLIENT_BLOCKS, FEATURES
 from lendloom.features.labels import outcome_measures
-from lendloom.features.loading import load_feature_tables
+from lendloom.features.loading import is_current, load_feature_tables, provenance
 from lendloom.features.matrix import assemble_matrix
 from lendloom.functions.flags import or_missing
 from lendloom.models.dataset import pack_features, with_split
@@ -18,7 +18,7 @@ from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import attach, rows_with_keys
 from lendloom.operators.reshape import stack, to_long
 from lendloom.scratch import materialize
-from lendloom.sources.schemas import APPLICATION, CLIENT
+from lendloom.sources.schemas import APPLICATION, CLIENT, HISTORY_SOURCES
 from lendloom.sources.store import Table
 from lendloom.sources.tables import read_source
 from lendloom.streaming.runner import BATCHES, StreamJob
@@ -35,11 +35,12 @@ def combine_blocks(blocks: Iterable[DataFrame]) -> DataFrame:
 
 
 def _stored_features(job: StreamJob, input_dir: str) -> DataFrame:
-    """The features of all clients, built on the first run and left unchanged after that."""
+    """The features of all clients, built before the stream starts and again if history changes."""
     table = job.table("client_features")
-    if not table.exists():
+    if not is_current(table, input_dir, HISTORY_SOURCES):
+        notes = provenance(job.spark, input_dir, HISTORY_SOURCES)
         blocks = load_feature_tables(job.spark, input_dir, *CLIENT_BLOCKS)
-        table.replace(combine_blocks(blocks.values()))
+        table.replace(combine_blocks(blocks.values()), notes=notes)
     return table.read()
 
 
