@@ -1,14 +1,18 @@
 """Following the streams of credits and monthly statuses that the bureau reports."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendloom.functions.numeric import epoch_micros
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import summarize
 from lendloom.operators.reshape import stack
+from lendloom.scratch import materialize
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import APPLICATION, BUREAU, BUREAU_BALANCE, CLIENT, LOAN
+from lendloom.sources.store import KeyedTable, Table, in_key_order
 from lendloom.streaming.runner import BATCHES, StreamJob
 
 # Of a loan's records, the one that is greatest in these columns is current.
@@ -44,62 +48,74 @@ def stream_latest_loan_status(
     return job.upsert(latest_loan_status(records), LOAN)
 
 
-def _with_event_time(
-    rows: DataFrame, local_time: str, name: str, max_lateness: str | None
-) -> DataFrame:
-    """Watermarks need instants, so count the zoneless time from the epoch as if it were UTC."""
-    instant = F.timestamp_micros(epoch_micros(local_time))
-    timed = where_present(rows, CLIENT, local_time).withColumn(name, instant)
-    return timed.withWatermark(name, max_lateness) if max_lateness else timed
-
+def _match_pairs(decisions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each decision with every report received in the 24 hours up to it.
 
-def decisions_and_matches(
-    applications: DataFrame, reports: DataFrame, max_lateness: str | None = None
-) -> DataFrame:
-    """Each decision on its own, and again with every report received in the 24 hours up to it.
-
-    Streams are joined by client and calendar day, so a pool account's reports spread over many
-    tasks and a decision meets only two days of them. Without ``max_lateness``, such as
-    "60 days", nothing is ever dropped, and the join's state keeps growing.
+    The join is by client and calendar day, so a pool account's reports spread over many tasks.
     """
     day = F.to_date("decided_at")
-    decisions = _with_event_time(applications, "decided_at", "decided", max_lateness)
     decision_days = decisions.withColumn("day", F.explode(F.array(day, F.date_sub(day, 1))))
-    receipts = _with_event_time(reports, "received_at", "received", max_lateness)
-    matches = (
-        decision_days.join(receipts.withColumn("day", F.to_date("received_at")), [CLIENT, "day"])
-        .where("received >= decided - INTERVAL 24 HOURS AND received <= decided")
+    return (
+        decision_days.join(reports.withColumn("day", F.to_date("received_at")), [CLIENT, "day"])
+        .where("received_at BETWEEN decided_at - INTERVAL 24 HOURS AND decided_at")
         .select(*DECISION_COLUMNS, *REPORT_COLUMNS)
     )
-    return stack([matches, decisions.select(*DECISION_COLUMNS)])
 
 
-def matches_so_far(appended: DataFrame) -> DataFrame:
-    """The matches among ``decisions_and_matches``, and the decisions that have none yet."""
-    matches = where_present(appended, "received_at")
-    return matches.union(
-        appended.where(F.isnull("received_at")).join(
-            matches.select(CLIENT).distinct(), CLIENT, "left_anti"
-        )
-    )
+def match_reports(decisions: DataFrame, reports: DataFrame) -> DataFrame:
+    """The decisions with their reports of the 24 hours before, and with nulls if they have none."""
+    pairs = _match_pairs(decisions, reports)
+    unmatched = decisions.join(pairs, list(DECISION_COLUMNS), "left_anti")
+    return stack([pairs, unmatched.select(*DECISION_COLUMNS)])
+
+
+class ArrivalLog(Table):
+    """Everything that has arrived on one stream, laid out by day so that scans skip other days."""
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Append a batch once."""
+        self.append(in_key_order(rows, "day", CLIENT), label)
+
+    def on_days(self, days: Iterable[date], *shifts: int) -> DataFrame:
+        """The rows of these days, each moved by every one of the shifts."""
+        wanted = {day + timedelta(shift) for day in days for shift in shifts}
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(wanted))
+        return self.read().where(f"day IN ({listed or 'NULL'})")
 
 
 def stream_application_bureau_match(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    batches: int = BATCHES,
-    max_lateness: str | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match arriving applications with the bureau reports of the day before each decision.
 
-    A streaming outer join would hold back an unmatched application until later events pass it,
-    and so never release the last ones. Here each is appended at once, and hidden when matched.
+    Both streams are logged by day, and a batch is matched against only the days that it touches.
+    So there is no join state to expire, and no match is lost however late either side arrives. A
+    decision is stored at once, and its rows are replaced whenever it gains a report.
     """
     job = StreamJob(spark, "stream_application_bureau_match", output_dir, batches)
-    applications, reports = run_concurrently(
+    decision_log = ArrivalLog(spark, job.folder, f"{job.name}_decisions")
+    report_log = ArrivalLog(spark, job.folder, f"{job.name}_reports")
+    matches = KeyedTable(spark, job.folder, job.name, DECISION_COLUMNS)
+
+    def update(batch: DataFrame, label: str) -> None:
+        decisions = where_present(batch, "decided_at").select(*DECISION_COLUMNS, "day")
+        reports = where_present(batch, "received_at").select(CLIENT, *REPORT_COLUMNS, "day")
+        days, _, _ = run_concurrently(
+            spark,
+            lambda: [row.day for row in batch.select("day").distinct().collect()],
+            lambda: decision_log.add(decisions, label),
+            lambda: report_log.add(reports, label),
+        )
+        nearby = decision_log.on_days(days, 0, 1)
+        changed = stack([decisions, _match_pairs(nearby, reports)]).select(*DECISION_COLUMNS)
+        touched = materialize(nearby.join(changed, list(DECISION_COLUMNS), "left_semi"))
+        matches.upsert(match_reports(touched, report_log.on_days(days, -1, 0, 1)), label)
+
+    streams = run_concurrently(
         spark,
         lambda: job.read(input_dir, APPLICATION, DECISION_COLUMNS),
         lambda: job.read(input_dir, BUREAU, [CLIENT, *REPORT_COLUMNS]),
     )
-    return matches_so_far(job.append(decisions_and_matches(applications, reports, max_lateness)))
+    arrivals = stack(streams).withColumn("day", F.to_date(F.coalesce("decided_at", "received_at")))
+    job.for_each_batch(where_present(arrivals, CLIENT, "day"), update)
+    return job.result(matches, arrivals, lambda nothing: nothing.drop("day"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendloom import filesystem
 from lendloom.operators.joins import rows_with_keys
 from lendloom.scratch import materialize
 from lendloom.session import run_concurrently
@@ -20,12 +21,14 @@ from lendloom.streaming.runner import BATCHES, StreamJob, Transform
 
 def _arriving_files(job: StreamJob, input_dir: str, source: Source) -> tuple[DataFrame, Transform]:
     """A stream whose batches hold whole files, and how to get a batch's numbered lines."""
-    if find_table(job.spark, input_dir, CSV_LINES.name):
+    if table := find_table(job.spark, input_dir, CSV_LINES.name):
+        version = filesystem.stamp(job.spark, table)
         lines = deliveries.files_of(read_deliveries(job.spark, input_dir), source)
-        names = job.replay(lines.select("file_name").distinct(), "file_names")
-        return names, lambda batch: rows_with_keys(lines, batch, "file_name")
+        files = job.replay(lines.groupBy("file_name").count(), "file_names", version)
+        return files, lambda batch: rows_with_keys(lines, batch, "file_name")
     landing = locate(job.spark, input_dir, source)
-    text = csv_files.scan_text(job.reader(f"{landing}/{csv_files.CSV_FILES}"), landing)
+    backlog = len(csv_files.scan_text(job.spark.read, landing).inputFiles())
+    text = csv_files.scan_text(job.reader(backlog), landing)
     return text, lambda batch: csv_files.number_lines(batch, input_dir)
 
 

@@ -4,31 +4,26 @@ A streaming job processes whatever has arrived, batch by batch, and then stops.
 the same output folder it carries on from its checkpoint, whether it had finished or failed.
 """
 
+import hashlib
 import math
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructType
 
 from lendloom import filesystem
 from lendloom.operators.grouping import Keys
-from lendloom.scratch import output_folder
-from lendloom.session import session_settings
+from lendloom.scratch import materialize, output_folder
 from lendloom.sources.schemas import Source
 from lendloom.sources.store import KeyedTable, Table
-from lendloom.sources.tables import locate, read_source
+from lendloom.sources.tables import holds_parquet, locate, parquet_options, read_source
 
 # A backlog is cut into about this many batches, of at most so many files each.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
-REPLAYED_ROWS_PER_PARTITION = 25_000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# A query copies the session's settings when it starts, so queries start one at a time.
-_starting = threading.Lock()
+# Spark skips files that are this much older than the newest. Moved and restored files can be old.
+_MAX_FILE_AGE = "36500d"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -41,51 +36,59 @@ class StreamJob:
     ):
         self.spark, self.name, self.batches = spark, name, batches
         self.folder = output_folder(spark, output_dir)
-        self._source_rows: list[float] = []
 
     def table(self, suffix: str = "") -> Table:
         """The job's result table, or with a suffix one of its side tables."""
         return Table(self.spark, self.folder, f"{self.name}_{suffix}" if suffix else self.name)
 
-    def reader(self, files: str) -> DataStreamReader:
-        """A stream reader that spreads the files matching a glob pattern over the batches."""
-        per_batch = math.ceil(filesystem.count_matches(self.spark, files) / self.batches)
-        limit = min(max(per_batch, 1), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.option("maxFilesPerTrigger", limit)
+    def reader(self, files: int) -> DataStreamReader:
+        """A stream reader that spreads so many files over the batches, however old they are."""
+        limit = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
+        return self.spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge=_MAX_FILE_AGE)
 
     def read(self, input_dir: str, source: Source, columns: Sequence[str]) -> DataFrame:
-        """Stream columns of a source with their declared types.
+        """Stream columns of a source with their declared types; each run picks up what is new.
 
-        A folder of Parquet files is read in place, so each run picks up the newly landed files.
-        Any other input, such as a single file, is replayed.
+        A folder of Parquet files, with any subfolders, is read in place. Any other input, such as
+        a single file, is replayed.
+        """
+        spark, location = self.spark, locate(self.spark, input_dir, source)
+        files = 0
+        if not filesystem.is_empty_folder(spark, location):
+            in_place = filesystem.is_folder(spark, location) and holds_parquet(spark, location)
+            version = None if in_place else filesystem.stamp(spark, location)
+            rows = source.conform(read_source(spark, input_dir, source), *columns)
+            if version:
+                return self.replay(rows, source.name, version)
+            files = len(rows.inputFiles())
+        reader = self.reader(files).options(**parquet_options(spark, location))
+        return source.conform(reader.schema(source.schema(*columns)).parquet(location), *columns)
+
+    def replay(self, rows: DataFrame, name: str, version: str) -> DataFrame:
+        """Stream a table's rows by cutting them into files, once for each ``version`` of it.
+
+        A new version adds the rows that the earlier ones lacked. A stream cannot take rows back,
+        so it is an error if any have changed or gone.
         """
-        location = locate(self.spark, input_dir, source)
-        if not filesystem.is_empty_folder(self.spark, location):
-            rows = source.conform(read_source(self.spark, input_dir, source), *columns)
-            if not filesystem.count_matches(self.spark, f"{location}/*.parquet"):
-                return self.replay(rows, source.name)
-        self._source_rows.append(math.inf)
-        return source.conform(self._watch(location, source.schema(*columns)), *columns)
-
-    def replay(self, rows: DataFrame, name: str) -> DataFrame:
-        """Stream existing rows unchanged. They are cut into files once; a restart reuses these."""
-        landed, count = self.table(f"replayed_{name}"), rows.count()
-        self._source_rows.append(count)
-        if not landed.exists():
-            landed.replace(rows, maxRecordsPerFile=math.ceil(count / self.batches))
-        return self._watch(landed.commits()[-1].path, rows.schema)
+        landed, label = self.table(f"replayed_{name}"), hashlib.sha256(version.encode()).hexdigest()
+        if not landed.has(label):
+            unseen, count = rows, rows.count()
+            if landed.exists():
+                unseen = materialize(rows.exceptAll(landed.read()))
+                count -= landed.read().count()
+                if unseen.count() != count:
+                    raise ValueError(f"{name} has lost rows that {self.name} has already processed")
+            landed.append(unseen, label, maxRecordsPerFile=math.ceil(count / self.batches))
+        finished = ",".join(commit.path.rsplit("/", 1)[-1] for commit in landed.commits())
+        files = f"{landed.path}/{{{finished}}}/*.parquet"
+        reader = self.reader(filesystem.count_matches(self.spark, files))
+        return reader.schema(rows.schema).parquet(files)
 
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """Hand each batch to ``write``, with a label that is the same if the batch is repeated."""
         writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"batch{number}"))
         self._run(writer)
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append the stream's rows to a Parquet folder exactly once, and return all its rows."""
-        path = self.table().path
-        self._run(stream.writeStream.format("parquet").option("path", path), stateful=True)
-        return self.spark.read.schema(stream.schema).parquet(path)
-
     def append_batches(self, stream: DataFrame, transform: Transform) -> DataFrame:
         """Append each transformed batch to the result table exactly once, and return the table."""
         table = self.table()
@@ -102,7 +105,7 @@ class StreamJob:
         """
         table = KeyedTable(self.spark, self.folder, self.name, keys)
         writer = changes.writeStream.foreachBatch(lambda batch, _: table.upsert(transform(batch)))
-        self._run(writer.outputMode("update"), stateful=True)
+        self._run(writer.outputMode("update"))
         return self.result(table, changes, transform)
 
     def result(self, table: Table, stream: DataFrame, transform: Transform) -> DataFrame:
@@ -111,24 +114,9 @@ class StreamJob:
             return table.read()
         return transform(self.spark.createDataFrame([], stream.schema))
 
-    def _watch(self, location: str, schema: StructType | str) -> DataFrame:
-        return self.reader(f"{location}/*.parquet").schema(schema).parquet(location)
-
-    def _state_settings(self) -> dict[str, str]:
-        """Fewer partitions for a small replay, since every one writes its state in every batch.
-
-        A landing folder keeps the session's number, as it may grow and the number cannot.
-        """
-        needed = sum(self._source_rows) / REPLAYED_ROWS_PER_PARTITION + 1
-        if needed < int(self.spark.conf.get(_PARTITIONS)):
-            return {_PARTITIONS: str(int(needed))}
-        return {}
-
-    def _run(self, writer: DataStreamWriter, stateful: bool = False) -> None:
+    def _run(self, writer: DataStreamWriter) -> None:
         checkpoint = f"{self.folder}/{self.name}_checkpoint"
-        writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-        with _starting, session_settings(self.spark, self._state_settings() if stateful else {}):
-            query = writer.start()
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer whatever the batching, arrival order and restarts."""
 
-from datetime import datetime
+import os
+import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,11 +27,19 @@ from tests.support import (
 )
 
 
-def land(folder: Path, name: str, rows: list[tuple]) -> None:
-    """Add one Parquet file to a source's landing folder."""
+def backdate(file: Path, days: int) -> None:
+    moment = time.time() - days * 86_400
+    os.utime(file, (moment, moment))
+
+
+def land(folder: Path, name: str, rows: list[tuple], subfolder: str = "") -> None:
+    """Add one Parquet file to a source's landing folder, dated a month before the one before it."""
     landing = folder / f"{name}.parquet"
-    landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+    number = len(list(landing.rglob("*.parquet")))
+    file = landing / subfolder / f"{number}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), file)
+    backdate(file, 30 * number)
 
 
 @pytest.mark.parametrize(
@@ -89,6 +99,8 @@ def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path, awkward_dir, ou
     with stopped_at_write(f"{name}_quarantine", number=2):
         stream_csv_ingest(spark, folder, out)
     write_csv_files(tmp_path / "in", [line for line in lines if line not in early])
+    for late_file in tmp_path.glob("in/*/*part 2*"):
+        backdate(late_file, 30)
     loaded = stream_csv_ingest(spark, folder, out)
     assert_same_rows(loaded, expected("stream_csv_ingest", awkward_dir))
     rejected = read_table(spark, out, f"{name}_rejected_files").select("file_name", "reason")
@@ -97,17 +109,57 @@ def test_csv_files_are_loaded_once_as_they_land(spark, tmp_path, awkward_dir, ou
     assert_rows(reasons, [("invalid_quoting", 9), ("too_many_fields", 3)])
 
 
-def test_a_lateness_bound_drops_only_reports_beyond_it(spark, tmp_path, out):
+@pytest.mark.parametrize("subfolder", ["day={}", "2025/{}"])
+def test_subfolders_are_streamed_in_place(spark, tmp_path, awkward_dir, out, subfolder):
+    rows, folder = awkward_rows()["application"], tmp_path / "in"
+    for half in (0, 1):
+        land(folder, "application", rows[half::2], subfolder.format(half))
+        windows = stream_application_windows(spark, str(folder), out)
+    assert_same_rows(windows, expected("stream_application_windows", awkward_dir))
+    assert not list(Path(out).glob("*replayed*"))
+
+
+def test_a_replayed_file_may_grow_but_not_lose_rows(spark, tmp_path, out):
+    rows = awkward_rows()["installments_payments"]
+    for contents in (rows[::2], rows + rows[:9]):
+        folder = write_tables(tmp_path / "in", installments_payments=contents)
+        features = stream_installments_features(spark, folder, out, batches=1)
+        assert_same_rows(features, expected("stream_installments_features", folder))
+    write_tables(tmp_path / "in", installments_payments=rows)
+    with pytest.raises(ValueError, match="lost rows"):
+        stream_installments_features(spark, folder, out)
+
+
+def test_new_files_in_the_table_of_lines_are_loaded(spark, tmp_path, out):
+    lines = awkward_rows()["csv_lines"]
+    for contents in ([line for line in lines if "part 2" not in line[0]], lines):
+        folder = write_tables(tmp_path / "in", csv_lines=contents)
+        loaded = stream_csv_ingest(spark, folder, out, batches=1)
+    assert_same_rows(loaded, expected("stream_csv_ingest", folder))
+
+
+def test_a_report_is_matched_however_late_it_comes(spark, tmp_path, out):
     def application(client, decided_at):
         return client, 0, None, None, None, None, None, None, decided_at
 
-    def report(client, received_at):
-        return client, 10 * client, "Active", -1, 1, 1, 0, None, received_at
+    def report(client, loan, received_at):
+        return client, loan, "Active", -1, 1, 1, 0, None, received_at
 
     january, june, july = (datetime(2025, month, 1) for month in (1, 6, 7))
-    folder = tmp_path / "in"
+    folder, day_before = tmp_path / "in", january - timedelta(hours=24)
     land(folder, "application", [application(*row) for row in enumerate([january, june, july], 1)])
-    for reports in [report(3, july)], [report(1, january), report(2, june)]:
+    for reports in [report(3, 30, july)], [*[report(1, 10, day_before)] * 2, report(3, 31, july)]:
         land(folder, "bureau", reports)
-        matches = stream_application_bureau_match(spark, str(folder), out, max_lateness="60 days")
-    assert_rows(matches.select("sk_id_curr", "sk_id_bureau"), [(1, None), (2, 20), (3, 30)])
+        matches = stream_application_bureau_match(spark, str(folder), out)
+    wanted = [(1, 10), (1, 10), (2, None), (3, 30), (3, 31)]
+    assert_rows(matches.select("sk_id_curr", "sk_id_bureau"), wanted)
+    assert not list(Path(out).glob("*_checkpoint/state"))
+
+
+def test_matching_stopped_in_a_batch_loses_and_repeats_nothing(spark, awkward_dir, out):
+    name = "stream_application_bureau_match"
+    with stopped_at_write(f"{name}_reports", number=2):
+        stream_application_bureau_match(spark, awkward_dir, out)
+    wanted = expected(name, awkward_dir)
+    assert_same_rows(stream_application_bureau_match(spark, awkward_dir, out), wanted)
+    assert_same_rows(read_table(spark, out, name), wanted)
