@@ -15,7 +15,7 @@ from lendloom.operators.reshape import stack
 from lendloom.scratch import materialize, output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_CORRECTIONS, CLIENT, LOAN
-from lendloom.sources.store import KeyedTable, Table
+from lendloom.sources.store import KeyedTable, Notes, Table, in_key_order, with_bloom_filter
 from lendloom.sources.tables import read_source
 
 CREDIT_COLUMNS = (*BUREAU.required, "credit_type")
@@ -51,6 +51,10 @@ class CreditTable(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str, name: str):
         super().__init__(spark, folder, name, LOAN)
 
+    def replace(self, frame: DataFrame, label: str = "", notes: Notes = None) -> DataFrame:
+        """Store a full copy so that a few loans or clients can be read without the others."""
+        return super().replace(in_key_order(frame, LOAN), label, notes, **with_bloom_filter(CLIENT))
+
     def start_from(self, bureau: DataFrame) -> None:
         """Store the uncorrected credits."""
         unset = BUREAU_CORRECTIONS.types("change_type", *VERSION)

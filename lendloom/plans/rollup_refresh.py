@@ -1,7 +1,9 @@
 """Keeping the bureau rollup current while credits and their months arrive separately."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from lendloom.features import bureau
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import merge_totals, summarize
 from lendloom.operators.joins import lookup_join, rows_with_keys
-from lendloom.scratch import output_folder
+from lendloom.operators.reshape import stack
+from lendloom.scratch import materialize, output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import BUREAU, BUREAU_BALANCE, CLIENT, LOAN, Source
-from lendloom.sources.store import KeyedTable, Table
+from lendloom.sources.store import KeyedTable, Table, in_key_order, with_bloom_filter
 from lendloom.sources.tables import read_sources
 
 log = logging.getLogger(__name__)
@@ -21,12 +24,14 @@ log = logging.getLogger(__name__)
 # The days on which the second and third deliveries begin.
 DELIVERY_STARTS = ("2025-01-01", "2025-10-01")
 
+Difference = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class IncrementalRollup:
     """The stored rollup, with the state that lets a delivery update only the clients it touches.
 
-    Monthly history is kept as one row of totals per loan and delivery, so the months of earlier
-    deliveries are never read again.
+    Monthly history is kept as one row of totals per loan and delivery, so the months of an
+    unchanged delivery are only counted. The state is in loan order, for lookups to skip most of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,53 +40,109 @@ class IncrementalRollup:
         self.loan_totals = Table(spark, folder, "bureau_rollup_refresh_loans")
         self.features = KeyedTable(spark, folder, "bureau_rollup_refresh", CLIENT)
 
-    def apply(self, delivery: int, credits: DataFrame, balances: DataFrame) -> None:
-        """Add a numbered delivery.
+    def consumed(self) -> dict[str, dict]:
+        """Per finished delivery, its ``start``, its ``rows`` per source and its latest arrival."""
+        return self.features.notes().get("deliveries", {})
+
+    def apply(
+        self, delivery: int, credits: DataFrame, balances: DataFrame, start: str | None = None
+    ) -> None:
+        """Bring a numbered delivery up to date, given all the rows that it has so far.
 
-        Every write carries that number, and the last one records the delivery as finished.
-        Applying it again, in whole or after a stop, therefore adds nothing twice.
+        Only what the state lacks is added, so a delivery may be applied again after a stop, or
+        when more of its rows have arrived. Rows may only be added to a delivery.
         """
-        label = f"delivery{delivery}"
-        if self.features.has(label):
+        notes, consumed = self.features.notes(), self.consumed()
+        rows, latest = _extent(credits, balances)
+        before = consumed.get(str(delivery), {}).get("rows")
+        if rows == before:
             log.info("Delivery %d has already been applied", delivery)
             return
-        new_credits = where_present(BUREAU.conform(credits, CLIENT, LOAN, "days_credit"), CLIENT)
-        new_totals = merge_totals(bureau.month_totals(balances), LOAN, bureau.LOAN_TOTALS)
-        number = F.lit(delivery)
+        if before and any(now < then for now, then in zip(rows, before)):
+            raise ValueError(f"Delivery {delivery} has lost rows that were already applied")
+
+        step = notes.get("step", 0) + 1
+        label = f"delivery{delivery}" + (f".step{step}" if before else "")
+        held = where_present(BUREAU.conform(credits, CLIENT, LOAN, "days_credit"), CLIENT)
+        totals = merge_totals(bureau.month_totals(balances), LOAN, bureau.LOAN_TOTALS)
         run_concurrently(
             self.spark,
-            lambda: self.credits.append(new_credits.withColumn("credit_delivery", number), label),
-            lambda: self.loan_totals.append(new_totals.withColumn("loan_delivery", number), label),
+            lambda: self._add(self.credits, held, DataFrame.exceptAll, delivery, step),
+            lambda: self._add(self.loan_totals, totals, _growth, delivery, step),
         )
-        self.features.upsert(self._roll_up(self._credits_of_touched_clients(delivery)), label)
-
-    def _credits_of_touched_clients(self, delivery: int) -> DataFrame:
-        credits = self.credits.read()
-        new_history = self.loan_totals.read().where(F.col("loan_delivery") == delivery)
-        new_credits = credits.where(F.col("credit_delivery") == delivery)
-        touched = new_credits.unionByName(rows_with_keys(credits, new_history, LOAN))
-        return rows_with_keys(credits, touched, CLIENT)
+        consumed[str(delivery)] = {"start": start, "rows": rows, "latest": latest}
+        features = self._roll_up(self._credits_of_touched_clients(step))
+        self.features.upsert(features, label, notes={"step": step, "deliveries": consumed})
+
+    def require_same_cuts(self, starts: Sequence[str | None]) -> None:
+        """Raise unless these starts leave every applied row in the delivery that it came with."""
+        for number, delivery in self.consumed().items():
+            start, end, *_ = [*starts[int(number) - 1 :], None, None]
+            if start != delivery["start"] or end and end <= (delivery["latest"] or ""):
+                raise ValueError(f"The starts would move rows of the finished delivery {number}")
+
+    def _add(
+        self, state: Table, rows: DataFrame, less: Difference, delivery: int, step: int
+    ) -> None:
+        """Append what a delivery's rows have beyond the state, marked with the unfinished step."""
+        label = f"delivery{delivery}"
+        if state.has(label):
+            stored = state.read().where(F.col("delivery") == delivery).select(*rows.columns)
+            rows, label = materialize(less(rows, stored)), f"{label}.{len(state.commits())}"
+            if rows.isEmpty():
+                return
+        marked = rows.withColumns({"delivery": F.lit(delivery), "step": F.lit(step)})
+        state.append(in_key_order(marked, LOAN), label, **with_bloom_filter(CLIENT))
+
+    def _credits_of_touched_clients(self, step: int) -> DataFrame:
+        credits, is_new = self.credits.read(), F.col("step") == step
+        with_new_history = rows_with_keys(credits, self.loan_totals.read().where(is_new), LOAN)
+        touched = credits.where(is_new).unionByName(with_new_history)
+        return materialize(rows_with_keys(credits, touched, CLIENT))
 
     def _roll_up(self, credits: DataFrame) -> DataFrame:
         parts = rows_with_keys(self.loan_totals.read(), credits, LOAN)
+        parts = parts.withColumnRenamed("delivery", "loan_delivery")
         totals = merge_totals(parts, LOAN, {**bureau.LOAN_TOTALS, "loan_delivery": "max"})
         loans = lookup_join(credits, bureau.with_loan_features(totals), LOAN)
         return summarize(
             loans.withColumnRenamed("days_credit", bureau.CREDIT_RECENCY),
             CLIENT,
             **bureau.rollup_measures(),
-            last_delivery=F.max(F.greatest("credit_delivery", "loan_delivery")),
+            last_delivery=F.max(F.greatest("delivery", "loan_delivery")),
         )
 
 
+def _extent(credits: DataFrame, balances: DataFrame) -> tuple[list[int], str | None]:
+    """The number of rows in each of the two, and the latest arrival in either."""
+    sides = [
+        frame.select("received_at", F.lit(side).alias("side"))
+        for side, frame in enumerate([credits, balances])
+    ]
+    counts = (F.count_if(F.col("side") == side) for side in (0, 1))
+    *rows, latest = stack(sides).agg(*counts, F.max("received_at")).first()
+    return rows, latest and latest.isoformat()
+
+
+def _growth(totals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The partial totals that, merged with the stored ones, give the new totals of each loan."""
+    before = merge_totals(stored, LOAN, bureau.LOAN_TOTALS)
+    sums = [name for name, fold in bureau.LOAN_TOTALS.items() if fold == "sum"]
+    earlier = before.select(LOAN, *(F.col(name).alias(f"earlier_{name}") for name in sums))
+    changed = totals.exceptAll(before).join(earlier, LOAN, "left")
+    added = {name: F.col(name) - F.zeroifnull(f"earlier_{name}") for name in sums}
+    return changed.withColumns(added).select(*totals.columns)
+
+
 def _received_between(
     source: Source, frame: DataFrame, start: str | None, end: str | None
 ) -> DataFrame:
-    rows = source.conform(frame, *source.required, "received_at")
+    """The rows of one delivery. Those without a time of arrival belong to the first."""
+    rows, arrival = source.conform(frame, *source.required, "received_at"), F.col("received_at")
     if start:
-        rows = rows.where(F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(arrival >= F.lit(start).cast("timestamp_ntz"))
     if end:
-        rows = rows.where(F.col("received_at") < F.lit(end).cast("timestamp_ntz"))
+        rows = rows.where(arrival.isNull() | (arrival < F.lit(end).cast("timestamp_ntz")))
     return rows
 
 
@@ -93,16 +154,19 @@ def bureau_rollup_refresh(
 ) -> DataFrame:
     """Update the stored bureau rollup delivery by delivery, resuming after the finished ones.
 
-    ``delivery_starts`` cuts the two sources into deliveries 1, 2, ... by the time of arrival. The
-    last one takes all that has arrived so far; for later rows, add the time of this run as a start.
+    ``delivery_starts`` cuts the two sources into deliveries 1, 2, ... by the time of arrival. A
+    later run adds the rows that have appeared since, in whichever delivery. It may add starts after
+    the last applied row, and any other change to them is an error.
     """
+    starts = [None, *sorted({datetime.fromisoformat(day).isoformat() for day in delivery_starts})]
     sources = read_sources(spark, input_dir, BUREAU, BUREAU_BALANCE)
     rollup = IncrementalRollup(spark, output_folder(spark, output_dir))
-    periods = zip([None, *delivery_starts], [*delivery_starts, None])
-    for delivery, (start, end) in enumerate(periods, start=1):
+    rollup.require_same_cuts(starts)
+    for delivery, (start, end) in enumerate(pairwise([*starts, None]), start=1):
         rollup.apply(
             delivery,
             _received_between(BUREAU, sources[BUREAU], start, end),
             _received_between(BUREAU_BALANCE, sources[BUREAU_BALANCE], start, end),
+            start,
         )
     return rollup.features.read()

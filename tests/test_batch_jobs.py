@@ -6,13 +6,21 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
+from lendloom.features.loading import load_matrix
+from lendloom.models.scoring import default_risk_scores
 from lendloom.operators.columns import MissingColumnsError
+from lendloom.operators.joins import rows_with_keys
 from lendloom.plans import feature_tables
 from lendloom.plans.backfills import bureau_rollup_backfill, installments_backfill
 from lendloom.plans.build_run import feature_build_run
-from lendloom.plans.corrections import bureau_corrections_merge, bureau_features_refresh
+from lendloom.plans.corrections import (
+    CreditTable,
+    bureau_corrections_merge,
+    bureau_features_refresh,
+)
 from lendloom.plans.narrowing import narrow_types
 from lendloom.plans.rollup_refresh import IncrementalRollup, bureau_rollup_refresh
 from lendloom.reports.inspection import client_feature_card, client_lookup, payment_ledger
@@ -186,3 +194,41 @@ def test_a_delivery_stopped_half_way_counts_once(spark, awkward_dir, out):
     assert_same_rows(features, expected("bureau_rollup_refresh", awkward_dir))
     for table in ("bureau_rollup_refresh", "bureau_rollup_refresh_credits"):
         assert commit_labels(spark, out, table) == ["delivery1", "delivery2", "delivery3"]
+
+
+def test_a_later_refresh_adds_new_rows_and_refuses_moved_cuts(spark, tmp_path, out):
+    tables = {name: awkward_rows()[name] for name in ("bureau", "bureau_balance")}
+    folder = write_tables(tmp_path / "in", **{name: rows[::2] for name, rows in tables.items()})
+    bureau_rollup_refresh(spark, folder, out, ["2025-01-01"])
+    write_tables(tmp_path / "in", **tables)
+    features = bureau_rollup_refresh(spark, folder, out, ["2025-01-01", "2030-01-01"])
+    assert_same_rows(features.drop("last_delivery"), expected("bureau_rollup", folder))
+    for starts in [], ["2025-02-01", "2030-01-01"], ["2025-01-01", "2025-01-02", "2030-01-01"]:
+        with pytest.raises(ValueError, match="would move rows"):
+            bureau_rollup_refresh(spark, folder, out, starts)
+
+
+def test_stored_features_are_used_only_while_their_sources_are_unchanged(spark, tmp_path):
+    tables = awkward_rows()
+    grown = {name: tables[name] for name in ("application", "pos_cash_balance")}
+    folder = write_tables(tmp_path, **tables | {name: rows[::2] for name, rows in grown.items()})
+    feature_build_run(spark, folder, folder)
+    assert all("client_feature_matrix" in file for file in load_matrix(spark, folder).inputFiles())
+
+    write_tables(tmp_path, **grown)
+    cards = client_feature_card(spark, folder)
+    assert_same_rows(cards, expected("client_feature_card", folder))
+    assert not any("installments_payments" in file for file in cards.inputFiles())
+    assert_same_rows(load_matrix(spark, folder), expected("wide_matrix", folder))
+    assert default_risk_scores(spark, folder).count() == len(tables["application"])
+
+
+@pytest.mark.parametrize("key", ["sk_id_bureau", "sk_id_curr"])
+def test_one_key_reads_a_fraction_of_the_stored_credits(spark, medium_dir, out, as_if_large, key):
+    credits = CreditTable(spark, out, "credits")
+    credits.start_from(read_table(spark, medium_dir, "bureau"))
+    rarest = credits.read().groupBy(key).count().orderBy("count", F.xxhash64(key)).limit(1)
+    found = rows_with_keys(credits.read(), rarest, key)
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < credits.read().count() / 3
