@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.functions.aggregates import ratio_of_totals, slope_from_totals, trend_slope
+from lendloom.functions.aggregates import (
+    TREND_TOTALS,
+    ratio_of_totals,
+    slope_from_totals,
+    trend_slope,
+    trend_terms,
+)
 from lendloom.functions.flags import flag, is_recent, is_underpaid
 from lendloom.functions.numeric import at_least, divide_or_null
 from lendloom.operators.columns import where_present
@@ -24,7 +30,7 @@ RECENT_DAYS = 90
 SEVERE_DELAY_DAYS = 30
 LOOKBACK_DAYS = (30, 90, 180, 365, 730)
 
-# What the payments of any set of instalments add to the features. The last five are the due days
+# What the payments of any set of instalments add to the features. The last ones are the due days
 # of the rows with a delay, as the trend needs them.
 PAYMENT_TOTALS: Totals = {
     "delays": "sum",
@@ -36,9 +42,7 @@ PAYMENT_TOTALS: Totals = {
     "payment_ratio": "sum",
     "least_ratio": "min",
     "underpaid": "sum",
-    "day": "sum",
-    "day_squared": "sum",
-    "day_times_dpd": "sum",
+    **dict.fromkeys(TREND_TOTALS, "sum"),
     "first_day": "min",
     "last_day": "max",
 }
@@ -73,8 +77,7 @@ def payment_signals(installments: DataFrame, keep: Sequence[str] = ()) -> DataFr
         "severely_late": flag(dpd > SEVERE_DELAY_DAYS),
         "ratios": flag(F.isnotnull(ratio)),
         "least_ratio": ratio,
-        "day_squared": day * day,
-        "day_times_dpd": day * dpd,
+        **trend_terms(dpd, day),
         "first_day": day,
         "last_day": day,
     }
@@ -94,7 +97,7 @@ def _discipline(where: Column) -> dict[str, Column]:
 def _trend(merged: bool) -> Column:
     if not merged:
         return trend_slope("dpd", "days_instalment")
-    slope = slope_from_totals("delays", "day", "dpd", "day_squared", "day_times_dpd")
+    slope = slope_from_totals("delays", "dpd")
     return F.when(F.min("first_day") < F.max("last_day"), slope)
 
 

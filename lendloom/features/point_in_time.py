@@ -16,7 +16,7 @@ from lendloom.operators.grouping import merge_totals, summarize, summarize_or_ze
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import totals_as_of
 from lendloom.scratch import materialize
-from lendloom.session import map_concurrently
+from lendloom.session import run_concurrently
 from lendloom.sources.schemas import (
     APPLICATION,
     BUREAU,
@@ -103,9 +103,11 @@ def build_point_in_time_matrix(tables: Tables, extra: Sequence[str] = ()) -> Dat
 
     A row without an offset or a decision is never known.
     """
-    bureau_blocks, *other_blocks = map_concurrently(
+    bureau_blocks, *other_blocks = run_concurrently(
         tables[APPLICATION].sparkSession,
-        lambda build: build(tables),
-        [_bureau_blocks, _previous_application_features, _pos_cash_features, _installments_features],
+        lambda: _bureau_blocks(tables),
+        lambda: _previous_application_features(tables),
+        lambda: _pos_cash_features(tables),
+        lambda: _installments_features(tables),
     )
     return assemble_matrix(tables[APPLICATION], [*bureau_blocks, *other_blocks], extra)

@@ -14,6 +14,19 @@ from lendloom.functions.naming import ColumnOrName, as_column
 
 FLAT_SLOPE = 1e-12
 
+TREND_TOTALS = (
+    "coarse",
+    "fine",
+    "coarse_coarse",
+    "coarse_fine",
+    "fine_fine",
+    "coarse_value",
+    "fine_value",
+)
+
+# The coarse part of a time is a whole number of these steps per unit.
+_TIME_STEPS = 256
+
 
 def total(value: ColumnOrName) -> Column:
     """The sum, which is 0 rather than null for a group without values."""
@@ -58,10 +71,28 @@ def trend_slope(value: ColumnOrName, time: ColumnOrName) -> Column:
     return _unless_flat(F.when(span(observed_time) > 0, F.regr_slope(value, time)))
 
 
-def slope_from_totals(count: str, x: str, y: str, x_squared: str, x_times_y: str) -> Column:
-    """The least-squares slope from partial totals, which for whole days are exact in a double."""
-    n, sx, sy, sxx, sxy = map(F.sum, (count, x, y, x_squared, x_times_y))
-    return _unless_flat(F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx))
+def trend_terms(value: Column, time: Column) -> dict[str, Column]:
+    """A row's part in the ``TREND_TOTALS``, which can be added up in any order.
+
+    Sums of squared times would drown small differences between large times in rounding. So a time
+    is split into a coarse part, whose sums are exact in a double, and a small remainder.
+    """
+    coarse = F.rint(time * _TIME_STEPS) / _TIME_STEPS
+    fine = time - coarse
+    products = (coarse * coarse, coarse * fine, fine * fine, coarse * value, fine * value)
+    return dict(zip(TREND_TOTALS, (coarse, fine, *products), strict=True))
+
+
+def slope_from_totals(count: str, value: str) -> Column:
+    """The least-squares slope from partial ``TREND_TOTALS``, row counts and totals of the value."""
+    sums = {"coarse": F.sum("coarse"), "fine": F.sum("fine"), "value": F.sum(value)}
+
+    def moment(one: str, other: str) -> Column:
+        return F.sum(count) * F.sum(f"{one}_{other}") - sums[one] * sums[other]
+
+    variation = moment("coarse", "coarse") + 2 * moment("coarse", "fine") + moment("fine", "fine")
+    covariation = moment("coarse", "value") + moment("fine", "value")
+    return _unless_flat(F.try_divide(covariation, variation))
 
 
 _STATISTICS = {"count": F.count, "sum": total, "mean": F.avg, "min": F.min, "max": F.max}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
+from lendloom.functions.naming import quoted
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import Keys, key_list
 from lendloom.operators.skew import find_hot_keys, fits_broadcast, is_tiny
@@ -49,8 +50,8 @@ def salted_join(
     """Join with the rows of each hot key, which may be null, spread over many tasks.
 
     Adaptive execution cannot split a join whose other side comes straight from an aggregation,
-    as most lookups here do. Only the lookup rows of hot keys are copied. A row's salt comes from its
-    whole numbers and times, and from its partition, which separates identical rows. All of these
+    as most lookups here do. Only the lookup rows of hot keys are copied. A row's salt comes from
+    its whole numbers and times, and from its partition, which separates identical rows. All these
     are the same when a task is retried.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -60,7 +61,7 @@ def salted_join(
     if hot is None:
         return rows.join(lookup, keys, how)
     exact_types = (IntegralType, DateType, TimestampNTZType)
-    exact = [rows[i] for i, field in enumerate(rows.schema) if isinstance(field.dataType, exact_types)]
+    exact = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, exact_types)]
     spread = F.hash(*keys, *exact).cast("long") + F.spark_partition_id()
     splits = F.coalesce("_splits", F.lit(1))
     keyless = reduce(or_, map(F.isnull, keys))

@@ -56,7 +56,8 @@ def test_salted_join_spreads_a_hot_key_that_comes_from_one_partition(spark, as_i
     rows = spark.range(0, 9000, numPartitions=1).selectExpr("if(id % 3 = 0, 7, id) AS key", "id")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         joined = salted_join(rows, spark.range(9000).toDF("key"), "key", hot_rows=100)
-        assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1125
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert max(row[1] for row in per_task.collect()) < 9000 / 8
 
 
 def test_lookup_join_salts_only_hot_keys_against_what_cannot_be_broadcast(spark):
