@@ -20,7 +20,8 @@ from lendloom.models.dataset import (
     with_folds,
 )
 from lendloom.models.registry import Model, score_with_each, with_scores
-from lendloom.models.scorecard import Recipe, fit_scorecard, fit_scorecards
+from lendloom.models.scorecard import Recipe, fit_scorecards
+from lendloom.models.scoring import scorecard_for
 from lendloom.operators.reshape import small_frame, stack, to_rows
 from lendloom.operators.separation import class_separation
 from lendloom.scratch import materialize
@@ -82,10 +83,12 @@ def feature_source_ablation(
     return fitted.join(areas, "number", "left").drop("number")
 
 
-def _scored_holdout(spark: SparkSession, input_dir: str, training_end: str) -> DataFrame:
-    """The holdout rows with the scorecard's score; no rows if no model can be fitted."""
+def _scored_holdout(
+    spark: SparkSession, input_dir: str, training_end: str, model_dir: str | None
+) -> DataFrame:
+    """The holdout rows scored by the stored or a new scorecard; no rows if there is no model."""
     table = modelling_table(spark, input_dir, training_end)
-    model = fit_scorecard(rows_in(table, TRAIN))
+    model = scorecard_for(table, model_dir)
     return with_scores(rows_in(table, HOLDOUT), model).where(F.lit(model is not None))
 
 
@@ -114,10 +117,13 @@ def cutoff_table(scored: DataFrame, percents: Sequence[int] = CUTOFF_PERCENTS) -
 
 
 def approval_cutoff_table(
-    spark: SparkSession, input_dir: str, training_end: str = TRAINING_END
+    spark: SparkSession,
+    input_dir: str,
+    training_end: str = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Show per score cutoff how many held-out applicants are declined and defaults caught."""
-    return cutoff_table(_scored_holdout(spark, input_dir, training_end))
+    return cutoff_table(_scored_holdout(spark, input_dir, training_end, model_dir))
 
 
 def quality_by_group(scored: DataFrame, attributes: Sequence[str] = GROUP_ATTRIBUTES) -> DataFrame:
@@ -136,7 +142,10 @@ def quality_by_group(scored: DataFrame, attributes: Sequence[str] = GROUP_ATTRIB
 
 
 def model_quality_by_group(
-    spark: SparkSession, input_dir: str, training_end: str = TRAINING_END
+    spark: SparkSession,
+    input_dir: str,
+    training_end: str = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Check that the default model ranks and scores alike across genders and contract types."""
-    return quality_by_group(_scored_holdout(spark, input_dir, training_end))
+    return quality_by_group(_scored_holdout(spark, input_dir, training_end, model_dir))

@@ -1,4 +1,7 @@
-"""Why the default models score an applicant as they do."""
+"""Why the default models score an applicant as they do.
+
+With ``model_dir`` a job explains the model stored there, which is the one in use; else it fits one.
+"""
 
 from collections import defaultdict
 
@@ -9,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
 from lendloom.functions.arrays import names
-from lendloom.models.dataset import TRAIN, TRAINING_END, modelling_table, rows_in
-from lendloom.models.forest import Forest, fit_forest
-from lendloom.models.scorecard import Scorecard, fit_scorecard
+from lendloom.models.dataset import TRAINING_END, modelling_table
+from lendloom.models.forest import Forest
+from lendloom.models.scorecard import Scorecard
+from lendloom.models.scoring import forest_for, scorecard_for
 from lendloom.operators.grouping import summarize
 from lendloom.operators.matrices import map_rows
 from lendloom.operators.reshape import small_frame
@@ -45,11 +49,15 @@ def reason_codes(rows: DataFrame, model: Scorecard, reasons: int = REASONS) -> D
 
 
 def score_reason_codes(
-    spark: SparkSession, input_dir: str, reasons: int = REASONS, training_end: str = TRAINING_END
+    spark: SparkSession,
+    input_dir: str,
+    reasons: int = REASONS,
+    training_end: str = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Name for every applicant the features that push their default score up the most."""
     table = modelling_table(spark, input_dir, training_end)
-    model = fit_scorecard(rows_in(table, TRAIN))
+    model = scorecard_for(table, model_dir)
     if model is None:
         schema = f"{CLIENT} bigint, position int, feature string, contribution double"
         return small_frame(spark, [], schema)
@@ -93,7 +101,10 @@ def with_forest_contributions(rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def default_feature_importance(
-    spark: SparkSession, input_dir: str, training_end: str = TRAINING_END
+    spark: SparkSession,
+    input_dir: str,
+    training_end: str = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rank the features by how much the forest relies on them, per applicant and overall.
 
@@ -101,7 +112,7 @@ def default_feature_importance(
     ``position`` ranks it by size. ``overall_importance`` is its mean size over all applicants.
     """
     table = modelling_table(spark, input_dir, training_end)
-    forest = fit_forest(rows_in(table, TRAIN))
+    forest = forest_for(table, model_dir)
     if forest:
         explained = with_forest_contributions(table, forest)
     else:

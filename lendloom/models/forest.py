@@ -20,11 +20,11 @@ from lendloom.sources.schemas import CLIENT
 TREES = 60
 DEPTH = 5
 
-# The least rows in a leaf: a fiftieth of the training rows, within these bounds.
-LEAF_ROWS = (2, 40)
+# The least rows in a leaf.
+LEAF_ROWS = 20
 
-ROWS_PER_PARTITION = 100_000
-MIN_PARTITIONS = 4
+# The tasks that share the training rows. One per few million rows suits a cluster.
+PARTITIONS = 8
 
 # Stands for null, below any real value, so that one split can single out absent history.
 NO_HISTORY = -1e18
@@ -52,12 +52,18 @@ class Forest:
 
 
 def fit_forest(
-    train: DataFrame, trees: int = TREES, depth: int = DEPTH, balanced: bool = False, seed: int = 0
+    train: DataFrame,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    balanced: bool = False,
+    seed: int = 0,
+    leaf_rows: int = LEAF_ROWS,
+    partitions: int = PARTITIONS,
 ) -> Forest | None:
     """Fit a forest on all the rows; None if they lack a class.
 
     Bagging draws per partition, so the rows are laid out by client id alone. The model then
-    depends on the training rows, and not on how they or any other rows were stored.
+    depends on the training rows and ``partitions``, and not on how any rows were stored.
     """
     classes = ClassCounts.of(train)
     if not all(classes):
@@ -65,11 +71,10 @@ def fit_forest(
     rows = sum(classes)
     weight = doubles(classes.row_weights(balanced))[F.col(TARGET)] * rows
     examples = (
-        train.repartition(max(MIN_PARTITIONS, rows // ROWS_PER_PARTITION), CLIENT)
+        train.repartition(partitions, CLIENT)
         .sortWithinPartitions(CLIENT)
         .select(TARGET, _inputs().alias("_features"), weight.alias("weight"))
     )
-    fewest, most = LEAF_ROWS
     learner = RandomForestRegressor(
         featuresCol="_features",
         labelCol=TARGET,
@@ -78,7 +83,7 @@ def fit_forest(
         leafCol="leaves",
         numTrees=trees,
         maxDepth=depth,
-        minInstancesPerNode=min(most, max(fewest, rows // 50)),
+        minInstancesPerNode=leaf_rows,
         featureSubsetStrategy="sqrt",
         seed=seed,
     )

@@ -1,4 +1,7 @@
-"""Checking that the default models still describe the applicants who came after their training."""
+"""Checking that the default models still describe the applicants who came after their training.
+
+With ``model_dir`` a job checks the model stored there, which is the one in use; else it fits one.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendloom.features.labels import is_default
-from lendloom.models.dataset import HOLDOUT, TRAIN, TRAINING_END, modelling_table, rows_in
-from lendloom.models.forest import fit_forest
+from lendloom.models.dataset import HOLDOUT, TRAINING_END, modelling_table, rows_in
 from lendloom.models.registry import with_scores
-from lendloom.models.scorecard import fit_scorecard
+from lendloom.models.scoring import forest_for, scorecard_for
 from lendloom.operators.grouping import summarize
 from lendloom.reports.screening import drift_by_quarter
 
@@ -40,15 +42,21 @@ def probability_calibration(
     input_dir: str,
     floors: Sequence[float] = GRADE_FLOORS,
     training_end: str = TRAINING_END,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Compare the forest's expected defaults with the observed ones per grade, on the holdout."""
     table = modelling_table(spark, input_dir, training_end)
-    forest = fit_forest(rows_in(table, TRAIN))
+    forest = forest_for(table, model_dir)
     return calibration_by_grade(with_scores(rows_in(table, HOLDOUT), forest), floors)
 
 
-def score_drift(spark: SparkSession, input_dir: str, training_end: str = TRAINING_END) -> DataFrame:
+def score_drift(
+    spark: SparkSession,
+    input_dir: str,
+    training_end: str = TRAINING_END,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Track per quarter how far the scores have moved since training, which needs no outcomes."""
     table = modelling_table(spark, input_dir, training_end)
-    scored = with_scores(table, fit_scorecard(rows_in(table, TRAIN)))
+    scored = with_scores(table, scorecard_for(table, model_dir))
     return drift_by_quarter(scored, training_end, ["score"]).drop("feature")

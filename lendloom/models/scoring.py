@@ -14,9 +14,9 @@ from lendloom.models.dataset import (
     rows_in,
     with_split,
 )
-from lendloom.models.forest import fit_forest
+from lendloom.models.forest import LEAF_ROWS, PARTITIONS, Forest, fit_forest
 from lendloom.models.registry import load_model, store_model, with_scores
-from lendloom.models.scorecard import fit_scorecard
+from lendloom.models.scorecard import Scorecard, fit_scorecard
 from lendloom.scratch import output_folder
 from lendloom.session import run_concurrently
 from lendloom.sources.schemas import CLIENT
@@ -35,6 +35,20 @@ def train_scorecard(table: DataFrame, folder: str) -> DataFrame:
     return store_model(table.sparkSession, model, folder, SCORECARD_MODEL)
 
 
+def scorecard_for(table: DataFrame, model_dir: str | None) -> Scorecard | None:
+    """The scorecard stored in ``model_dir``; without a folder, one fitted on the table."""
+    if model_dir:
+        return load_model(table.sparkSession, model_dir, SCORECARD_MODEL)
+    return fit_scorecard(rows_in(table, TRAIN))
+
+
+def forest_for(table: DataFrame, model_dir: str | None) -> Forest | None:
+    """The forest stored in ``model_dir``; without a folder, one fitted on the table."""
+    if model_dir:
+        return load_model(table.sparkSession, model_dir, FOREST_MODEL)
+    return fit_forest(rows_in(table, TRAIN))
+
+
 def _publish_scores(table: DataFrame, model_dir: str, model: str, folder: str | None) -> DataFrame:
     scored = with_scores(table, load_model(table.sparkSession, model_dir, model))
     predicted = flag(F.col("score") >= DEFAULT_THRESHOLD).alias("predicted_default")
@@ -84,11 +98,13 @@ def default_tree_scores(
     input_dir: str,
     output_dir: str | None = None,
     training_end: str = TRAINING_END,
+    leaf_rows: int = LEAF_ROWS,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Store a forest and its default probabilities, at the true default rate, for pricing."""
     folder = output_folder(spark, output_dir)
     table = modelling_table(spark, input_dir, training_end)
-    forest = fit_forest(rows_in(table, TRAIN))
+    forest = fit_forest(rows_in(table, TRAIN), leaf_rows=leaf_rows, partitions=partitions)
     probabilities = with_scores(table, forest).select(
         CLIENT, "split", TARGET, F.col("score").alias("probability")
     )

@@ -16,7 +16,8 @@ from lendloom.sources.schemas import CLIENT, HISTORY_SOURCES
 from lendloom.sources.tables import read_sources
 
 
-def _difference(built: Column, cleaned: Column) -> Column:
+def difference(built: Column, cleaned: Column) -> Column:
+    """The ``size`` of a difference, and whether the value has ``changed`` beyond rounding."""
     size = F.abs(built - cleaned)
     changed = F.coalesce(size > EPSILON * (1 + F.abs(built)), ~built.eqNullSafe(cleaned))
     return F.struct(changed.alias("changed"), size.alias("size"))
@@ -31,7 +32,7 @@ def compare_matrices(built: DataFrame, cleaned: DataFrame) -> DataFrame:
     pairs = (
         built.select(CLIENT, TARGET, values_of(FEATURES).alias("built"))
         .join(cleaned.select(CLIENT, values_of(FEATURES).alias("cleaned")), CLIENT)
-        .select(TARGET, F.zip_with("built", "cleaned", _difference).alias("differences"))
+        .select(TARGET, F.zip_with("built", "cleaned", difference).alias("differences"))
         .select(TARGET, F.posexplode_outer("differences"))
     )
     changed = F.col("col.changed")

@@ -15,19 +15,22 @@ from lendloom.features.catalog import FEATURES
 from lendloom.functions.flags import flag
 from lendloom.models import evaluation, explanations, monitoring, scoring, tuning
 from lendloom.models.anomalies import unusual_client_histories, with_unusualness
+from lendloom.models.backtest import out_of_time_backtest
 from lendloom.models.dataset import TRAIN, VALUES, modelling_table, pack_features, rows_in
 from lendloom.models.forest import fit_forest
 from lendloom.models.registry import load_model, store_model
+from lendloom.models.rescoring import corrections_rescoring
 from lendloom.models.risk_curve import monotone_risk_curve
 from lendloom.models.scorecard import Recipe, fit_scorecard
 from lendloom.models.segments import SEGMENT_FEATURES, assign_segments, client_segments
 from lendloom.operators.reshape import small_frame
 from lendloom.plans.feature_tables import client_feature_matrix
+from lendloom.sources.schemas import BUREAU_CORRECTIONS, SOURCES
 from lendloom.sources.tables import read_table
 from lendloom.streaming.applications import stream_default_scoring
 from tests import brute_force
 from tests.brute_force import roc_area
-from tests.support import assert_rows, assert_same_rows, expected
+from tests.support import assert_rows, assert_same_rows, expected, stopped_at_write
 
 CLOSE = 1e-5
 
@@ -55,8 +58,9 @@ class Case:
 
 
 def prepare(spark, source_dir: str, folder: Path) -> Case:
-    shutil.copyfile(Path(source_dir, "application.parquet"), folder / "application.parquet")
-    client_feature_matrix(spark, source_dir, str(folder))
+    for source in (*SOURCES, BUREAU_CORRECTIONS):
+        shutil.copyfile(f"{source_dir}/{source.name}.parquet", folder / f"{source.name}.parquet")
+    client_feature_matrix(spark, str(folder), str(folder))
     matrix = expected("wide_matrix", source_dir).to_pandas().set_index("sk_id_curr").sort_index()
     decided_at = pd.read_parquet(folder / "application.parquet").set_index("sk_id_curr").decided_at
     early = decided_at[matrix.index] < "2025-05-01"
@@ -368,3 +372,83 @@ def test_without_both_classes_every_score_is_neutral(spark, awkward, job):
 )
 def test_no_applications_give_no_rows(spark, empty, job):
     assert job(spark, empty.folder).isEmpty()
+
+
+def test_monitors_and_explanations_use_the_stored_models(spark, awkward, out, monkeypatch):
+    scoring.default_logistic_fit(spark, awkward.folder, out)
+    train = rows_in(modelling_table(spark, awkward.folder), TRAIN)
+    store_model(spark, fit_forest(train, trees=3, leaf_rows=2), out, scoring.FOREST_MODEL)
+    for fit in ("fit_scorecard", "fit_forest"):
+        monkeypatch.setattr(scoring, fit, lambda *_: pytest.fail("A model was fitted again"))
+    for job in (
+        monitoring.probability_calibration,
+        monitoring.score_drift,
+        evaluation.approval_cutoff_table,
+        evaluation.model_quality_by_group,
+        explanations.score_reason_codes,
+        explanations.default_feature_importance,
+    ):
+        assert job(spark, awkward.folder, model_dir=out).collect()
+
+
+def test_cross_validation_beats_the_late_ratio(spark, large):
+    scores = by_client(evaluation.default_cross_validation(spark, large.folder))
+    late = large.matrix.inst_late_ratio.fillna(0)
+    plain = [roc_area(late[fold.index], fold.target) for _, fold in scores.groupby("fold")]
+    assert scores.groupby("fold").fold_auc.first().mean() > np.mean(plain)
+
+
+def test_scoring_stopped_in_a_batch_scores_everyone_once(spark, awkward, out):
+    with stopped_at_write("stream_default_scoring", number=2, finished=True):
+        stream_default_scoring(spark, awkward.folder, out)
+    scores = stream_default_scoring(spark, awkward.folder, out)
+    assert_rows(scores.select("sk_id_curr", "score"), awkward.scores().items(), CLOSE)
+
+
+def test_each_quarter_gets_the_optimum_of_the_earlier_ones(spark, small_dir, empty_dir, out):
+    features = expected("point_in_time_features", small_dir).to_pandas()
+    matrix = features.pivot(index="sk_id_curr", columns="feature", values="value").join(
+        pd.read_parquet(f"{small_dir}/application.parquet").set_index("sk_id_curr")
+    )
+    known = Case(small_dir, matrix[matrix.target.isin([0, 1]) & matrix.decided_at.notna()])
+    wanted = []
+    for quarter, rows in known.matrix.groupby(known.matrix.decided_at.dt.to_period("Q")):
+        train = known.matrix[known.matrix.decided_at < quarter.start_time]
+        if train.target.nunique() == 2:
+            scores = known.scores(train)[rows.index]
+            counts = quarter.start_time.date(), len(train), int(train.target.sum())
+            area = roc_area(scores, rows.target)
+            wanted += [(i, int(rows.target[i]), *counts, x, area) for i, x in scores.items()]
+    assert_rows(out_of_time_backtest(spark, small_dir, out), wanted, CLOSE)
+    assert load_model(spark, out, f"backtest_scorecard_{wanted[-1][2]}")
+    assert out_of_time_backtest(spark, empty_dir).isEmpty()
+
+
+def test_corrections_reach_the_stored_scores_even_after_a_stop(spark, awkward, empty, out):
+    corrected = expected("corrected_matrix", awkward.folder).to_pandas().set_index("sk_id_curr")
+    before, after = (side[list(FEATURES)].astype(float) for side in (awkward.matrix, corrected))
+    after, train = after.loc[before.index], awkward.rows("train")
+    _, coefficients, intercept = awkward.fit(train)
+    inputs = brute_force.standardise(after, train[list(FEATURES)])
+    old, new = awkward.scores(), brute_force.sigmoid(inputs @ coefficients + intercept)
+    changed = dict(zip(before.index, (~np.isclose(before, after, 1e-9, 1e-9, True)).sum(axis=1)))
+
+    winners = expected("winning_corrections", awkward.folder).to_pandas()
+    credits = pd.read_parquet(f"{awkward.folder}/bureau.parquet")
+    touched = {
+        *credits[credits.sk_id_bureau.isin(winners.sk_id_bureau)].sk_id_curr,
+        *winners[winners.change_type == "upsert"].sk_id_curr,
+    }
+    outcomes = {1: "now_declined", -1: "now_approved", 0: "unchanged"}
+    wanted = [
+        (i, int(changed[i]), old[i], new[i], outcomes[int(new[i] >= 0.5) - int(old[i] >= 0.5)])
+        for i in before.index
+        if i in touched
+    ]
+    with stopped_at_write("rescoring_changes"):
+        corrections_rescoring(spark, awkward.folder, out)
+    for _ in range(2):
+        assert_rows(corrections_rescoring(spark, awkward.folder, out), wanted, CLOSE)
+    stored = read_table(spark, out, "rescoring_matrix").select("sk_id_curr", "score")
+    assert_rows(stored, new.items(), CLOSE)
+    assert corrections_rescoring(spark, empty.folder).isEmpty()
