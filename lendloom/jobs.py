@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from lendloom.models import (
     anomalies,
+    backtest,
     evaluation,
     explanations,
     monitoring,
+    rescoring,
     risk_curve,
     scoring,
     segments,
@@ -25,6 +27,7 @@ from lendloom.plans import (
     feature_tables,
     narrowing,
     rollup_refresh,
+    wide_loads,
 )
 from lendloom.portfolio import contracts, delinquency, exposure, roll_rates, settlement
 from lendloom.reports import (
@@ -60,12 +63,13 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 JOBS_BY_TOPIC = {
     "Feature tables": jobs_in(feature_tables, build_run, extra_features, narrowing),
     "Backfills and incremental updates": jobs_in(backfills, corrections, rollup_refresh),
-    "Delivered files": jobs_in(csv_loads, delivery_checks),
+    "Delivered files": jobs_in(csv_loads, wide_loads, delivery_checks),
     "Profiles and audits": jobs_in(profiling, audits, impact),
     "Exploration": jobs_in(exploration, inspection),
     "Feature screening and estimates": jobs_in(screening, estimates),
     "Portfolio": jobs_in(contracts, settlement, roll_rates, delinquency, exposure),
     "Default models": jobs_in(scoring, evaluation, tuning, explanations, monitoring, risk_curve),
+    "Models over time": jobs_in(backtest, rescoring),
     "Segments and anomalies": jobs_in(segments, anomalies),
     "Streams": jobs_in(csv_ingest, applications, payments, bureau),
     "Row-level signals": jobs_in(row_signals),

@@ -7,9 +7,10 @@ from lendloom.functions import csv_text
 from lendloom.functions.aggregates import total
 from lendloom.functions.numeric import parse_double, parse_integer
 from lendloom.operators.grouping import summarize
+from lendloom.operators.reshape import small_frame
 from lendloom.scratch import materialize
 from lendloom.sources import deliveries
-from lendloom.sources.dictionaries import dictionary_records
+from lendloom.sources.dictionaries import dictionary_records, first_entries
 from lendloom.sources.schemas import BUREAU_BALANCE, SOURCES, Source
 from lendloom.sources.tables import read_deliveries, read_dictionary_files
 
@@ -113,3 +114,29 @@ def numeric_coercion_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def encoded_csv_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read column dictionaries delivered as Windows-1252 CSV files, from a table or a folder."""
     return dictionary_records(read_dictionary_files(spark, input_dir))
+
+
+def dictionary_lookup(
+    spark: SparkSession,
+    input_dir: str,
+    dictionary_dir: str | None = None,
+    table: str | None = None,
+    column: str | None = None,
+) -> DataFrame:
+    """Look up every column of the delivered files in the delivered dictionaries; the first wins.
+
+    With a ``table``, such as ``bureau``, and a ``column``, only that pair is looked up, and no
+    delivery is read. The dictionaries lie in ``dictionary_dir``, by default the input folder.
+    """
+    if (table is None) != (column is None):
+        raise ValueError("Give both a table and a column, or neither")
+    if table is None:
+        files = deliveries.check_files(read_deliveries(spark, input_dir))
+        wanted = files.select("source", F.explode("header").alias("column_name")).distinct()
+    else:
+        pair = (table.removesuffix(".csv"), column)
+        wanted = small_frame(spark, [pair], "source string, column_name string")
+    entries = first_entries(encoded_csv_scan(spark, dictionary_dir or input_dir))
+    named = wanted.withColumn("table_name", F.concat("source", F.lit(".csv")))
+    found = named.join(entries, ["table_name", "column_name"], "left").fillna(0, "entry_count")
+    return found.select("source", *entries.drop("table_name").columns)

@@ -12,9 +12,13 @@ from lendloom.operators.grouping import summarize
 from lendloom.operators.narrowing import column_ranges
 from lendloom.operators.reshape import small_frame, stack, to_rows
 from lendloom.session import map_concurrently
-from lendloom.sources.dictionaries import with_descriptions
+from lendloom.sources.dictionaries import (
+    dictionary_records,
+    with_delivered_descriptions,
+    with_descriptions,
+)
 from lendloom.sources.schemas import CLIENT, COLUMNS_DESCRIPTION, LOAN
-from lendloom.sources.tables import read_source, read_sources
+from lendloom.sources.tables import read_dictionary_files, read_source, read_sources
 
 
 def _source_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -126,7 +130,15 @@ def missing_value_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return missing_values(spark, _source_tables(spark, input_dir))
 
 
-def describe_columns(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every source column with how often it is filled and what the dictionary says of it."""
-    dictionary = read_source(spark, input_dir, COLUMNS_DESCRIPTION)
-    return with_descriptions(_per_source(spark, input_dir, filled_counts), dictionary)
+def describe_columns(
+    spark: SparkSession, input_dir: str, dictionary_dir: str | None = None
+) -> DataFrame:
+    """List every source column with how often it is filled and what the dictionary says of it.
+
+    ``dictionary_dir`` names delivered Windows-1252 dictionaries to use instead of the typed one.
+    """
+    columns = _per_source(spark, input_dir, filled_counts)
+    if dictionary_dir:
+        records = dictionary_records(read_dictionary_files(spark, dictionary_dir))
+        return with_delivered_descriptions(columns, records)
+    return with_descriptions(columns, read_source(spark, input_dir, COLUMNS_DESCRIPTION))

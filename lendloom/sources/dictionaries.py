@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendloom.functions import csv_text
 from lendloom.operators.grouping import summarize
 from lendloom.sources.csv_files import relative_file_name
-from lendloom.sources.schemas import COLUMNS_DESCRIPTION, DICTIONARY_FILES
+from lendloom.sources.schemas import COLUMNS_DESCRIPTION, DICTIONARY_FILES, SOURCES
 
 # The header names of a delivered dictionary.
 DICTIONARY_HEADER = {"table_name": "Table", "column_name": "Row", "description": "Description"}
@@ -71,3 +71,25 @@ def with_descriptions(frame: DataFrame, dictionary: DataFrame) -> DataFrame:
         description=F.min_by("description", "entry_no"),
     )
     return frame.join(entries, names, "left").fillna(0, "entry_count")
+
+
+def first_entries(records: DataFrame) -> DataFrame:
+    """Per table and column name of delivered records, their ``entry_count`` and the first one."""
+    first = F.min(F.struct("file_name", "record_no", "description"))
+    return summarize(
+        records,
+        ["table_name", "column_name"],
+        entry_count=F.count("*"),
+        dictionary_file=first["file_name"],
+        record_no=first["record_no"],
+        description=first["description"],
+    )
+
+
+def with_delivered_descriptions(frame: DataFrame, records: DataFrame) -> DataFrame:
+    """Like ``with_descriptions``, from records that name files such as ``Bureau.csv``."""
+    stem = F.lower(F.regexp_extract("table_name", r"^(.*)\.csv$", 1))
+    renamed = (F.when(stem.isin(*each.aliases), each.name) for each in SOURCES if each.aliases)
+    names = {"table_name": F.coalesce(*renamed, stem), "column_name": F.lower("column_name")}
+    entries = first_entries(records.withColumns(names)).drop("dictionary_file", "record_no")
+    return frame.join(entries, list(names), "left").fillna(0, "entry_count")

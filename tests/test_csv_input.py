@@ -11,13 +11,24 @@ import pytest
 from lendloom.functions.csv_text import NULL_TOKENS
 from lendloom.operators.columns import MissingColumnsError
 from lendloom.plans import csv_loads, feature_tables
+from lendloom.plans.narrowing import narrow_types
+from lendloom.plans.wide_loads import csv_profile_and_narrow
 from lendloom.reports import delivery_checks
+from lendloom.reports.profiling import describe_columns
 from lendloom.session import session_settings
-from lendloom.sources.csv_files import read_inferred, read_lines
+from lendloom.sources.csv_files import read_lines
+from lendloom.sources.csv_tables import read_csv_table
 from lendloom.sources.schemas import SOURCES
 from lendloom.sources.tables import read_table
 from tests.awkward_tables import awkward_rows
-from tests.support import arrow_table, assert_rows, assert_same_rows, expected, write_csv_files
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same_rows,
+    expected,
+    rows_of,
+    write_csv_files,
+)
 
 BALANCE_HEADER = "SK_ID_BUREAU,MONTHS_BALANCE,STATUS"
 
@@ -100,7 +111,7 @@ def test_the_input_may_be_the_folder_of_one_source(spark, tmp_path, awkward_dir)
 
 def test_inferred_types_take_null_tokens_as_missing(spark, tmp_path):
     (tmp_path / "t.csv").write_text('id,a.b,code,note\n1,NA,1d,"x, ""y"""\n2,2.5,7,null\n')
-    table = read_inferred(spark, str(tmp_path / "t.csv"))
+    table = read_csv_table(spark, str(tmp_path / "t.csv"))
     assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "string", "string"]
     assert_rows(table, [(1, None, "1d", 'x, "y"'), (2, 2.5, "7", None)])
 
@@ -135,3 +146,71 @@ def test_dictionaries_in_a_table(spark, small_dir, empty_dir):
     files = dict(zip(table["file_name"].to_pylist(), table["file_bytes"].to_pylist()))
     assert_rows(delivery_checks.encoded_csv_scan(spark, small_dir), dictionary_entries(files))
     assert delivery_checks.encoded_csv_scan(spark, empty_dir).isEmpty()
+
+
+WIDE_BALANCES = (
+    "\ufeffsk_id_bureau,Months_Balance,STATUS,NOTE,Score\n"
+    '1,0,C,"two\nlines, ""quoted""",7\n'
+    "2,-1,0,NA,8\n"
+)
+
+
+def test_a_whole_table_keeps_its_other_columns_and_line_breaks(spark, tmp_path, out):
+    (tmp_path / "in put").mkdir()
+    (tmp_path / "in put/bureau_balance.csv").write_text(WIDE_BALANCES, encoding="utf-8")
+    rows = [(1, 0, "C", 'two\nlines, "quoted"', 7), (2, -1, "0", None, 8)]
+    narrowed = narrow_types(spark, f"{tmp_path}/in put", table="bureau_balance")
+    assert narrowed.columns[3:5] == ["note", "score"]
+    assert_rows(narrowed.drop("stored_types"), rows)
+
+    profile = csv_profile_and_narrow(spark, f"{tmp_path}/in put", out)
+    assert_rows(
+        profile.where("column_name IN ('NOTE', 'SCORE')").drop("source"),
+        [
+            ("NOTE", "string", "string", 2, 1, None, None, 19),
+            ("SCORE", "bigint", "tinyint", 2, 0, 7, 8, None),
+        ],
+    )
+    assert_rows(read_table(spark, out, "bureau_balance"), rows)
+
+
+def test_the_files_of_a_table_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "bureau_balance").mkdir()
+    (tmp_path / "bureau_balance/a.csv").write_text(f"{BALANCE_HEADER}\n1,0,C\n2\n")
+    other = b"STATUS,X,MONTHS_BALANCE,SK_ID_BUREAU\r\n5,x,-1,3\r\n"
+    (tmp_path / "bureau_balance/b.csv.gz").write_bytes(gzip.compress(other))
+    rows = [(1, 0, "C", None), (2, None, None, None), (3, -1, "5", "x")]
+    assert_rows(read_table(spark, str(tmp_path), "bureau_balance"), rows)
+
+
+@pytest.mark.parametrize("line, error", [("777000.0,0,C", "777000.0"), ('1,0,"C', "quoting")])
+def test_unreadable_ids_and_unclosed_quotes_are_errors(spark, tmp_path, line, error):
+    (tmp_path / "bureau_balance.csv").write_text(f"{BALANCE_HEADER}\n{line}\n2,0,C\n")
+    with pytest.raises(ValueError, match=error):
+        feature_tables.bureau_balance_features(spark, str(tmp_path))
+
+
+def test_the_first_delivered_entry_describes_a_column(spark, tmp_path, awkward_dir):
+    header = b"Table,Row,Description\n"
+    first = b"application_train.csv,TARGET,\x93late\x94 \x80\nbureau.csv,DAYS_CREDIT,NA\n"
+    (tmp_path / "a.csv").write_bytes(header + first)
+    (tmp_path / "b.csv").write_bytes(header + b"bureau.csv,DAYS_CREDIT,second\n")
+    described = describe_columns(spark, awkward_dir, str(tmp_path)).where("entry_count > 0")
+    assert_rows(
+        described.drop("filled_count"),
+        [("application", "target", 1, "“late” €"), ("bureau", "days_credit", 2, None)],
+    )
+    one = delivery_checks.dictionary_lookup(spark, str(tmp_path), None, "bureau", "DAYS_CREDIT")
+    assert_rows(one, [("bureau", "DAYS_CREDIT", 2, "a.csv", 2, None)])
+
+
+def test_every_delivered_column_is_looked_up(spark, small_dir):
+    table = pq.read_table(Path(small_dir, "dictionary_files.parquet")).sort_by("file_name")
+    entries = dictionary_entries(dict(rows_of(table)))
+    fields = rows_of(expected("csv_schema_inference", small_dir))
+    wanted = []
+    for source, column in {(file.split("/")[0], column) for file, _, column, *_ in fields}:
+        found = [entry for entry in entries if entry[2:4] == (f"{source}.csv", column)]
+        file, number, _, _, description = found[0] if found else [None] * 5
+        wanted.append((source, column, len(found), file, number, description))
+    assert_rows(delivery_checks.dictionary_lookup(spark, small_dir), wanted)
