@@ -33,9 +33,6 @@ _LEAST_CALIBRATION_ROWS = 10
 # A term's weight rests on the toxic share of its texts, less so many standard errors.
 _CAUTION = 2.0
 
-# The training rows are few and bounded, and every tree level is a Spark job over them.
-_TRAINING_PARTITIONS = 2
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -76,7 +73,8 @@ def fit_toxicity(
             for fold, of_others in enumerate(fold_lexicons)
         )
     )
-    fitting = checking = described.orderBy("draw").coalesce(_TRAINING_PARTITIONS)
+    # The bounded sample gets one fixed order. Else rounding would choose among equal splits.
+    fitting = checking = described.coalesce(1).sortWithinPartitions("draw")
     if min(*sizes[-1], *sizes[:-1].sum(axis=0)) >= _LEAST_CALIBRATION_ROWS:
         is_last = F.col("fold") == FOLDS - 1
         fitting, checking = fitting.where(~is_last), fitting.where(is_last)
