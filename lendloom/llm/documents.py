@@ -59,4 +59,7 @@ def join_to_corpus(docs: DataFrame, key: Column, lookup: DataFrame, how: str) ->
     keyed = docs.withColumn(name, key)
     if stored.count() <= MAX_BROADCAST_ROWS:
         return keyed.join(F.broadcast(stored), name, how).drop(name)
-    return lookup_join(keyed, stored, name, how).drop(name)
+    # Plain names keep the documents' own columns apart from those that salting adds.
+    plain = {f"column_{i}": column for i, column in enumerate(docs.columns)}
+    joined = lookup_join(keyed.toDF(*plain, name), stored, name, how).drop(name)
+    return joined.toDF(*(plain.get(column, column) for column in joined.columns))

@@ -10,8 +10,9 @@ from lendloom.operators.reshape import small_frame
 
 # Names that the operators use for their own working columns and results.
 CLASHING_COLUMNS = (
-    "_key _cut _epoch _language _features _raw _score _row_key row_key set_key root size score "
-    "weight count label fold features prediction language findings fingerprint term number tie"
+    "_key _cut _epoch _language _features _raw _score _row_key _salt row_key set_key root size "
+    "score weight count label fold features prediction language findings fingerprint term number "
+    "tie"
 ).split()
 
 
