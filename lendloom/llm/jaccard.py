@@ -12,8 +12,10 @@ blocks of that product can hold a link, and only those are computed:
 4. A cell is cut into row blocks of bounded size. One task multiplies two blocks, discards the pairs
    below the overlap that their sizes demand, and passes on a spanning forest of the rest.
 
-Pairs never become rows. Exact copies cost no more than one document; k different near copies cost
-k squared multiply-adds per shingle, spread over as many tasks as they need.
+Pairs never become rows, and exact copies cost no more than one document. Counting the links among
+k different near copies takes k squared steps, spread over many tasks. Finding their component does
+not: the blocks of a crowded cell are first multiplied along a tree, and only the sets that this
+leaves outside the cell's largest component are then multiplied with all the others.
 """
 
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.llm import incidence
@@ -34,6 +36,7 @@ from lendloom.llm.ragged import run_starts
 from lendloom.llm.tasks import ship_library, text_udf
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
+from lendloom.operators.reshape import stack
 from lendloom.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -48,6 +51,9 @@ _MAX_FREQUENT_COLUMNS = 1 << 19
 _MIN_COLUMN_BLOCKS = 64
 _MAX_BLOCK_ROWS = 2048
 
+# A cell with more row blocks than this is crowded.
+_FEW_BLOCKS = 4
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -67,12 +73,14 @@ def jaccard_join(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
+    count_links: bool = True,
     block_entries: int = incidence.BLOCK_ENTRIES,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that
     links lead to, its own included) and ``n_links`` (the other rows it is linked to directly).
+    Without ``count_links`` that last column is left out, and large groups cost far less.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. A null or blank text has none, and is linked to nothing. Repeated rows
@@ -80,8 +88,8 @@ def jaccard_join(
     Other columns are ignored. Shingles and sets are compared by 64-bit hashes. ``block_entries``
     bounds a task's memory and does not change the result.
     """
-    rows = _linked_rows(docs, shingle_words, threshold, block_entries)
-    return rows.select("doc_id", "n_shingles", "component_id", "n_links")
+    rows = _linked_rows(docs, shingle_words, threshold, count_links, block_entries)
+    return rows.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -91,7 +99,7 @@ def drop_near_duplicates(
 
     Rows without words all stay.
     """
-    rows = _linked_rows(docs, shingle_words, threshold, incidence.BLOCK_ENTRIES)
+    rows = _linked_rows(docs, shingle_words, threshold, False, incidence.BLOCK_ENTRIES)
     has_least_id = F.col("doc_id").eqNullSafe(F.col("component_id"))
     linked = materialize(
         summarize(
@@ -117,7 +125,10 @@ def drop_near_duplicates(
     return kept.union(repeats.dropDuplicates([key]).drop(key))
 
 
-def _linked_rows(docs: DataFrame, width: int, threshold: float, block_entries: int) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, width: int, threshold: float, count_links: bool, block_entries: int
+) -> DataFrame:
+    """Each row with its component. Unless links are counted, ``n_links`` is only 0 or above 0."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     ship_library(docs.sparkSession)
@@ -135,9 +146,14 @@ def _linked_rows(docs: DataFrame, width: int, threshold: float, block_entries: i
         )
     )
     cells = materialize(_leading_cells(docs, sets, width, bound, frequent))
-    members = materialize(_row_blocks(cells, block_entries))
-    links = materialize(_multiply_blocks(docs, members, width, bound))
-    roots = component_roots(links.select("set_key", "root")).toDF("set_key", "root")
+    members = materialize(_in_shared_cells(cells, block_entries))
+    links = _multiply_blocks(docs, _first_tiles(members, count_links), width, bound)
+    roots = _roots(links)
+    crowded = members.where(F.col("blocks") > _FEW_BLOCKS)
+    if not count_links and crowded.count():
+        remaining = _remaining_tiles(crowded, roots, block_entries)
+        more_links = _multiply_blocks(docs, remaining, width, bound)
+        links, roots = links.union(more_links), _roots(stack([roots, more_links]))
 
     linked_sets = materialize(
         sets.join(roots, "set_key", "left")
@@ -239,19 +255,54 @@ def _leading_cells(
     )
 
 
-def _row_blocks(cells: DataFrame, block_entries: int) -> DataFrame:
-    """The sets that have company in some cells, each with its ``places``: a block in each."""
+def _blocks_needed(block_entries: int) -> Column:
+    """Aggregate: how many row blocks some sets need, so that neither entries nor rows overflow."""
     load = F.sum(F.greatest("n_shingles", F.lit(block_entries // _MAX_BLOCK_ROWS)))
-    blocks = F.least(F.ceil(load / block_entries), F.count("*"))
-    sizes = summarize(cells, "cell", sets=F.count("*"), blocks=blocks).where("sets > 1")
-    members = lookup_join(cells, materialize(sizes), "cell", "inner")
-    place = F.struct("cell", "blocks", F.pmod("set_key", "blocks").alias("block"))
-    places = F.sort_array(F.collect_list(place))
-    return summarize(members, ["set_key", "row_key", "copies"], places=places)
+    return F.least(F.ceil(load / block_entries), F.count("*"))
+
+
+def _in_shared_cells(cells: DataFrame, block_entries: int) -> DataFrame:
+    """The members of the cells that have several, with their cell's number of ``blocks``."""
+    sizes = summarize(cells, "cell", sets=F.count("*"), blocks=_blocks_needed(block_entries))
+    return lookup_join(cells, materialize(sizes.where("sets > 1").drop("sets")), "cell", "inner")
 
 
-def _multiply_blocks(docs: DataFrame, members: DataFrame, width: int, bound: Fraction) -> DataFrame:
-    """Send each row block to the tiles of its cell's product, and link the sets in each tile."""
+def _first_tiles(members: DataFrame, all_tiles: bool) -> DataFrame:
+    """Give each member a ``block`` and its ``partners``: all, or its neighbours in a tree."""
+    block, last = F.pmod("set_key", "blocks"), F.col("blocks") - 1
+    in_tree = F.array_distinct(F.array(block, F.shiftright(block, 1), 2 * block, 2 * block + 1))
+    complete = F.lit(all_tiles) | (F.col("blocks") <= _FEW_BLOCKS)
+    partners = F.when(complete, F.sequence(F.lit(0), last)).otherwise(
+        F.filter(in_tree, lambda partner: partner <= last)
+    )
+    return members.withColumns({"block": block, "partners": partners})
+
+
+def _remaining_tiles(members: DataFrame, roots: DataFrame, block_entries: int) -> DataFrame:
+    """Blocks and partners for every pair of a cell, except those within its largest component.
+
+    The *loose* sets outside that component take the first blocks, which are partners of all.
+    """
+    rooted = members.join(roots, "set_key", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "set_key")))
+    sizes = rooted.groupBy("cell", "root").count()
+    largest = materialize(summarize(sizes, "cell", main=F.max(F.struct("count", "root"))["root"]))
+    marked, is_loose = lookup_join(rooted, largest, "cell"), F.col("root") != F.col("main")
+    loose = summarize(marked.where(is_loose), "cell", loose_blocks=_blocks_needed(block_entries))
+
+    first, others = F.col("loose_blocks"), F.col("blocks")
+    block = F.when(is_loose, F.pmod("set_key", first)).otherwise(first + F.pmod("set_key", others))
+    partners = F.sequence(F.lit(0), F.when(is_loose, first + others).otherwise(first) - 1)
+    unsettled = lookup_join(marked, materialize(loose), "cell", "inner", keys_from=rooted)
+    return unsettled.withColumns({"block": block, "partners": partners})
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return component_roots(links.select("set_key", "root")).toDF("set_key", "root")
+
+
+def _multiply_blocks(docs: DataFrame, placed: DataFrame, width: int, bound: Fraction) -> DataFrame:
+    """Send each row block to a tile for each of its partners, and store the tiles' links."""
 
     def matrix_rows(texts: list[str]) -> dict:
         sets = incidence.shingle_sets(texts, width)
@@ -260,13 +311,15 @@ def _multiply_blocks(docs: DataFrame, members: DataFrame, width: int, bound: Fra
     def link(tile: pa.Table) -> pa.Table:
         return incidence.link_tile(tile, bound)
 
+    places = F.sort_array(F.collect_list(F.struct("cell", "block", "partners")))
+    members = materialize(summarize(placed, ["set_key", "row_key", "copies"], places=places))
     shingled = text_udf(docs.sparkSession, matrix_rows, "set_key long, shingles array<long>")
     texts = join_to_corpus(docs, row_key(), members.select("row_key"), "left_semi")
     rows = texts.select(shingled("text").alias("set")).select("set.*").dropDuplicates(["set_key"])
     tiles = (
         members.join(rows, "set_key")
         .select("*", F.posexplode("places").alias("earlier", "place"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)))
+        .withColumn("partner", F.explode("place.partners"))
         .select(
             "set_key",
             "copies",
@@ -278,6 +331,5 @@ def _multiply_blocks(docs: DataFrame, members: DataFrame, width: int, bound: Fra
             F.greatest("place.block", "partner").alias("right_block"),
         )
     )
-    return tiles.groupBy("cell", "left_block", "right_block").applyInArrow(
-        link, "set_key long, root long, links long"
-    )
+    by_tile = tiles.groupBy("cell", "left_block", "right_block")
+    return materialize(by_tile.applyInArrow(link, "set_key long, root long, links long"))

@@ -127,7 +127,12 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def similar_documents(
-    spark: SparkSession, input_dir: str, shingle_words: int = 4, threshold: float = 0.85
+    spark: SparkSession,
+    input_dir: str,
+    shingle_words: int = 4,
+    threshold: float = 0.85,
+    count_links: bool = False,
 ) -> DataFrame:
-    """The group of near copies that each document belongs to, and its number of links."""
-    return jaccard_join(read_table(spark, input_dir, "documents"), shingle_words, threshold)
+    """The group of near copies that each document belongs to, and on request its links' number."""
+    docs = read_table(spark, input_dir, "documents")
+    return jaccard_join(docs, shingle_words, threshold, count_links)

@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendloom.llm import documents, incidence
+from lendloom.llm import documents, incidence, jaccard
 from lendloom.llm.components import component_roots
 from lendloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from lendloom.llm.ragged import Ragged
+from lendloom.operators import skew
 from lendloom.operators.reshape import small_frame
+from lendloom.session import session_settings
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, prose, substituted
 from tests.support import assert_rows
@@ -38,10 +40,32 @@ def related_rows() -> list[tuple]:
 )
 def test_the_join_finds_every_link_and_no_other(spark, width, threshold, block_entries):
     rows = related_rows()
-    joined = jaccard_join(corpus(spark, rows), width, float(threshold), block_entries)
+    joined = jaccard_join(corpus(spark, rows), width, float(threshold), True, block_entries)
     assert_rows(joined, brute_force.jaccard_join(rows, width, threshold))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows = related_rows()
+    joined = jaccard_join(corpus(spark, rows), 4, 0.85, count_links=False, block_entries=300)
+    assert_rows(joined, [row[:3] for row in brute_force.jaccard_join(rows, 4, "0.85")])
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    multiply, rows_sent = jaccard._multiply_blocks, []
+
+    def count_and_multiply(docs, placed, *settings):
+        rows_sent.append(placed.selectExpr("explode(partners)").count())
+        return multiply(docs, placed, *settings)
+
+    monkeypatch.setattr(jaccard, "_multiply_blocks", count_and_multiply)
+    monkeypatch.setattr(skew, "HOT_ROWS", 500)
+    docs = corpus(spark, [(i, f"{prose(1, 60)} copy{i}") for i in range(3000)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = jaccard_join(docs, count_links=False, block_entries=3000)
+        assert_rows(joined, [(i, 57, 0) for i in range(3000)])
+    assert sum(rows_sent) < 4 * 3000
+
+
 def test_one_row_of_each_group_stays_also_without_broadcasts(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", 0)
     text = prose(1, 100)
