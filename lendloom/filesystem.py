@@ -103,3 +103,10 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+
+
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` early. Any other location is left alone."""
+    filesystem, path = _open(spark, location)
+    if filesystem.cancelDeleteOnExit(path):
+        filesystem.delete(path, True)

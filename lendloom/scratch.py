@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom import filesystem
 
+# The scratch folders made in the innermost open scope.
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,12 +26,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until this Spark application ends."""
+    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/lendloom-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
+    _scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside when it ends. Frames on them end with it."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its tables: the given folder, or a scratch folder for a one-off run."""
     return output_dir or scratch_folder(spark)
@@ -40,3 +60,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a step, and free the scratch space that building it took."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        frame = build()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

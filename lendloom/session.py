@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,10 +56,13 @@ def map_concurrently(
     """Apply a Spark action to each item at the same time, and return the results in order.
 
     The actions share the cluster, so one job's last slow tasks overlap with another's first.
-    They keep the caller's job group and scheduler pool.
+    They keep the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

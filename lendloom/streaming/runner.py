@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lendloom import filesystem
 from lendloom.operators.grouping import Keys
-from lendloom.scratch import materialize, output_folder
+from lendloom.scratch import materialize, output_folder, scratch_scope
 from lendloom.sources.schemas import Source
 from lendloom.sources.store import KeyedTable, Table
 from lendloom.sources.tables import holds_parquet, locate, parquet_options, read_source
@@ -84,10 +84,19 @@ class StreamJob:
         reader = self.reader(filesystem.count_matches(self.spark, files))
         return reader.schema(rows.schema).parquet(files)
 
-    def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
-        """Hand each batch to ``write``, with a label that is the same if the batch is repeated."""
-        writer = stream.writeStream.foreachBatch(lambda rows, number: write(rows, f"batch{number}"))
-        self._run(writer)
+    def for_each_batch(
+        self, stream: DataFrame, write: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> None:
+        """Hand each batch to ``write``, with a label that is the same if the batch is repeated.
+
+        A batch's scratch space is freed as soon as it is written.
+        """
+
+        def handle(rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                write(rows, f"batch{number}")
+
+        self._run(stream.writeStream.foreachBatch(handle).outputMode(mode))
 
     def append_batches(self, stream: DataFrame, transform: Transform) -> DataFrame:
         """Append each transformed batch to the result table exactly once, and return the table."""
@@ -104,8 +113,7 @@ class StreamJob:
         table has grown. A repeated batch writes the same values again, which is harmless.
         """
         table = KeyedTable(self.spark, self.folder, self.name, keys)
-        writer = changes.writeStream.foreachBatch(lambda batch, _: table.upsert(transform(batch)))
-        self._run(writer.outputMode("update"))
+        self.for_each_batch(changes, lambda batch, _: table.upsert(transform(batch)), "update")
         return self.result(table, changes, transform)
 
     def result(self, table: Table, stream: DataFrame, transform: Transform) -> DataFrame:

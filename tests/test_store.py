@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendloom.operators.reshape import small_frame
-from lendloom.scratch import shared_folder
+from lendloom.scratch import materialize, materialize_step, shared_folder
+from lendloom.session import run_concurrently
 from lendloom.sources import store
 from lendloom.sources.store import KeyedTable, SnapshotTable, Table, publish
 from lendloom.sources.tables import read_table
@@ -116,3 +117,16 @@ def test_a_published_table_records_its_size_and_names_its_current_folder(spark,
     record = Table(spark, out, "t").commits()[-1].record(spark)
     assert (record["rows"], record["columns"]) == (2, 2)
     assert_rows(spark.read.parquet(store.current_path(spark, out, "t")), pairs)
+
+
+def test_a_step_frees_only_the_scratch_space_that_it_made(spark, rows):
+    earlier, working_files = materialize(rows((1, "a"))), []
+
+    def step():
+        (working,) = run_concurrently(spark, lambda: materialize(rows((2, "b"))))
+        working_files.extend(working.inputFiles())
+        return earlier.union(working)
+
+    assert_rows(materialize_step(spark, step), [(1, "a"), (2, "b")])
+    assert_rows(earlier, [(1, "a")])
+    assert working_files and not any(Path(x.removeprefix("file:")).exists() for x in working_files)
