@@ -4,6 +4,8 @@ Each stage takes the documents that the stage before it kept, and the input fold
 table it needs. All but the last return the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendloom.llm.decontamination import drop_contaminated
@@ -12,7 +14,7 @@ from lendloom.llm.jobs import SOURCE_WEIGHTS, word_tokenizer
 from lendloom.llm.language import keep_languages, learn_languages
 from lendloom.llm.mixing import plan_mix, weights_in_turn
 from lendloom.llm.token_files import index_token_files, write_token_files
-from lendloom.scratch import materialize, output_folder
+from lendloom.scratch import materialize, materialize_step, output_folder
 from lendloom.sources.tables import read_table
 
 
@@ -62,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return materialize(pack(spark, docs, sf_dir, output_dir))
