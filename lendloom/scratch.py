@@ -25,10 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
+def application_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until this Spark application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/lendloom-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until its ``scratch_scope`` or the application ends."""
+    folder = application_folder(spark)
     _scope.get([]).append(folder)
     return folder
 
