@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 import lendloom
 from lendloom import filesystem
-from lendloom.scratch import scratch_folder
+from lendloom.scratch import application_folder
 
 # The working arrays of so many bytes of text stay in a processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -48,7 +48,7 @@ def _ship(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as contents:
         for module in package.rglob("*.py"):
             contents.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    location = f"{scratch_folder(spark)}/lendloom-{uuid.uuid4().hex}.zip"
+    location = f"{application_folder(spark)}/lendloom-{uuid.uuid4().hex}.zip"
     filesystem.write_bytes(spark, location, archive.getvalue())
     spark.sparkContext.addPyFile(filesystem.uri(spark, location))
 
