@@ -16,7 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ SEQUENCES_PER_BATCH = 512
 SHARD_TABLE = "shards"
 
 _ENCODED_BYTES_AT_ONCE = 4 << 20
+_INDEX_ROWS_AT_ONCE = 10_000
 _SHARD = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENT = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
 
@@ -205,13 +206,17 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     root, shards = filesystem.uri(spark, folder), Table(spark, folder, SHARD_TABLE).read()
 
-    def read_shards(batches: Batches) -> Batches:
+    def index_rows(batches: Batches) -> Iterator[tuple]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            start, rows = shard["first_token"], []
+            start = shard["first_token"]
             for doc_id, ids in TokenShard(f"{root}/{shard['file']}").documents():
-                rows.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4"))))
+                yield doc_id, start, len(ids), zlib.crc32(ids.astype("<u4"))
                 start += len(ids)
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=_DOCUMENT)
+
+    def read_shards(batches: Batches) -> Batches:
+        rows = index_rows(batches)
+        while some := list(islice(rows, _INDEX_ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=_DOCUMENT)
 
     return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(
         read_shards, ", ".join(f"{name} long" for name in _DOCUMENT.names)
