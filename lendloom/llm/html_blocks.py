@@ -31,6 +31,9 @@ IMPLIED_ENDS = {
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Classes such as "has-comments" and "tag-cookies" do not say what their element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+
 
 class Element(NamedTuple):
     """An element, with the words of its class, id and role. The root is its own parent."""
@@ -77,7 +80,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._line_break()
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS and not self._in_unseen():
             self.end_block()
             while (holder := self._holder()) == "p" or holder in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(holder)
@@ -87,7 +90,7 @@ class _BlockReader(HTMLParser):
             self._push(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS and not self._in_unseen():
             self.end_block()
         while self._open_counts[tag]:
             # A stray end of an inline element does not close the blocks inside it.
@@ -123,6 +126,9 @@ class _BlockReader(HTMLParser):
         self._pieces.append(" ")
         self._after_break = True
 
+    def _in_unseen(self) -> bool:
+        return self._open[-1].hidden and any(self._open_counts[tag] for tag in UNSEEN_TAGS)
+
     def _holder(self) -> str:
         return self.page.elements[self._open[-1].element].tag
 
@@ -132,7 +138,7 @@ class _BlockReader(HTMLParser):
         hidden |= "style" in attrs and bool(_HIDING_STYLE.search(attrs["style"]))
         if tag in BLOCK_TAGS:
             labels = " ".join(attrs.get(name, "") for name in ("class", "id", "role", "itemprop"))
-            names = frozenset(part.lower() for part in _NAME_PART.findall(labels))
+            names = frozenset(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", labels))))
             elements = self.page.elements
             elements.append(Element(tag, names, element, elements[element].depth + 1))
             element = len(elements) - 1

@@ -100,12 +100,14 @@ def _inherited(page: Page, marks: list[bool]) -> list[bool]:
 
 
 def _boilerplate(page: Page, prose: list[float]) -> list[bool]:
-    """The elements in boilerplate. Its marks do not count on a wrapper around the page's content,
-    nor on the header in which an article has its headline."""
+    """Whether each element lies in boilerplate.
+
+    Marks do not count on a wrapper around the page's content, nor on an article's own headings.
+    """
     totals = _subtree_sums(page, prose)
     mains = _subtree_sums(page, [element.tag == "main" for element in page.elements])
     headlines = _subtree_sums(page, [element.tag == "h1" for element in page.elements])
-    in_content = _inherited(page, [element.tag in CONTENT_TAGS for element in page.elements])
+    announced = _announced(page)
 
     def is_marked(index: int, element: Element) -> bool:
         marks = element.names & BOILERPLATE_NAMES | {element.tag} & BOILERPLATE_TAGS
@@ -114,7 +116,8 @@ def _boilerplate(page: Page, prose: list[float]) -> list[bool]:
         share = totals[index] / max(totals[0], 1)
         if headlines[index] and (share > 0.5 or element.tag in CONTENT_TAGS):
             return False
-        if headlines[index] and in_content[index] and marks == {"header"}:
+        is_heading = headlines[index] or element.tag in TEXT_TAGS
+        if is_heading and announced[index] is not None and marks == {"header"}:
             return False
         return not (element.tag == "form" and share > 0.9)
 

@@ -33,6 +33,9 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td>Contact us</table>",
     "page_in_a_form": f'<form><div class="menu">Start</div><div>{ARTICLE}</div></form>',
     "own_header": f"<article><header>{ARTICLE.replace('</h1>', '</h1></header>')}</article>",
+    "misleading_names": f"""<div class="post has-comments tag-cookies">
+        <div class="entry-header">{ARTICLE.replace("</h1>", "</h1></div>")}</div>""",
+    "fallback_in_a_sentence": ARTICLE.replace(" rose", "<noscript><p>x</p></noscript> rose"),
     "unmarked_comments": f"<div>{ARTICLE}</div><div><h3>9 comments</h3>{OPINION * 9}</div>",
     "meaningless_names": f"""<main><div class="c1">{ARTICLE}</div>
         <div class="c2"><div>{OPINION}</div><div>{OPINION}</div></div></main>
