@@ -26,12 +26,16 @@ MESSAGE_OVERHEAD = 100
 
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
 _ATTRIBUTION = (
-    r"(?m)^.{0,200} (?:wrote|writes|schrieb|a écrit|escribió)(?: .{0,100})?: *\r?\n(?=\s*>)"
+    r"\n(?=.*+(?<=: {0,9})\r?\n\s*>)"
+    r".{0,200} (?:wrote|writes|schrieb|a écrit|escribió)(?: .{0,100})?: *\r?(?=\n)"
 )
 _QUOTE_MARKS = r"^[ \t]*>[> \t]*"
 _BEFORE_CODE_FENCE = r"\r?\n(?=```)"
+_NOT_IN_WORDS = r"[^a-z\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\n"
 
+_IDENTITY = ["thread", "message"]
+
 
 def _lines(text: Column) -> Column:
     """The ``level`` and ``text`` of each line. Nothing inside a code fence is a quote."""
@@ -41,7 +45,7 @@ def _lines(text: Column) -> Column:
         level = F.length(F.translate(marks, " \t", ""))
         return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("text"))
 
-    padded = F.concat(F.lit("\n"), F.regexp_replace(text, _ATTRIBUTION, ""))
+    padded = F.regexp_replace(F.concat(F.lit("\n"), text), _ATTRIBUTION, "")
     return F.flatten(
         F.transform(
             F.split(padded, _BEFORE_CODE_FENCE),
@@ -59,12 +63,12 @@ def _passages(lines: Column) -> Column:
     """The ``level``, ``hash`` and ``length`` of the distinct lines and sentences of each level."""
 
     def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
+        return F.lower(F.regexp_replace(passage, _NOT_IN_WORDS, ""))
 
     def of_level(level: Column) -> Column:
         own = F.transform(lines, lambda x: F.when(x["level"] == level, x["text"]).otherwise(""))
         sentences = F.split(F.array_join(own, "\n"), _SENTENCE_BREAK)
-        distinct = F.array_distinct(F.transform(F.concat(own, sentences), normalised))
+        distinct = F.array_distinct(F.transform(F.array_union(own, sentences), normalised))
         return F.transform(
             F.array_remove(distinct, ""),
             lambda passage: F.struct(
@@ -77,6 +81,19 @@ def _passages(lines: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
 
 
+def _parsed(lines: Column) -> Column:
+    """A message's own ``text``, the hashes of its ``written`` passages, and the ``quoted``."""
+
+    def split(passages: Column) -> Column:
+        return F.struct(
+            _own_text(lines).alias("text"),
+            F.filter(passages, lambda passage: passage["level"] == 0)["hash"].alias("written"),
+            F.filter(passages, lambda passage: passage["level"] > 0).alias("quoted"),
+        )
+
+    return let(_passages(lines), split)
+
+
 def link_replies(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Find what each message (``conv_id``, ``turn``, ``role``, ``text``) answers.
 
@@ -89,55 +106,71 @@ def link_replies(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     columns = ["conv_id", "turn", "role", "text"]
-    keyed = messages.select("conv_id", "turn", "role", whole_text().alias("text")).withColumns(
-        {
-            "thread": F.xxhash64("conv_id", F.isnull("conv_id")),
-            "message": F.xxhash64(*columns, *map(F.isnull, columns)),
-        }
+    whole = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
+    parsed = materialize(
+        whole.select(
+            "conv_id",
+            "turn",
+            "role",
+            F.xxhash64("conv_id", F.isnull("conv_id")).alias("thread"),
+            F.xxhash64(*columns, *map(F.isnull, columns)).alias("message"),
+            F.inline(F.array(let(_lines(F.col("text")), _parsed))),
+        )
     )
-    sizes = keyed.select(
-        "thread",
-        "message",
+    places = materialize(_places(parsed, part_chars))
+    links = places.join(_quoted_parents(parsed, places), ["thread", "number"], "left")
+    previous = F.nullif(F.col("number") - 1, F.lit(0))
+    return (
+        parsed.dropDuplicates(_IDENTITY)
+        .join(links, _IDENTITY)
+        .select(
+            *columns,
+            "number",
+            F.coalesce("parent", previous).alias("reply_to"),
+            F.isnotnull("parent").alias("quotes_parent"),
+            "part",
+        )
+    )
+
+
+def _places(parsed: DataFrame, part_chars: int) -> DataFrame:
+    """The ``number`` and ``part`` of each distinct message, found without gathering its thread."""
+    sizes = parsed.select(
+        *_IDENTITY,
         "turn",
         F.isnull("turn").alias("undated"),
         F.lit(1).alias("messages"),
         (F.length("text") + MESSAGE_OVERHEAD).alias("room"),
     ).distinct()
     order, totals = ["undated", "turn", "message"], {"messages": "sum", "room": "sum"}
-    places = running_totals(sizes, "thread", order, totals).select(
-        "thread",
-        "message",
+    return running_totals(sizes, "thread", order, totals).select(
+        *_IDENTITY,
         F.col("running_messages").alias("number"),
         F.floor((F.col("running_room") - F.col("room")) / part_chars).alias("part"),
     )
-    identity = ["thread", "message"]
-    numbered = materialize(keyed.dropDuplicates(identity).join(places, identity).drop("message"))
-
-    previous = F.nullif(F.col("number") - 1, F.lit(0))
-    return numbered.join(_quoted_parents(numbered), ["thread", "number"], "left").select(
-        "conv_id",
-        "turn",
-        "role",
-        _own_text(_lines(F.col("text"))).alias("text"),
-        "number",
-        F.coalesce("parent", previous).alias("reply_to"),
-        F.isnotnull("parent").alias("quotes_parent"),
-        "part",
-    )
 
 
-def _quoted_parents(numbered: DataFrame) -> DataFrame:
-    """The ``parent`` of each message that quotes an earlier one. A passage has one origin, so a
-    line that everybody repeats adds one row for each quote of it."""
+def _quoted_parents(parsed: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``parent`` of each message that quotes an earlier one.
 
-    def passages(rows: DataFrame) -> DataFrame:
-        return rows.select("thread", "number", F.inline(let(_lines(F.col("text")), _passages)))
+    A passage has one origin, so a line that everybody repeats adds one row for each quote of it.
+    """
 
-    written = passages(numbered).where("level = 0")
-    origins = summarize(written, ["thread", "hash"], origin=F.min("number"))
-    quotes = materialize(passages(numbered.where(F.col("text").contains(">"))).where("level > 0"))
-    traced = lookup_join(quotes, origins, ["thread", "hash"], "inner").where("origin < number")
-    votes = summarize(traced, ["thread", "number", "level", "origin"], length=F.sum("length"))
+    def passages(column: str) -> DataFrame:
+        rows = parsed.select(*_IDENTITY, column).where(F.size(column) > 0)
+        numbered = rows.dropDuplicates(_IDENTITY).join(places, _IDENTITY)
+        return numbered.select("thread", "number", F.explode(column).alias("passage"))
+
+    key = ["thread", "hash"]
+    written = passages("written").withColumnRenamed("passage", "hash")
+    origins = summarize(written, key, origin=F.min("number"))
+    quotes = passages("quoted").select("thread", "number", "passage.*")
+    traced = lookup_join(quotes, origins, key, "inner", parsed.select("thread", F.inline("quoted")))
+    votes = summarize(
+        traced.where("origin < number"),
+        ["thread", "number", "level", "origin"],
+        length=F.sum("length"),
+    )
     best = F.max(F.struct(-F.col("level"), "length", "origin"))
     return summarize(votes, ["thread", "number"], parent=best["origin"])
 
