@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendloom.llm.documents import let, whole_text
+from lendloom.llm.documents import join_to_corpus, let, whole_text
 from lendloom.llm.tasks import ship_library
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.running import running_totals
-from lendloom.scratch import materialize
+from lendloom.scratch import materialize, materialize_step
 
 PART_CHARS = 1_000_000
 
@@ -35,6 +35,8 @@ _NOT_IN_WORDS = r"[^a-z\p{L}\p{N}]+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\n"
 
 _IDENTITY = ["thread", "message"]
+_PART = ["thread", "part"]
+_TURN_ORDER = ["undated", "turn", "message"]
 
 
 def _lines(text: Column) -> Column:
@@ -105,6 +107,14 @@ def link_replies(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame
     once, equal turns get a fixed order, null turns come last, a null text is empty, and messages
     without a ``conv_id`` form one conversation. Other columns are ignored.
     """
+    return _linked_parts(messages, part_chars).select("conv_id", F.inline("by_turn"), "part")
+
+
+def _linked_parts(messages: DataFrame, part_chars: int) -> DataFrame:
+    """A row per ``part`` of a conversation, with its linked messages in the array ``by_turn``.
+
+    Links are found from hashes and numbers alone. The texts move once, straight to their part.
+    """
     columns = ["conv_id", "turn", "role", "text"]
     whole = messages.select("conv_id", "turn", "role", whole_text().alias("text"))
     parsed = materialize(
@@ -112,38 +122,52 @@ def link_replies(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFrame
             "conv_id",
             "turn",
             "role",
+            F.isnull("turn").alias("undated"),
             F.xxhash64("conv_id", F.isnull("conv_id")).alias("thread"),
             F.xxhash64(*columns, *map(F.isnull, columns)).alias("message"),
             F.inline(F.array(let(_lines(F.col("text")), _parsed))),
         )
     )
-    places = materialize(_places(parsed, part_chars))
-    links = places.join(_quoted_parents(parsed, places), ["thread", "number"], "left")
-    previous = F.nullif(F.col("number") - 1, F.lit(0))
-    return (
-        parsed.dropDuplicates(_IDENTITY)
-        .join(links, _IDENTITY)
-        .select(
-            *columns,
-            "number",
-            F.coalesce("parent", previous).alias("reply_to"),
-            F.isnotnull("parent").alias("quotes_parent"),
-            "part",
-        )
+    places = materialize_step(messages.sparkSession, lambda: _places(parsed, part_chars))
+    links = summarize(
+        places.join(_quoted_parents(parsed, places), ["thread", "number"], "left"),
+        _PART,
+        links=F.sort_array(F.collect_list(F.struct("number", "parent"))),
     )
 
+    def linked(message: Column, link: Column) -> Column:
+        previous = F.when(link["number"] > 1, link["number"] - 1)
+        return F.struct(
+            *(message[name].alias(name) for name in ("turn", "role", "text")),
+            link["number"].alias("number"),
+            F.coalesce(link["parent"], previous).alias("reply_to"),
+            F.isnotnull(link["parent"]).alias("quotes_parent"),
+        )
+
+    parts = _texts_by_part(parsed, places).join(links, _PART)
+    return parts.select("conv_id", "part", F.zip_with("texts", "links", linked).alias("by_turn"))
+
+
+def _texts_by_part(parsed: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct messages of each part by turn. Only those beyond a first part are looked up."""
+    identity = F.struct(*_IDENTITY)
+    later = places.where("part > 0").select(identity.alias("identity"), "part")
+    placed = join_to_corpus(parsed, identity, later, "left").fillna({"part": 0})
+    texts = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
+    return summarize(placed, _PART, conv_id=F.any_value("conv_id"), texts=texts)
+
 
 def _places(parsed: DataFrame, part_chars: int) -> DataFrame:
     """The ``number`` and ``part`` of each distinct message, found without gathering its thread."""
     sizes = parsed.select(
         *_IDENTITY,
         "turn",
-        F.isnull("turn").alias("undated"),
+        "undated",
         F.lit(1).alias("messages"),
         (F.length("text") + MESSAGE_OVERHEAD).alias("room"),
     ).distinct()
-    order, totals = ["undated", "turn", "message"], {"messages": "sum", "room": "sum"}
-    return running_totals(sizes, "thread", order, totals).select(
+    totals = {"messages": "sum", "room": "sum"}
+    return running_totals(sizes, "thread", _TURN_ORDER, totals).select(
         *_IDENTITY,
         F.col("running_messages").alias("number"),
         F.floor((F.col("running_room") - F.col("room")) / part_chars).alias("part"),
@@ -205,19 +229,14 @@ def format_threads(messages: DataFrame, part_chars: int = PART_CHARS) -> DataFra
         role = F.coalesce(message["role"], F.lit("unknown"))
         return F.concat(F.lit("<|"), role, F.lit("|>\n"), message["text"])
 
-    message = F.struct("number", "turn", "role", "text", "reply_to", "quotes_parent")
-    parts = summarize(
-        link_replies(messages, part_chars),
-        ["conv_id", "part"],
-        n_messages=F.count("*"),
-        n_quote_links=F.count_if("quotes_parent"),
-        first=F.min("number"),
-        by_turn=F.sort_array(F.collect_list(message)),
-    )
-    parents = F.transform("by_turn", lambda x: F.coalesce(x["reply_to"], F.lit(0)) - F.col("first"))
-    return (
-        parts.withColumn("order", reply_order(parents))
-        .withColumn("messages", F.transform("order", lambda place: F.col("by_turn")[place]))
-        .withColumn("text", F.array_join(F.transform("messages", rendered), "\n"))
-        .drop("first", "by_turn", "order")
-    )
+    by_turn = F.col("by_turn")
+    first = by_turn[0]["number"]
+    parents = F.transform(by_turn, lambda x: F.coalesce(x["reply_to"], F.lit(0)) - first)
+    parts = _linked_parts(messages, part_chars).withColumn("order", reply_order(parents))
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size(by_turn).cast("long").alias("n_messages"),
+        F.size(F.filter(by_turn, lambda x: x["quotes_parent"])).cast("long").alias("n_quote_links"),
+        F.transform("order", lambda place: by_turn[place]).alias("messages"),
+    ).withColumn("text", F.array_join(F.transform("messages", rendered), "\n"))

@@ -1,5 +1,8 @@
 """Threading by quotes. All chat turns here are made up for the test."""
 
+import pytest
+
+from lendloom.llm import documents
 from lendloom.llm.quotations import format_threads, link_replies
 from lendloom.operators.reshape import small_frame
 from tests.llm.corpora import prose, with_clashes
@@ -48,6 +51,19 @@ def test_a_long_conversation_comes_in_parts_that_keep_all_links(spark, as_if_lar
     assert links == [(0, None), *((turn, turn // 2 + 1) for turn in range(1, 300))]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["joined", "broadcast"])
+def test_texts_stay_with_their_links_in_repeated_and_scattered_rows(
+    spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [(1, turn, "user", f"> line {turn // 3}\nline {turn}") for turn in range(40)]
+    linked = link_replies(messages(spark, rows * 3).repartition(5), part_chars=1000)
+    assert_rows(
+        linked.select("number", "reply_to", "text"),
+        [(turn + 1, turn // 3 + 1 if turn else None, f"line {turn}") for turn in range(40)],
+    )
+
+
 def test_odd_messages(spark):
     long_text = "\n".join(prose(line, 10) for line in range(10_000))
     rows = [
