@@ -6,6 +6,7 @@ each lacks, and ``<name>_quarantine`` with the unreadable lines and the reason.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from lendloom.features.installments import build_installments_features
 from lendloom.features.matrix import build_feature_matrix, matrix_rows
 from lendloom.operators.columns import where_present
 from lendloom.operators.grouping import first_per_group
+from lendloom.operators.reshape import stack
 from lendloom.scratch import materialize, output_folder
 from lendloom.session import map_concurrently, run_concurrently
 from lendloom.sources import deliveries
@@ -30,22 +32,24 @@ from lendloom.sources.tables import read_deliveries
 
 
 class Delivery:
-    """The delivered files of some sources, with their headers checked once."""
+    """The delivered files of some sources, with each header checked and each line parsed once."""
 
     def __init__(self, spark: SparkSession, input_dir: str, sources: Sequence[Source]):
         self.spark = spark
-        self.lines = deliveries.files_of(read_deliveries(spark, input_dir), *sources)
-        self.files = materialize(deliveries.check_files(self.lines, sources))
+        lines = deliveries.files_of(read_deliveries(spark, input_dir), *sources)
+        self.files = materialize(deliveries.check_files(lines, sources))
+        parse = partial(deliveries.parse_lines, lines, self.files)
+        self.parsed = dict(zip(sources, map_concurrently(spark, parse, sources)))
 
     def rows(self, source: Source) -> DataFrame:
         """The typed required columns of a source's readable lines."""
-        return deliveries.typed_rows(self.lines, self.files, source)
+        return self.parsed[source].rows
 
     def publish(self, result: DataFrame, output_dir: str | None, name: str) -> DataFrame:
         """Store a result together with the files and lines that were set aside."""
         folder = output_folder(self.spark, output_dir)
         rejected = deliveries.rejected_files(self.files)
-        quarantined = deliveries.quarantined_lines(self.lines, self.files)
+        quarantined = stack(parsed.quarantined for parsed in self.parsed.values())
         stored, _, _ = run_concurrently(
             self.spark,
             lambda: publish(result, folder, name),
@@ -83,13 +87,8 @@ def csv_feature_matrix(
 ) -> DataFrame:
     """Store the client matrix from CSV files of all six sources; return one row per feature."""
     delivery = Delivery(spark, input_dir, SOURCES)
-
-    def load(source: Source) -> DataFrame:
-        rows = delivery.rows(source)
-        if source is APPLICATION:
-            rows = first_applications(rows)
-        return materialize(rows.select(*source.required))
-
-    tables = dict(zip(SOURCES, map_concurrently(spark, load, SOURCES)))
+    tables = {source: delivery.rows(source) for source in SOURCES}
+    applications = first_applications(tables[APPLICATION])
+    tables[APPLICATION] = materialize(applications.select(*APPLICATION.required))
     matrix = build_feature_matrix(tables)
     return matrix_rows(delivery.publish(matrix, output_dir, "csv_feature_matrix"))

@@ -9,6 +9,7 @@ Lines are never grouped by file, so one huge file is parsed by as many tasks as
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,19 +109,33 @@ def accepted_records(lines: DataFrame, files: DataFrame, **layout: Column) -> Da
     return good_lines.select(*LINE_KEY, *layout, csv_text.split_fields("line_text").alias("fields"))
 
 
-def typed_rows(
+class ParsedLines(NamedTuple):
+    """A source's readable lines as typed rows, and its other lines with their reasons."""
+
+    rows: DataFrame
+    quarantined: DataFrame
+
+
+def parse_lines(
     lines: DataFrame, files: DataFrame, source: Source, columns: Sequence[str] = ()
-) -> DataFrame:
-    """One row per readable line of a source, with its file name, line number and typed columns.
+) -> ParsedLines:
+    """Check and type each line of a source once, into scratch space. Only bad lines stay text.
 
-    Null tokens, absent fields, absent optional columns and unreadable numbers all become null.
+    A row has its file name, line number and typed columns. Null tokens, absent fields, absent
+    optional columns and unreadable numbers all become null.
     """
     types = source.types(*columns)
     indexes = {name: csv_text.column_index("header", name.upper()) for name in types}
     text_columns = [name for name, data_type in types.items() if data_type == "string"]
+    readable, verdict = F.isnull("reason"), [*LINE_KEY, "reason", "line_text"]
     texts = (
-        accepted_records(files_of(lines, source), files_of(files, source), **indexes)
+        _data_lines(files_of(lines, source), files_of(files, source), indexes)
+        .withColumn("fields", F.when(readable, csv_text.split_fields("line_text")))
+        .withColumn("line_text", F.when(~readable, F.col("line_text")))
         .withColumns({name: csv_text.field_text("fields", name) for name in types})
         .withColumns({name: csv_text.token_to_null(name) for name in text_columns})
     )
-    return conform(texts, types, source.name, keep=LINE_KEY)
+    parsed = materialize(conform(texts, types, source.name, keep=verdict))
+    return ParsedLines(
+        parsed.where(readable).select(*LINE_KEY, *types), parsed.where(~readable).select(*verdict)
+    )

@@ -57,11 +57,8 @@ def stream_csv_ingest(
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         lines = lines_of(batch)
         files = materialize(deliveries.check_files(lines, [schema]))
-        return (
-            deliveries.typed_rows(lines, files, schema, _delivered_columns(schema)),
-            deliveries.rejected_files(files),
-            deliveries.quarantined_lines(lines, files),
-        )
+        parsed = deliveries.parse_lines(lines, files, schema, _delivered_columns(schema))
+        return parsed.rows, deliveries.rejected_files(files), parsed.quarantined
 
     def ingest(batch: DataFrame, label: str) -> None:
         rows, bad_files, bad_lines = split(batch)

@@ -9,7 +9,9 @@ from lendloom.features.matrix import build_feature_matrix
 from lendloom.jobs import JOBS
 from lendloom.operators import skew
 from lendloom.plans import feature_tables
+from lendloom.plans.csv_loads import Delivery
 from lendloom.sources.deliveries import file_headers
+from lendloom.sources.schemas import BUREAU
 from lendloom.sources.tables import read_deliveries, read_sources
 from tests.support import assert_same_rows, expected
 
@@ -96,6 +98,13 @@ def test_finding_headers_sorts_no_lines(spark, small_dir, plan):
     assert "SortAggregate" not in text and "LessThanOrEqual(line_no,1)" in text
 
 
+def test_rows_and_quarantine_come_from_one_parse_of_the_lines(spark, small_dir, plan):
+    rows, quarantined = Delivery(spark, small_dir, [BUREAU]).parsed[BUREAU]
+    assert set(rows.inputFiles()) == set(quarantined.inputFiles())
+    for text in map(plan, (rows, quarantined)):
+        assert "csv_lines" not in text and (scans(text), shuffles(text)) == (1, 0)
+
+
 @pytest.mark.parametrize(
     "name",
     [
