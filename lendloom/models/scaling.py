@@ -1,8 +1,10 @@
 """Putting features of very different sizes on one scale."""
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendloom.functions.arrays import doubles
@@ -14,6 +16,15 @@ from lendloom.operators.grouping import summarize
 MIN_SCALE = 1e-9
 
 
+def feature_moments(rows: DataFrame, **groups: Column) -> list[Row]:
+    """The ``rows``, ``mean`` and ``variance`` of each logged feature ``pos``, for a few groups."""
+    logged = signed_log(F.zeroifnull("col"))
+    cells = rows.select(*(key.alias(name) for name, key in groups.items()), F.posexplode(VALUES))
+    keys = [*groups, "pos"]
+    figures = {"rows": F.count("*"), "mean": F.avg(logged), "variance": F.var_pop(logged)}
+    return summarize(cells, keys, **figures).collect()
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Standardises the signed logarithm of each packed feature value, taking null as 0."""
@@ -24,12 +35,18 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, width: int) -> "Scaling":
         """Learn each feature's mean and population standard deviation, in one pass."""
-        logged = signed_log(F.zeroifnull("col"))
-        cells = rows.select(F.posexplode(VALUES))
-        moments = summarize(cells, "pos", center=F.avg(logged), scale=F.stddev_pop(logged))
-        centers, scales = [0.0] * width, [0.0] * width
-        for index, center, scale in moments.collect():
-            centers[index], scales[index] = center, scale
+        return cls.pooled(feature_moments(rows), width)
+
+    @classmethod
+    def pooled(cls, moments: Iterable[Row], width: int) -> "Scaling":
+        """The scaling of some groups of ``feature_moments`` taken together."""
+        counts, centers, squares = [0] * width, [0.0] * width, [0.0] * width
+        for *_, index, rows, mean, variance in moments:
+            gap, share = mean - centers[index], rows / (counts[index] + rows)
+            squares[index] += rows * variance + gap**2 * counts[index] * share
+            centers[index] += gap * share
+            counts[index] += rows
+        scales = (math.sqrt(total / max(count, 1)) for total, count in zip(squares, counts))
         return cls(tuple(centers), tuple(scales))
 
     @property

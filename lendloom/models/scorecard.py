@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendloom.features.catalog import FEATURES
+from lendloom.features.labels import is_default
 from lendloom.functions.arrays import array_total, doubles
-from lendloom.models.dataset import ClassCounts, outside_fold
+from lendloom.models.dataset import ClassCounts
 from lendloom.models.logistic import Objective, minimise
-from lendloom.models.scaling import Scaling
-from lendloom.session import map_concurrently, run_concurrently
+from lendloom.models.scaling import Scaling, feature_moments
 
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, coefficient double, center double, scale double"
@@ -66,18 +66,22 @@ class Recipe:
     held_out_fold: int | None = None
 
 
-def fit_scorecards(train: DataFrame, recipes: Sequence[Recipe]) -> list[Scorecard | None]:
-    """Fit all recipes in the same passes over labelled rows; None where the rows lack a class."""
-    spark = train.sparkSession
+def _learned_outside(moments: Sequence[Row], fold: int | None) -> tuple[ClassCounts, Scaling]:
+    """The class sizes and the scaling of the rows outside a fold; of all rows if there is none."""
+    groups = [group for group in moments if fold is None or group.fold != fold]
+    sizes = (
+        sum(group.rows for group in groups if group.pos == 0 and group.defaulted == defaulted)
+        for defaulted in (False, True)
+    )
+    return ClassCounts(*sizes), Scaling.pooled(groups, len(FEATURES))
 
-    def prepare(fold: int | None) -> list:
-        rows = outside_fold(train, fold)
-        return run_concurrently(
-            spark, lambda: ClassCounts.of(rows), lambda: Scaling.fit(rows, len(FEATURES))
-        )
 
-    folds = list({recipe.held_out_fold for recipe in recipes})
-    prepared = dict(zip(folds, map_concurrently(spark, prepare, folds)))
+def fit_scorecards(train: DataFrame, recipes: Sequence[Recipe]) -> list[Scorecard | None]:
+    """Fit all recipes in the same passes over labelled rows; None where the rows lack a class."""
+    folds = {recipe.held_out_fold for recipe in recipes}
+    fold_of_row = F.col("fold") if folds - {None} else F.lit(0)
+    moments = feature_moments(train, fold=fold_of_row, defaulted=is_default())
+    prepared = {fold: _learned_outside(moments, fold) for fold in folds}
     objectives = {}
     for number, recipe in enumerate(recipes):
         classes, scaling = prepared[recipe.held_out_fold]

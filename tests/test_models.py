@@ -21,6 +21,7 @@ from lendloom.models.forest import fit_forest
 from lendloom.models.registry import load_model, store_model
 from lendloom.models.rescoring import corrections_rescoring
 from lendloom.models.risk_curve import monotone_risk_curve
+from lendloom.models.scaling import Scaling, feature_moments
 from lendloom.models.scorecard import Recipe, fit_scorecard
 from lendloom.models.segments import SEGMENT_FEATURES, assign_segments, client_segments
 from lendloom.operators.reshape import small_frame
@@ -107,6 +108,15 @@ def test_the_scorecard_is_the_optimum(spark, case):
     assert_rows(fitted, [*terms, ("intercept", intercept, None, None)], CLOSE)
 
 
+def test_scaling_pooled_from_groups_is_that_of_all_their_rows(spark):
+    rows = spark.range(50).selectExpr("id", f"array(double(id * id), 1e9 + id, 7d, null) {VALUES}")
+    pooled = Scaling.pooled(feature_moments(rows, group=F.floor(F.sqrt("id"))), 4)
+    logs = np.log1p([[i * i, 1e9 + i, 7, 0] for i in range(50)])
+    assert pooled.centers == pytest.approx(logs.mean(axis=0))
+    assert pooled.scales == pytest.approx(logs.std(axis=0), rel=1e-5, abs=1e-14)
+    assert pooled.factors[2:] == [0, 0]
+
+
 def test_an_unweighted_scorecard_agrees_with_spark_ml(spark, awkward):
     train = rows_in(modelling_table(spark, awkward.folder), TRAIN)
     model = fit_scorecard(train, Recipe(penalty=0.01, balanced=False))
