@@ -177,7 +177,8 @@ def _under_comment_heading(page: Page) -> Iterator[bool]:
         yield depth is not None
 
 
-def _evidence(page: Page) -> Iterator[Evidence]:
+def block_evidence(page: Page) -> Iterator[Evidence]:
+    """The classifier's features of each block, in page order."""
     prose, comments = [0.0] * len(page.elements), list(_under_comment_heading(page))
     for block, is_comment in zip(page.blocks, comments):
         prose[block.element] += 0 if is_comment else len(block.text) * (1 - block.link_share)
@@ -226,7 +227,7 @@ def _smoothness_edges(page: Page, capacity: float) -> Iterator[Edge]:
 def main_text(html: str, weights: Evidence = WEIGHTS, smoothness: float = SMOOTHNESS) -> str:
     """The content blocks of one page, a line for each."""
     page = read_page(html)
-    log_odds = [round(_SCALE * sum(map(mul, block, weights))) for block in _evidence(page)]
+    log_odds = [round(_SCALE * sum(map(mul, block, weights))) for block in block_evidence(page)]
     is_content = source_side(log_odds, _smoothness_edges(page, _SCALE * smoothness))
     return "\n".join(block.text for block, keep in zip(page.blocks, is_content) if keep)
 
