@@ -11,10 +11,13 @@ from lendloom.operators.joins import lookup_join
 from lendloom.scratch import materialize
 
 BITS = 64
-RADIUS = 3
-BLOCKS = 5
 TILE_SIZE = 256
 
+# Texts that share 80% of their five-word shingles nearly always lie within 7 bits, and only about
+# half of them within 3. Two blocks more than the radius give 36 tables with keys of 14 or 15 bits.
+RADIUS = 7
+BLOCKS = 9
+
 # A term is a run of letters and digits, or one character of a script written without spaces.
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u4E00-\u9FFF"
 _TERM = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"

@@ -48,7 +48,7 @@ def test_small_edits_move_few_bits_in_any_script(spark):
     assert distance(prints[0], prints[4]) > 16 and distance(prints[0], prints[2]) > 16
 
 
-@pytest.mark.parametrize("radius, blocks, tile_size", [(3, 5, 8), (5, 7, 256)])
+@pytest.mark.parametrize("radius, blocks, tile_size", [(3, 5, 8), (5, 7, 256), (7, 9, 16)])
 def test_each_neighbour_is_found_exactly_once(spark, radius, blocks, tile_size):
     random = Random(0)
     centres = [0, ALL_BITS, random.getrandbits(64)]
@@ -63,9 +63,19 @@ def test_each_neighbour_is_found_exactly_once(spark, radius, blocks, tile_size):
     )
 
 
-def test_copies_count_as_near_without_being_paired(spark):
-    rows = [*[(5, 0)] * 500, (None, 0b111), (2, 0b111111), (1, -1), (3, None)]
-    near = near_fingerprints(small_frame(spark, rows, "doc_id long, fingerprint long"))
+def test_the_default_radius_finds_near_copies_and_no_unrelated_texts(spark):
+    # Each text and its copy have a Jaccard similarity of 0.86 on five-word shingles.
+    originals = [(i, prose(i, 200)) for i in range(100)]
+    copies = [(100 + i, substituted(text, [50, 100, 150], f"v{i}")) for i, text in originals]
+    near = near_fingerprints(fingerprints(corpus(spark, originals + copies))).collect()
+    assert all(row.n_near <= 1 and row.first_near_id % 100 == row.doc_id % 100 for row in near)
+    assert sum(row.first_near_id < row.doc_id for row in near) >= 95
+
+
+@pytest.mark.parametrize("bits, search", [(3, {"radius": 3, "blocks": 5}), (7, {})])
+def test_copies_count_as_near_without_being_paired(spark, bits, search):
+    rows = [*[(5, 0)] * 500, (None, 2**bits - 1), (2, 4**bits - 1), (1, -1), (3, None)]
+    near = near_fingerprints(small_frame(spark, rows, "doc_id long, fingerprint long"), **search)
     wanted = [*[(5, 500, 5)] * 500, (None, 501, 2), (2, 1, 2), (1, 0, 1), (3, None, None)]
     assert_rows(near.drop("fingerprint"), wanted)
     assert near_fingerprints(fingerprints(corpus(spark, []))).isEmpty()
