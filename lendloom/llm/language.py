@@ -25,8 +25,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 SAMPLE_PER_LANGUAGE = 5_000
 
-# Texts with a smaller share of known n-grams are in none of the learned languages.
-MIN_SCORE = 0.2
+# Texts with a smaller share of known n-grams are in none of the learned languages. Held-out texts
+# of a learned language score about 0.95, and those of another in the same script 0.3 to 0.45.
+MIN_SCORE = 0.5
 
 _LONGEST_NGRAM = 5
 _SLOT_BITS = 22

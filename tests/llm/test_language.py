@@ -1,5 +1,6 @@
 """Language identification on held-out texts of made-up languages."""
 
+from collections import Counter
 from dataclasses import replace
 from random import Random
 from string import ascii_lowercase
@@ -68,6 +69,17 @@ def test_the_filter_rejects_unknown_and_unwanted_languages(spark, filters):
     assert keep_languages(corpus(spark, []), filters).collect() == []
 
 
+def test_an_unlearned_language_in_the_same_script_goes_and_the_others_stay(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    learned = learn_languages(docs.where("lang != 'fr' AND doc_id % 5 != 0"))
+    held_out = docs.where("lang = 'fr' OR doc_id % 5 = 0")
+    before, after = (
+        Counter(row.lang == "fr" for row in rows.select("lang").collect())
+        for rows in (held_out, keep_languages(held_out, learned))
+    )
+    assert after[True] < 0.05 * before[True] and after[False] >= 0.99 * before[False]
+
+
 def test_without_labels_no_language_is_named_and_only_letterless_texts_go(spark):
     nothing = learn_languages(corpus(spark, [], "lang"))
     docs = corpus(spark, [(1, "words"), (2, "123")])
