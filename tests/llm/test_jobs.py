@@ -12,6 +12,7 @@ from lendloom import cli
 from lendloom.jobs import jobs_in
 from lendloom.llm import jobs
 from tests.llm.brute_force import token_index
+from tests.llm.corpora import corpus, prose, substituted
 from tests.support import assert_rows, assert_same_rows, expected, rows_of, run_sql
 
 
@@ -36,6 +37,14 @@ def test_a_job_matches_its_sql(spark, small_dir, job, statement):
     assert_same_rows(job(spark, small_dir).select(*wanted.column_names), wanted)
 
 
+def test_similar_documents_count_their_direct_links(spark, tmp_path):
+    text = prose(0, 80)
+    chain = [text, substituted(text, [20]), substituted(text, [20, 60]), prose(1, 80)]
+    corpus(spark, enumerate(chain)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.similar_documents(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0)])
+
+
 def test_each_source_ends_within_a_document_of_its_target(spark, medium_dir):
     report = jobs.source_mix(spark, medium_dir).toPandas()
     sources = report.groupby("source").agg({"target": "first", "taken": "sum", "size": "max"})
