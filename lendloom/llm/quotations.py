@@ -2,14 +2,14 @@
 
 A line that starts with ``>`` is quoted, and the number of such marks is its level. Every line and
 every sentence of each level is normalised and hashed, so that a quote still matches after it was
-shortened, wrapped anew or changed in case. The hashes of quotes are joined to the message of the
-same conversation that first wrote them, and vote for the message that is being answered.
+shortened, wrapped anew or changed in case. The hashes of quotes are joined to the messages of the
+same conversation that wrote them earlier, and vote for the message that is being answered.
 """
 
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendloom.llm.documents import join_to_corpus, let, whole_text
@@ -36,6 +36,8 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\n"
 
 _IDENTITY = ["thread", "message"]
 _PART = ["thread", "part"]
+_PASSAGE = ["thread", "hash"]
+_REPLY = ["thread", "number"]
 _TURN_ORDER = ["undated", "turn", "message"]
 
 
@@ -177,7 +179,9 @@ def _places(parsed: DataFrame, part_chars: int) -> DataFrame:
 def _quoted_parents(parsed: DataFrame, places: DataFrame) -> DataFrame:
     """The ``parent`` of each message that quotes an earlier one.
 
-    A passage has one origin, so a line that everybody repeats adds one row for each quote of it.
+    The latest writers of its passages are scored first. Other writers are only looked up for the
+    passages through which they could still win, so that a signature which everybody repeats does
+    not pair each quote of it with each of its writers.
     """
 
     def passages(column: str) -> DataFrame:
@@ -185,18 +189,53 @@ def _quoted_parents(parsed: DataFrame, places: DataFrame) -> DataFrame:
         numbered = rows.dropDuplicates(_IDENTITY).join(places, _IDENTITY)
         return numbered.select("thread", "number", F.explode(column).alias("passage"))
 
-    key = ["thread", "hash"]
-    written = passages("written").withColumnRenamed("passage", "hash")
-    origins = summarize(written, key, origin=F.min("number"))
-    quotes = passages("quoted").select("thread", "number", "passage.*")
-    traced = lookup_join(quotes, origins, key, "inner", parsed.select("thread", F.inline("quoted")))
-    votes = summarize(
-        traced.where("origin < number"),
-        ["thread", "number", "level", "origin"],
-        length=F.sum("length"),
+    quotes = materialize(passages("quoted").select(*_REPLY, "passage.*"))
+    written = passages("written").toDF("thread", "origin", "hash")
+    all_written = parsed.select("thread", F.explode("written").alias("hash"))
+    wanted = quotes.select(*_PASSAGE).distinct()
+    written = materialize(lookup_join(written, wanted, _PASSAGE, "left_semi", all_written))
+    traced = materialize_step(parsed.sparkSession, lambda: _traced_quotes(quotes, written))
+    leaders = materialize(_most_quoted(traced.select(*_REPLY, "origin"), traced, written))
+
+    # No message scores above the reach of its rarest passage, and one that has only the commonest
+    # passage loses to the latest writer of that.
+    shared = traced.where("writers > 1 AND reach > length").drop("origin")
+    undecided = shared.join(leaders.drop("origin"), _REPLY).where("reach >= score")
+    writers = lookup_join(written, undecided, _PASSAGE, "inner")
+    rivals = writers.where("origin < number").select(*_REPLY, "origin")
+    best = _most_quoted(rivals.union(leaders.select(*_REPLY, "origin")), traced, written)
+    return best.select(*_REPLY, F.col("origin").alias("parent"))
+
+
+def _traced_quotes(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """Each reply's passages that earlier messages wrote, at the shallowest level that has any.
+
+    ``writers`` counts those messages and ``origin`` is the latest. ``reach`` is the ``length`` of
+    the passage and of all the reply's commoner ones.
+    """
+    asked = quotes.withColumn("writers", F.lit(0))
+    given = written.withColumns({"number": F.col("origin"), "level": F.lit(0), "writers": F.lit(1)})
+    timeline = asked.unionByName(given, allowMissingColumns=True)
+    totals = {"writers": "sum", "origin": "max"}
+    earlier = running_totals(timeline, _PASSAGE, ["number", "writers", "level"], totals)
+    traced = earlier.where("writers = 0 AND running_writers > 0").select(
+        *quotes.columns, *(F.col(f"running_{name}").alias(name) for name in totals)
+    )
+    in_order = Window.partitionBy(*_REPLY).orderBy("level", F.desc("writers"), "hash")
+    ranked = traced.withColumns(
+        {"shallowest": F.min("level").over(in_order), "reach": F.sum("length").over(in_order)}
     )
-    best = F.max(F.struct(-F.col("level"), "length", "origin"))
-    return summarize(votes, ["thread", "number"], parent=best["origin"])
+    return ranked.where("level = shallowest").drop("level", "shallowest")
+
+
+def _most_quoted(candidates: DataFrame, traced: DataFrame, written: DataFrame) -> DataFrame:
+    """The best ``origin`` of each reply, and as ``score`` the quoted length that it wrote."""
+    shared = traced.where("writers > 1").drop("origin").join(candidates.distinct(), _REPLY)
+    held = shared.join(written, [*_PASSAGE, "origin"], "left_semi")
+    votes = held.unionByName(traced.where("writers = 1"))
+    scores = summarize(votes, [*_REPLY, "origin"], score=F.sum("length"))
+    best = summarize(scores, _REPLY, best=F.max(F.struct("score", "origin")))
+    return best.select(*_REPLY, "best.*")
 
 
 def _reply_order(parents: list[int]) -> list[int]:

@@ -1,5 +1,7 @@
 """Threading by quotes. All chat turns here are made up for the test."""
 
+from random import Random
+
 import pytest
 
 from lendloom.llm import documents
@@ -43,6 +45,26 @@ def test_replies_follow_what_they_quote_and_lose_their_quotes(spark):
     assert second.text == "<|system|>\nHello.\n<|unknown|>\nWho said that?"
 
 
+def test_shared_lines_count_for_every_message_that_wrote_them(spark):
+    # Made-up turns: a shared footer, a parent that is neither first nor last, and random mixes.
+    footer, random = "this message is meant only for its addressee", Random(0)
+    lines = ["a", "b", "cc", "dd", "eee", "fffff"]
+    threads = [
+        [([], ["hello", footer]), ([], ["yes", footer]), ([], [footer]), (["yes", footer], [])],
+        [*(([], list(own)) for own in ("a", "b", "ab", "a", "b")), (["a", "b"], [])],
+        [(random.sample(lines, i % 5), random.sample(lines, i % 3 + 1)) for i in range(100)],
+    ]
+    rows, wanted = [], []
+    for conv_id, thread in enumerate(threads):
+        for turn, (quoted, own) in enumerate(thread):
+            rows.append((conv_id, turn, "user", "\n\n".join([*(f"> {x}" for x in quoted), *own])))
+            scores = [sum(map(len, set(quoted) & set(said))) for _, said in thread[:turn]]
+            _, parent = max(zip(scores, range(1, turn + 1)), default=(0, None))
+            wanted.append((conv_id, turn, parent))
+    assert (0, 3, 2) in wanted and (1, 5, 3) in wanted
+    assert_rows(link_replies(messages(spark, rows)).select("conv_id", "turn", "reply_to"), wanted)
+
+
 def test_a_long_conversation_comes_in_parts_that_keep_all_links(spark, as_if_large):
     rows = [(1, turn, "user", f"> line {turn // 2}\nline {turn}\nThanks!") for turn in range(300)]
     parts = format_threads(messages(spark, rows), part_chars=5000).collect()
