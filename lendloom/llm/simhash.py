@@ -111,6 +111,8 @@ def hamming_neighbours(
 
     A crowded bucket is cut into tiles of about ``tile_size``, which are compared in separate tasks.
     More ``blocks`` give more tables with emptier buckets. Neither changes the result.
+
+    The tables are never broadcast: each holds every row, but Spark sizes all of them as one.
     """
     masks = F.lit(table_masks(radius, blocks)).cast("array<long>")
     bucket = ["table", "key"]
@@ -121,7 +123,7 @@ def hamming_neighbours(
     )
     shared = entries.groupBy(*bucket).count().where("count > 1")
     sizes = materialize(shared.select(*bucket, F.ceil(F.col("count") / tile_size).alias("tiles")))
-    tiled = lookup_join(entries, sizes, bucket, "inner").withColumn(
+    tiled = lookup_join(entries, sizes, bucket, "inner", may_broadcast=False).withColumn(
         "tile", F.pmod(F.xxhash64("row.fingerprint"), "tiles")
     )
     tiles = materialize(summarize(tiled, [*bucket, "tile", "tiles"], rows=F.collect_list("row")))
@@ -137,7 +139,8 @@ def hamming_neighbours(
         first_table = F.array_position(unequal_keys, 0) - 1
         return F.bit_count(difference).between(1, radius) & (first_table == F.col("table"))
 
-    compared = probes.join(tiles, [*bucket, "tile"]).withColumn("fingerprint", F.explode("probes"))
+    paired = probes.join(tiles.hint("merge"), [*bucket, "tile"])
+    compared = paired.withColumn("fingerprint", F.explode("probes"))
     found = compared.select("fingerprint", F.filter("rows", is_new_neighbour).alias("neighbours"))
     return found.where(F.size("neighbours") > 0)
 
@@ -160,4 +163,5 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
     figures = {"n_near": F.sum("copies") - 1, "first_near_id": F.min("first_id")}
     near = materialize(summarize(classes.union(others), "fingerprint", **figures))
     rows = prints.drop(*figures)
-    return lookup_join(rows, near, "fingerprint").select(*rows.columns, *figures)
+    joined = lookup_join(rows, near, "fingerprint", may_broadcast=False)
+    return joined.select(*rows.columns, *figures)

@@ -18,12 +18,17 @@ from lendloom.scratch import materialize
 MAX_PUSHED_KEYS = 1000
 
 
+def _join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str, may_broadcast: bool) -> DataFrame:
+    return rows.join(lookup if may_broadcast else lookup.hint("merge"), key_list(on), how)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Keys,
     how: str = "left",
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup that has few rows per key.
 
@@ -33,10 +38,13 @@ def lookup_join(
 
     If the rows are costly to derive, ``keys_from`` names the table they come from. Only its key
     column is read for the count.
+
+    Spark sizes a side by its compressed files, and ignores the rows that an explode adds. Where
+    that is far too little, ``may_broadcast=False`` has both sides shuffled whatever their size.
     """
-    if is_tiny(rows) or fits_broadcast(lookup):
-        return rows.join(lookup, key_list(on), how)
-    return salted_join(rows, lookup, on, how, keys_from=keys_from)
+    if is_tiny(rows) or (may_broadcast and fits_broadcast(lookup)):
+        return _join(rows, lookup, on, how, may_broadcast)
+    return salted_join(rows, lookup, on, how, keys_from=keys_from, may_broadcast=may_broadcast)
 
 
 def salted_join(
@@ -46,6 +54,7 @@ def salted_join(
     how: str = "left",
     hot_rows: int | None = None,
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join with the rows of each hot key, which may be null, spread over many tasks.
 
@@ -59,7 +68,7 @@ def salted_join(
     keys = key_list(on)
     hot = find_hot_keys(rows if keys_from is None else keys_from, keys, hot_rows)
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return _join(rows, lookup, keys, how, may_broadcast)
     exact_types = (IntegralType, DateType, TimestampNTZType)
     exact = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, exact_types)]
     spread = F.hash(*keys, *exact).cast("long") + F.spark_partition_id()
@@ -72,7 +81,8 @@ def salted_join(
     copies = lookup.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
     )
-    return salted.join(copies.drop("_splits"), [*keys, "_salt"], how).drop("_splits", "_salt")
+    joined = _join(salted, copies.drop("_splits"), [*keys, "_salt"], how, may_broadcast)
+    return joined.drop("_splits", "_salt")
 
 
 def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

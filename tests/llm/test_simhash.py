@@ -9,8 +9,9 @@ import xxhash
 
 from lendloom.llm.simhash import fingerprints, hamming_neighbours, near_fingerprints, table_masks
 from lendloom.operators.reshape import small_frame
+from lendloom.scratch import materialize
 from tests.llm.corpora import corpus, odd_rows, prose, runs_python, substituted
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, broadcasts, rows_of
 
 ALL_BITS = 2**64 - 1
 
@@ -81,6 +82,19 @@ def test_copies_count_as_near_without_being_paired(spark, bits, search):
     assert near_fingerprints(fingerprints(corpus(spark, []))).isEmpty()
 
 
+def test_no_step_of_the_search_broadcasts_fingerprints(spark, monkeypatch):
+    planned = []
+
+    def recorded(frame):
+        planned.append(broadcasts(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("lendloom.llm.simhash.materialize", recorded)
+    prints = small_frame(spark, [(1, 0), (2, 7), (3, -1)], "doc_id long, fingerprint long")
+    assert_rows(recorded(near_fingerprints(prints)), [(1, 0, 1, 1), (2, 7, 1, 1), (3, -1, 0, 3)])
+    assert len(planned) > 1 and not any(planned)
+
+
 def test_too_few_blocks_for_the_radius_are_refused():
     with pytest.raises(ValueError, match="radius"):
         table_masks(radius=4, blocks=4)

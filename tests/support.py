@@ -121,6 +121,11 @@ def expected(name: str, input_dir: str | Path) -> pa.Table:
     return run_sql(definition(name), input_dir)
 
 
+def broadcasts(frame: DataFrame) -> int:
+    """The number of tables that Spark plans to broadcast for a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Order by the exact columns first, so that noise in the floats rarely decides."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -38,6 +38,15 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("hot_rows", [100, 9000])
+def test_a_join_that_may_not_broadcast_shuffles_even_a_small_lookup(spark, skewed, how, hot_rows):
+    lookup = spark.range(600).selectExpr("id div 2 AS key", "id AS value")
+    joined = salted_join(skewed, lookup, "key", how, hot_rows, may_broadcast=False)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(joined, skewed.join(lookup, "key", how))
+
+
 def test_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     lookup = spark.range(9000).selectExpr("id AS key", "id AS value")
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
