@@ -1,5 +1,6 @@
 """Telling when a key could overload a task, and which keys those are."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ HOT_ROWS = 100_000
 # processed whole like any other.
 MAX_HOT_KEYS = 10_000
 
+# A task that runs a chain of groupings holds its rows once for each, about 1 KB a row in all.
+ROWS_PER_TASK = 500_000
+
 
 def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
     """Whether so many times Spark's size estimate is within its threshold for broadcasting."""
@@ -46,6 +50,12 @@ def find_hot_keys(rows: DataFrame, on: Keys, hot_rows: int | None = None) -> Dat
     return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
 
 
+def _task_count(rows: DataFrame) -> int:
+    """Count the rows now, and give enough tasks to hold them and to use every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def with_one_shuffle(
     rows: DataFrame,
     on: Keys,
@@ -56,10 +66,15 @@ def with_one_shuffle(
 
     Ordinary rows are partitioned by the keys up front, which serves every step of the chain. The
     rows of hot keys go through the chain as it is, so each step thins them out before its shuffle.
+
+    The number of partitions follows the number of rows. Left to Spark, they would be merged by
+    their compressed size, which is a small part of what the chain holds in memory.
     """
     keys = key_list(on)
-    hot = None if is_tiny(rows) else find_hot_keys(rows, keys, hot_rows)
-    if hot is None:
+    if is_tiny(rows):
         return transform(rows.repartition(*keys))
-    ordinary = rows.join(hot, keys, "left_anti").repartition(*keys)
+    hot, tasks = find_hot_keys(rows, keys, hot_rows), _task_count(rows)
+    if hot is None:
+        return transform(rows.repartition(tasks, *keys))
+    ordinary = rows.join(hot, keys, "left_anti").repartition(tasks, *keys)
     return transform(ordinary).unionByName(transform(rows.join(hot, keys, "left_semi")))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendloom.features import catalog
 from lendloom.features.matrix import build_feature_matrix
@@ -10,10 +11,11 @@ from lendloom.jobs import JOBS
 from lendloom.operators import skew
 from lendloom.plans import feature_tables
 from lendloom.plans.csv_loads import Delivery
+from lendloom.session import session_settings
 from lendloom.sources.deliveries import file_headers
 from lendloom.sources.schemas import BUREAU
 from lendloom.sources.tables import read_deliveries, read_sources
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, write_tables
 
 # Distinct counts need a second shuffle; everything else needs one.
 SHUFFLES = {
@@ -93,6 +95,22 @@ def test_a_job_splits_hot_keys_and_gives_the_same_rows(spark, small_dir, plan, m
     assert_same_rows(result, expected(name, small_dir))
 
 
+@pytest.mark.parametrize("hot_rows", [50, 5000])
+def test_settlement_tasks_stay_small_however_many_payments_there_are(
+    spark, tmp_path, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    payments = [(i, i, -30, -i % 40 - 40, 100, 100, 1, None) for i in range(3000)]
+    payments += [(7, 7, -90, -day, 30, 1, 2, None) for day in range(60)]
+    folder = write_tables(tmp_path, installments_payments=payments)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        settled = JOBS["installment_settlement"](spark, folder)
+        rows = settled.withColumn("task", F.spark_partition_id()).toArrow()
+    assert rows["task"].to_pandas().value_counts().max() < 150
+    assert_same_rows(rows.drop_columns("task"), expected("installment_settlement", folder))
+
+
 def test_finding_headers_sorts_no_lines(spark, small_dir, plan):
     text = plan(file_headers(read_deliveries(spark, small_dir)))
     assert "SortAggregate" not in text and "LessThanOrEqual(line_no,1)" in text
