@@ -18,7 +18,6 @@ not: the blocks of a crowded cell are first multiplied along a tree, and only th
 leaves outside the cell's largest component are then multiplied with all the others.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -33,7 +32,7 @@ from lendloom.llm import incidence
 from lendloom.llm.components import component_roots
 from lendloom.llm.documents import join_to_corpus, row_key, unused_name
 from lendloom.llm.ragged import run_starts
-from lendloom.llm.tasks import ship_library, text_udf
+from lendloom.llm.tasks import Batches, map_batches, map_groups, text_udf
 from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
@@ -54,8 +53,6 @@ _MAX_BLOCK_ROWS = 2048
 # A cell with more row blocks than this is crowded.
 _FEW_BLOCKS = 4
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class _FrequentColumns(NamedTuple):
     shingles: np.ndarray
@@ -131,7 +128,6 @@ def _linked_rows(
     """Each row with its component. Unless links are counted, ``n_links`` is only 0 or above 0."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
-    ship_library(docs.sparkSession)
     bound = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select("doc_id", "text")
     frequent = _frequent_columns(docs, width)
@@ -180,7 +176,7 @@ def _frequent_columns(docs: DataFrame, width: int) -> Broadcast:
         for sets in incidence.row_blocks(batches, width):
             yield incidence.repeated_columns(sets, _FREQUENT_IN_BLOCK)
 
-    repeats = docs.select("text").mapInArrow(count, "shingle long, frequency long, leader long")
+    repeats = map_batches(docs.select("text"), count, "shingle long, frequency long, leader long")
     totals = summarize(repeats, "shingle", frequency=F.sum("frequency"), leader=F.min("leader"))
     totals = materialize(totals.where(F.col("frequency") >= _FREQUENT_IN_CORPUS))
     entries = totals.agg(F.sum("frequency")).first()[0] or 0
@@ -232,11 +228,11 @@ def _leading_cells(
             rare = frequent.value.rank_of(block.values) == 0
             yield incidence.cut_by_column(block, rare, column_blocks)
 
-    shared = (
-        docs.select("text")
-        .mapInArrow(cut, "block long, columns array<int>, set_keys array<long>")
-        .groupBy("block")
-        .applyInArrow(incidence.rank_shared_columns, "set_key long, rank long, width long")
+    pieces = map_batches(
+        docs.select("text"), cut, "block long, columns array<int>, set_keys array<long>"
+    )
+    shared = map_groups(
+        pieces, ["block"], incidence.rank_shared_columns, "set_key long, rank long, width long"
     )
     from_last = Window.partitionBy("set_key").orderBy(F.desc("rank"))
     remaining = F.col("at_or_after") + F.col("ranked_last")
@@ -331,5 +327,5 @@ def _multiply_blocks(docs: DataFrame, placed: DataFrame, width: int, bound: Frac
             F.greatest("place.block", "partner").alias("right_block"),
         )
     )
-    by_tile = tiles.groupBy("cell", "left_block", "right_block")
-    return materialize(by_tile.applyInArrow(link, "set_key long, root long, links long"))
+    by_tile = ["cell", "left_block", "right_block"]
+    return materialize(map_groups(tiles, by_tile, link, "set_key long, root long, links long"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendloom.llm.documents import row_key, unused_name
 from lendloom.llm.ragged import Ragged, alphabet, characters
-from lendloom.llm.tasks import chunks, ship_library, text_udf
+from lendloom.llm.tasks import chunks, map_batches, text_udf
 from lendloom.operators.grouping import summarize
 from lendloom.scratch import materialize
 
@@ -133,8 +133,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _filled_slots(sample: DataFrame) -> DataFrame:
     """The non-zero bytes of the filters, of which there are no more than the filters have."""
-    ship_library(sample.sparkSession)
-    partial = sample.mapInArrow(_count_ngrams, "language int, ngram long, uses long")
+    partial = map_batches(sample, _count_ngrams, "language int, ngram long, uses long")
     counts = materialize(summarize(partial, ["language", "ngram"], uses=F.sum("uses")))
     totals = F.broadcast(summarize(counts, "language", total=F.sum("uses")))
     share = F.col("uses") / F.col("total")

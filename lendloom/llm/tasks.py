@@ -1,6 +1,8 @@
 """Running NumPy code over texts inside Spark tasks, a bounded number of characters at a time."""
 
+import ctypes
 import io
+import sys
 import threading
 import uuid
 import zipfile
@@ -12,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -27,10 +29,18 @@ CHUNK_BYTES = 1 << 18
 # Every text counts as this long at least, which bounds the rows of a chunk.
 _LEAST_BYTES = 256
 
+# Each running task holds several copies of its Arrow batch outside the heap, in the JVM and in
+# Python. Spark's own limit of 64 MB suits narrow rows, which never reach it; texts do.
+BATCH_BYTES = 4_000_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_C_LIBRARY = ctypes.CDLL(None) if sys.platform == "linux" else None
+
 _SHIPPING = threading.Lock()
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 TextFunction = Callable[[list[str]], Mapping[str, Sequence]]
+Batches = Iterator[pa.RecordBatch]
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -53,6 +63,52 @@ def _ship(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(filesystem.uri(spark, location))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and limit the session's Arrow batches unless it has chosen a limit.
+
+    The limit stays set, because Spark reads it only when the caller runs the frame.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since Spark keeps a worker for all later jobs.
+
+    Arrow and NumPy have different allocators, and neither can use what the other holds back.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(ctypes.c_size_t(0))
+
+
+def map_batches(frame: DataFrame, compute: Callable[[Batches], Batches], fields: str) -> DataFrame:
+    """``mapInArrow`` over small batches, with each task's working memory given back at its end."""
+    _prepare(frame.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    return frame.mapInArrow(apply, fields)
+
+
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], pa.Table], fields: str
+) -> DataFrame:
+    """``applyInArrow`` by ``keys``, with the working memory of each large group given back."""
+    _prepare(frame.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        if group.get_total_buffer_size() > CHUNK_BYTES:
+            _release_memory()
+        return result
+
+    return frame.groupBy(*keys).applyInArrow(apply, fields)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each about so large, with null as the empty text."""
     texts = texts.fill_null("")
@@ -67,7 +123,7 @@ def text_udf(spark: SparkSession, compute: TextFunction, fields: str) -> Callabl
 
     Only the text goes to Python, so all other columns stay in the JVM whatever they are called.
     """
-    ship_library(spark)
+    _prepare(spark)
     schema = StructType.fromDDL(fields)
     members = list(to_arrow_type(schema))
 

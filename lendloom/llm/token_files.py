@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lendloom import filesystem
 from lendloom.llm.ragged import Ragged
-from lendloom.llm.tasks import chunks, ship_library
+from lendloom.llm.tasks import Batches, chunks, map_batches
 from lendloom.llm.tokenizing import TokenizerSpec, load_encoder
 from lendloom.operators.running import running_totals
 from lendloom.sources.store import Table
@@ -42,8 +42,6 @@ _INDEX_ROWS_AT_ONCE = 10_000
 _SHARD = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
 _DOCUMENT = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -153,7 +151,6 @@ def write_token_files(
     shuffle partitions decide the number of shards.
     """
     spark = docs.sparkSession
-    ship_library(spark)
     spec, root = spark.sparkContext.broadcast(tokenizer), filesystem.uri(spark, folder)
 
     def write_shard(batches: Batches) -> Batches:
@@ -187,7 +184,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "tie"]
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = ordered.mapInArrow(write_shard, _SHARD)
+    written = map_batches(ordered, write_shard, _SHARD)
     totals = running_totals(written, [], ["shard"], {"n_tokens": "sum", "n_sequences": "sum"})
     shards = totals.select(
         *written.columns,
@@ -203,7 +200,6 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents, without padding. The checksum covers the
     document's ids as little-endian unsigned 32-bit integers.
     """
-    ship_library(spark)
     root, shards = filesystem.uri(spark, folder), Table(spark, folder, SHARD_TABLE).read()
 
     def index_rows(batches: Batches) -> Iterator[tuple]:
@@ -218,6 +214,5 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
         while some := list(islice(rows, _INDEX_ROWS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=_DOCUMENT)
 
-    return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(
-        read_shards, ", ".join(f"{name} long" for name in _DOCUMENT.names)
-    )
+    spread = shards.repartition(max(shards.count(), 1), "shard")
+    return map_batches(spread, read_shards, ", ".join(f"{name} long" for name in _DOCUMENT.names))

@@ -1,13 +1,19 @@
 """Getting the library and bounded chunks of text into tasks."""
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 from weakref import WeakSet
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from lendloom.llm import tasks
 from lendloom.scratch import scratch_scope
+from lendloom.session import session_settings
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def test_the_shipped_library_stays_for_executors_that_start_later(spark, monkeypatch):
@@ -23,3 +29,43 @@ def test_chunks_hold_whole_texts_in_order():
     chunks = [chunk.to_pylist() for chunk in tasks.chunks(pa.array(texts), 1000)]
     assert sum(chunks, []) == [text or "" for text in texts]
     assert all(sum(map(len, chunk[:-1])) < 1000 for chunk in chunks)
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)], "bytes": [batch.nbytes]})
+
+    spark.conf.unset(BATCH_SETTING)
+    copy = tasks.text_udf(spark, lambda texts: {"text": texts}, "text string")
+    docs = spark.range(200, numPartitions=1).select(F.rpad("id", 100_000, "a").alias("text"))
+    copies = docs.select(copy("text")["text"].alias("text"))
+    batches = copies.mapInArrow(measure, "texts long, bytes long").collect()
+    assert sum(batch.texts for batch in batches) == 200
+    assert max(batch.bytes for batch in batches) < 5_000_000
+
+
+def test_a_batch_limit_that_the_session_chose_stays(spark):
+    with session_settings(spark, {BATCH_SETTING: "32m"}):
+        tasks.map_batches(spark.range(1), iter, "id long")
+        assert spark.conf.get(BATCH_SETTING) == "32m"
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_a_worker_gives_back_the_memory_that_its_task_freed(spark, grouped):
+    def resident_bytes(pid):
+        return int(Path(f"/proc/{pid}/statm").read_text().split()[1]) * os.sysconf("SC_PAGESIZE")
+
+    def churn(_):
+        blocks = [b"a" * size for size in [50_000] * 4000]
+        # A few blocks outlive the task, as a cache does, and keep the heap from shrinking.
+        tasks.kept_by_test = blocks[::100]
+        return pa.table({"pid": [os.getpid()], "peak": [resident_bytes(os.getpid())]})
+
+    rows, fields = spark.range(100_000, numPartitions=1), "pid long, peak long"
+    if grouped:
+        ran = tasks.map_groups(rows.withColumn("key", F.col("id") < 0), ["key"], churn, fields)
+    else:
+        ran = tasks.map_batches(rows, lambda batches: churn(list(batches)).to_batches(), fields)
+    (worker,) = ran.collect()
+    assert resident_bytes(worker.pid) < worker.peak - 100_000_000
