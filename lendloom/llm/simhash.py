op8_simhash: split and weigh terms with less CPU

Symptom: Fingerprinting took two thirds of the query's CPU, once for the texts and once for their edits.
Evidence: Timed step by step, over half of it was the term pattern, which ran every letter through Unicode category tests, and interpreted lambdas that counted each term. On 0.51 GB the two stages took 230 and 252 JVM CPU seconds.
Fix: The pattern tries a-z first, and the sorted terms are exploded and weighed by plain expressions that Spark compiles. Fingerprints are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1453 -> 940 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 18944 -> 8946 s, shuffle 17.76 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 15.68 -> 15.68 GB, longest task 190 -> 86 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 0.6 GB of input CPU 2510 -> 2409 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 182 -> 188 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -19,34 +19,41 @@ RADIUS = 7
 BLOCKS = 9
 
 # A term is a run of letters and digits, or one character of a script written without spaces.
+# Naming a-z first spares the commonest letters the much slower tests of Unicode categories.
 _UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u4E00-\u9FFF"
-_TERM = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
+_TERM = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}]"
 
 # Longer words are rarer and say more about a text, up to this length.
 _LONGEST_WEIGHED = 12
 
+# The size of an array, and so the count of a term, has no more bits than this.
+_COUNT_BITS = 31
 
-def _weighted_terms(text: Column) -> Column:
-    """Each distinct term's ``hash`` and ``weight``: its length times its count's bit length."""
 
-    def weigh(terms: Column) -> Column:
-        def term(first: Column, end: Column) -> Column:
-            length = F.least(F.length(terms[first]), F.lit(_LONGEST_WEIGHED))
-            weight = length * F.length(F.bin(end - first))
-            return F.struct(F.xxhash64(terms[first]).alias("hash"), weight.alias("weight"))
+def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """A row per distinct term of each text: ``place`` in the sorted terms, ``hash`` and ``weight``.
 
-        def runs(firsts: Column) -> Column:
-            return F.transform(
-                firsts, lambda at, i: term(at, F.coalesce(F.get(firsts, i + 1), F.size(terms)))
-            )
+    The weight is the term's length times its count's bit length. Spark compiles all that is done
+    here for each term, whereas it would interpret a lambda over the array.
+    """
+    # A text without letters or digits is one term, so that such texts still differ.
+    found = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+    terms = let(found, lambda words: F.when(F.size(words) > 0, words).otherwise(F.array("text")))
+    occurrences = texts.select(*keys, F.sort_array(terms).alias("terms")).select(
+        "*", F.posexplode_outer("terms").alias("place", "term")
+    )
 
-        marks = F.transform(terms, lambda word, i: F.when(~word.eqNullSafe(F.get(terms, i - 1)), i))
-        return let(F.array_compact(marks), runs)
+    def differs(offset: int) -> Column:
+        return ~F.get("terms", F.col("place") + offset).eqNullSafe(F.col("term"))
 
-    # A text without letters or digits is one term, so that such texts still differ.
-    found = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
-    terms = let(found, lambda words: F.when(F.size(words) > 0, words).otherwise(F.array(text)))
-    return let(F.sort_array(terms), weigh)
+    # Equal terms are adjacent: a term occurs at most n times if it differs from the one n later.
+    count_bits = F.when(differs(1), 1)
+    for bits in range(2, _COUNT_BITS):
+        count_bits = count_bits.when(differs(2**bits - 1), bits)
+    weight = F.least(F.length("term"), F.lit(_LONGEST_WEIGHED)) * count_bits.otherwise(_COUNT_BITS)
+    return occurrences.where(differs(-1)).select(
+        *keys, "place", F.xxhash64("term").alias("hash"), weight.cast("long").alias("weight")
+    )
 
 
 def fingerprints(docs: DataFrame, keep: Keys = "doc_id") -> DataFrame:
@@ -60,15 +67,12 @@ def fingerprints(docs: DataFrame, keep: Keys = "doc_id") -> DataFrame:
     names = key_list(keep)
     kept = [f"kept_{i}" for i in range(len(names))]
     texts = docs.select(*names, F.xxhash64("text"), whole_text()).toDF(*kept, "text_key", "text")
-    terms = texts.select(
-        *kept, "text_key", F.posexplode_outer(_weighted_terms(F.col("text"))).alias("place", "term")
-    )
     bits = (
         f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})"
         for bit in range(BITS)
     )
     voted = summarize(
-        terms.select("*", "term.*"),
+        _weighted_terms(texts, [*kept, "text_key"]),
         [*kept, "text_key"],
         fingerprint=F.expr(" | ".join(bits)),
         rows=F.count_if(F.col("place") == 0).cast("int"),

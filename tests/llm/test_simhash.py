@@ -10,6 +10,7 @@ import xxhash
 from lendloom.llm.simhash import fingerprints, hamming_neighbours, near_fingerprints, table_masks
 from lendloom.operators.reshape import small_frame
 from lendloom.scratch import materialize
+from lendloom.session import session_settings
 from tests.llm.corpora import corpus, odd_rows, prose, runs_python, substituted
 from tests.support import assert_rows, broadcasts, rows_of
 
@@ -24,9 +25,9 @@ def distance(one: int, other: int) -> int:
     return ((one ^ other) & ALL_BITS).bit_count()
 
 
-def simhash(text: str | None) -> int:
+def simhash(text: str | None, terms: list[str] | None = None) -> int:
     votes, text = [0] * 64, text or ""
-    for term, count in Counter(re.findall("[a-z0-9]+", text.lower()) or [text]).items():
+    for term, count in Counter(terms or re.findall("[a-z0-9]+", text.lower()) or [text]).items():
         weight = min(len(term), 12) * count.bit_length()
         bits = xxhash.xxh64_intdigest(term.encode(), seed=42)
         votes = [vote + (weight if bits >> i & 1 else -weight) for i, vote in enumerate(votes)]
@@ -41,6 +42,29 @@ def test_fingerprints_equal_a_plain_vote(spark):
     assert_rows(prints, [(doc_id, simhash(text)) for doc_id, text in rows])
 
 
+def test_a_terms_weight_steps_up_at_each_power_of_two(spark):
+    # The other terms weigh about as much, so one step more or less changes the fingerprint.
+    counts = [2**bits + off for bits in range(1, 18, 2) for off in (-1, 0, 1)]
+    others = " a bb ccc dddd eeeee ffffff ggggggg hhhhhhhh iiiiiiiii"
+    texts = [f"{term} " * count + others for count in counts for term in ("00", "ee", "zz")]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[0]), (None, None), (None, ""), (1, " ")]
+    assert_rows(fingerprints(corpus(spark, rows)), [(i, simhash(text)) for i, text in rows])
+
+
+def test_terms_run_across_alphabets_and_end_at_unspaced_scripts(spark):
+    text = "Naïve_CAFÉ2go, e\u0301t\u00e9 abc中文def Привет-мир x²"
+    terms = ["naïve", "café2go", "e\u0301t\u00e9", "abc", "中", "文", "def", "привет", "мир", "x²"]
+    assert_rows(fingerprints(corpus(spark, [(1, text)])), [(1, simhash(text, terms))])
+
+
+def test_terms_are_weighed_in_compiled_code(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        prints = fingerprints(corpus(spark, [(1, "a b a")]).repartition(2))
+        plan = prints._jdf.queryExecution().executedPlan().toString()
+    # A star marks a compiled step, which reads the sorted terms without a copy for each term.
+    assert re.search(r"\*\(\d+\) Generate posexplode\(terms", plan)
+
+
 def test_small_edits_move_few_bits_in_any_script(spark):
     text, unspaced = prose(1, 500), "".join(map(chr, range(0x4E00, 0x5000)))
     texts = [text, substituted(text, [7]), unspaced, unspaced[1:], prose(2, 500)]
