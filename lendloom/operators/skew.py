repeated_key_audit: shuffle each history table once

Symptom: The audit wrote and read 493 MB of shuffle for 0.08 GB of input.
Evidence: Each table was shuffled by all its columns and again by its key. Almost no rows repeat, so neither step shrank them: 6.45 million payments went out as 166 MB and then as 62 MB.
Fix: Rows are partitioned once by loan or contract, in as many tasks as their number needs, and both groupings run there. Hot or null ids still go step by step. with_one_shuffle finds them in the same narrow scan that counts the rows, by hash bucket, so looking for them shuffles almost nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 657 s, shuffle 5.58 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.87 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 3890 -> 2937 s, shuffle 33.74 -> 16.56 GB, spill 4.13 -> 0.00 GB, read 4.29 -> 8.32 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1309 -> 839 MB; with hot keys, at 1 GB of input CPU 794 -> 800 s, shuffle 5.17 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.94 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 805 -> 503 MB.

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ MAX_HOT_KEYS = 10_000
 # A task that runs a chain of groupings holds its rows once for each, about 1 KB a row in all.
 ROWS_PER_TASK = 500_000
 
+# Counting rows by bucket instead of by key shuffles at most so many rows a task.
+KEY_BUCKETS = 4096
+
 
 def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
     """Whether so many times Spark's size estimate is within its threshold for broadcasting."""
@@ -50,10 +55,22 @@ def find_hot_keys(rows: DataFrame, on: Keys, hot_rows: int | None = None) -> Dat
     return F.broadcast(rows.sparkSession.createDataFrame(found, hottest.schema))
 
 
-def _task_count(rows: DataFrame) -> int:
-    """Count the rows now, and give enough tasks to hold them and to use every core."""
+def _screen_keys(rows: DataFrame, keys: list[str], hot_rows: int | None) -> tuple[int, DataFrame]:
+    """Count the rows now, in buckets of keys. Gives the total, and the rows that may be hot.
+
+    Those are the rows of buckets that exceed the average by as much as makes a key hot.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = total / KEY_BUCKETS + (hot_rows or HOT_ROWS)
+    return total, rows.where(bucket.isin([each for each, size in sizes.items() if size > limit]))
+
+
+def _task_count(rows: DataFrame, total: int, rows_per_task: int | None) -> int:
+    """Enough tasks to hold so many rows and to use every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+    return max(cores, math.ceil(total / (rows_per_task or ROWS_PER_TASK)))
 
 
 def with_one_shuffle(
@@ -61,11 +78,13 @@ def with_one_shuffle(
     on: Keys,
     transform: Callable[[DataFrame], DataFrame],
     hot_rows: int | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """Apply a chain of groupings that all include the non-null keys, shuffling most rows once.
+    """Apply a chain of groupings that all include the keys, shuffling most rows once.
 
     Ordinary rows are partitioned by the keys up front, which serves every step of the chain. The
-    rows of hot keys go through the chain as it is, so each step thins them out before its shuffle.
+    rows of hot keys, which may be null, go through the chain as it is, so each step thins them out
+    before its shuffle.
 
     The number of partitions follows the number of rows. Left to Spark, they would be merged by
     their compressed size, which is a small part of what the chain holds in memory.
@@ -73,8 +92,10 @@ def with_one_shuffle(
     keys = key_list(on)
     if is_tiny(rows):
         return transform(rows.repartition(*keys))
-    hot, tasks = find_hot_keys(rows, keys, hot_rows), _task_count(rows)
+    total, suspects = _screen_keys(rows, keys, hot_rows)
+    hot, tasks = find_hot_keys(suspects, keys, hot_rows), _task_count(rows, total, rows_per_task)
     if hot is None:
         return transform(rows.repartition(tasks, *keys))
-    ordinary = rows.join(hot, keys, "left_anti").repartition(tasks, *keys)
-    return transform(ordinary).unionByName(transform(rows.join(hot, keys, "left_semi")))
+    is_hot = reduce(and_, (rows[key].eqNullSafe(hot[key]) for key in keys))
+    ordinary = rows.join(hot, is_hot, "left_anti").repartition(tasks, *keys)
+    return transform(ordinary).unionByName(transform(rows.join(hot, is_hot, "left_semi")))

@@ -16,6 +16,7 @@ from lendloom.operators.grouping import Totals, merge_totals, summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack, to_long, to_rows
 from lendloom.operators.running import totals_as_of
+from lendloom.operators.skew import with_one_shuffle
 from lendloom.scratch import materialize
 from lendloom.sources.deliveries import LINE_KEY
 from lendloom.sources.schemas import (
@@ -71,6 +72,9 @@ OFFSETS = (
     "pos_months_most_recent",
 )
 
+# Nearly every history row is a group of its own, so counting contents holds all of a task's rows.
+AUDITED_ROWS_PER_TASK = 200_000
+
 _ARRIVALS: Totals = {"rows": "sum", "future": "sum"}
 
 
@@ -118,11 +122,20 @@ def row_contents(table: DataFrame) -> DataFrame:
 
 
 def repeated_keys(table: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """One row counting a table's repeated keys, and whether their rows agree or conflict."""
+    """One row counting a table's repeated keys, and whether their rows agree or conflict.
+
+    Rows are shuffled once, by the first key column. That is the loan or contract, whose rows are
+    alike and so compress well together.
+    """
     require_columns(table, keys, name)
-    records = row_contents(table)
-    contents = summarize(records, records.columns, copies=F.count("*"))
-    per_key = summarize(contents, keys, rows=F.sum("copies"), contents=F.count("*"))
+
+    def count_contents(records: DataFrame) -> DataFrame:
+        contents = summarize(records, records.columns, copies=F.count("*"))
+        return summarize(contents, keys, rows=F.sum("copies"), contents=F.count("*"))
+
+    per_key = with_one_shuffle(
+        row_contents(table), keys[0], count_contents, rows_per_task=AUDITED_ROWS_PER_TASK
+    )
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     rows = F.col("rows")
     return summarize(

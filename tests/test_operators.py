@@ -94,6 +94,17 @@ def test_one_shuffle_gives_hot_and_ordinary_keys_the_same_result(skewed, as_if_l
     assert_same_rows(with_one_shuffle(rows, "key", chain, hot_rows=100), chain(rows))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_one_shuffle_keeps_a_hot_key_out_of_a_single_task(spark, as_if_large, hot_key):
+    keys = [*[hot_key] * 1000, *range(100, 2100)]
+    rows = small_frame(spark, enumerate(keys), "id long, key long").repartition(10)
+    tasks = with_one_shuffle(
+        rows, "key", lambda part: part.select(F.spark_partition_id()), 100, rows_per_task=100
+    )
+    sizes = tasks.toPandas().value_counts()
+    assert sizes.sum() == len(keys) and sizes.max() < 300
+
+
 def test_running_totals_cross_block_boundaries(spark, as_if_large):
     random = Random(2)
     values = sorted({random.choice([-1, 1e-3, 1e9]) * random.random() for _ in range(300)} | {0.0})

@@ -15,7 +15,7 @@ from lendloom.session import session_settings
 from lendloom.sources.deliveries import file_headers
 from lendloom.sources.schemas import BUREAU
 from lendloom.sources.tables import read_deliveries, read_sources
-from tests.support import assert_same_rows, expected, write_tables
+from tests.support import LAYOUTS, NAN, assert_rows, assert_same_rows, expected, write_tables
 
 # Distinct counts need a second shuffle; everything else needs one.
 SHUFFLES = {
@@ -111,6 +111,27 @@ def test_settlement_tasks_stay_small_however_many_payments_there_are(
     assert_same_rows(rows.drop_columns("task"), expected("installment_settlement", folder))
 
 
+def test_the_repeated_key_audit_shuffles_each_table_once(spark, small_dir, plan):
+    text = plan(JOBS["repeated_key_audit"](spark, small_dir))
+    assert text.count("hashpartitioning") == scans(text) == 5
+
+
+@pytest.mark.parametrize("hot_rows", [50, 5000])
+def test_the_repeated_key_audit_counts_hot_null_and_odd_rows(
+    spark, tmp_path, plan, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    months = [(7, -1, str(i % 3), None) for i in range(90)]
+    months += [(None, -i, "0", None) for i in range(80)]
+    months += [(i // 4, -(i % 2), "0", None) for i in range(100, 140)]
+    months += [(1, month, None, None) for month in (NAN, None, 0.0, -0.0)]
+    folder = write_tables(tmp_path, **{**dict.fromkeys(LAYOUTS, []), "bureau_balance": months})
+    audit = JOBS["repeated_key_audit"](spark, folder)
+    assert ("LeftAnti" in plan(audit)) == (hot_rows == 50)
+    assert_rows(audit.where("row_count > 0"), [("bureau_balance", 214, 82, 22, 22, 1, 108)])
+    assert_same_rows(audit, expected("repeated_key_audit", folder))
+
+
 def test_finding_headers_sorts_no_lines(spark, small_dir, plan):
     text = plan(file_headers(read_deliveries(spark, small_dir)))
     assert "SortAggregate" not in text and "LessThanOrEqual(line_no,1)" in text
