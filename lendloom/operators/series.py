client_monthly_timeline: shuffle by client and by loan only once

Symptom: The timeline wrote and read 93 MB of shuffle for 0.03 GB of input.
Evidence: Wide monthly counts were shuffled to be summed (24 MB) and again for the rolling year (21 MB). The loan holders were shuffled to drop repeats, again for the join, and twice more to look for hot loans.
Fix: Packed late flags are partitioned once by client, and the counts and the window run in that task. Holders are partitioned once by loan for both the distinct and the join. Task counts follow the rows, hot clients and loans still go step by step, and only their bounded list is newly broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 492 -> 553 s, shuffle 0.97 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.54 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 705 -> 202 MB; at 6 GB of input CPU 2022 -> 1819 s, shuffle 5.97 -> 3.49 GB, spill 3.69 -> 0.00 GB, read 1.14 -> 3.25 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 2282 -> 1107 MB; with hot keys, at 1 GB of input CPU 563 -> 563 s, shuffle 1.18 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.79 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 940 -> 201 MB.

@@ -32,16 +32,18 @@ def pack_maxima(frame: DataFrame, by: Keys, step: str, name: str, value: Column)
 
 
 def unpack(packed: DataFrame, by: Keys, step: str, name: str) -> DataFrame:
-    """One row per filled slot, partitioned by series so that windows need no further shuffle."""
+    """One row per filled slot, in the partition of its packed row."""
     keys = key_list(by)
-    slots = packed.repartition(*keys).select(
-        *keys, FIRST_STEP, F.posexplode_outer(name).alias("_slot", "_value")
-    )
+    slots = packed.select(*keys, FIRST_STEP, F.posexplode_outer(name).alias("_slot", "_value"))
     return where_present(slots, "_value").select(
         *keys, (F.col(FIRST_STEP) + F.col("_slot")).alias(step), F.col("_value").alias(name)
     )
 
 
 def max_per_step(frame: DataFrame, by: Keys, step: str, name: str, value: Column) -> DataFrame:
-    """One row per series and step that has a value, with the greatest under the given name."""
-    return unpack(pack_maxima(frame, by, step, name, value), by, step, name)
+    """One row per series and step that has a value, with the greatest under the given name.
+
+    The rows are partitioned by series, so that windows need no further shuffle.
+    """
+    packed = pack_maxima(frame, by, step, name, value)
+    return unpack(packed.repartition(*key_list(by)), by, step, name)

@@ -79,6 +79,8 @@ def with_one_shuffle(
     transform: Callable[[DataFrame], DataFrame],
     hot_rows: int | None = None,
     rows_per_task: int | None = None,
+    keys_from: DataFrame | None = None,
+    extra_rows: int = 0,
 ) -> DataFrame:
     """Apply a chain of groupings that all include the keys, shuffling most rows once.
 
@@ -88,12 +90,16 @@ def with_one_shuffle(
 
     The number of partitions follows the number of rows. Left to Spark, they would be merged by
     their compressed size, which is a small part of what the chain holds in memory.
+
+    If the rows are costly to derive, ``keys_from`` names the table they come from, which is counted
+    instead. ``extra_rows`` makes room in the tasks for so many rows that a join brings in.
     """
-    keys = key_list(on)
-    if is_tiny(rows):
+    keys, counted = key_list(on), rows if keys_from is None else keys_from
+    if is_tiny(counted):
         return transform(rows.repartition(*keys))
-    total, suspects = _screen_keys(rows, keys, hot_rows)
-    hot, tasks = find_hot_keys(suspects, keys, hot_rows), _task_count(rows, total, rows_per_task)
+    total, suspects = _screen_keys(counted, keys, hot_rows)
+    hot = find_hot_keys(suspects, keys, hot_rows)
+    tasks = _task_count(rows, total + extra_rows, rows_per_task)
     if hot is None:
         return transform(rows.repartition(tasks, *keys))
     is_hot = reduce(and_, (rows[key].eqNullSafe(hot[key]) for key in keys))

@@ -18,6 +18,7 @@ from lendloom.operators.grouping import summarize
 from lendloom.operators.joins import lookup_join
 from lendloom.operators.reshape import stack
 from lendloom.operators.series import FIRST_STEP, max_per_step, pack_maxima, per_slot, unpack
+from lendloom.operators.skew import with_one_shuffle
 from lendloom.sources.schemas import (
     BUREAU,
     BUREAU_BALANCE,
@@ -33,6 +34,9 @@ from lendloom.sources.tables import read_source, read_sources
 MONTH = "months_balance"
 ROLLING_MONTHS = 12
 
+# One bureau row stands for years of monthly rows, so a client is hot with fewer rows than usual.
+HOT_CLIENT_ROWS = 10_000
+
 # Over a client's late flags for one month: the loans and contracts on record, and the late ones.
 _MONTH_COUNTS = """struct(
     count(outside[{slot}]) AS outside_loans,
@@ -73,18 +77,9 @@ def find_episodes(pos_cash_balance: DataFrame) -> DataFrame:
     )
 
 
-def build_client_timeline(tables: Tables) -> DataFrame:
-    """Per client and month, the outside loans and own contracts on record and in arrears."""
-    outside = _whole_months(BUREAU_BALANCE, tables[BUREAU_BALANCE], [LOAN], "status")
-    own = _whole_months(POS_CASH_BALANCE, tables[POS_CASH_BALANCE], CLIENT_CONTRACT, "sk_dpd")
-    loans = pack_maxima(outside, LOAN, MONTH, "outside", flag(delay_level() > 0))
-    contracts = pack_maxima(own, CLIENT_CONTRACT, MONTH, "own", flag(is_past_due()))
-    holdings = where_present(BUREAU.conform(tables[BUREAU], CLIENT, LOAN), CLIENT, LOAN).distinct()
-    clients = summarize(
-        stack([lookup_join(holdings, loans, LOAN, "inner"), contracts]),
-        [CLIENT, FIRST_STEP],
-        counts=per_slot(_MONTH_COUNTS),
-    )
+def _count_months(packed: DataFrame) -> DataFrame:
+    """The timeline of clients whose loans and contracts are given as packed late flags."""
+    clients = summarize(packed, [CLIENT, FIRST_STEP], counts=per_slot(_MONTH_COUNTS))
     timeline = (
         unpack(clients, CLIENT, MONTH, "counts")
         .select(CLIENT, MONTH, "counts.*")
@@ -95,6 +90,30 @@ def build_client_timeline(tables: Tables) -> DataFrame:
     return timeline.withColumn("late_months_12m", F.sum(flag(is_late)).over(last_year))
 
 
+def build_client_timeline(tables: Tables) -> DataFrame:
+    """Per client and month, the outside loans and own contracts on record and in arrears.
+
+    The late flags are shuffled by client once, while they are packed. The counts made from them are
+    much wider, and stay in that task for the rolling year.
+    """
+    outside = _whole_months(BUREAU_BALANCE, tables[BUREAU_BALANCE], [LOAN], "status")
+    own = _whole_months(POS_CASH_BALANCE, tables[POS_CASH_BALANCE], CLIENT_CONTRACT, "sk_dpd")
+    loans = pack_maxima(outside, LOAN, MONTH, "outside", flag(delay_level() > 0))
+    contracts = pack_maxima(own, CLIENT_CONTRACT, MONTH, "own", flag(is_past_due()))
+    listed = where_present(BUREAU.conform(tables[BUREAU], CLIENT, LOAN), CLIENT, LOAN)
+    # The outside months end up in the same tasks as the holdings, and then as the clients.
+    outside_rows = tables[BUREAU_BALANCE].count()
+    holdings = with_one_shuffle(listed, LOAN, lambda rows: rows.distinct(), extra_rows=outside_rows)
+    return with_one_shuffle(
+        stack([lookup_join(holdings, loans, LOAN, "inner", keys_from=listed), contracts]),
+        CLIENT,
+        _count_months,
+        hot_rows=HOT_CLIENT_ROWS,
+        keys_from=stack([listed.select(CLIENT), own.select(CLIENT)]),
+        extra_rows=outside_rows,
+    )
+
+
 def delinquency_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find every unbroken run of late months per contract, with its length, depth and outcome."""
     return find_episodes(read_source(spark, input_dir, POS_CASH_BALANCE))

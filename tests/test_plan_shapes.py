@@ -11,6 +11,7 @@ from lendloom.jobs import JOBS
 from lendloom.operators import skew
 from lendloom.plans import feature_tables
 from lendloom.plans.csv_loads import Delivery
+from lendloom.portfolio import delinquency
 from lendloom.session import session_settings
 from lendloom.sources.deliveries import file_headers
 from lendloom.sources.schemas import BUREAU
@@ -75,6 +76,7 @@ def test_a_client_lookup_filters_in_every_scan(spark, small_dir, plan):
         ("point_in_time_features", 11, 18),
         ("leakage_audit", 9, 13),
         ("client_lookup", 3, 4),
+        ("client_monthly_timeline", 3, 5),
     ],
 )
 def test_without_hot_keys_joins_repeat_no_work(
@@ -132,6 +134,30 @@ def test_the_repeated_key_audit_counts_hot_null_and_odd_rows(
     assert_same_rows(audit, expected("repeated_key_audit", folder))
 
 
+@pytest.mark.parametrize("hot_rows", [20, 5000])
+def test_the_timeline_is_right_for_hot_null_and_repeated_ids(
+    spark, tmp_path, plan, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(delinquency, "HOT_CLIENT_ROWS", hot_rows)
+    holdings = [*((1, loan) for loan in range(30)), *((client, 0) for client in range(30))]
+    holdings += [(2, 5), (2, 5), (None, 5), (3, None), (4, 99)]
+    months = [*range(-20, 1), -3, -2.5, NAN, None]
+    statuses, delays = ["0", "1", "C", None, "0", "X", "0"], [3, 0, NAN, None]
+    outside = [(loan, month) for loan in (*range(32), None) for month in months]
+    own = [(*ids, month) for ids in [(1, 7), (1, 8), (None, 9), (5, None)] for month in months]
+    own += [(2, 7, -17), (2, 7, -17), (40, 6, -16), (40, 6, -5), (40, 6, -4)]
+    folder = write_tables(
+        tmp_path,
+        bureau=[(*ids, *[None] * 7) for ids in holdings],
+        bureau_balance=[(*row, statuses[i % 7], None) for i, row in enumerate(outside)],
+        pos_cash_balance=[(*row, delays[i % 4], *[None] * 5) for i, row in enumerate(own)],
+    )
+    timeline = JOBS["client_monthly_timeline"](spark, folder)
+    assert ("LeftAnti" in plan(timeline)) == (hot_rows == 20)
+    assert_same_rows(timeline, expected("client_monthly_timeline", folder))
+
+
 def test_finding_headers_sorts_no_lines(spark, small_dir, plan):
     text = plan(file_headers(read_deliveries(spark, small_dir)))
     assert "SortAggregate" not in text and "LessThanOrEqual(line_no,1)" in text
