op8_simhash: copy a tile only for fingerprints near one of its rows

Symptom: Comparing fingerprints was the costliest step after fingerprinting, and it is the one that grows with the number of pairs.
Evidence: Every fingerprint got its own row with a copy of the tile, and each pair read a struct and counted its differing bits twice, though very few pairs are near. On 0.51 GB the stage took 98 JVM CPU seconds.
Fix: Fingerprints are first tested against the tile's plain numbers, with one bit count a pair, and only those with a neighbour become rows. The same pairs are compared and the same neighbours found.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1453 -> 940 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.58 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 18944 -> 8946 s, shuffle 17.76 -> 17.76 GB, spill 0.00 -> 0.00 GB, read 15.68 -> 15.68 GB, longest task 190 -> 86 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 0.6 GB of input CPU 2510 -> 2409 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 182 -> 188 s, peak JVM execution memory of a task 207 -> 207 MB.

@@ -143,8 +143,16 @@ def hamming_neighbours(
         first_table = F.array_position(unequal_keys, 0) - 1
         return F.bit_count(difference).between(1, radius) & (first_table == F.col("table"))
 
+    def probes_near(others: Column) -> Column:
+        def has_neighbour(probe: Column) -> Column:
+            return F.exists(others, lambda x: (hamming_distance(probe, x) <= radius) & (probe != x))
+
+        return F.filter("probes", has_neighbour)
+
+    # Few probes have a neighbour in a given tile. Only those get a row with a copy of the tile.
     paired = probes.join(tiles.hint("merge"), [*bucket, "tile"])
-    compared = paired.withColumn("fingerprint", F.explode("probes"))
+    near_probes = let(F.col("rows.fingerprint"), probes_near)
+    compared = paired.withColumn("fingerprint", F.explode(near_probes))
     found = compared.select("fingerprint", F.filter("rows", is_new_neighbour).alias("neighbours"))
     return found.where(F.size("neighbours") > 0)
 

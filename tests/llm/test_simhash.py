@@ -88,6 +88,19 @@ def test_each_neighbour_is_found_exactly_once(spark, radius, blocks, tile_size):
     )
 
 
+def test_only_fingerprints_with_a_neighbour_get_a_copy_of_a_tile(spark):
+    # All share a bucket by their low bits, and only 0 and 1 are near each other.
+    random = Random(1)
+    prints = [0, 1, None, *(signed(random.getrandbits(48) << 16) for _ in range(200))]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = hamming_neighbours(small_frame(spark, [(x,) for x in prints], "fingerprint long"))
+        assert sorted(row.fingerprint for row in found.collect()) == [0, 1]
+    step = found._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() <= 2 * len(table_masks(7, 9))
+
+
 def test_the_default_radius_finds_near_copies_and_no_unrelated_texts(spark):
     # Each text and its copy have a Jaccard similarity of 0.86 on five-word shingles.
     originals = [(i, prose(i, 200)) for i in range(100)]
